@@ -4,6 +4,7 @@ from retail_star.plans.models.anomalies import ticket_anomaly_scores
 from retail_star.plans.models.categories import classify_product_category
 from retail_star.plans.models.customers import customer_segments, predict_customer_return
 from retail_star.plans.models.demand import forecast_store_demand
+from retail_star.plans.models.elasticity import price_elasticity
 from retail_star.plans.models.recommendations import recommend_products
 from retail_star.plans.models.substitutes import product_substitutes
 
@@ -12,6 +13,7 @@ __all__ = [
     "customer_segments",
     "forecast_store_demand",
     "predict_customer_return",
+    "price_elasticity",
     "product_substitutes",
     "recommend_products",
     "ticket_anomaly_scores",
