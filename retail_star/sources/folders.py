@@ -11,6 +11,7 @@ class Folder:
     """A folder, reached through the Hadoop client that the session is configured with."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -7,7 +7,6 @@ Each application gets its own subfolder, which can be expired once the applicati
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -15,6 +14,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from retail_star.session import is_single_machine
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unnamed."""
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="retail-star-"))
     return context.getCheckpointDir()

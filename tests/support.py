@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from retail_star.definitions import sql_definition
 from retail_star.sources.tables import SCHEMAS, table_path
@@ -58,6 +58,10 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist(records, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns]))
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A data folder with the given rows; the other input tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -95,5 +99,16 @@ def assert_meets_definition(result: DataFrame, job_name: str, data_dir: str) ->
     assert_same_rows(result, query_arrow(open_tables(data_dir), sql_definition(job_name)))
 
 
+def components_of(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """Connected components, by merging sets."""
+    part = {node: {node} for node in nodes}
+    for u, v in links:
+        if part[u] is not part[v]:
+            small, large = sorted([part[u], part[v]], key=len)
+            large |= small
+            part.update(dict.fromkeys(small, large))
+    return {frozenset(members) for members in {id(members): members for members in part.values()}.values()}
+
+
 def _describe(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).replace("large_", "")) for field in table.schema]
