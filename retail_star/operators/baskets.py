@@ -62,7 +62,7 @@ class Baskets:
 
 def frequent_pairs(members: DataFrame, support: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The items ``a < b`` that share at least ``support`` baskets, with that number as ``n_both``."""
-    return _count_meetings(meetings(members, support, tile_size), support)
+    return Pairing(members, support, tile_size).frequent()
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -78,35 +78,69 @@ def frequent_sets(members: DataFrame, support: int, largest: int, tile_size: int
     """
     levels = []
     for size in range(2, largest + 1):
-        met = meetings(members, support, tile_size)
-        frequent = materialize(_count_meetings(met, support), "frequent-sets")
-        levels.append(frequent.withColumnsRenamed({"a": f"item_{size - 1}", "b": f"item_{size}", "n_both": "n_baskets"}))
+        pairing = Pairing(members, support, tile_size)
+        frequent = materialize(pairing.frequent(), "frequent-sets")
+        prefix = {"a": f"item_{size - 1}"}
+        levels.append(frequent.withColumnsRenamed({**prefix, "b": f"item_{size}", "n_both": "n_baskets"}))
         if size < largest:
-            extendable = matching(met, frequent, frequent.columns[:-1])
-            members = materialize(extendable.withColumnsRenamed({"a": f"item_{size - 1}", "b": "item"}), "set-members")
+            occurrences = pairing.occurrences(frequent).withColumnsRenamed({**prefix, "b": "item"})
+            members = materialize(occurrences, "set-members")
     return levels
 
 
-def meetings(members: DataFrame, support: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Rows of ``basket`` and items ``a < b``, among them every occurrence of every frequent pair, once each."""
-    context = [column for column in members.columns if column not in ("basket", "item")]
-    basket = [*context, "basket"]
-    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
-    large, n_large = materialize_counted(sizes.where(F.col("size") > tile_size), "large-baskets")
-    if not n_large:
-        return _pairs_within(_gather(members, basket), basket)
-
-    crowded = materialize(lookup(members, large, basket, "inner"), "large-basket-members")
-    sat_out = top_rows(crowded, [*context, "item"], [F.desc("size"), F.desc("basket")], support - 1)
-    listed = _pairs_within(_gather(without(members, large, basket), basket), basket).unionByName(
-        _tiled_pairs(without(crowded, sat_out, [*basket, "item"]), basket, tile_size)
-    )
-    return listed.unionByName(_missed_meetings(listed.drop("basket").distinct(), sat_out, crowded, context))
+class Pairing:
+    """The meetings of items ``a < b`` in a members table.
 
+    ``listed`` has a row per basket and pair, except where either item sat that basket out.
+    """
 
-def _count_meetings(met: DataFrame, support: int) -> DataFrame:
-    counts = met.groupBy(*met.drop("basket").columns).agg(F.count("*").alias("n_both"))
-    return counts.where(F.col("n_both") >= support)
+    def __init__(self, members: DataFrame, support: int, tile_size: int = TILE_SIZE):
+        self._support = support
+        self._context = [column for column in members.columns if column not in ("basket", "item")]
+        self._pair = [*self._context, "a", "b"]
+        basket = [*self._context, "basket"]
+        sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+        large, self._n_large = materialize_counted(sizes.where(F.col("size") > tile_size), "large-baskets")
+        if not self._n_large:
+            self.listed = _pairs_within(_gather(members, basket), basket)
+            return
+        self._crowded = materialize(lookup(members, large, basket, "inner"), "large-basket-members")
+        largest_first = [F.desc("size"), F.desc("basket")]
+        self._sat_out = materialize(top_rows(self._crowded, [*self._context, "item"], largest_first, support - 1), "sat-out")
+        in_small = _pairs_within(_gather(without(members, large, basket), basket), basket)
+        in_large = _tiled_pairs(without(self._crowded, self._sat_out, [*basket, "item"]), basket, tile_size)
+        self.listed = in_small.unionByName(in_large)
+
+    def frequent(self) -> DataFrame:
+        """The pairs that reach the support, with their exact number of baskets as ``n_both``."""
+        counts = self.listed.groupBy(*self._pair).agg(F.count("*").alias("n_both"))
+        if self._n_large:
+            missed = self._missed(counts).groupBy(*self._pair).count()
+            counts = counts.join(missed, self._pair, "left").selectExpr(*self._pair, "n_both + zeroifnull(count) AS n_both")
+        return counts.where(F.col("n_both") >= self._support)
+
+    def occurrences(self, frequent: DataFrame) -> DataFrame:
+        """A row for every basket of every pair in the result of :meth:`frequent`."""
+        found = matching(self.listed, frequent, self._pair)
+        return found.unionByName(self._missed(frequent)) if self._n_large else found
+
+    def _missed(self, pairs: DataFrame) -> DataFrame:
+        """The meetings that are not listed, for the pairs that can still reach the support.
+
+        An item sits out all its baskets from some size upwards. So each such meeting lies in a basket of the item
+        that starts sitting out first, and only those few baskets are searched for the other item.
+        """
+        context = self._context
+        absences = self._sat_out.groupBy(*context, "item").agg(F.min(F.struct("size", "basket")), F.collect_list("basket"))
+        for side in "ab":
+            named = absences.toDF(*context, side, f"from_{side}", f"baskets_{side}")
+            pairs = lookup(pairs, named, [*context, side], "inner")
+        probes = pairs.where(f"n_both + least(size(baskets_a), size(baskets_b)) >= {self._support}").selectExpr(
+            *self._pair,
+            "explode(IF(from_a <= from_b, baskets_a, baskets_b)) AS basket",
+            "IF(from_a <= from_b, b, a) AS item",
+        )
+        return matching(probes, self._crowded, [*context, "basket", "item"]).drop("item")
 
 
 def _gather(members: DataFrame, tile: list[str]) -> DataFrame:
@@ -122,31 +156,11 @@ def _pairs_within(tiles: DataFrame, basket: list[str]) -> DataFrame:
 def _tiled_pairs(members: DataFrame, basket: list[str], tile_size: int) -> DataFrame:
     assigned = members.withColumn("tile", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)))
     tiles = _gather(assigned, [*basket, "tile"])
-    earlier_tiles = tiles.where("tile > 0").selectExpr(*basket, "items AS others", "explode(sequence(0, tile - 1)) AS tile")
+    later = tiles.where("tile > 0").selectExpr(*basket, "items AS others", "explode(sequence(0, tile - 1)) AS tile")
     across = (
-        earlier_tiles.join(tiles, [*basket, "tile"])
+        later.join(tiles, [*basket, "tile"])
         .withColumn("one", F.explode("items"))
         .withColumn("other", F.explode("others"))
         .selectExpr(*basket, "least(one, other) AS a", "greatest(one, other) AS b")
     )
     return _pairs_within(tiles, basket).unionByName(across)
-
-
-def _missed_meetings(pairs: DataFrame, sat_out: DataFrame, crowded: DataFrame, context: list[str]) -> DataFrame:
-    """Where each pair met in a basket that one of its items sat out.
-
-    An item sits out all its baskets from some size upwards. So every such meeting lies in a basket of the item
-    that starts sitting out first, and only those few baskets are searched for the other item.
-    """
-    absences = sat_out.groupBy(*context, "item").agg(F.min(F.struct("size", "basket")), F.collect_list("basket"))
-    for side in "ab":
-        named = absences.toDF(*context, side, f"from_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, named, [*context, side], "inner")
-    probes = pairs.selectExpr(
-        *context,
-        "explode(IF(from_a <= from_b, baskets_a, baskets_b)) AS basket",
-        "a",
-        "b",
-        "IF(from_a <= from_b, b, a) AS item",
-    )
-    return matching(probes, crowded, [*context, "basket", "item"]).drop("item")

@@ -7,11 +7,14 @@ judged in parallel, each on its own; the end of a feed is then found by aggregat
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.functions.numbers import parse_double
 from retail_star.operators.joins import lookup
+from retail_star.sources.tables import request_order
 from retail_star.sources.workspace import materialize
 
 STORE_FEED = "stores"
@@ -25,6 +28,7 @@ STORE_KEYS = ["id", "title", "lat", "long", "vendor_type"]
 PRODUCT_KEYS = ["id", "title", "price"]
 
 _ALL_KEYS = list(dict.fromkeys(STORE_KEYS + PRODUCT_KEYS))
+_RAW_RECORD = f"struct<{', '.join(f'{key}: variant' for key in _ALL_KEYS)}>"
 RECORDS_TYPE = f"array<struct<{', '.join(f'{key}: string' for key in _ALL_KEYS)}>>"
 
 _END_MARK = "end-of-response-body"
@@ -34,34 +38,33 @@ def is_store_feed() -> Column:
     return F.col("feed") == STORE_FEED
 
 
-def category_feeds(categories: DataFrame) -> DataFrame:
-    """The categories as ``feed`` and ``feed_pos``, its place in the request order."""
-    return categories.selectExpr("category AS feed", "list_pos AS feed_pos").where(~is_store_feed())
+def category_feeds(categories: DataFrame) -> dict[str, int]:
+    """Each category feed's place in the request order. The store feed comes before them, at 0."""
+    return {feed: place for feed, place in request_order(categories).items() if feed != STORE_FEED}
 
 
-def requested_feeds(categories: DataFrame) -> DataFrame:
-    """The store feed at position 0, then the categories."""
-    stores = categories.sparkSession.sql(f"VALUES ('{STORE_FEED}', 0) AS feeds(feed, feed_pos)")
-    return stores.unionByName(category_feeds(categories))
+def in_feeds(pages: DataFrame, places: Mapping[str, int]) -> DataFrame:
+    """The pages of the given feeds, with ``feed_pos``. This is a filter that reaches the scan, not a join."""
+    place_of = F.create_map(*(F.lit(part) for entry in places.items() for part in entry)).cast("map<string, int>")
+    return pages.where(F.col("feed").isin(*places)).withColumn("feed_pos", place_of[F.col("feed")])
 
 
 def store_pages(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """The store feed's pages, at most ``max_pages`` per crawl if given, with ``feed_pos``."""
-    return _first_pages(pages.where(is_store_feed()), max_pages).withColumn("feed_pos", F.lit(0))
+    """The store feed's pages from 0, at most ``max_pages`` per crawl if given."""
+    return in_feeds(pages.where(_among_first(max_pages)), {STORE_FEED: 0})
 
 
 def product_pages(pages: DataFrame, categories: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """The pages of the listed categories, at most ``max_pages`` per crawl and feed if given, with ``feed_pos``."""
-    return _first_pages(pages, max_pages).join(category_feeds(categories), "feed")
+    """The listed categories' pages from 0, at most ``max_pages`` per crawl and feed if given."""
+    return in_feeds(pages.where(_among_first(max_pages)), category_feeds(categories))
 
 
 def requested_pages(
     pages: DataFrame, categories: DataFrame, max_store_pages: int | None = None, max_product_pages: int | None = None
 ) -> DataFrame:
     """:func:`store_pages` and :func:`product_pages` together, in one scan."""
-    cap = F.when(is_store_feed(), F.lit(max_store_pages)).otherwise(F.lit(max_product_pages)).cast("int")
-    wanted = (F.col("page") >= 0) & (cap.isNull() | (F.col("page") < cap))
-    return pages.where(wanted).join(requested_feeds(categories), "feed")
+    wanted = (is_store_feed() & _among_first(max_store_pages)) | (~is_store_feed() & _among_first(max_product_pages))
+    return in_feeds(pages.where(wanted), {STORE_FEED: 0, **category_feeds(categories)})
 
 
 def with_document(pages: DataFrame) -> DataFrame:
@@ -87,8 +90,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     elements = F.expr(f"""
         IF(feed = '{STORE_FEED}',
            transform(try_variant_get(document, '{STORE_ELEMENTS}', 'array<struct<data: variant>>'),
-                     e -> IF(e IS NULL, NULL, try_cast(coalesce(e.data, parse_json('{{}}')) AS {_raw_record()}))),
-           try_variant_get(document, '{PRODUCT_ELEMENTS}', 'array<{_raw_record()}>'))
+                     e -> IF(e IS NULL, NULL, try_cast(coalesce(e.data, parse_json('{{}}')) AS {_RAW_RECORD}))),
+           try_variant_get(document, '{PRODUCT_ELEMENTS}', 'array<{_RAW_RECORD}>'))
     """)
     first_malformed = "nullif(array_position(transform(elements, e -> e IS NULL), true), 0)"
     sizes = {
@@ -188,9 +191,8 @@ def read_product_records(pages: DataFrame, categories: DataFrame, max_pages: int
     return flatten_products(read_feeds(product_pages(pages, categories, max_pages)))
 
 
-def _first_pages(pages: DataFrame, max_pages: int | None) -> DataFrame:
-    numbered = pages.where(F.col("page") >= 0)
-    return numbered if max_pages is None else numbered.where(F.col("page") < max_pages)
+def _among_first(max_pages: int | None) -> Column:
+    return F.col("page") >= 0 if max_pages is None else F.col("page").between(0, max_pages - 1)
 
 
 def _elements(parsed: DataFrame) -> DataFrame:
@@ -198,10 +200,6 @@ def _elements(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", F.posexplode_outer("records").alias("pos", "record")).where("pos IS NOT NULL")
 
 
-def _raw_record() -> str:
-    return f"struct<{', '.join(f'{key}: variant' for key in _ALL_KEYS)}>"
-
-
 def _as_text(value: str) -> str:
     """SQL for a JSON value as text. A number sent with an exponent is spelled out in plain digits."""
     digits = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM string(try_cast({value} AS decimal(38,18)))))"

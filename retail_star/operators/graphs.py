@@ -7,6 +7,9 @@ folder: plans stay short, and a lost executor repeats at most one iteration's wo
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,129 +17,164 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.draws import random_bits, uniform_int
 from retail_star.operators.joins import lookup
-from retail_star.sources.workspace import materialize, materialize_counted, materialize_measured
+from retail_star.session import task_count
+from retail_star.sources.workspace import cached, materialize, materialize_counted, materialize_measured
+
+# A hub's links are divided into shards of about this weight, each of which can go to another task.
+SHARD_WEIGHT = 1_000_000
+
+_LEAST_LINKS_PER_TASK = 50_000
 
 # If all nodes changed community at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
 _SWEEPS_PER_LEVEL = 4
 
 
-def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+class WeightedGraph:
+    """Links, and per ``node`` its ``n_links`` and ``degree``, the sum of their weights."""
+
+    def __init__(self, links: DataFrame):
+        self.links, self.n_links = materialize_counted(links, "graph")
+        nodes = self.links.groupBy(F.col("u").alias("node")).agg(
+            F.count("*").alias("n_links"),
+            F.sum("weight").alias("degree"),
+            F.expr("sum(IF(u = v, weight, 0))").alias("loop"),
+        )
+        stored, self._sums = materialize_measured(
+            nodes,
+            "nodes",
+            nodes=F.count("*"),
+            degrees=F.sum("degree"),
+            loops=F.sum("loop"),
+            squares=F.expr("sum(cast(degree AS decimal(18,0)) * degree)"),
+        )
+        self.nodes = stored.drop("loop")
+        self.n_nodes, self.total_degree = self._sums["nodes"], self._sums["degrees"]
+
+    def modularity(self) -> float:
+        """The modularity if every node is a community of its own."""
+        return self._sums["loops"] / self.total_degree - int(self._sums["squares"]) / self.total_degree**2
+
+    @contextmanager
+    def messenger(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield a function that sends rows of ``node``, ``degree`` and any values along all links of that node.
+
+        A message has the values, the link's ``weight`` and the receiver as ``node``. The links are partitioned
+        once and kept, so an iteration moves only the nodes to them.
+        """
+        n_shards = F.ceil(F.col("degree") / SHARD_WEIGHT)
+        tasks = min(task_count(self.links.sparkSession), 1 + self.n_links // _LEAST_LINKS_PER_TASK)
+        sharded = lookup(self.links, self.nodes.selectExpr("node AS u", "degree"), "u").select(
+            "u", F.pmod(F.xxhash64("v"), n_shards).alias("shard"), F.col("v").alias("node"), "weight"
+        )
+        with cached(sharded.repartition(tasks, "u", "shard").sortWithinPartitions("u", "shard")) as placed:
+
+            def send(values: DataFrame) -> DataFrame:
+                copies = values.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+                return placed.join(copies.withColumnRenamed("node", "u"), ["u", "shard"]).drop("u", "shard", "degree")
+
+            yield send
+
+
+def connected_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, which is equal exactly for rows whose ``node`` values are connected by ``links``.
 
-    Each step merges every node into its neighbour of lowest hash (randomised contraction, Bögeholz et al. 2020).
-    The graph shrinks by a constant factor per step, so long chains take logarithmic time.
+    In each step a node follows its neighbour of lowest hash, and then that one's if it is lower still. This is
+    randomised contraction (Bögeholz et al. 2020) with a second hop, which collapses a star at once. The graph
+    shrinks by a constant factor per step, so long chains take logarithmic time.
     """
     merges = []
     remaining, n_links = materialize_counted(_simple(links), "links")
     while n_links:
-        choices = remaining.selectExpr("array(u, v) AS ends", "explode(array(u, v)) AS node").selectExpr(
-            "node", "explode(ends) AS choice"
-        )
-        leader = F.min_by("choice", random_bits(len(merges), "contraction", "choice"))
-        merges.append(materialize(choices.groupBy("node").agg(leader.alias("label")), "merges"))
+        lot = partial(random_bits, len(merges), "contraction")
+        neighbours = remaining.selectExpr("stack(2, u, v, v, u) AS (node, neighbour)")
+        hops = neighbours.groupBy("node").agg(F.min_by("neighbour", lot("neighbour")).alias("near"))
+        label = F.when(lot("far") < lot("near"), F.col("far")).otherwise(F.col("near")).alias("label")
+        merges.append(materialize(lookup(hops, hops.toDF("near", "far"), "near").select("node", label), "merges"))
         remaining, n_links = materialize_counted(_simple(_relabel(remaining, merges[-1])), "links")
-    return _label_rows(nodes, node, merges, "component")
+    return _follow_merges(rows, node, merges, "component")
 
 
 def name_groups(rows: DataFrame, group: str, member: str, name: str, size: str) -> DataFrame:
     """Each ``member`` with its group's smallest member as ``name`` and the group's ``size``."""
-    groups = rows.groupBy(group).agg(F.min(member).alias(name), F.count("*").alias(size))
-    return lookup(rows, groups, group).select(member, name, size)
+    stored = materialize(rows.select(group, member), "groups")
+    groups = stored.groupBy(group).agg(F.min(member).alias(name), F.count("*").alias(size))
+    return lookup(stored, groups, group).drop(group)
 
 
-def page_rank(graph: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
-    """Per ``node``: ``n_links``, ``link_weight`` and its weighted PageRank ``score``, within ``tolerance`` of it.
+def page_rank(graph: WeightedGraph, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+    """The graph's nodes with ``score``, their weighted PageRank, each within the relative ``tolerance``.
 
     An undirected graph's iteration matrix has real eigenvalues, which allows Chebyshev acceleration: the error
     shrinks by 0.56 per step instead of 0.85. The loop ends when the residual proves the tolerance for every
-    node. A residual of at most ``p * teleport + q * link_weight`` everywhere implies an error of at most
-    ``p * score + q * link_weight / (1 - damping)``; each part is given half the tolerance.
+    node. A residual of at most ``p * teleport + q * degree`` everywhere implies an error of at most
+    ``p * score + q * degree / (1 - damping)``; each part is given half the tolerance.
     """
-    degrees = graph.groupBy(F.col("u").alias("node")).agg(F.count("*").alias("n_links"), F.sum("weight").alias("link_weight"))
-    nodes, whole = materialize_measured(degrees, "nodes", n=F.count("*"), weight=F.sum("link_weight"))
-    if not whole["n"]:
-        return nodes.withColumn("score", F.lit(0.0))
-    teleport = (1 - damping) / whole["n"]
-    first_guess = teleport + damping * F.col("link_weight") / whole["weight"]
-    state = nodes.withColumns({"score": first_guess, "earlier": first_guess})
-    own = [F.max(column).alias(column) for column in state.columns[1:]]
+    if not graph.n_nodes:
+        return graph.nodes.withColumn("score", F.lit(0.0))
+    teleport = (1 - damping) / graph.n_nodes
+    first_guess = teleport + damping * F.col("degree") / graph.total_degree
+    state = graph.nodes.withColumns({"score": first_guess, "earlier": first_guess})
+    gathered = [
+        *(F.max(column).alias(column) for column in state.drop("node").columns),
+        (teleport + damping * F.sum(F.col("rate") * F.col("weight"))).alias("plain_step"),
+    ]
     proof = {
-        "excess": F.max((F.abs("residual") - teleport * tolerance / 2) / F.col("link_weight")),
-        "margin": F.min(F.col("earlier") / F.col("link_weight")) * (1 - damping) * tolerance / 2,
+        "excess": F.max((F.abs("residual") - teleport * tolerance / 2) / F.col("degree")),
+        "margin": F.min(F.col("earlier") / F.col("degree")) * (1 - damping) * tolerance / 2,
     }
     stride = 1.0
-    for step in count():
-        sent = lookup(graph, state.selectExpr("node AS u", "score / link_weight AS rate"), "u", "inner")
-        gathered = (
-            sent.selectExpr("v AS node", "rate * weight AS inflow")
-            .unionByName(state, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*own, (teleport + damping * F.sum("inflow")).alias("plain"))
-        )
-        advanced = gathered.selectExpr(
-            *nodes.columns,
-            f"earlier + {stride}D * (plain - earlier) AS score",
-            "score AS earlier",
-            "plain - score AS residual",
-        )
-        state, checked = materialize_measured(advanced, "page-rank", **proof)
-        if checked["excess"] <= checked["margin"]:
-            return state.selectExpr(*nodes.columns, "earlier + residual AS score")
-        stride = 1 / (1 - damping**2 * (stride if step else 2) / 4)
-
-
-def communities(nodes: DataFrame, node: str, graph: DataFrame, least_gain: float = 0.05) -> DataFrame:
-    """Add ``component``: the connected community of the row's ``node``, found by the Louvain method.
+    with graph.messenger() as send:
+        for step in count():
+            inflows = send(state.selectExpr("node", "degree", "score / degree AS rate"))
+            advanced = inflows.unionByName(state, allowMissingColumns=True).groupBy("node").agg(*gathered).selectExpr(
+                *graph.nodes.columns,
+                f"earlier + {stride}D * (plain_step - earlier) AS score",
+                "score AS earlier",
+                "plain_step - score AS residual",
+            )
+            state, checked = materialize_measured(advanced, "page-rank", **proof)
+            if checked["excess"] <= checked["margin"]:
+                return state.selectExpr(*graph.nodes.columns, "earlier + residual AS score")
+            stride = 1 / (1 - damping**2 * (stride if step else 2) / 4)
+
+
+def communities(graph: WeightedGraph, least_gain: float = 0.05) -> DataFrame:
+    """Each ``node`` with ``component``, its connected community, found by the Louvain method.
 
     Nodes move to the neighbouring community that raises modularity most; then communities become the nodes of
     the next level. A level that lowers modularity is discarded, and one that gains under ``least_gain`` is the
     last. Simultaneous moves can leave a community in pieces, so it is finally split into its connected parts.
     """
-    merges, level = [], graph
-    degrees, total, quality = _weigh_nodes(level)
-    while total:
-        state = degrees.selectExpr("node", "degree", "node AS label")
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            state = materialize(_move_nodes(level, state, total, len(merges) * _SWEEPS_PER_LEVEL + sweep), "communities")
-        contracted = _relabel(level, state).groupBy("u", "v").agg(F.sum("weight").alias("weight"))
-        level = materialize(contracted, "community-graph")
-        degrees, _, reached = _weigh_nodes(level)
-        if reached > quality:
+    merges, level, gain = [], graph, least_gain
+    while level.n_nodes and gain >= least_gain:
+        state = level.nodes.selectExpr("node", "degree", "node AS label")
+        with level.messenger() as send:
+            for sweep in range(_SWEEPS_PER_LEVEL):
+                state = materialize(_move_nodes(state, send, level.total_degree, sweep), "communities")
+        coarser = WeightedGraph(_relabel(level.links, state).groupBy("u", "v").agg(F.sum("weight").alias("weight")))
+        gain, level = coarser.modularity() - level.modularity(), coarser
+        if gain > 0:
             merges.append(state.select("node", "label"))
-        if reached < quality + least_gain:
-            break
-        quality = reached
-    ends = _label_rows(_label_rows(graph.where("u < v"), "u", merges, "of_u"), "v", merges, "of_v")
-    return connected_components(nodes, node, ends.where("of_u = of_v"))
-
-
-def _weigh_nodes(graph: DataFrame) -> tuple[DataFrame, int, float]:
-    """Each node's ``degree``, the sum of all degrees, and the modularity if every node is a community."""
-    degrees = graph.groupBy(F.col("u").alias("node")).agg(
-        F.sum("weight").alias("degree"), F.expr("sum(IF(u = v, weight, 0))").alias("inside")
-    )
-    squares = F.expr("sum(cast(degree AS decimal(18,0)) * degree)")
-    stored, sums = materialize_measured(degrees, "degrees", total=F.sum("degree"), inside=F.sum("inside"), squares=squares)
-    total = sums["total"] or 0
-    return stored, total, total and sums["inside"] / total - int(sums["squares"]) / total**2
+    nodes = graph.nodes.select("node")
+    labels = materialize(_follow_merges(nodes, "node", merges, "label"), "communities")
+    ends = lookup(lookup(graph.links.where("u < v"), labels.toDF("u", "of_u"), "u"), labels.toDF("v", "of_v"), "v")
+    return connected_components(nodes, "node", ends.where("of_u = of_v"))
 
 
-def _move_nodes(graph: DataFrame, state: DataFrame, total: int, sweep: int) -> DataFrame:
+def _move_nodes(state: DataFrame, send: Callable[[DataFrame], DataFrame], total_degree: int, sweep: int) -> DataFrame:
     """One sweep. A lone node may join a heavier community; of the others, a random share may move anywhere."""
     placed = lookup(state, state.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
-    offers = lookup(graph.where("u != v"), placed.selectExpr("node AS v", "label AS choice", "volume AS offered"), "v")
-    staying = placed.selectExpr("node", "label AS choice", "volume AS offered", "0L AS weight")
+    offers = send(placed.withColumn("sender", F.col("node"))).where("sender != node")
     options = (
-        offers.selectExpr("u AS node", "choice", "offered", "weight")
-        .unionByName(staying)
-        .groupBy("node", "choice", "offered")
+        offers.unionByName(placed.withColumn("weight", F.lit(0)), allowMissingColumns=True)
+        .groupBy("node", F.col("label").alias("choice"), F.col("volume").alias("offered"))
         .agg(F.sum("weight").alias("weight"))
     )
     lucky = uniform_int(1, 100, sweep, "move", "node") <= _MOVING_PERCENT
     heavier = F.expr("offered > volume OR offered = volume AND choice > label")
     allowed = F.expr("choice = label") | F.when(F.expr("volume = degree"), heavier).otherwise(lucky)
-    gain = f"weight - double(degree) * (offered - IF(choice = label, degree, 0)) / {total}"
+    gain = f"weight - double(degree) * (offered - IF(choice = label, degree, 0)) / {total_degree}"
     best = F.expr(f"max(struct({gain} AS gain, choice = label AS stays, choice)).choice")
     return lookup(options, placed, "node").where(allowed).groupBy("node", "degree").agg(best.alias("label"))
 
@@ -147,13 +185,14 @@ def _simple(links: DataFrame) -> DataFrame:
 
 def _relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
     for end in "uv":
-        links = lookup(links, labels.selectExpr(f"node AS {end}", "label"), end).drop(end).withColumnRenamed("label", end)
+        labelled = lookup(links, labels.selectExpr(f"node AS {end}", "label"), end)
+        links = labelled.drop(end).withColumnRenamed("label", end)
     return links
 
 
-def _label_rows(rows: DataFrame, node: str, merges: list[DataFrame], name: str) -> DataFrame:
+def _follow_merges(rows: DataFrame, node: str, merges: list[DataFrame], name: str) -> DataFrame:
     """Follow each row's node through successive ``node`` to ``label`` tables, joining the small ones first."""
     if not merges:
         return rows.withColumn(name, F.col(node))
-    final = _label_rows(merges[0], "label", merges[1:], "final").select("node", "final").toDF(node, name)
+    final = _follow_merges(merges[0], "label", merges[1:], "final").select("node", "final").toDF(node, name)
     return lookup(rows, final, node).withColumn(name, F.coalesce(name, node))

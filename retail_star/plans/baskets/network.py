@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_star.operators.baskets import Baskets, both_directions, frequent_pairs
-from retail_star.operators.graphs import communities, name_groups, page_rank
-from retail_star.operators.joins import matching
+from retail_star.operators.graphs import WeightedGraph, communities, name_groups, page_rank
 from retail_star.sources.tables import read_table
-from retail_star.sources.workspace import materialize
 
 # One shared ticket is chance; two make a link.
 LINK_TICKETS = 2
 
 
-def copurchase_graph(lines: DataFrame) -> tuple[Baskets, DataFrame]:
+def copurchase_graph(lines: DataFrame) -> tuple[Baskets, WeightedGraph]:
     """The baskets, and the weighted graph over their item numbers."""
     baskets = Baskets.from_lines(lines, LINK_TICKETS)
     links = both_directions(frequent_pairs(baskets.members, LINK_TICKETS))
-    return baskets, materialize(links.selectExpr("a AS u", "b AS v", "n_both AS weight"), "copurchase-graph")
+    return baskets, WeightedGraph(links.selectExpr("a AS u", "b AS v", "n_both AS weight"))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +27,7 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_centrality(lines: DataFrame) -> DataFrame:
     baskets, graph = copurchase_graph(lines)
     ranked = baskets.describe(page_rank(graph), "node", product_id="product_id")
-    return ranked.select("product_id", "n_links", "link_weight", "score")
+    return ranked.selectExpr("product_id", "n_links", "degree AS link_weight", "score")
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +38,5 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_by_copurchase(lines: DataFrame) -> DataFrame:
     """One row per linked product. A community is connected, and named by its smallest product id."""
     baskets, graph = copurchase_graph(lines)
-    linked = matching(baskets.catalog, graph.selectExpr("u AS item").distinct(), "item")
-    grouped = materialize(communities(linked, "item", graph), "product-communities")
+    grouped = baskets.describe(communities(graph), "node", product_id="product_id")
     return name_groups(grouped, "component", "product_id", "community_id", "community_size")

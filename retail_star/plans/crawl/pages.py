@@ -9,7 +9,7 @@ from retail_star.operators import feeds
 from retail_star.operators.feeds import FEED_KEY, PAGE_KEY
 from retail_star.operators.joins import lookup
 from retail_star.operators.ordering import scan_in_order, total_before
-from retail_star.sources.tables import category_names, read_table, read_tables
+from retail_star.sources.tables import read_table, read_tables
 from retail_star.sources.workspace import materialize
 
 # Pages per feed that a diagnostic run reads.
@@ -64,7 +64,7 @@ def unfinished_feeds(pages: DataFrame, categories: DataFrame, crawls: DataFrame)
             F.expr("count_if(page > stop_page AND label = 'ok')").alias("stranded_pages"),
         )
     )
-    feed_names = sorted({feeds.STORE_FEED, *category_names(categories)})
+    feed_names = [feeds.STORE_FEED, *feeds.category_feeds(categories)]
     expected = crawls.select("crawl_id", F.explode(F.lit(feed_names)).alias("feed"))
     untouched = {"resume_page": 0, "reason": "missing", "n_records": 0, "stranded_pages": 0}
     return expected.join(progress, FEED_KEY, "left").fillna(untouched).where("reason != 'no_records'")

@@ -84,5 +84,5 @@ def chain_into_districts(stores: DataFrame, hop_km: float) -> DataFrame:
     box = ["level", "box"]
     reached = index.within(positions, hop_km).selectExpr("cube AS u", *box).distinct()
     links = lookup(reached, index.members.selectExpr("cube AS v", *box).distinct(), box)
-    districts = materialize(connected_components(located, "cube", links), "districts")
+    districts = connected_components(located, "cube", links)
     return name_groups(districts, "component", "store_id", "cluster_id", "cluster_size")

@@ -16,7 +16,7 @@ from retail_star.operators.joins import lookup
 from retail_star.operators.kmeans import assign_centres, lloyd_step, settle_centres
 from retail_star.operators.periods import Period
 from retail_star.operators.receipts import distinct_lines, tickets_having
-from retail_star.sources.tables import category_names, read_tables
+from retail_star.sources.tables import read_tables, request_order
 from retail_star.sources.workspace import materialize, materialize_measured
 
 DEFAULT_CUTOFF = date(2024, 3, 18)
@@ -100,7 +100,7 @@ def segment_by_mix(tickets: DataFrame, lines: DataFrame, products: DataFrame, ca
     Each segment starts out as the devotees of one category, the most bought first, so there are at most as many
     segments as categories.
     """
-    names = category_names(categories)
+    names = list(request_order(categories))
     shares = [f"share_{number}" for number in range(len(names))]
     listed = products.where(F.col("category").isin(names)).select("product_id", "category")
     bought = lookup(distinct_lines(lines, "product_id"), listed, "product_id", "inner")

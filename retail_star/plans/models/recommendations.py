@@ -13,7 +13,7 @@ from retail_star.operators.periods import Period
 from retail_star.operators.ranges import explode_range
 from retail_star.operators.ranking import top_rows
 from retail_star.operators.receipts import tickets_having
-from retail_star.session import side_by_side, task_count
+from retail_star.session import side_by_side
 from retail_star.sources.tables import read_tables
 from retail_star.sources.workspace import materialize
 
@@ -28,6 +28,9 @@ DAMPING_BASKETS = 5
 # The weight of a product's general popularity beside the customer's own rules.
 POPULARITY_WEIGHT = 0.1
 
+# Evidence is summed in whole units of this fineness, so the order of rows cannot change a score.
+_SCALE = 10**15
+
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, count: int = 10) -> DataFrame:
     """Ten products for each customer that they had not bought before ``cutoff``."""
@@ -44,37 +47,47 @@ def recommend(tickets: DataFrame, lines: DataFrame, cutoff: date, count: int) ->
     visits = tickets_having(tickets.where(Period(end=cutoff).holds("sold_at")), "customer_id", "sold_at")
     bought = lookup(lines.where("product_id IS NOT NULL"), visits, "ticket_id", "inner")
     baskets = Baskets.from_lines(bought, 1, "customer_id")
-    per_product = baskets.contents.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
     history, rules, n_baskets = side_by_side(
-        tickets.sparkSession,
-        lambda: materialize(lookup(per_product, baskets.catalog, "product_id").select("customer_id", "item", "times"), "history"),
-        lambda: _rules(baskets),
-        baskets.count,
+        tickets.sparkSession, lambda: _history(baskets), lambda: _rules(baskets), baskets.count
     )
     customers = history.groupBy("customer_id").agg(F.count("*").alias("n_owned"), F.sum("times").alias("n_purchases"))
 
     # Items are numbered rarest first, so the most popular are the last numbers.
     first_popular = F.greatest(baskets.n_items - count - F.col("n_owned"), F.lit(0))
-    popular = explode_range(customers, first_popular, F.lit(baskets.n_items - 1), "item").select("customer_id", "item")
-    spread = history.repartition(task_count(tickets.sparkSession), "customer_id", F.expr("item DIV 65536"))
-    suggested = lookup(spread, rules, "item", "inner").selectExpr("customer_id", "follower AS item", "times * millionths AS votes")
-    candidates = (
-        suggested.unionByName(popular, allowMissingColumns=True)
+    popular = explode_range(customers, first_popular, F.lit(baskets.n_items - 1), "item")
+    suggested = lookup(lookup(history, customers, "customer_id"), rules, "item", "inner").selectExpr(
+        "customer_id",
+        "follower AS item",
+        "follower_baskets AS n_baskets",
+        f"bigint(times / n_purchases * confidence * {_SCALE}) AS votes",
+    )
+    candidate = ["customer_id", "item", "n_baskets"]
+    scored = (
+        suggested.unionByName(lookup(popular, baskets.catalog, "item").select(*candidate), allowMissingColumns=True)
         .unionByName(history, allowMissingColumns=True)
-        .groupBy("customer_id", "item")
+        .groupBy(*candidate)
         .agg(F.sum(F.zeroifnull("votes")).alias("votes"), F.count("times").alias("owned"))
         .where("owned = 0")
+        .withColumn("score", F.col("votes") / _SCALE + POPULARITY_WEIGHT * F.col("n_baskets") / n_baskets)
     )
-    score = F.expr("votes / 1e6 / n_purchases") + POPULARITY_WEIGHT * F.col("n_baskets") / n_baskets
-    scored = lookup(lookup(candidates, customers, "customer_id"), baskets.catalog, "item").withColumn("score", score)
     best = top_rows(scored, ["customer_id"], [F.desc("score"), F.desc("item")], count)
-    return best.select("customer_id", "rank_no", "product_id", "score")
+    return baskets.describe(best, "item", product_id="product_id").select("customer_id", "rank_no", "product_id", "score")
+
+
+def _history(baskets: Baskets) -> DataFrame:
+    """How many ``times`` each customer bought each item."""
+    per_product = baskets.contents.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
+    return materialize(lookup(per_product, baskets.catalog, "product_id").drop("product_id"), "history")
 
 
 def _rules(baskets: Baskets) -> DataFrame:
-    """``item``, ``follower`` and the confidence in whole millionths, which add up the same in any order."""
-    pairs = baskets.describe(both_directions(frequent_pairs(baskets.members, RULE_BASKETS)), "a", n_baskets="n_a")
-    confident = pairs.withColumn("confidence", F.col("n_both") / (F.col("n_a") + DAMPING_BASKETS)).where(
-        F.col("confidence") >= RULE_CONFIDENCE
+    """The rules from ``item`` to ``follower``. Their confidences add up to less than the item's mean basket size,
+    which bounds their number without any cap.
+    """
+    pairs = both_directions(frequent_pairs(baskets.members, RULE_BASKETS))
+    confident = (
+        baskets.describe(pairs, "a", n_baskets="n_a")
+        .selectExpr("a AS item", "b AS follower", f"n_both / (n_a + {DAMPING_BASKETS}) AS confidence")
+        .where(F.col("confidence") >= RULE_CONFIDENCE)
     )
-    return materialize(confident.selectExpr("a AS item", "b AS follower", "bigint(confidence * 1e6) AS millionths"), "rules")
+    return materialize(baskets.describe(confident, "follower", n_baskets="follower_baskets"), "rules")

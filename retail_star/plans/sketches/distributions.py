@@ -12,12 +12,16 @@ from retail_star.operators.ranking import top_rows
 from retail_star.operators.receipts import distinct_lines, distinct_tickets
 from retail_star.plans.reports.sales import dated_totals
 from retail_star.sources.tables import read_table, read_tables
+from retail_star.sources.workspace import materialize_measured
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A percentile's rank is off by at most the group's size divided by this.
 RANK_ACCURACY = 5_000
 
+# The sketch holds doubles. From this total on they lose cents, which a second pass then recovers.
+_EXACT_AS_DOUBLE = 10**13
+
 # A frequent-items sketch tracking this many products miscounts by under 0.03% of the lines. Reporting from an
 # estimated 0.15% thus finds every product with 0.2%, none with less than 0.1%, and at most 1,000 per week.
 TRACKED_PRODUCTS = 10_000
@@ -31,14 +35,19 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_percentiles(tickets: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each percentile is a total that occurs in its group, to the 15 digits that the sketch keeps."""
-    estimates = F.percentile_approx("total_paid", list(PERCENTILES.values()), RANK_ACCURACY)
-    groups = (
-        dated_totals(tickets, lines, stores)
-        .groupBy("vendor_type", week_of("sold_at").alias("week_start"))
-        .agg(F.count("*").alias("n_tickets"), estimates.alias("estimates"))
+    """Each percentile is a total that occurs in its group."""
+    group = ["vendor_type", "week_start"]
+    totals = dated_totals(tickets, lines, stores).withColumn("week_start", week_of("sold_at"))
+    sketch = F.percentile_approx("total_paid", list(PERCENTILES.values()), RANK_ACCURACY)
+    estimated = totals.groupBy(*group).agg(
+        F.count("*").alias("n_tickets"), *(sketch[place].alias(name) for place, name in enumerate(PERCENTILES))
     )
-    return groups.withColumns({name: F.get("estimates", place) for place, name in enumerate(PERCENTILES)}).drop("estimates")
+    blurred = F.bool_or(F.greatest(*map(F.abs, PERCENTILES)) >= _EXACT_AS_DOUBLE)
+    estimates, found = materialize_measured(estimated, "percentiles", blurred=blurred)
+    if not found["blurred"]:
+        return estimates
+    closest = [F.min_by("total_paid", F.abs(F.col("total_paid") - F.col(name))).alias(name) for name in PERCENTILES]
+    return lookup(totals, estimates, group).groupBy(*group, "n_tickets").agg(*closest)
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's overwrite removes the old files before the new ones are in place, so a load that merges into the table
 it reads would lose data if it stopped halfway. Here a write goes to a new folder and takes effect when a small
 version file lists it. Readers see the old table or the new one, and a load's progress is saved in the same
-step as its rows. A table has one writer at a time. Superseded folders are left for the site's retention job.
+step as its rows. A table has one writer at a time. Nothing is ever deleted; that is left to a retention job.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from retail_star.sources.folders import Folder
 
 _PART = "part"
 
+# A partition that appends have scattered over this many folders is rewritten into one by the next append.
+MAX_FOLDERS = 64
+
 
 class StoredTable:
     """A table at ``path``, optionally divided by the SQL date expression ``by_date``.
@@ -63,11 +66,13 @@ class StoredTable:
         names = folders if partitions is None else sorted(set(partitions))
         paths = [f"{self.path}/{folder}" for name in names for folder in folders.get(name, [])]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
-        self.replace(rows, partitions=[], **progress)
+        scattered = [name for name, held in self._current()["folders"].items() if len(held) >= MAX_FOLDERS]
+        self.replace(rows.to(self.schema).union(self.read(scattered)) if scattered else rows, scattered, **progress)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **progress: Any) -> None:
         """Retire the named partitions (by default all) and add ``rows``, as one step."""
@@ -94,6 +99,12 @@ class StoredTable:
         """Append each row once, however often it comes. Rows with equal keys must be copies."""
         self.append(self.unseen(rows.select(*self.schema.names), key))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version does not use. Those older than any running job can be removed."""
+        used = {folder.split("/")[1] for held in self._current()["folders"].values() for folder in held}
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+
     def _current(self) -> dict[str, Any]:
         names = self._versions.names()
         if not names:

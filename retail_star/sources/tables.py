@@ -65,12 +65,12 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def category_names(categories: DataFrame) -> list[str]:
-    """The categories in request order."""
-    listed = categories.orderBy("list_pos").take(MAX_CATEGORIES + 1)
+def request_order(categories: DataFrame) -> dict[str, int]:
+    """Each category's ``list_pos``, in ascending order."""
+    listed = categories.select("category", "list_pos").orderBy("list_pos").take(MAX_CATEGORIES + 1)
     if len(listed) > MAX_CATEGORIES:
         raise ValueError(f"More than {MAX_CATEGORIES} categories are listed; this is not a request list.")
-    return [row.category for row in listed]
+    return dict(listed)
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,3 +60,13 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     stored, measured = materialize_measured(rows, label, n_rows=F.count("*"))
     return stored, measured["n_rows"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a block. Their lineage stays, so a lost executor's share is recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -13,8 +13,8 @@ from retail_star.operators.joins import lookup, matching
 from retail_star.session import side_by_side
 from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import SCHEMAS, read_table, read_tables
-from retail_star.sources.workspace import output_folder
-from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob, cached
+from retail_star.sources.workspace import cached, output_folder
+from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob
 from retail_star.streaming.totals import WindowTotals
 
 _PAGE_SCHEMA = "crawl_id bigint, feed string, page int"
@@ -75,8 +75,11 @@ class ProductDimensionStream(StreamJob):
     def _open_pages(self, landed: DataFrame) -> DataFrame:
         """The new and waiting pages from the ``cursor`` on, for the feeds that ``landed`` adds to."""
         touched = landed.select(*FEED_KEY).distinct()
-        cursors = matching(self.cursors.read(), touched, FEED_KEY).groupBy(*FEED_KEY).agg(F.max("stop_page").alias("cursor"))
-        earlier = matching(self.waiting.read(), touched, FEED_KEY).withColumn("is_new", F.lit(False))
+        # Crawl ids rise with time, so their range lets the scans skip the files of older crawls.
+        nearby = F.col("crawl_id").between(*landed.agg(F.min("crawl_id"), F.max("crawl_id")).first())
+        moves = matching(self.cursors.read().where(nearby), touched, FEED_KEY)
+        cursors = moves.groupBy(*FEED_KEY).agg(F.max("stop_page").alias("cursor"))
+        earlier = matching(self.waiting.read().where(nearby), touched, FEED_KEY).withColumn("is_new", F.lit(False))
         pages = landed.withColumn("is_new", F.lit(True)).unionByName(earlier).dropDuplicates(PAGE_KEY)
         return lookup(pages, cursors, FEED_KEY).fillna(0, ["cursor"]).where("page >= cursor")
 
@@ -149,7 +152,7 @@ class PriceAlertStream(StreamJob):
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        requested = pages.join(feeds.category_feeds(self.categories), "feed")
+        requested = feeds.in_feeds(pages, feeds.category_feeds(self.categories))
         records = feeds.flatten_products(feeds.parse_pages(requested), "feed", "fetched_at")
         return records.select(*PAGE_KEY, "pos", "product_id", parse_price("raw_price").alias("listed_price"), "fetched_at")
 

@@ -8,8 +8,6 @@ A batch reads and rewrites only the dates it touches, however long the stream ha
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +74,3 @@ class StreamJob(ABC):
 
     def _inbox(self, name: str) -> str:
         return f"{self.folder}/inbox/{name}"
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of one batch. Their lineage stays, so a lost executor's share is recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

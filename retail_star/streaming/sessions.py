@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from retail_star.functions.clock import minutes, slot_of
 from retail_star.operators.joins import lookup
 from retail_star.sources.stored import StoredTable
-from retail_star.sources.workspace import output_folder
-from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob, cached
+from retail_star.sources.workspace import cached, output_folder
+from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob
 
 GAP_MINUTES = 30
 

@@ -12,8 +12,8 @@ from retail_star.operators.receipts import HEADER_FACT_COLUMNS, HEADER_FACT_SCHE
 from retail_star.session import side_by_side
 from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import SCHEMAS, read_table
-from retail_star.sources.workspace import output_folder
-from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob, cached
+from retail_star.sources.workspace import cached, output_folder
+from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob
 from retail_star.streaming.totals import WindowTotals
 
 LATE_AFTER_MINUTES = 60

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import column_names
-from retail_star.streaming.runner import cached
+from retail_star.sources.workspace import cached
 
 
 class WindowTotals:

@@ -14,6 +14,7 @@ import struct
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -372,21 +373,29 @@ def product_substitutes(result, db):
     catalog = fetch(db, "SELECT product_id, coalesce(product_name, ''), price::DOUBLE, category FROM products WHERE price > 0")
     words = {product: _distinct_words(name) for product, name, _, _ in catalog}
     uses = Counter(word for name in words.values() for word in name)
-    phrases, buyers, tickets = {}, defaultdict(set), defaultdict(set)
+    phrases, tickets, chosen, switches = {}, defaultdict(set), Counter(), Counter()
     for product, name in words.items():
         runs = {name[start : start + length] for start in range(len(name)) for length in (1, 2, 3)} | {name} - {()}
         weights = {run: sum(math.log1p(len(catalog) / uses[word]) for word in run) for run in runs}
         phrases[product] = {run: weight / weights[name] for run, weight in weights.items()}
-    sales = "SELECT product_id, customer_id, ticket_id FROM tickets JOIN ticket_lines USING (ticket_id)"
-    for product, customer, ticket in fetch(db, f"{sales} WHERE customer_id IS NOT NULL"):
-        buyers[product].add(customer)
+    for product, ticket in fetch(db, "SELECT product_id, ticket_id FROM ticket_lines"):
         tickets[product].add(ticket)
+    choices = """
+        SELECT list(product_id ORDER BY sold_at, ticket_id)
+        FROM (SELECT ticket_id, category, min(product_id) AS product_id FROM ticket_lines JOIN products p USING (product_id)
+              WHERE p.price > 0 GROUP BY ALL HAVING count(DISTINCT product_id) = 1)
+        JOIN (SELECT DISTINCT * FROM tickets WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL) USING (ticket_id)
+        GROUP BY customer_id, category
+    """
+    for (sequence,) in fetch(db, choices):
+        chosen.update(sequence)
+        switches.update(pairwise(sequence))
 
     def likeness(a, b):
-        n_buyers, n_tickets = (n if n >= 2 else 0 for n in (len(buyers[a] & buyers[b]), len(tickets[a] & tickets[b])))
-        switching = (n_buyers - n_tickets) / (math.sqrt(len(buyers[a]) * len(buyers[b])) + 5)
+        n_switches, n_tickets = (n if n >= 2 else 0 for n in (switches[a, b] + switches[b, a], len(tickets[a] & tickets[b])))
+        switching = n_switches / (chosen[a] + chosen[b] + 5)
         shared = [phrases[a][run] for run in phrases[a].keys() & phrases[b].keys()]
-        return None if 2 * n_tickets > n_buyers else max(0.1, switching, *shared)
+        return None if n_tickets > n_switches else max(0.1, switching, *shared)
 
     offers = defaultdict(list)
     for product, _, substitute, *_, score in rows_of(result):

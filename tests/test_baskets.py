@@ -6,8 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from retail_star.operators.baskets import frequent_pairs, frequent_sets, meetings
-from retail_star.operators.graphs import communities, connected_components
+from retail_star.operators import graphs
+from retail_star.operators.baskets import Pairing, frequent_pairs, frequent_sets
+from retail_star.operators.graphs import WeightedGraph, communities, connected_components, page_rank
 from tests.support import components_of, rows_of
 
 
@@ -22,7 +23,7 @@ def frequent(baskets, size, support):
 
 
 def groups_of(labelled):
-    return {frozenset(members) for _, members in labelled.groupBy("component").agg({"id": "collect_list"}).collect()}
+    return {frozenset(members) for _, members in labelled.groupBy("component").agg({"node": "collect_list"}).collect()}
 
 
 @pytest.fixture(scope="module")
@@ -44,13 +45,13 @@ def test_larger_sets_stay_exact_too(spark, mixed_baskets):
 
 def test_a_giant_basket_counts_without_being_paired(spark):
     members = members_of(spark, [range(20_000), [1, 2, 3], [2, 3], [7, 20_001]])
-    assert meetings(members, 2).count() == 8
+    assert Pairing(members, 2).listed.count() == 5
     assert rows_of(frequent_pairs(members, 2)) == [(1, 2, 2), (1, 3, 2), (2, 3, 3)]
 
 
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     links = [(node, node + 1) for node in range(300)] + [(node, 400) for node in range(400, 600)] + [(700, 700)]
-    labelled = connected_components(spark.range(705), "id", spark.createDataFrame(links, "u bigint, v bigint"))
+    labelled = connected_components(spark.range(705).toDF("node"), "node", spark.createDataFrame(links, "u bigint, v bigint"))
     assert groups_of(labelled) == components_of(range(705), links)
 
 
@@ -58,4 +59,12 @@ def test_planted_communities_are_recovered(spark):
     cliques = [range(start, start + 8) for start in range(0, 40, 8)]
     links = [(u, v, 5) for clique in cliques for u, v in combinations(clique, 2)] + [(0, far, 1) for far in (9, 17, 25, 33)]
     graph = spark.createDataFrame(links + [(v, u, weight) for u, v, weight in links], "u bigint, v bigint, weight bigint")
-    assert groups_of(communities(spark.range(40), "id", graph)) == set(map(frozenset, cliques))
+    assert groups_of(communities(WeightedGraph(graph))) == set(map(frozenset, cliques))
+
+
+def test_page_rank_of_a_star_whose_hub_is_sharded(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "SHARD_WEIGHT", 7)
+    star = WeightedGraph(spark.range(1, 100).selectExpr("stack(2, 0L, id, id, 0L) AS (u, v)", "1L AS weight"))
+    hub = (0.15 / 100 + 0.85) / 1.85
+    scores = [score for _, score in rows_of(page_rank(star).select("node", "score"))]
+    assert scores == pytest.approx([hub] + [(1 - hub) / 99] * 99, rel=0.01)
