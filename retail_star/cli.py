@@ -17,8 +17,9 @@ _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, master, result_dir = JOBS[options.pop("job")], options.pop("master"), options.pop("result_dir")
-    result = job(build_session(master), **options)
+    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    spark = build_session(options.pop("master"), options.pop("conf"))
+    result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -34,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", nargs="+", action=_StoreMapping, metavar="NAME=VALUE", help="Spark settings")
         command.add_argument("--result-dir", help="a new folder for the result as Parquet; else some rows are shown")
         _add_parameters(command, job)
     return parser

@@ -48,7 +48,8 @@ class Baskets:
         counts = contents.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
         frequent = counts.where(F.col("n_baskets") >= support)
         catalog, n_items = number_rows(frequent, ["n_baskets", F.desc("product_id")], "item")
-        return cls(contents, catalog, lookup(contents, catalog, "product_id", "inner").select("basket", "item"), n_items)
+        members = lookup(contents, catalog, "product_id", "inner").select("basket", "item")
+        return cls(contents, catalog, members, n_items)
 
     def count(self) -> int:
         """The number of non-empty baskets."""
@@ -106,7 +107,9 @@ class Pairing:
             return
         self._crowded = materialize(lookup(members, large, basket, "inner"), "large-basket-members")
         largest_first = [F.desc("size"), F.desc("basket")]
-        self._sat_out = materialize(top_rows(self._crowded, [*self._context, "item"], largest_first, support - 1), "sat-out")
+        self._sat_out = materialize(
+            top_rows(self._crowded, [*self._context, "item"], largest_first, support - 1), "sat-out"
+        )
         in_small = _pairs_within(_gather(without(members, large, basket), basket), basket)
         in_large = _tiled_pairs(without(self._crowded, self._sat_out, [*basket, "item"]), basket, tile_size)
         self.listed = in_small.unionByName(in_large)
@@ -116,7 +119,9 @@ class Pairing:
         counts = self.listed.groupBy(*self._pair).agg(F.count("*").alias("n_both"))
         if self._n_large:
             missed = self._missed(counts).groupBy(*self._pair).count()
-            counts = counts.join(missed, self._pair, "left").selectExpr(*self._pair, "n_both + zeroifnull(count) AS n_both")
+            counts = counts.join(missed, self._pair, "left").selectExpr(
+                *self._pair, "n_both + zeroifnull(count) AS n_both"
+            )
         return counts.where(F.col("n_both") >= self._support)
 
     def occurrences(self, frequent: DataFrame) -> DataFrame:
@@ -131,7 +136,9 @@ class Pairing:
         that starts sitting out first, and only those few baskets are searched for the other item.
         """
         context = self._context
-        absences = self._sat_out.groupBy(*context, "item").agg(F.min(F.struct("size", "basket")), F.collect_list("basket"))
+        absences = self._sat_out.groupBy(*context, "item").agg(
+            F.min(F.struct("size", "basket")), F.collect_list("basket")
+        )
         for side in "ab":
             named = absences.toDF(*context, side, f"from_{side}", f"baskets_{side}")
             pairs = lookup(pairs, named, [*context, side], "inner")

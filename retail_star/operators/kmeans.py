@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 # Centres travel inside the query plan; this many take a few megabytes.
 MAX_CENTRES = 250_000
 
+_CENTRE_TYPE = "struct<number: int, at: array<double>>"
+_GROUPS_TYPE = f"array<struct<pivot: array<double>, radius: double, members: array<{_CENTRE_TYPE}>>>"
+
+# Widens the bounds that rule a group out, so that rounding can never rule out the nearest centre.
+_SLACK = 1.000001
+
 
 def assign_centres(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add ``centre``: a struct of the nearest centre's squared ``distance``, ``number`` from 0, and place ``at``.
@@ -28,24 +34,20 @@ def assign_centres(points: DataFrame, features: Sequence[str], centres: np.ndarr
     def squared_distance(place: str) -> str:
         return " + ".join(f"pow({feature} - {place}[{axis}], 2)" for axis, feature in enumerate(features))
 
-    layout = "array<struct<pivot: array<double>, radius: double, members: array<struct<number: int, at: array<double>>>>>"
-    steps = {
-        "_groups": F.from_json(F.lit(json.dumps(_bundle(centres))), layout),
-        "_gaps": F.expr(f"transform(_groups, g -> sqrt({squared_distance('g.pivot')}))"),
-        "_bound": F.expr("array_min(_gaps) * 1.000001"),
-        "_near": F.expr("flatten(filter(_groups, (g, i) -> _gaps[i] - g.radius <= _bound).members)"),
-        "centre": F.expr(f"array_min(transform(_near, c -> struct({squared_distance('c.at')} AS distance, c.number, c.at)))"),
-    }
-    assigned = points
-    for name, column in steps.items():
-        assigned = assigned.withColumn(name, column)
-    return assigned.select(*points.columns, "centre")
+    measured = f"transform(_near, c -> struct({squared_distance('c.at')} AS distance, c.number, c.at))"
+    return (
+        points.withColumn("_groups", F.from_json(F.lit(json.dumps(_bundle(centres))), _GROUPS_TYPE))
+        .withColumn("_gaps", F.expr(f"transform(_groups, g -> sqrt({squared_distance('g.pivot')}))"))
+        .withColumn("_bound", F.array_min("_gaps") * _SLACK)
+        .withColumn("_near", F.expr("flatten(filter(_groups, (g, i) -> _gaps[i] - g.radius <= _bound).members)"))
+        .select(*points.columns, F.array_min(F.expr(measured)).alias("centre"))
+    )
 
 
 def settle_centres(
     points: DataFrame, features: Sequence[str], weight: str, starts: Sequence[np.ndarray], tolerance: float = 0.005
 ) -> np.ndarray:
-    """Run Lloyd's algorithm from the cheapest of ``starts``, until a step would save at most ``tolerance`` of the cost."""
+    """Lloyd's algorithm from the cheapest start, until a step would save at most ``tolerance`` of the cost."""
     trials = [(*lloyd_step(points, features, weight, start), start) for start in starts]
     cost, saving, means, centres = min(trials, key=lambda trial: trial[0])
     while saving > tolerance * cost:
@@ -54,7 +56,9 @@ def settle_centres(
     return centres
 
 
-def lloyd_step(points: DataFrame, features: Sequence[str], weight: str, centres: np.ndarray) -> tuple[float, float, np.ndarray]:
+def lloyd_step(
+    points: DataFrame, features: Sequence[str], weight: str, centres: np.ndarray
+) -> tuple[float, float, np.ndarray]:
     """The cost of ``centres``, what moving each to the mean of its points would save, and those means."""
 
     def exact_sum(term: str) -> Column:
@@ -62,8 +66,9 @@ def lloyd_step(points: DataFrame, features: Sequence[str], weight: str, centres:
 
     offsets = [exact_sum(f"{feature} - centre.at[{axis}]") for axis, feature in enumerate(features)]
     groups = assign_centres(points, features, centres).groupBy("centre.number")
+    sums = groups.agg(F.sum(weight), exact_sum("centre.distance"), *offsets).collect()
     cost, saving, means = 0.0, 0.0, centres.copy()
-    for number, mass, spent, *pull in sorted(groups.agg(F.sum(weight), exact_sum("centre.distance"), *offsets).collect()):
+    for number, mass, spent, *pull in sorted(sums):
         if spent:
             means[number] += np.array(pull) / mass
         cost += spent
@@ -86,5 +91,5 @@ def _bundle(centres: np.ndarray) -> list[dict]:
         pivot = places[np.linalg.norm(places - places.mean(axis=0), axis=1).argmin()]
         radius = float(np.linalg.norm(places - pivot, axis=1).max())
         members = [{"number": int(number), "at": centres[number].tolist()} for number in numbers]
-        groups.append({"pivot": pivot.tolist(), "radius": radius * 1.000001, "members": members})
+        groups.append({"pivot": pivot.tolist(), "radius": radius * _SLACK, "members": members})
     return groups

@@ -62,7 +62,9 @@ def totals_per_ticket(lines: DataFrame) -> DataFrame:
 def with_totals(unique_tickets: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``num_products`` and ``total_paid``. A left join keeps tickets without lines, with zeros."""
     totalled = unique_tickets.join(totals_per_ticket(lines).drop("n_unpriced"), "ticket_id", how)
-    return totalled.withColumns({"num_products": F.zeroifnull("num_products"), "total_paid": money_or_zero("total_paid")})
+    return totalled.withColumns(
+        {"num_products": F.zeroifnull("num_products"), "total_paid": money_or_zero("total_paid")}
+    )
 
 
 def with_header(lines: DataFrame, tickets: DataFrame, *columns: str) -> DataFrame:

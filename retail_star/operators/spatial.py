@@ -87,8 +87,8 @@ class PointIndex:
 
     def _at_root(self, queries: DataFrame) -> DataFrame:
         spread = queries.repartition(task_count(queries.sparkSession), "lat", "lon")
-        # The one box above the top level is number 0; a query without coordinates enters no box.
-        return spread.withColumns(space_coordinates()).withColumn("parent", F.expr("IF(isnan(x) OR x IS NULL, -1L, 0L)"))
+        # Above the top level there is only box 0, which has at most FAN_OUT children like any other.
+        return spread.withColumns({**space_coordinates(), "parent": F.expr("IF(x IS NULL, NULL, 0L)")})
 
     def _open(self, frontier: DataFrame, level: int) -> DataFrame:
         """Each frontier row with the children of its ``parent`` box, and the least and greatest chord to them."""
@@ -97,7 +97,9 @@ class PointIndex:
             boxes = F.broadcast(boxes)
         gaps = [f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in _AXES]
         spans = [f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in _AXES]
-        return lookup(frontier, boxes, "parent", "inner").withColumns({"nearest": _length(gaps), "farthest": _length(spans)})
+        return lookup(frontier, boxes, "parent", "inner").withColumns(
+            {"nearest": _length(gaps), "farthest": _length(spans)}
+        )
 
 
 def _length(components: Sequence[str]) -> Column:

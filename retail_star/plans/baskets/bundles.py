@@ -20,7 +20,9 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, min_baskets: int =
 def pair_affinities(lines: DataFrame, min_baskets: int) -> DataFrame:
     """``product_a`` comes before ``product_b``; a lift above 1 means that they meet more often than by chance."""
     baskets = Baskets.from_lines(lines, min_baskets)
-    pairs, n_baskets = side_by_side(lines.sparkSession, lambda: frequent_pairs(baskets.members, min_baskets), baskets.count)
+    pairs, n_baskets = side_by_side(
+        lines.sparkSession, lambda: frequent_pairs(baskets.members, min_baskets), baskets.count
+    )
     for side in "ab":
         pairs = baskets.describe(pairs, side, product_id=f"id_{side}", n_baskets=f"baskets_{side}")
     ordered = pairs.selectExpr(
@@ -31,7 +33,10 @@ def pair_affinities(lines: DataFrame, min_baskets: int) -> DataFrame:
         "IF(id_a < id_b, baskets_b, baskets_a) AS n_b",
     )
     return ordered.selectExpr(
-        "*", "n_both / n_a AS confidence_ab", "n_both / n_b AS confidence_ba", f"n_both / n_a * {n_baskets} / n_b AS lift"
+        "*",
+        "n_both / n_a AS confidence_ab",
+        "n_both / n_b AS confidence_ba",
+        f"n_both / n_a * {n_baskets} / n_b AS lift",
     )
 
 

@@ -32,7 +32,9 @@ def place_depots(stores: DataFrame, tickets: DataFrame, n_depots: int | None = N
     visits = tickets_having(tickets, "store_id").groupBy("store_id").count()
     weighed = located_stores(stores).join(visits, "store_id", "left").withColumn("weight", F.zeroifnull("count") + 1)
     weighed = materialize(weighed.drop("count"), "store-weights")
-    positions, n_positions = materialize_counted(weighed.groupBy(*POSITION).agg(F.sum("weight").alias("weight")), "positions")
+    positions, n_positions = materialize_counted(
+        weighed.groupBy(*POSITION).agg(F.sum("weight").alias("weight")), "positions"
+    )
     n_depots = n_depots or min(math.ceil(math.sqrt(n_positions)), MAX_CENTRES)
     starts = [_heaviest(candidates, n_depots) for candidates in (positions, _weigh_by_area(positions))]
     depots = settle_centres(positions, POSITION, "weight", starts, tolerance=0.002)

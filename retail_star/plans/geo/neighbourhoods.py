@@ -40,7 +40,9 @@ def nearest_others(stores: DataFrame, count: int) -> DataFrame:
     index = PointIndex(contenders, neighbor_id=F.min("store_id"))
     around = index.nearest(located.select(*POSITION).distinct(), count + 1, ties=["neighbor_id"])
     others = lookup(located, around, POSITION, "inner").where("neighbor_id != store_id")
-    return top_rows(others, ["store_id"], ["rank_no"], count).select("store_id", "rank_no", "neighbor_id", "distance_km")
+    return top_rows(others, ["store_id"], ["rank_no"], count).select(
+        "store_id", "rank_no", "neighbor_id", "distance_km"
+    )
 
 
 def store_local_share(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
@@ -50,7 +52,11 @@ def store_local_share(spark: SparkSession, data_dir: str, radius_km: float = 1.0
 
 def neighbourhood_shares(stores: DataFrame, tickets: DataFrame, lines: DataFrame, radius_km: float) -> DataFrame:
     """Rivals are summed box by box and never listed. ``local_share`` is null unless the area's revenue is positive."""
-    sales = with_totals(tickets_having(tickets, "store_id"), lines).groupBy("store_id").agg(F.sum("total_paid").alias("revenue"))
+    sales = (
+        with_totals(tickets_having(tickets, "store_id"), lines)
+        .groupBy("store_id")
+        .agg(F.sum("total_paid").alias("revenue"))
+    )
     earning = located_stores(stores).join(sales, "store_id", "left").withColumn("revenue", money_or_zero("revenue"))
     earning = materialize(earning.withColumn("n_stores", F.lit(1)), "store-revenue")
     sums = {"n_stores": F.sum("n_stores"), "revenue": money_sum("revenue")}

@@ -95,7 +95,9 @@ def backfill_snapshots(
     return table.read()
 
 
-def product_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
+def product_price_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Each product's crawled price as versions with validity periods, merged in over successive loads."""
     crawls = read_table(spark, data_dir, "crawls")
     listings = materialize(price_listings(landed_product_records(spark, data_dir), crawls), "listings")

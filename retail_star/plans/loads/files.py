@@ -66,6 +66,8 @@ def load_ticket_files(files: DataFrame, folder: str) -> DataFrame:
     imported, _ = side_by_side(
         spark,
         lambda: replace_files("imported_tickets", good.select(*landings.columns, *ticket_files.FIELDS)),
-        lambda: replace_files("rejected_ticket_records", bad.select(*landings.columns, "record_no", "reason", "record")),
+        lambda: replace_files(
+            "rejected_ticket_records", bad.select(*landings.columns, "record_no", "reason", "record")
+        ),
     )
     return imported.drop("landed_at")

@@ -26,7 +26,9 @@ EDITED_LINE_SCHEMA = f"{SCHEMAS['ticket_lines']}, op string, edited_at timestamp
 KNOWN_OPS = ["upsert", "delete"]
 
 
-def incremental_line_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def incremental_line_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
     """Append the lines to the line fact over several runs, continuing its gap-free ids, and return the fact."""
     tickets, lines = read_tables(spark, data_dir, "tickets", "ticket_lines")
     loader = LineLoader(spark, output_folder(spark, output_dir))
@@ -58,7 +60,9 @@ class LineLoader:
             return
         arrivals = lines.where(Period(since, before).holds("loaded_at")).distinct()
         candidates = arrivals.unionByName(self.waiting.read([str(since)]).drop("waiting_on"))
-        arrived_tickets = tickets.where(Period(end=before).holds("loaded_at")).withColumnRenamed("loaded_at", "headed_at")
+        arrived_tickets = tickets.where(Period(end=before).holds("loaded_at")).withColumnRenamed(
+            "loaded_at", "headed_at"
+        )
         headers = distinct_tickets(arrived_tickets, "customer_id", "sold_at", "headed_at")
         sorted_out = materialize(lookup(candidates, headers, "ticket_id"), "arrived-lines")
 
@@ -120,7 +124,9 @@ class EditableLines:
 
     def current(self) -> DataFrame:
         """The lines that exist now, with their amount and ``origin``: ``original``, ``updated`` or ``inserted``."""
-        origin = F.expr("CASE WHEN op IS NULL THEN 'original' WHEN loaded_at IS NULL THEN 'inserted' ELSE 'updated' END")
+        origin = F.expr(
+            "CASE WHEN op IS NULL THEN 'original' WHEN loaded_at IS NULL THEN 'inserted' ELSE 'updated' END"
+        )
         live = self.table.read().where("NOT op <=> 'delete'")
         return live.select(
             *LINE_KEY, "product_id", "quantity", "price", line_amount().alias("line_amount"), origin.alias("origin")

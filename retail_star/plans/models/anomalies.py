@@ -50,7 +50,7 @@ def score_tickets(tickets: DataFrame, lines: DataFrame, products: DataFrame, sto
     )
     bins = {"size": _magnitude("num_products"), "total": _magnitude("total_paid"), "time": F.hour("sold_at")}
     scores = [f"{aspect}_score" for aspect in ASPECTS]
-    worst = F.greatest(*(F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS))
+    worst = F.greatest(*(F.expr(f"struct({aspect}_score AS score, '{aspect}' AS aspect)") for aspect in ASPECTS))
     judged = _with_rarity(scored, ["kind"], bins).select(
         "ticket_id",
         "customer_id",
@@ -90,13 +90,16 @@ def _magnitude(column: str) -> Column:
 
 
 def _with_rarity(rows: DataFrame, among: list[str], bins: dict[str, Column]) -> DataFrame:
+    """Add a score per aspect for the rarity of the row's bin within its ``among`` group."""
     scored = rows
     for aspect, bin_of_row in bins.items():
-        histogram = rows.groupBy(*among, bin_of_row.alias("bin")).count()
-        scored = lookup(scored.withColumn("bin", bin_of_row), _rarity(histogram, among, f"{aspect}_score"), [*among, "bin"])
+        rarity = _rarity(rows.groupBy(*among, bin_of_row.alias("bin")).count(), among, f"{aspect}_score")
+        scored = lookup(scored.withColumn("bin", bin_of_row), rarity, [*among, "bin"])
     return scored.drop("bin")
 
 
 def _rarity(histogram: DataFrame, among: list[str], name: str) -> DataFrame:
-    bins = histogram.groupBy(*among).agg(F.max("count").alias("peak"), F.collect_list(F.struct("bin", "count")).alias("bins"))
-    return bins.selectExpr(*among, "peak", "inline(bins)").selectExpr(*among, "bin", f"ln(peak / count) AS {name}")
+    """Each bin's score. A group has at most a few hundred bins, so they can be gathered."""
+    bins = F.collect_list(F.struct("bin", "count"))
+    peaks = histogram.groupBy(*among).agg(F.max("count").alias("peak"), bins.alias("bins"))
+    return peaks.selectExpr(*among, "peak", "inline(bins)").selectExpr(*among, "bin", f"ln(peak / count) AS {name}")

@@ -94,7 +94,9 @@ def customer_segments(spark: SparkSession, data_dir: str, n_segments: int = 8) -
     return segment_by_mix(*tables, n_segments)
 
 
-def segment_by_mix(tickets: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame, n_segments: int) -> DataFrame:
+def segment_by_mix(
+    tickets: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame, n_segments: int
+) -> DataFrame:
     """k-means on each customer's shares of lines per category; ``distance`` is to the mean of their segment.
 
     Each segment starts out as the devotees of one category, the most bought first, so there are at most as many
@@ -109,11 +111,16 @@ def segment_by_mix(tickets: DataFrame, lines: DataFrame, products: DataFrame, ca
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("n_lines"),
-            *((F.count_if(F.col("category") == name) / F.count("*")).alias(share) for name, share in zip(names, shares)),
+            *(
+                (F.count_if(F.col("category") == name) / F.count("*")).alias(share)
+                for name, share in zip(names, shares)
+            ),
         )
     )
     popularity = {share: F.expr(f"sum(bigint(rint({share} * n_lines)))") for share in shares}
-    mixes, overall = materialize_measured(per_customer.withColumn("one", F.lit(1)), "mixes", n=F.count("*"), **popularity)
+    mixes, overall = materialize_measured(
+        per_customer.withColumn("one", F.lit(1)), "mixes", n=F.count("*"), **popularity
+    )
     if not overall["n"]:
         return mixes.selectExpr("customer_id", "n_lines", "1 AS segment_no", "0D AS distance")
     favourites = sorted(range(len(shares)), key=lambda number: -overall[shares[number]])[:n_segments]

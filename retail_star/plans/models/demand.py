@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.clock import day_of
+from retail_star.functions.numbers import whole_sum
 from retail_star.operators.periods import Period
 from retail_star.operators.receipts import tickets_having
 from retail_star.sources.tables import read_table
@@ -38,30 +39,30 @@ def forecast_week(tickets: DataFrame, start: date) -> DataFrame:
     is shrunk towards that of all stores. Days are numbered from ``start``, which makes the past negative.
     """
     relevant = tickets.where(Period(end=start + timedelta(days=7)).holds("sold_at"))
-    day = F.datediff(day_of("sold_at"), F.lit(start)).alias("day")
-    daily = materialize(tickets_having(relevant, "store_id", "sold_at").groupBy("store_id", day).count(), "daily-tickets")
-    rhythm, weeks_seen = _overall_rhythm(dict(daily.where("day < 0").groupBy("day").sum("count").collect()))
-
-    def tickets_on(condition: str) -> str:
-        return f"sum(IF({condition}, count, 0))"
-
-    level = f"sum(IF(day < 0, count * bigint({_FULL_WEIGHT} * pow(2, day / {HALF_LIFE_DAYS})), 0)) / {weeks_seen * _FULL_WEIGHT}D"
-    week = [
-        f"""struct(
-            {ahead} AS ahead,
-            {tickets_on(f"day = {ahead}")} AS n_actual,
-            {tickets_on(f"day = {ahead - 7}")} AS n_week_before,
-            {level} * ({tickets_on(f"day < 0 AND pmod(day, 7) = {ahead}")} + {RHYTHM_PRIOR_TICKETS * share}D)
-                    / ({tickets_on("day < 0")} + {RHYTHM_PRIOR_TICKETS}) AS forecast)"""
-        for ahead, share in enumerate(rhythm)
-    ]
-    return (
-        daily.groupBy("store_id")
-        .agg(F.min("day").alias("first_day"), F.array(*map(F.expr, week)).alias("week"))
-        .where("first_day < 0")
-        .select("store_id", F.inline("week"))
-        .select("store_id", F.date_add(F.lit(start), "ahead").alias("sale_date"), "n_actual", "n_week_before", "forecast")
-    )
+    day_no = F.datediff(day_of("sold_at"), F.lit(start)).alias("day")
+    counted = tickets_having(relevant, "store_id", "sold_at").groupBy("store_id", day_no).count()
+    daily = materialize(counted, "daily-tickets")
+    day = F.col("day")
+    rhythm, weeks_seen = _overall_rhythm(dict(daily.where(day < 0).groupBy("day").sum("count").collect()))
+
+    def tickets_on(days: Column, weight: Column | int = 1) -> Column:
+        return whole_sum(F.when(days, F.col("count") * weight))
+
+    recency = (_FULL_WEIGHT * 2 ** (day / HALF_LIFE_DAYS)).cast("bigint")
+    weekly_level = tickets_on(day < 0, recency) / (weeks_seen * _FULL_WEIGHT)
+
+    def outlook(ahead: int) -> Column:
+        on_this_weekday = tickets_on((day < 0) & (F.pmod(day, 7) == ahead)) + RHYTHM_PRIOR_TICKETS * rhythm[ahead]
+        return F.struct(
+            F.lit(start + timedelta(days=ahead)).alias("sale_date"),
+            tickets_on(day == ahead).alias("n_actual"),
+            tickets_on(day == ahead - 7).alias("n_week_before"),
+            (weekly_level * on_this_weekday / (tickets_on(day < 0) + RHYTHM_PRIOR_TICKETS)).alias("forecast"),
+        )
+
+    week = F.array(*map(outlook, range(7)))
+    stores = daily.groupBy("store_id").agg(F.min("day").alias("first_day"), week.alias("week"))
+    return stores.where("first_day < 0").select("store_id", F.inline("week"))
 
 
 def _overall_rhythm(totals: Mapping[int, int]) -> tuple[list[float], float]:

@@ -71,7 +71,9 @@ def recommend(tickets: DataFrame, lines: DataFrame, cutoff: date, count: int) ->
         .withColumn("score", F.col("votes") / _SCALE + POPULARITY_WEIGHT * F.col("n_baskets") / n_baskets)
     )
     best = top_rows(scored, ["customer_id"], [F.desc("score"), F.desc("item")], count)
-    return baskets.describe(best, "item", product_id="product_id").select("customer_id", "rank_no", "product_id", "score")
+    return baskets.describe(best, "item", product_id="product_id").select(
+        "customer_id", "rank_no", "product_id", "score"
+    )
 
 
 def _history(baskets: Baskets) -> DataFrame:

@@ -35,7 +35,9 @@ def group_equal_names(products: DataFrame) -> DataFrame:
     return lookup(members, groups.where("group_size > 1"), "match_name", "inner").drop("match_name")
 
 
-def double_submitted_tickets(spark: SparkSession, data_dir: str, within_minutes: int = RESUBMISSION_MINUTES) -> DataFrame:
+def double_submitted_tickets(
+    spark: SparkSession, data_dir: str, within_minutes: int = RESUBMISSION_MINUTES
+) -> DataFrame:
     """Tickets that repeat an earlier ticket's basket within minutes under a new id, and so inflate revenue."""
     return find_resubmissions(*read_tables(spark, data_dir, "tickets", "ticket_lines"), within_minutes)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.operators.receipts import distinct_lines, distinct_tickets
@@ -23,8 +23,9 @@ def compare_with_seeding(tickets: DataFrame, lines: DataFrame, stores: DataFrame
     spark = tickets.sparkSession
     items = materialize(distinct_lines(lines, "product_id", "quantity").drop("line_no"), "distinct-lines")
     basket_sizes = distinct_tickets(tickets).join(items.groupBy("ticket_id").count(), "ticket_id", "left")
+    visited = distinct_tickets(tickets, "store_id")
     comparisons = [
-        distance_from_uniform("store", distinct_tickets(tickets, "store_id").select("store_id"), stores.select("store_id")),
+        distance_from_uniform("store", visited.select("store_id"), stores.select("store_id")),
         distance_from_uniform("product", items.select("product_id"), products.select("product_id")),
         distance_from_uniform("lines", basket_sizes.select("count"), spark.range(1, MAX_LINES + 1, numPartitions=1)),
         distance_from_uniform("quantity", items.select("quantity"), spark.range(1, MAX_QUANTITY + 1, numPartitions=1)),
@@ -47,13 +48,15 @@ def distance_from_uniform(attribute: str, observations: DataFrame, domain: DataF
         "coalesce(sum(count * seen) FILTER (WHERE NOT inside), 0) AS n_outside",
         "sort_array(collect_list(struct(seen, count)) FILTER (WHERE inside)) AS frequencies",
     ).withColumn("expected", F.expr("try_divide(nullif(n_inside, 0), n_values)"))
+
+    def over_domain(term: str) -> Column:
+        return F.expr(f"aggregate(frequencies, 0D, (total, f) -> total + f.count * {term})")
+
     return summary.select(
         F.lit(attribute).alias("attribute"),
         "n_values",
         "n_inside",
         "n_outside",
-        F.expr("aggregate(frequencies, 0D, (s, f) -> s + f.count * pow(f.seen - expected, 2)) / expected").alias("chi_square"),
-        F.expr("try_divide(aggregate(frequencies, 0D, (s, f) -> s + f.count * abs(f.seen - expected)), 2 * n_inside)").alias(
-            "total_variation"
-        ),
+        (over_domain("pow(f.seen - expected, 2)") / F.col("expected")).alias("chi_square"),
+        F.try_divide(over_domain("abs(f.seen - expected)"), 2 * F.col("n_inside")).alias("total_variation"),
     )

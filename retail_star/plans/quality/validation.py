@@ -49,7 +49,8 @@ def validate_ticket_lines(spark: SparkSession, data_dir: str, output_dir: str |
 
 def judge_lines(lines: DataFrame, tickets: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Each distinct line with ``n_copies`` and its ``verdict``: the first fault found, or ``accepted``."""
-    headers = flag_known(distinct_tickets(tickets, "store_id", "sold_at"), stores, "store_id", "known_store").selectExpr(
+    checked = flag_known(distinct_tickets(tickets, "store_id", "sold_at"), stores, "store_id", "known_store")
+    headers = checked.selectExpr(
         "ticket_id", "sold_at IS NOT NULL AS dated", "store_id IS NULL OR known_store AS placed"
     )
     counted = lines.groupBy(*lines.columns).agg(F.count("*").alias("n_copies"))

@@ -70,4 +70,6 @@ def retention_by_cohort(tickets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_active"))
     )
     sized = counts.withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort_week")))
-    return sized.selectExpr("cohort_week", "weeks_since", "cohort_size", "n_active", "n_active / cohort_size AS retention")
+    return sized.selectExpr(
+        "cohort_week", "weeks_since", "cohort_size", "n_active", "n_active / cohort_size AS retention"
+    )

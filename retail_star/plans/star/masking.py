@@ -50,7 +50,9 @@ def assign_customers(
     """Each ticket with a customer drawn uniformly from a pool, which unlinks it from the real one."""
     tickets = read_table(spark, data_dir, "tickets")
     pool = seeding.Seeding.sized_like(tickets).n_customers if n_customers is None else n_customers
-    return distinct_tickets(tickets, "store_id", "sold_at").withColumn("customer_id", seeding.drawn_customer(pool, seed))
+    return distinct_tickets(tickets, "store_id", "sold_at").withColumn(
+        "customer_id", seeding.drawn_customer(pool, seed)
+    )
 
 
 def backdate_tickets(
@@ -69,7 +71,9 @@ def draw_line_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def fan_out_lines(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A blank line for every place in the redrawn baskets, carrying its ticket's customer and time."""
-    return seeding.fan_out(draw_line_counts(spark, data_dir, seed)).select("ticket_id", "line_no", "customer_id", "sold_at")
+    return seeding.fan_out(draw_line_counts(spark, data_dir, seed)).select(
+        "ticket_id", "line_no", "customer_id", "sold_at"
+    )
 
 
 def draw_quantities(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -21,11 +22,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine files are cheap to open and to list, and throughput matters more than short pauses.
+# On one machine files are cheap to open and to list, and small inputs should still occupy all cores.
 SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 

@@ -23,6 +23,9 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._path, name))
         try:
@@ -39,5 +42,5 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.has(name) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())

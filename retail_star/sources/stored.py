@@ -41,8 +41,12 @@ class StoredTable:
         self._partition = F.expr(f"coalesce(cast(cast({by_date or 'null'} as date) as string), 'none')")
         self._versions = Folder(spark, f"{path}/versions")
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current()["version"]
+
     def exists(self) -> bool:
-        return self._current()["version"] > 0
+        return self.version() > 0
 
     def progress(self) -> dict[str, Any]:
         """The keyword values that writes have saved along with their rows."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from retail_star.operators.joins import without
+from retail_star.sources.editions import current_edition, new_edition
 from retail_star.sources.folders import Folder
 
 SCHEMAS = {
@@ -74,14 +75,16 @@ def request_order(categories: DataFrame) -> dict[str, int]:
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as the Parquet table ``folder/name``, replacing its earlier content, and read it back.
+    """Replace the Parquet table ``folder/name`` by a new edition that holds ``rows``, and read it back."""
+    spark = rows.sparkSession
+    with new_edition(spark, f"{folder}/{name}") as path:
+        _writer(rows, partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    A partitioned table is rebalanced first: small partitions get one file, large ones several writers.
-    """
-    path = f"{folder}/{name}"
-    laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
-    laid_out.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current edition of a table that :func:`write_table` wrote."""
+    return spark.read.parquet(current_edition(spark, f"{folder}/{name}"))
 
 
 def append_new(rows: DataFrame, folder: str, name: str, key: list[str], partition_by: str | None = None) -> DataFrame:
@@ -98,6 +101,10 @@ def append_new(rows: DataFrame, folder: str, name: str, key: list[str], partitio
         return table.fillna("", [partition_by]) if partition_by else table
 
     fresh = (without(rows, stored(), key) if Folder(spark, path).names() else rows).distinct()
-    laid_out = fresh.hint("rebalance", partition_by) if partition_by else fresh
-    laid_out.write.parquet(path, mode="append", partitionBy=partition_by)
+    _writer(fresh, partition_by).parquet(path, mode="append")
     return stored()
+
+
+def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    # Rebalancing gives a small partition one file and a large one several writers.
+    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write

@@ -109,17 +109,18 @@ class FeedHealthStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in self.MEASURES)
-        self.totals = WindowTotals(spark, f"{folder}/feed_health", "feed string", counts)
-        self.seen = StoredTable(spark, f"{folder}/counted_pages", f"{_PAGE_SCHEMA}, fetched_at timestamp_ntz", "fetched_at")
+        counted = StoredTable(
+            spark, f"{folder}/counted_pages", f"{_PAGE_SCHEMA}, fetched_at timestamp_ntz", by_date="fetched_at"
+        )
+        self.totals = WindowTotals(f"{folder}/feed_health", "feed string", counts, counted, PAGE_KEY)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return feeds.parse_pages(pages).select(*PAGE_KEY, "fetched_at", "status", "label", "n_usable")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as labelled, cached(self.seen.unseen(labelled, PAGE_KEY)) as fresh:
-            sums = [F.expr(f"sum(int({share}))").alias(name) for name, share in self.MEASURES.items()]
-            self.totals.add(fresh.groupBy("feed", F.window("fetched_at", "1 hour")).agg(*sums), batch_id)
-            self.seen.append(fresh)
+        sums = [F.expr(f"sum(int({share}))").alias(name) for name, share in self.MEASURES.items()]
+        with cached(batch) as labelled:
+            self.totals.add(labelled, lambda pages: pages.groupBy("feed", F.window("fetched_at", "1 hour")).agg(*sums))
 
     def result(self) -> DataFrame:
         return self.totals.read().select("feed", "window_start", *self.MEASURES)
@@ -130,7 +131,8 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Raise an alert as soon as a landed page lists a price more than 25% away from the stored catalog's."""
     categories, products = read_tables(spark, data_dir, "categories", "products")
-    return PriceAlertStream(spark, output_folder(spark, output_dir), categories, products, percent).replay(data_dir, batches)
+    job = PriceAlertStream(spark, output_folder(spark, output_dir), categories, products, percent)
+    return job.replay(data_dir, batches)
 
 
 class PriceAlertStream(StreamJob):
@@ -154,11 +156,14 @@ class PriceAlertStream(StreamJob):
     def prepare(self, pages: DataFrame) -> DataFrame:
         requested = feeds.in_feeds(pages, feeds.category_feeds(self.categories))
         records = feeds.flatten_products(feeds.parse_pages(requested), "feed", "fetched_at")
-        return records.select(*PAGE_KEY, "pos", "product_id", parse_price("raw_price").alias("listed_price"), "fetched_at")
+        return records.select(
+            *PAGE_KEY, "pos", "product_id", parse_price("raw_price").alias("listed_price"), "fetched_at"
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         compared = lookup(batch.where("listed_price > 0"), self.catalog, "product_id", "inner")
-        with cached(compared.where(f"100 * abs(listed_price - catalog_price) > {self.percent} * catalog_price")) as raised:
+        too_far = f"100 * abs(listed_price - catalog_price) > {self.percent} * catalog_price"
+        with cached(compared.where(too_far)) as raised:
             self.alerts.append_unseen(raised, [*PAGE_KEY, "pos"])
 
     def result(self) -> DataFrame:

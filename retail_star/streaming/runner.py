@@ -1,8 +1,8 @@
 """What all streaming jobs share: reading an inbox of files, writing batch by batch, and replaying a table.
 
 No job drops a row for coming late, and a row may come again at any distance, so no watermark can close the past.
-The jobs therefore remember what they have seen in stored tables divided by date rather than in executor state.
-A batch reads and rewrites only the dates it touches, however long the stream has been running.
+The jobs therefore remember what they have seen in stored tables rather than in executor state. Of that history,
+a batch reads only the dates or crawls that it touches, however long the stream has been running.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ class StreamJob(ABC):
         tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
         first = self.inputs[0]
         for period in split_by_day(tables[first], ARRIVAL_TIMES[first], batches):
-            landings = (partial(self.land, name, rows.where(period.holds(ARRIVAL_TIMES[name]))) for name, rows in tables.items())
-            side_by_side(self.spark, *landings)
+            arrivals = {name: rows.where(period.holds(ARRIVAL_TIMES[name])) for name, rows in tables.items()}
+            side_by_side(self.spark, *(partial(self.land, name, rows) for name, rows in arrivals.items()))
             self.catch_up()
         return self.result()
 

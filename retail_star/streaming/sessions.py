@@ -63,7 +63,8 @@ class SessionStream(StreamJob):
         self.sessions = StoredTable(
             spark,
             f"{folder}/sessions",
-            "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_tickets bigint, n_stores bigint",
+            "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+            "n_tickets bigint, n_stores bigint",
             by_date="session_end",
         )
 

@@ -1,6 +1,7 @@
 -- uses: unique_tickets
 WITH flagged AS (
-    SELECT *, sold_at > lag(sold_at) OVER (PARTITION BY customer_id ORDER BY sold_at) + INTERVAL 30 MINUTE AS after_pause
+    SELECT *,
+           sold_at > lag(sold_at) OVER (PARTITION BY customer_id ORDER BY sold_at) + INTERVAL 30 MINUTE AS after_pause
     FROM unique_tickets
     WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL
 ), numbered AS (

@@ -38,7 +38,9 @@ class TicketIngestStream(StreamJob):
         super().__init__(spark, folder)
         schema = f"{SCHEMAS['tickets']}, sale_date date, arrival string"
         self.dated = StoredTable(spark, f"{folder}/dated_tickets", schema, by_date="sale_date")
-        self.undated = StoredTable(spark, f"{folder}/undated_tickets", schema, by_date="trunc(date(loaded_at), 'month')")
+        self.undated = StoredTable(
+            spark, f"{folder}/undated_tickets", schema, by_date="trunc(date(loaded_at), 'month')"
+        )
 
     def prepare(self, tickets: DataFrame) -> DataFrame:
         late = F.col("loaded_at") - F.col("sold_at") > minutes(LATE_AFTER_MINUTES)
@@ -127,26 +129,25 @@ class CategorySalesStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
         self.categories = products.select("product_id", "category")
-        self.totals = WindowTotals(
-            spark, f"{folder}/category_sales", "category string", "n_lines bigint, units bigint, revenue decimal(38,2)"
-        )
-        self.seen = StoredTable(
+        counted = StoredTable(
             spark, f"{folder}/counted_lines", "ticket_id bigint, line_no int, step timestamp_ntz", by_date="step"
         )
+        measures = "n_lines bigint, units bigint, revenue decimal(38,2)"
+        self.totals = WindowTotals(f"{folder}/category_sales", "category string", measures, counted, LINE_KEY)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.withColumn("step", slot_start(slot_of("loaded_at", STEP_MINUTES), STEP_MINUTES)).drop("loaded_at")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.seen.unseen(batch, LINE_KEY)) as fresh:
-            steps = (
-                lookup(fresh, self.categories, "product_id")
-                .groupBy("step", "category")
-                .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
-            )
-            window = F.window("step", f"{WINDOW_MINUTES} minutes", f"{STEP_MINUTES} minutes")
-            self.totals.add(steps.withColumn("window", window).drop("step"), batch_id)
-            self.seen.append(fresh)
+        self.totals.add(batch, self._summarize)
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+    def _summarize(self, lines: DataFrame) -> DataFrame:
+        steps = lookup(lines, self.categories, "product_id").groupBy("step", "category")
+        sums = steps.agg(
+            F.count("*").alias("n_lines"), F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue")
+        )
+        window = F.window("step", f"{WINDOW_MINUTES} minutes", f"{STEP_MINUTES} minutes")
+        return sums.withColumn("window", window).drop("step")

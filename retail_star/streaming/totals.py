@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.sources.stored import StoredTable
@@ -11,21 +13,36 @@ from retail_star.sources.workspace import cached
 
 
 class WindowTotals:
-    """A table of ``window_start``, the ``keys`` and the ``measures``; both are given as schema text."""
+    """A table of ``window_start``, ``keys`` and ``measures``, both given as schema text.
+
+    ``counted`` keeps the ``row_key`` of every row that the sums include, so that no row counts twice.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, measures: str):
-        self.table = StoredTable(spark, path, f"window_start timestamp_ntz, {keys}, {measures}", by_date="window_start")
+    def __init__(self, path: str, keys: str, measures: str, counted: StoredTable, row_key: Sequence[str]):
+        schema = f"window_start timestamp_ntz, {keys}, {measures}"
+        self._table = StoredTable(counted.spark, path, schema, by_date="window_start")
+        self._counted = counted
+        self._row_key = row_key
         self._cell = ["window_start", *column_names(keys)]
         self._sums = [F.zeroifnull(F.sum(name)).alias(name) for name in column_names(measures)]
 
-    def add(self, windowed: DataFrame, batch_id: int) -> None:
-        """Add a batch's sums per ``window``. The batch id is stored with them, so a repeat adds nothing."""
-        if self.table.progress().get("batch_id") == batch_id:
-            return
-        with cached(windowed.withColumn("window_start", F.col("window.start")).drop("window")) as additions:
-            dates = self.table.partitions_of(additions)
-            merged = self.table.read(dates).unionByName(additions).groupBy(*self._cell).agg(*self._sums)
-            self.table.replace(merged, dates, batch_id=batch_id)
+    def add(self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the rows not counted yet. ``summarize`` turns them into keys and measures per ``window``.
+
+        The sums are stored first and note the version of ``counted`` that will match them. If that version is
+        missing, a batch stopped in between, and its repeat only has to record the rows.
+        """
+        next_version = self._counted.version() + 1
+        with cached(self._counted.unseen(rows, self._row_key)) as fresh:
+            if self._table.progress().get("counted_version") != next_version:
+                self._merge(summarize(fresh), next_version)
+            self._counted.append(fresh)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._table.read()
+
+    def _merge(self, windowed: DataFrame, counted_version: int) -> None:
+        with cached(windowed.withColumn("window_start", F.col("window.start")).drop("window")) as additions:
+            dates = self._table.partitions_of(additions)
+            merged = self._table.read(dates).unionByName(additions).groupBy(*self._cell).agg(*self._sums)
+            self._table.replace(merged, dates, counted_version=counted_version)

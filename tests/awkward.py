@@ -117,11 +117,15 @@ def _pages(pick: random.Random) -> list[tuple]:
             for page in range(pick.choice([-1, 0, 0]), length + 2):
                 elements = [store() if feed == "stores" else product() for _ in range(0 if page == length else 3)]
                 if pick.random() < 0.08:
-                    elements.insert(pick.randint(0, 3), pick.choice([None, 7, "{}", [], {"data": None}, {"data": []}, {}]))
+                    elements.insert(
+                        pick.randint(0, 3), pick.choice([None, 7, "{}", [], {"data": None}, {"data": []}, {}])
+                    )
                 body = {"data": {"finalResult": elements}} if feed == "stores" else {"items": elements}
                 status, text = 200, json.dumps(body, ensure_ascii=pick.random() < 0.5, indent=pick.choice([None, 1]))
                 if pick.random() < 0.08:
-                    text = pick.choice([None, "", "<html>", text[:-1], text + "]x", "null", "[]", '{"items": {"id": 1}}'])
+                    text = pick.choice(
+                        [None, "", "<html>", text[:-1], text + "]x", "null", "[]", '{"items": {"id": 1}}']
+                    )
                 elif pick.random() < 0.05:
                     status = pick.choice([None, 429, 500])
                 if pick.random() < 0.97:
@@ -156,7 +160,9 @@ def _edits(pick: random.Random, lines: list[tuple]) -> list[tuple]:
     edits = []
     for edit_id in range(90):
         op = pick.choice(["upsert", "upsert", "delete", "UPSERT", ""])
-        line = (pick.choice(PRODUCT_IDS), pick.choice([2, None]), pick.choice(PRICES)) if op == "upsert" else (None,) * 3
+        line = (
+            pick.choice(PRODUCT_IDS), pick.choice([2, None]), pick.choice(PRICES)
+        ) if op == "upsert" else (None,) * 3
         edits.append((edit_id, *pick.choice(targets), op, *line, pick.choice(MOMENTS)))
     return edits
 

@@ -73,7 +73,9 @@ def seed_facts(result, db):
     n_tickets, expected = ticket_count(db), []
     for ticket in range(1, n_tickets + 1):
         numbers = range(1, draw(10, "lines", ticket) + 2)
-        lines = [(*products[draw(len(products), "product", ticket, n)], draw(5, "quantity", ticket, n) + 1) for n in numbers]
+        lines = [
+            (*products[draw(len(products), "product", ticket, n)], draw(5, "quantity", ticket, n) + 1) for n in numbers
+        ]
         header = (
             ticket,
             draw(math.ceil(n_tickets / 10), "customer", ticket) + 1,
@@ -124,7 +126,9 @@ def draw_line_counts(result, db):
 
 def fan_out_lines(result, db):
     tickets = fetch(db, "SELECT DISTINCT ticket_id, customer_id, sold_at FROM tickets")
-    assert_rows(result, ((ticket, n + 1, *rest) for ticket, *rest in tickets for n in range(draw(10, "lines", ticket) + 1)))
+    assert_rows(
+        result, ((ticket, n + 1, *rest) for ticket, *rest in tickets for n in range(draw(10, "lines", ticket) + 1))
+    )
 
 
 def draw_quantities(result, db):
@@ -136,7 +140,9 @@ def run_seeded_star(result, db):
     n_stores = value(db, f"SELECT count(*) FROM ({sql_definition('dim_stores')})")
     ((n_products, price_sum),) = fetch(db, f"SELECT count(*), sum(price) FROM ({sql_definition('dim_products')})")
     n_lines = sum(draw(10, "lines", ticket) + 1 for ticket in range(1, ticket_count(db) + 1))
-    assert_rows(result, ((name, n_stores, n_products, price_sum, ticket_count(db), n_lines, 0, 0) for name in ("main", "copy")))
+    assert_rows(
+        result, ((name, n_stores, n_products, price_sum, ticket_count(db), n_lines, 0, 0) for name in ("main", "copy"))
+    )
 
 
 def run_diagnostic_star(result, db):
@@ -174,9 +180,13 @@ def depot_locations(result, db):
     )
     if not result.num_rows:
         return
-    rows = np.array(fetch(db, "SELECT lat, lon, depot_lat, depot_lon, weight, depot_no FROM result JOIN stores USING (store_id)"))
+    rows = np.array(
+        fetch(db, "SELECT lat, lon, depot_lat, depot_lon, weight, depot_no FROM result JOIN stores USING (store_id)")
+    )
     places, depots, weights, numbers = rows[:, :2], rows[:, 2:4], rows[:, 4], rows[:, 5]
-    busiest = fetch(db, "SELECT lat, lon FROM result JOIN stores USING (store_id) GROUP BY ALL ORDER BY -sum(weight), 1, 2")
+    busiest = fetch(
+        db, "SELECT lat, lon FROM result JOIN stores USING (store_id) GROUP BY ALL ORDER BY -sum(weight), 1, 2"
+    )
     n_depots = math.ceil(math.sqrt(len(busiest)))
 
     def cost(centres):
@@ -194,7 +204,8 @@ def product_copurchase_rank(result, db):
     assert_equal_queries(
         db,
         "SELECT product_id, n_links, link_weight FROM result",
-        f"SELECT u AS product_id, count(*) AS n_links, sum(w)::BIGINT AS link_weight FROM ({LINKS}) t(u, v, w) GROUP BY u",
+        "SELECT u AS product_id, count(*) AS n_links, sum(w)::BIGINT AS link_weight "
+        f"FROM ({LINKS}) t(u, v, w) GROUP BY u",
     )
     if not result.num_rows:
         return
@@ -217,7 +228,9 @@ def product_communities(result, db):
         for u, _, weight in links:
             volumes[community[u]] += weight
         total = sum(volumes.values())
-        assert sum(link[2] for link in inside) / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.42
+        assert sum(link[2] for link in inside) / total - sum(
+            (volume / total) ** 2 for volume in volumes.values()
+        ) > 0.42
 
 
 def approx_customer_reach(result, db):
@@ -289,7 +302,9 @@ def classify_product_category(result, db):
     labelled = "result SEMI JOIN categories USING (category)"
     sound = f"predicted_category IN (SELECT category FROM {labelled}) AND confidence BETWEEN 0 AND 1"
     assert_none(db, f"FROM result WHERE ({sound}) IS NOT TRUE")
-    assert_none(db, f"SELECT avg((predicted_category = category)::INT) AS a FROM {labelled} HAVING count(*) >= 1000 AND a < 0.6")
+    assert_none(
+        db, f"SELECT avg((predicted_category = category)::INT) AS a FROM {labelled} HAVING count(*) >= 1000 AND a < 0.6"
+    )
 
 
 def forecast_store_demand(result, db):
@@ -324,24 +339,31 @@ def customer_segments(result, db):
         CREATE TABLE bought AS SELECT customer_id, category FROM ({sql_definition("sales_mart")})
         SEMI JOIN categories USING (category) WHERE customer_id IS NOT NULL
     """)
-    assert_equal_queries(db, "SELECT customer_id, n_lines FROM result", "SELECT customer_id, count(*) AS n_lines FROM bought GROUP BY 1")
+    assert_equal_queries(
+        db, "SELECT customer_id, n_lines FROM result", "SELECT customer_id, count(*) AS n_lines FROM bought GROUP BY 1"
+    )
     if not result.num_rows:
         return
     found = result.to_pandas().set_index("customer_id").sort_index()
     mixes = query_arrow(db, "FROM bought").to_pandas().value_counts().unstack(fill_value=0).div(found.n_lines, axis=0)
     assert found.segment_no.between(1, 8).all()
-    assert np.allclose(found.distance, np.linalg.norm(mixes - mixes.groupby(found.segment_no).transform("mean"), axis=1))
+    assert np.allclose(
+        found.distance, np.linalg.norm(mixes - mixes.groupby(found.segment_no).transform("mean"), axis=1)
+    )
     assert (found.distance**2).sum() <= 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
     assert len(mixes.join(found.segment_no).drop_duplicates()) == len(mixes.drop_duplicates())
 
 
 def recommend_products(result, db):
     history, later, buyers = defaultdict(set), defaultdict(set), defaultdict(int)
-    sql = "SELECT DISTINCT customer_id, product_id, sold_at < '2024-03-18' FROM tickets JOIN ticket_lines USING (ticket_id)"
+    sql = "SELECT DISTINCT customer_id, product_id, sold_at < '2024-03-18' "
+    sql += "FROM tickets JOIN ticket_lines USING (ticket_id)"
     for customer, product, early in (row for row in fetch(db, sql) if None not in row):
         (history if early else later)[customer].add(product)
         buyers[product] += early
-    popular = sorted((product for product in buyers if buyers[product]), key=lambda product: (-buyers[product], product))
+    popular = sorted(
+        (product for product in buyers if buyers[product]), key=lambda product: (-buyers[product], product)
+    )
     offers = defaultdict(list)
     for customer, *offer in rows_of(result):
         offers[customer].append(offer)
@@ -366,11 +388,15 @@ def ticket_anomaly_scores(result, db):
     if result.num_rows >= 5000:
         for fault in ("l.price > 8 * p.price AND p.price > 0", "quantity > 20", "quantity < 0"):
             faulty = f"SELECT ticket_id FROM ticket_lines l JOIN products p USING (product_id) WHERE {fault}"
-            assert value(db, f"SELECT median(rank_no) FROM result WHERE ticket_id IN ({faulty})") < 0.1 * result.num_rows
+            assert value(
+                db, f"SELECT median(rank_no) FROM result WHERE ticket_id IN ({faulty})"
+            ) < 0.1 * result.num_rows
 
 
 def product_substitutes(result, db):
-    catalog = fetch(db, "SELECT product_id, coalesce(product_name, ''), price::DOUBLE, category FROM products WHERE price > 0")
+    catalog = fetch(
+        db, "SELECT product_id, coalesce(product_name, ''), price::DOUBLE, category FROM products WHERE price > 0"
+    )
     words = {product: _distinct_words(name) for product, name, _, _ in catalog}
     uses = Counter(word for name in words.values() for word in name)
     phrases, tickets, chosen, switches = {}, defaultdict(set), Counter(), Counter()
@@ -382,7 +408,8 @@ def product_substitutes(result, db):
         tickets[product].add(ticket)
     choices = """
         SELECT list(product_id ORDER BY sold_at, ticket_id)
-        FROM (SELECT ticket_id, category, min(product_id) AS product_id FROM ticket_lines JOIN products p USING (product_id)
+        FROM (SELECT ticket_id, category, min(product_id) AS product_id
+              FROM ticket_lines JOIN products p USING (product_id)
               WHERE p.price > 0 GROUP BY ALL HAVING count(DISTINCT product_id) = 1)
         JOIN (SELECT DISTINCT * FROM tickets WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL) USING (ticket_id)
         GROUP BY customer_id, category
@@ -392,7 +419,9 @@ def product_substitutes(result, db):
         switches.update(pairwise(sequence))
 
     def likeness(a, b):
-        n_switches, n_tickets = (n if n >= 2 else 0 for n in (switches[a, b] + switches[b, a], len(tickets[a] & tickets[b])))
+        n_switches, n_tickets = (
+            n if n >= 2 else 0 for n in (switches[a, b] + switches[b, a], len(tickets[a] & tickets[b]))
+        )
         switching = n_switches / (chosen[a] + chosen[b] + 5)
         shared = [phrases[a][run] for run in phrases[a].keys() & phrases[b].keys()]
         return None if n_tickets > n_switches else max(0.1, switching, *shared)

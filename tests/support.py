@@ -54,7 +54,9 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
         return Decimal(str(value)) if value is not None and kind.startswith("decimal") else value
 
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
-    records = [{column: convert(value, kind) for (column, kind), value in zip(columns, row, strict=True)} for row in rows]
+    records = [
+        {column: convert(value, kind) for (column, kind), value in zip(columns, row, strict=True)} for row in rows
+    ]
     return pa.Table.from_pylist(records, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns]))
 
 

@@ -51,14 +51,20 @@ def test_a_giant_basket_counts_without_being_paired(spark):
 
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     links = [(node, node + 1) for node in range(300)] + [(node, 400) for node in range(400, 600)] + [(700, 700)]
-    labelled = connected_components(spark.range(705).toDF("node"), "node", spark.createDataFrame(links, "u bigint, v bigint"))
+    labelled = connected_components(
+        spark.range(705).toDF("node"), "node", spark.createDataFrame(links, "u bigint, v bigint")
+    )
     assert groups_of(labelled) == components_of(range(705), links)
 
 
 def test_planted_communities_are_recovered(spark):
     cliques = [range(start, start + 8) for start in range(0, 40, 8)]
-    links = [(u, v, 5) for clique in cliques for u, v in combinations(clique, 2)] + [(0, far, 1) for far in (9, 17, 25, 33)]
-    graph = spark.createDataFrame(links + [(v, u, weight) for u, v, weight in links], "u bigint, v bigint, weight bigint")
+    links = [(u, v, 5) for clique in cliques for u, v in combinations(clique, 2)] + [
+        (0, far, 1) for far in (9, 17, 25, 33)
+    ]
+    graph = spark.createDataFrame(
+        links + [(v, u, weight) for u, v, weight in links], "u bigint, v bigint, weight bigint"
+    )
     assert groups_of(communities(WeightedGraph(graph))) == set(map(frozenset, cliques))
 
 

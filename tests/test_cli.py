@@ -14,7 +14,9 @@ def test_help_lists_every_job():
 
 def test_options_take_the_types_of_the_jobs_parameters():
     parse = build_parser().parse_args
-    run = parse("run_seeded_star in --n-tickets 5 --anchor 2024-03-01T12:00 --categories a b --destinations x=/y".split())
+    run = parse(
+        "run_seeded_star in --n-tickets 5 --anchor 2024-03-01T12:00 --categories a b --destinations x=/y".split()
+    )
     assert (run.n_tickets, run.anchor, run.seed) == (5, datetime(2024, 3, 1, 12), 42)
     assert (run.categories, run.destinations) == (["a", "b"], {"x": "/y"})
     assert parse("backfill_crawl_catalogs in --dates 2024-03-01".split()).dates == [date(2024, 3, 1)]

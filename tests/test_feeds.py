@@ -39,10 +39,20 @@ def test_each_category_ends_on_its_own_and_the_first_sighting_decides(spark):
     never_read = '{"items": [{"id": 90, "price": 1}]}'
     pages = pages_of(
         spark,
-        ("dairy", 0, 200, '{"items": [{"id": 1, "title": "شیر", "price": 12000}, {"id": 2, "price": null}, {"price": 9}]}'),
+        (
+            "dairy",
+            0,
+            200,
+            '{"items": [{"id": 1, "title": "شیر", "price": 12000}, {"id": 2, "price": null}, {"price": 9}]}',
+        ),
         ("dairy", 1, 200, '{"items": []}'),
         ("dairy", 2, 200, never_read),
-        ("beverages", 0, 200, '{"items": [{"id": "1", "price": 9}, {"id": 2, "price": 800}, {"id": 4, "price": "n/a"}]}'),
+        (
+            "beverages",
+            0,
+            200,
+            '{"items": [{"id": "1", "price": 9}, {"id": 2, "price": 800}, {"id": 4, "price": "n/a"}]}',
+        ),
         ("beverages", 1, 429, never_read),
         ("snacks", 0, 200, "<html>"),
         ("snacks", 1, 200, never_read),
@@ -84,7 +94,16 @@ def test_only_a_whole_json_value_counts_as_json(spark):
 
 
 def test_numbers_become_plain_digits_and_strings_stay_as_sent(spark):
-    texts = {"12000": "12000", "19.5": "19.5", "1e7": "10000000", "2.5E-5": "0.000025", '"1e7"': "1e7", '"\\u0031 "': "1 "}
+    texts = {
+        "12000": "12000",
+        "19.5": "19.5",
+        "1e7": "10000000",
+        "2.5E-5": "0.000025",
+        '"1e7"': "1e7",
+        '"\\u0031 "': "1 ",
+    }
     body = '{"items": [' + ", ".join(f'{{"price": {sent}}}' for sent in texts) + "]}"
-    parsed = feeds.parse_pages(feeds.product_pages(pages_of(spark, ("dairy", 0, 200, body)), frame(spark, "categories", [("dairy", 1)])))
+    parsed = feeds.parse_pages(
+        feeds.product_pages(pages_of(spark, ("dairy", 0, 200, body)), frame(spark, "categories", [("dairy", 1)]))
+    )
     assert rows_of(feeds.flatten_products(parsed).select("pos", "raw_price")) == list(enumerate(texts.values()))

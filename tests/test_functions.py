@@ -46,17 +46,26 @@ def test_clock_functions_ignore_an_hour_that_the_session_zone_skips(spark):
     quarter = clock.slot_start(clock.slot_of("at", 15), 15)
     result = row.select(clock.time_text("at"), clock.week_of("at"), quarter, F.col("at") - clock.minutes(30))
     assert rows_of(result.toDF(*"abcd")) == [
-        ("2024-03-10 02:44:59", date(2024, 3, 4), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 14, 59, 999999))
+        (
+            "2024-03-10 02:44:59",
+            date(2024, 3, 4),
+            datetime(2024, 3, 10, 2, 30),
+            datetime(2024, 3, 10, 2, 14, 59, 999999),
+        )
     ]
 
 
 def test_slots_before_1970_still_start_at_or_before_their_time(spark):
     row = spark.range(1).select(clock.wall_time("1969-12-31 23:59:59.5").alias("at"))
-    assert rows_of(row.select(clock.slot_start(clock.slot_of("at", 30), 30).alias("a"))) == [(datetime(1969, 12, 31, 23, 30),)]
+    assert rows_of(row.select(clock.slot_start(clock.slot_of("at", 30), 30).alias("a"))) == [
+        (datetime(1969, 12, 31, 23, 30),)
+    ]
 
 
 def test_draws_are_uniform_and_independent(spark):
-    draws = spark.range(100_000).select(uniform_int(1, 10, 42, "a", "id").alias("a"), uniform_int(1, 5, 42, "b", "id").alias("b"))
+    draws = spark.range(100_000).select(
+        uniform_int(1, 10, 42, "a", "id").alias("a"), uniform_int(1, 5, 42, "b", "id").alias("b")
+    )
     counts = {(a, b): count for a, b, count in draws.groupBy("a", "b").count().collect()}
     assert counts.keys() == {(a, b) for a in range(1, 11) for b in range(1, 6)}
     assert all(abs(count - 2000) < 5 * math.sqrt(2000) for count in counts.values())
@@ -72,7 +81,8 @@ def test_match_names_change_only_ascii_case_letter_forms_and_spacing(spark):
         " \tMilk\r\n 1L ": "milk 1l",
         "ÉCLAIR": "Éclair",
         "a\N{NO-BREAK SPACE}b": "a\N{NO-BREAK SPACE}b",
-        "\N{ARABIC LETTER KAF}\N{ZERO WIDTH NON-JOINER}\N{ARABIC LETTER YEH}": "\N{ARABIC LETTER KEHEH} \N{ARABIC LETTER FARSI YEH}",
+        "a\N{ZERO WIDTH NON-JOINER}b": "a b",
+        "\N{ARABIC LETTER KAF}\N{ARABIC LETTER YEH}": "\N{ARABIC LETTER KEHEH}\N{ARABIC LETTER FARSI YEH}",
     }
     assert applied(spark, match_name, expected) == expected
 

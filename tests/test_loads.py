@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
-import pytest
-
 from retail_star.operators.dimensions import price_listings
 from retail_star.operators.feeds import read_product_records
 from retail_star.operators.periods import Period
@@ -20,7 +19,8 @@ from tests.support import assert_meets_definition, assert_same_rows, frame, rows
 
 
 def test_unreadable_page_lines_are_set_aside_and_a_second_load_adds_nothing(spark, tmp_path):
-    sound = '{"crawl_id": 1, "feed": "stores", "page": 0, "status": 200, "body": "", "fetched_at": "2024-03-10T02:30:00"}'
+    response = {"crawl_id": 1, "feed": "stores", "page": 0, "status": 200, "body": ""}
+    sound = json.dumps(response | {"fetched_at": "2024-03-10T02:30:00"})
     # Made-up damage: a cut-off line, a wrong type, a line that names no page, and one that is no object.
     damaged = [sound[:30], sound.replace("200", '"OK"'), '{"status": 200}', "[1]"]
     (tmp_path / "responses.jsonl").write_text("\n".join([sound, "", *damaged, sound]))
@@ -28,7 +28,9 @@ def test_unreadable_page_lines_are_set_aside_and_a_second_load_adds_nothing(spar
         pages = load_page_files(spark, str(tmp_path / "responses.jsonl"), str(tmp_path))
     assert rows_of(pages) == [(1, "stores", 0, 200, "", datetime(2024, 3, 10, 2, 30))]
     assert (tmp_path / "pages" / "feed=stores").is_dir()
-    assert rows_of(spark.read.parquet(str(tmp_path / "unreadable_lines"))) == [("responses.jsonl", line) for line in sorted(damaged)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "unreadable_lines"))) == [
+        ("responses.jsonl", line) for line in sorted(damaged)
+    ]
 
 
 def test_loading_a_ticket_file_again_replaces_its_rows_in_both_tables(spark, tmp_path):
@@ -37,11 +39,16 @@ def test_loading_a_ticket_file_again_replaces_its_rows_in_both_tables(spark, tmp
         return rows_of(table.read())
 
     # The bad records are made up for the test.
-    first = [("a", "2024-03-01", "header\n1,,,,,,,,\n2,,,,north,,,,\n3\n"), ("b", "2024-03-01", "header\n1,,,,,,,,\n,,,,,,,,")]
+    first = [
+        ("a", "2024-03-01", "header\n1,,,,,,,,\n2,,,,north,,,,\n3\n"),
+        ("b", "2024-03-01", "header\n1,,,,,,,,\n,,,,,,,,"),
+    ]
     load_ticket_files(frame(spark, "ticket_files", first), str(tmp_path))
     assert rejected() == [("a", "bad_lat"), ("a", "field_count"), ("b", "no_ticket_id")]
 
-    imported = load_ticket_files(frame(spark, "ticket_files", [("a", "2024-04-09", "header\n2,,,,,,,,")]), str(tmp_path))
+    imported = load_ticket_files(
+        frame(spark, "ticket_files", [("a", "2024-04-09", "header\n2,,,,,,,,")]), str(tmp_path)
+    )
     assert rows_of(imported.select("file_name", "ticket_id")) == [("a", 2), ("b", 1)]
     assert rejected() == [("b", "no_ticket_id")]
 
@@ -106,11 +113,15 @@ def test_edits_may_arrive_newest_first_and_be_replayed(spark, awkward_dir, tmp_p
     replayed = loads.apply_line_edits(spark, awkward_dir, str(tmp_path))
     assert_meets_definition(replayed, "apply_line_edits", awkward_dir)
     assert_same_rows(out_of_order, replayed.drop("total_paid"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "rejected_edits")), edits.where("op IN ('UPSERT', '')").distinct())
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "rejected_edits")), edits.where("op IN ('UPSERT', '')").distinct()
+    )
 
 
 def test_a_late_line_restates_its_day_and_no_other(spark, tmp_path):
-    tickets = frame(spark, "tickets", [(1, 1, "s", "2024-03-01", "2024-03-01"), (2, 1, "s", "2024-03-02", "2024-03-02")])
+    tickets = frame(
+        spark, "tickets", [(1, 1, "s", "2024-03-01", "2024-03-01"), (2, 1, "s", "2024-03-02", "2024-03-02")]
+    )
     arrivals = [(1, 1, "2024-03-01"), (2, 1, "2024-03-02"), (2, 2, "2024-03-20")]
     lines = frame(spark, "ticket_lines", [(ticket, number, "p", 1, 10, at) for ticket, number, at in arrivals])
     table = daily_sales_table(spark, str(tmp_path))

@@ -66,7 +66,10 @@ class TestCategories:
         assert [category for category, _ in outcomes] == ["drinks"]
 
     def test_the_only_labelled_product_has_nothing_to_learn_from(self, predict):
-        assert rows_of(predict([("tea", "drinks"), (None, None)])) == [("0", "drinks", None, None), ("1", None, "drinks", 1)]
+        assert rows_of(predict([("tea", "drinks"), (None, None)])) == [
+            ("0", "drinks", None, None),
+            ("1", None, "drinks", 1),
+        ]
 
     def test_accuracy_counts_labelled_products_only(self, predict, categories):
         report = held_out_accuracy(predict([*self.NAMED, *self.NAMED, ("tea", "bakery"), ("tea", None)]), categories)
@@ -96,8 +99,8 @@ def test_substitutes_share_a_name_or_buyers_but_never_a_basket(spark):
         ("unrelated", "Butter", 100, "dairy"),
         ("elsewhere", "Alpine whole milk 1l", 100, "toys"),
     ]
-    trips = [["wanted", "bought with"], ["switched to"]] * 4
-    tickets = [(ticket, ticket // 2, "s", noon, noon) for ticket in range(len(trips))]
+    trips = [["wanted", "bought with"], ["wanted"], ["switched to"]] * 4
+    tickets = [(ticket, ticket // 3, "s", noon, noon) for ticket in range(len(trips))]
     lines = [(ticket, n, product, 1, 1, noon) for ticket, trip in enumerate(trips) for n, product in enumerate(trip)]
     tables = {"products": products, "ticket_lines": lines, "tickets": tickets}
     found = find_substitutes(*(frame(spark, name, rows) for name, rows in tables.items()), 5)

@@ -57,7 +57,9 @@ def test_middle_values_are_exact(rows):
 
 
 def test_as_of_join_takes_the_last_version_at_or_before_each_event(spark):
-    events = [(n, key, at) for n, (key, at) in enumerate((key, at) for key in ("a", "b", None) for at in (None, *range(60)))]
+    events = [
+        (n, key, at) for n, (key, at) in enumerate((key, at) for key in ("a", "b", None) for at in (None, *range(60)))
+    ]
     versions = [("a", 5, 1), ("a", 5, 2), ("a", 58, 3), ("a", None, 4), (None, 0, 5)]
     joined = ordering.as_of_join(
         spark.createDataFrame(events, "n int, key string, at int"),

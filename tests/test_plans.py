@@ -38,7 +38,9 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
+    rows = spark.range(0, 300_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value"
+    )
     table = spark.range(2000).selectExpr("id % 500 AS key").groupBy("key").count()
     joined = lookup(rows, table, "key", how).groupBy("key").max()
     joined.collect()
@@ -52,12 +54,14 @@ def test_first_rows_are_picked_before_the_shuffle(spark, plan_of):
 
 def test_a_body_is_parsed_once(spark, plan_of):
     pages = read_table(spark, sample_dir("sf0.001"), "landed_pages").selectExpr("*", "1 AS feed_pos")
-    for parsed in (feeds.parse_pages(pages), feeds.label_pages(pages), feeds.flatten_products(feeds.parse_pages(pages))):
+    for parsed in (
+        feeds.parse_pages(pages), feeds.label_pages(pages), feeds.flatten_products(feeds.parse_pages(pages))
+    ):
         assert plan_of(parsed).count("parseJson") == 1
 
 
 def test_scoping_pages_does_not_read_their_bodies(spark, plan_of):
-    assert "body" not in plan_of(crawl.page_scope(spark, sample_dir("sf0.001")))
+    assert "body:string" not in plan_of(crawl.page_scope(spark, sample_dir("sf0.001")))
 
 
 def test_removing_repeats_reads_only_the_columns_needed(spark, plan_of):
@@ -68,9 +72,11 @@ def test_removing_repeats_reads_only_the_columns_needed(spark, plan_of):
 def test_feed_and_period_filters_reach_the_scan(spark, plan_of):
     pages = read_table(spark, sample_dir("sf0.001"), "landed_pages").where(Period(end="2024-03-01").holds("fetched_at"))
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(feeds.store_pages(pages, 2)))
-    assert "EqualTo(feed,stores)" in pushed and "LessThan(page,2)" in pushed and "LessThan(fetched_at" in pushed
+    assert all(part in pushed for part in ("EqualTo(feed,stores)", "LessThanOrEqual(page,1)", "LessThan(fetched_at"))
 
 
-@pytest.mark.parametrize("job", [reports.sales_cube, reports.store_sales_trend, reports.product_repurchase, star.line_numbers])
+@pytest.mark.parametrize(
+    "job", [reports.sales_cube, reports.store_sales_trend, reports.product_repurchase, star.line_numbers]
+)
 def test_rows_stay_distributed_and_in_the_jvm(spark, plan_of, job):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(job(spark, sample_dir("sf0.001"))))

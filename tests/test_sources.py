@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from retail_star.sources.csv_files import read_csv, write_csv
+from retail_star.sources.editions import superseded_editions
 from retail_star.sources.folders import Folder
 from retail_star.sources.stored import StoredTable
-from retail_star.sources.tables import SCHEMAS, SchemaMismatchError, read_checked
+from retail_star.sources.tables import SCHEMAS, SchemaMismatchError, read_checked, read_written, write_table
 from retail_star.sources.workspace import materialize, shared_folder
 from tests.support import frame, rows_of
 
@@ -26,9 +27,9 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     pieces = ['"', "\\", ",", "\n", "\r", " ", "#", "ش", "\N{CHEESE WEDGE}", "NULL"]
     texts = ["".join(parts) for length in (1, 2, 3) for parts in itertools.product(pieces, repeat=length)]
     expected = sorted((text, text) for text in [*texts, "long " * 20_000])
-    write_csv(spark.createDataFrame(expected, "a string, b string"), str(tmp_path), "texts", order_by=["a"])
+    write_csv(spark.createDataFrame(expected, "a string, b string"), str(tmp_path / "texts"), order_by=["a"])
 
-    assert rows_of(read_csv(spark, str(tmp_path), "texts", "a string, b string")) == expected
+    assert rows_of(read_csv(spark, str(tmp_path / "texts"), "a string, b string")) == expected
     records = []
     for path in part_files(tmp_path / "texts"):
         with path.open(encoding="utf-8-sig", newline="") as file:
@@ -38,7 +39,7 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
 
 def test_every_file_starts_with_the_mark_and_the_header(spark, tmp_path):
     rows = [(1, None, "", "2024-03-10 02:30:00.999999", "2024-03-10"), (2, 7, 'a "b"', None, "2024-03-10")]
-    write_csv(frame(spark, "tickets", rows).repartitionByRange(2, "ticket_id"), str(tmp_path / "new" / "folder"), "t")
+    write_csv(frame(spark, "tickets", rows).repartitionByRange(2, "ticket_id"), str(tmp_path / "new" / "folder" / "t"))
     header = codecs.BOM_UTF8 + b"ticket_id,customer_id,store_id,sold_at,loaded_at\n"
     assert [path.read_bytes() for path in part_files(tmp_path / "new" / "folder" / "t")] == [
         header + b"1,,,2024-03-10 02:30:00,2024-03-10 00:00:00\n",
@@ -46,19 +47,27 @@ def test_every_file_starts_with_the_mark_and_the_header(spark, tmp_path):
     ]
 
 
-def test_an_empty_table_replaces_its_own_folder_only(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    write_csv(frame(spark, "categories", [("bread", 1)]), str(tmp_path), "t")
-    write_csv(frame(spark, "categories", []), str(tmp_path), "t")
+def test_an_empty_table_still_gets_the_mark_and_the_header(spark, tmp_path):
+    write_csv(frame(spark, "categories", []), str(tmp_path / "t"))
     assert [path.read_bytes() for path in part_files(tmp_path / "t")] == [codecs.BOM_UTF8 + b"category,list_pos\n"]
-    assert read_csv(spark, str(tmp_path), "t", SCHEMAS["categories"]).isEmpty()
-    assert (tmp_path / "notes.txt").read_text() == "kept"
+    assert read_csv(spark, str(tmp_path / "t"), SCHEMAS["categories"]).isEmpty()
+
+
+def test_a_table_is_replaced_only_by_a_complete_edition_and_nothing_is_deleted(spark, tmp_path, stop_before_commit):
+    first = write_table(spark.range(1), str(tmp_path), "ids")
+    with stop_before_commit("ids"):
+        write_table(spark.range(2), str(tmp_path), "ids")
+    assert read_written(spark, str(tmp_path), "ids").count() == 1
+
+    write_table(spark.range(3), str(tmp_path), "ids")
+    assert (read_written(spark, str(tmp_path), "ids").count(), first.count()) == (3, 1)
+    assert superseded_editions(spark, f"{tmp_path}/ids") == [f"{tmp_path}/ids/000001", f"{tmp_path}/ids/000002"]
 
 
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
-    write_csv(frame(spark, "categories", [("bread", 1)]), str(tmp_path), "t")
+    write_csv(frame(spark, "categories", [("bread", 1)]), str(tmp_path / "t"))
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), "t", "name string, list_pos int").collect()
+        read_csv(spark, str(tmp_path / "t"), "name string, list_pos int").collect()
 
 
 def test_missing_and_retyped_columns_are_named(spark, tmp_path):
@@ -68,7 +77,9 @@ def test_missing_and_retyped_columns_are_named(spark, tmp_path):
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3), "ids").inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3), "ids").inputFiles()
+    )
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -107,6 +118,15 @@ class TestStoredTable:
         assert rows_of(table.read()) == self.ROWS
         assert table.progress() == {"step": 1}
 
+    def test_appends_compact_a_scattered_partition(self, spark, table, monkeypatch):
+        monkeypatch.setattr("retail_star.sources.stored.MAX_FOLDERS", 2)
+        for _ in range(2):
+            table.append(spark.createDataFrame(self.ROWS[:1], self.SCHEMA))
+        assert rows_of(table.read()) == self.ROWS[:1] * 2 + self.ROWS
+        assert len(table.read([str(self.MONDAY)]).inputFiles()) == 1
+        (superseded,) = table.superseded_folders()
+        assert not any(superseded in path for path in table.read().inputFiles())
+
     def test_a_version_is_never_overwritten(self, spark, table):
         versions = Folder(spark, f"{table.path}/versions")
         with pytest.raises(FileExistsError):

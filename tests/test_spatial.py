@@ -47,6 +47,8 @@ def test_a_crowd_within_the_radius_is_counted_without_listing_it(spark):
 def test_pruning_groups_of_centres_still_finds_the_nearest(spark):
     random = np.random.default_rng(4)
     centres, points = random.normal(size=(300, 2)) ** 3, random.normal(size=(500, 2)) ** 3
-    rows = spark.createDataFrame([(number, *point) for number, point in enumerate(points.tolist())], "id int, x double, y double")
+    rows = spark.createDataFrame(
+        [(number, *point) for number, point in enumerate(points.tolist())], "id int, x double, y double"
+    )
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert rows_of(assign_centres(rows, ["x", "y"], centres).select("id", "centre.number")) == list(enumerate(nearest))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import codecs
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from retail_star.plans import quality, star
 from retail_star.plans.star.publishing import STAR_SCHEMAS, publish, read_published
 from retail_star.plans.star.runs import audit_destination
 from retail_star.plans.star.seeding import Seeding, fan_out, write_seeded_facts
+from retail_star.sources.editions import current_edition
+from retail_star.sources.tables import read_written
 from tests.support import assert_same_rows, frame, rows_of, write_tables
 
 NOON = "2024-03-01 12:00:30.999999"
@@ -52,27 +55,39 @@ def data_dir(tmp_path):
 
 def test_a_recorded_run_publishes_resolved_lines_and_replaces_partial_output(spark, data_dir, tmp_path):
     # Made-up leftovers of a run that stopped halfway.
-    (tmp_path / "copy" / "fact_tickets").mkdir(parents=True)
-    (tmp_path / "copy" / "fact_tickets" / "part-9.csv").write_text("half a reco")
+    leftovers = tmp_path / "copy" / "000001" / "fact_tickets"
+    leftovers.mkdir(parents=True)
+    (leftovers / "part-9.csv").write_text("half a reco")
     star.run_recorded_star(spark, data_dir, str(tmp_path))
-    for destination in (tmp_path / "main", tmp_path / "copy"):
+    for folder in ("main", "copy"):
+        destination = Path(current_edition(spark, f"{tmp_path}/{folder}"))
         assert {name: published_records(destination, name) for name in HEADERS} == {
             "dim_stores": [",,,,", "101,یک,,,"],
             "dim_products": ["1,Milk,12500000.00,dairy"],
             "fact_tickets": ["10,7,101,یک,,,2024-03-01 12:00:30,1,25000000.00", "20,,,,,,,1,25000000.00"],
-            "fact_ticket_items": ["1,10,7,2024-03-01 12:00:30,1,2,12500000.00,25000000.00", "2,20,,,1,2,12500000.00,25000000.00"],
+            "fact_ticket_items": [
+                "1,10,7,2024-03-01 12:00:30,1,2,12500000.00,25000000.00",
+                "2,20,,,1,2,12500000.00,25000000.00",
+            ],
         }
-    set_aside = spark.read.parquet(str(tmp_path / "lines_set_aside")).select("ticket_id", "reason")
+    set_aside = read_written(spark, str(tmp_path), "lines_set_aside").select("ticket_id", "reason")
     assert rows_of(set_aside) == [(10, "unknown_product"), (30, "unknown_store"), (40, "no_ticket")]
-    assert ("table", "fact_tickets", None, 2, 9) in rows_of(spark.read.parquet(str(tmp_path / "run_counts")))
+    assert ("table", "fact_tickets", None, 2, 9) in rows_of(read_written(spark, str(tmp_path), "run_counts"))
 
 
 def test_a_seeded_run_follows_its_parameters(spark, data_dir, tmp_path):
     destinations = {"only": str(tmp_path / "a" / "b")}
-    audit = star.run_seeded_star(spark, data_dir, categories=["toys"], n_tickets=50, n_customers=2, destinations=destinations)
+    audit = star.run_seeded_star(
+        spark, data_dir, categories=["toys"], n_tickets=50, n_customers=2, destinations=destinations
+    )
     assert rows_of(audit.drop("n_lines")) == [("only", 2, 1, 3, 50, 0, 0)]
     headers = read_published(spark, destinations["only"], "fact_tickets")
-    assert rows_of(headers.select("customer_id", "store_id").distinct()) == [(1, None), (1, "101"), (2, None), (2, "101")]
+    assert rows_of(headers.select("customer_id", "store_id").distinct()) == [
+        (1, None),
+        (1, "101"),
+        (2, None),
+        (2, "101"),
+    ]
 
 
 @pytest.mark.parametrize(("pages", "missing"), [([], "store"), ([PRODUCT_PAGE], "store"), ([STORE_PAGE], "product")])
@@ -90,7 +105,9 @@ def test_seeded_facts_depend_on_the_seed_but_not_on_partitioning(spark, tmp_path
     headers, lines = write_seeded_facts(stores, products, seeding, str(tmp_path / "first"))
     reseeded, _ = write_seeded_facts(stores, products, Seeding(3000, 500, seed=1), str(tmp_path / "other"))
     request.getfixturevalue("as_on_a_cluster")
-    again = write_seeded_facts(stores.repartition(2), frame(spark, "products", PRODUCTS[::-1]), seeding, str(tmp_path / "again"))
+    again = write_seeded_facts(
+        stores.repartition(2), frame(spark, "products", PRODUCTS[::-1]), seeding, str(tmp_path / "again")
+    )
 
     assert_same_rows(again[0], headers)
     assert_same_rows(again[1], lines)
@@ -102,7 +119,9 @@ def test_seeded_facts_depend_on_the_seed_but_not_on_partitioning(spark, tmp_path
 
 @pytest.mark.parametrize(("stores", "products"), [([], PRODUCTS), (STORES, [])])
 def test_an_empty_dimension_seeds_empty_facts_with_their_columns(spark, tmp_path, stores, products):
-    facts = write_seeded_facts(frame(spark, "stores", stores), frame(spark, "products", products), Seeding(5, 1), str(tmp_path))
+    facts = write_seeded_facts(
+        frame(spark, "stores", stores), frame(spark, "products", products), Seeding(5, 1), str(tmp_path)
+    )
     assert [(fact.count(), len(fact.columns)) for fact in facts] == [(0, 9), (0, 8)]
 
 
@@ -116,7 +135,10 @@ def test_the_audit_notices_facts_that_disagree(spark, tmp_path):
     headers, lines = write_seeded_facts(stores, products, Seeding(5, 1), str(tmp_path / "facts"))
     # Deliberate damage: ticket 1 loses its header, 2 its lines, and 3 gains a cent.
     cent = F.when(F.col("ticket_id") == 3, Decimal("0.01")).otherwise(0)
-    damaged = [headers.where("ticket_id != 1").withColumn("total_paid", F.col("total_paid") + cent), lines.where("ticket_id != 2")]
+    damaged = [
+        headers.where("ticket_id != 1").withColumn("total_paid", F.col("total_paid") + cent),
+        lines.where("ticket_id != 2"),
+    ]
     publish(spark, dict(zip(STAR_SCHEMAS, [stores, products, *damaged])), [str(tmp_path)])
     audit = audit_destination(spark, "main", str(tmp_path)).first()
     assert (audit.unbalanced_tickets, audit.orphan_lines) == (2, lines.where("ticket_id = 1").count())
@@ -125,7 +147,7 @@ def test_the_audit_notices_facts_that_disagree(spark, tmp_path):
 def test_validation_puts_every_line_in_exactly_one_table(spark, data_dir, tmp_path):
     quality.validate_ticket_lines(spark, data_dir, str(tmp_path))
     accepted, quarantined, counts = (
-        spark.read.parquet(str(tmp_path / name)) for name in ("accepted_lines", "quarantined_lines", "verdict_counts")
+        read_written(spark, str(tmp_path), name) for name in ("accepted_lines", "quarantined_lines", "verdict_counts")
     )
     assert rows_of(accepted.select("ticket_id", "product_id", "n_copies")) == [(10, "1", 2)]
     assert rows_of(quarantined.select("ticket_id", "product_id", "verdict")) == [

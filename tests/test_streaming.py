@@ -26,7 +26,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_and_repeated_batches_with_stops_give_the_batch_result(spark, awkward_dir, tmp_path, stop_before_commit, name):
+def test_shuffled_and_repeated_batches_with_stops_give_the_batch_result(
+    spark, awkward_dir, tmp_path, stop_before_commit, name
+):
     kind, static_tables, stops = STREAMS[name]
 
     def restarted():
@@ -69,5 +71,9 @@ def test_a_late_ticket_joins_two_sessions_across_midnight(spark, tmp_path):
         job.catch_up()
         return rows_of(job.result())
 
-    assert len(sessions_after((1, "a", "2024-03-01 23:10"), (2, "a", "2024-03-01 23:40"), (3, "b", "2024-03-02 00:40"))) == 2
-    assert sessions_after((4, None, "2024-03-02 00:10")) == [(7, datetime(2024, 3, 1, 23, 10), datetime(2024, 3, 2, 0, 40), 4, 2)]
+    assert len(
+        sessions_after((1, "a", "2024-03-01 23:10"), (2, "a", "2024-03-01 23:40"), (3, "b", "2024-03-02 00:40"))
+    ) == 2
+    assert sessions_after((4, None, "2024-03-02 00:10")) == [
+        (7, datetime(2024, 3, 1, 23, 10), datetime(2024, 3, 2, 0, 40), 4, 2)
+    ]
