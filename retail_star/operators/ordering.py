@@ -92,6 +92,24 @@ def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return lookup(inside, F.broadcast(corrections), piece).withColumns(combined).drop(_SPAN, _SEQUENCE, *outside)
 
 
+def rows_nearby(rows: DataFrame, by: Sequence[str], order: Sequence[str], reach: int, name: str) -> DataFrame:
+    """Repeat each row for every other row of its group at most ``reach`` places away.
+
+    The struct column ``name`` holds that row's ``order`` columns, which must be unique in a group. The sorted rows
+    are cut into short blocks that overlap by ``reach``, and each block is a window of its own.
+    """
+    numbered, _ = number_rows(rows, [*by, *order], "_place", start=reach)
+    before, home, after = (F.expr(f"(_place + {shift}) DIV {100 * reach + 1}") for shift in (-reach, 0, reach))
+    around = Window.partitionBy("_block", *by).orderBy("_place").rowsBetween(-reach, reach)
+    return (
+        numbered.withColumn("_block", F.explode(F.sequence(before, after)))
+        .withColumn(name, F.collect_list(F.struct(*order)).over(around))
+        .where(F.col("_block") == home)
+        .select(*rows.columns, F.explode(name).alias(name))
+        .where(F.col(name) != F.struct(*order))
+    )
+
+
 def middle_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the exact ``lower_middle`` and ``upper_middle`` of ``value``; they agree for an odd count."""
     histogram = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_equal"))

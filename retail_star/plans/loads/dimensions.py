@@ -28,7 +28,7 @@ SNAPSHOT_SCHEMA = (
 LISTING_SCHEMA = "product_id string, started_at timestamp_ntz, crawl_id bigint, price decimal(18,2)"
 HISTORY_SCHEMA = (
     "product_id string, version_no bigint, price decimal(18,2), valid_from timestamp_ntz, valid_to timestamp_ntz, "
-    "n_sightings bigint"
+    "n_sightings bigint, first_crawl_id bigint"
 )
 
 
@@ -104,7 +104,7 @@ def product_price_history(
     history = PriceHistory(spark, output_folder(spark, output_dir))
     for period in split_by_day(crawls, "started_at", loads):
         history.merge(listings.where(period.holds("started_at")))
-    return history.versions.read()
+    return history.read()
 
 
 class PriceHistory:
@@ -112,18 +112,40 @@ class PriceHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.listings = StoredTable(spark, f"{folder}/price_listings", LISTING_SCHEMA)
-        self.versions = StoredTable(spark, f"{folder}/price_history", HISTORY_SCHEMA)
+        self.versions = StoredTable(
+            spark, f"{folder}/price_history", HISTORY_SCHEMA, by_date="last_day(date(valid_to))"
+        )
 
     def merge(self, listings: DataFrame) -> None:
-        """Restate the products in ``listings``. Crawls may come in any order and more than once."""
+        """Merge crawls, which may come in any order and more than once.
+
+        A version that ended before a product's earliest new listing is settled. Only the others are built again,
+        and only the months in which those ended are rewritten.
+        """
         self.listings.append(without(listings, self.listings.read(), ["product_id", "crawl_id"]))
-        touched = listings.select("product_id").distinct()
-        restated = price_versions(matching(self.listings.read(), touched, "product_id"))
-        self.versions.replace(without(self.versions.read(), touched, "product_id").unionByName(restated))
+        earliest = listings.groupBy("product_id").agg(F.min("started_at").alias("since"))
+        months = self.versions.partitions_from(listings, "started_at")
+        stored = lookup(self.versions.read(months), earliest, "product_id")
+        settled = F.expr("since IS NULL OR coalesce(valid_to < since, false)")
+        first_unsettled = keep_first(stored.where(~settled), ["product_id"], ["version_no"])
+        restarts = earliest.join(first_unsettled, "product_id", "left").selectExpr(
+            "product_id", "coalesce(version_no - 1, 0) AS n_settled", "valid_from", "first_crawl_id"
+        )
+        unsettled = lookup(self.listings.read(), restarts, "product_id", "inner").where(
+            "n_settled = 0 OR started_at > valid_from OR started_at = valid_from AND crawl_id >= first_crawl_id"
+        )
+        restated = price_versions(unsettled.drop("valid_from", "first_crawl_id"))
+        self.versions.replace(stored.where(settled).drop("since").unionByName(restated), months)
+
+    def read(self) -> DataFrame:
+        return self.versions.read().drop("first_crawl_id")
 
 
 def price_versions(listings: DataFrame) -> DataFrame:
-    """One row per run of consecutive listings of a product at one price; the last run stays open."""
+    """One row per run of consecutive listings of a product at one price; the last run stays open.
+
+    Versions are numbered on from the column ``n_settled``.
+    """
     product, order = ["product_id"], ["started_at", "crawl_id"]
     scanned = scan_in_order(listings, product, order, last_price=value_before("price"), n_later=total_after(F.lit(1)))
     runs = scan_in_order(
@@ -136,9 +158,10 @@ def price_versions(listings: DataFrame) -> DataFrame:
     )
     return runs.selectExpr(
         "product_id",
-        "n_earlier_runs + 1 AS version_no",
+        "n_settled + n_earlier_runs + 1 AS version_no",
         "price",
         "started_at AS valid_from",
         "valid_to",
         "n_later - coalesce(n_later_than_next, -1) AS n_sightings",
+        "crawl_id AS first_crawl_id",
     )

@@ -60,7 +60,7 @@ class StoredTable:
         return sorted(name for (name,) in rows.select(self._partition).distinct().collect())
 
     def partitions_from(self, rows: DataFrame, time: str) -> list[str]:
-        """The stored partitions from the earliest date in the column ``time`` of ``rows`` onwards."""
+        """The stored partitions from the earliest ``time`` in ``rows`` onwards; ``none`` counts as the latest."""
         (earliest,) = rows.agg(F.min(time).cast("date").cast("string")).first()
         return [name for name in self.partitions() if earliest is not None and name >= earliest]
 

@@ -399,13 +399,11 @@ def product_substitutes(result, db):
     )
     words = {product: _distinct_words(name) for product, name, _, _ in catalog}
     uses = Counter(word for name in words.values() for word in name)
-    phrases, tickets, chosen, switches = {}, defaultdict(set), Counter(), Counter()
+    phrases, chosen, switches = {}, Counter(), Counter()
     for product, name in words.items():
         runs = {name[start : start + length] for start in range(len(name)) for length in (1, 2, 3)} | {name} - {()}
         weights = {run: sum(math.log1p(len(catalog) / uses[word]) for word in run) for run in runs}
         phrases[product] = {run: weight / weights[name] for run, weight in weights.items()}
-    for product, ticket in fetch(db, "SELECT product_id, ticket_id FROM ticket_lines"):
-        tickets[product].add(ticket)
     choices = """
         SELECT list(product_id ORDER BY sold_at, ticket_id)
         FROM (SELECT ticket_id, category, min(product_id) AS product_id
@@ -419,21 +417,19 @@ def product_substitutes(result, db):
         switches.update(pairwise(sequence))
 
     def likeness(a, b):
-        n_switches, n_tickets = (
-            n if n >= 2 else 0 for n in (switches[a, b] + switches[b, a], len(tickets[a] & tickets[b]))
-        )
-        switching = n_switches / (chosen[a] + chosen[b] + 5)
+        n_switches = switches[a, b] + switches[b, a]
+        switching = n_switches / (chosen[a] + chosen[b] + 5) if n_switches >= 2 else 0
         shared = [phrases[a][run] for run in phrases[a].keys() & phrases[b].keys()]
-        return None if n_tickets > n_switches else max(0.1, switching, *shared)
+        return max(0.1, switching, *shared)
 
     offers = defaultdict(list)
     for product, _, substitute, *_, score in rows_of(result):
         offers[product].append((substitute, score))
     for a, _, price, category in catalog:
         scores = {
-            b: like * min(price, other) / max(price, other)
+            b: likeness(a, b) * min(price, other) / max(price, other)
             for b, _, other, its_category in catalog
-            if its_category == category and b != a and (like := likeness(a, b))
+            if its_category == category and b != a
         }
         assert [score for _, score in offers[a]] == pytest.approx(sorted(scores.values(), reverse=True)[:5])
         assert [score for _, score in offers[a]] == pytest.approx([scores[b] for b in dict(offers[a])])

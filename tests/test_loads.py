@@ -85,7 +85,8 @@ def test_price_history_accepts_crawls_late_and_twice(spark, awkward_dir, tmp_pat
     with stop_before_commit("price_history"):
         history.merge(listings.where("crawl_id % 3 != 1"))
     history.merge(listings.where("crawl_id % 3 != 1"))
-    assert_meets_definition(history.versions.read(), "product_price_history", awkward_dir)
+    history.merge(listings.where(Period(start=date(2024, 3, 12)).holds("started_at")))
+    assert_meets_definition(history.read(), "product_price_history", awkward_dir)
 
 
 def test_line_ids_continue_across_stopped_and_repeated_runs(spark, awkward_dir, tmp_path, stop_before_commit):

@@ -89,13 +89,13 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     )
 
 
-def test_substitutes_share_a_name_or_buyers_but_never_a_basket(spark):
+def test_a_shared_name_or_switching_makes_a_substitute_but_a_shared_basket_does_not(spark):
     noon = "2024-03-01 12:00"
     products = [
         ("wanted", "Alpine whole milk 1l", 100, "dairy"),
         ("same kind", "Meadow whole milk 1l", 105, "dairy"),
         ("switched to", "Oat drink", 100, "dairy"),
-        ("bought with", "Alpine whole milk 1l jug", 100, "dairy"),
+        ("bought with", "Cheddar", 90, "dairy"),
         ("unrelated", "Butter", 100, "dairy"),
         ("elsewhere", "Alpine whole milk 1l", 100, "toys"),
     ]
@@ -108,4 +108,5 @@ def test_substitutes_share_a_name_or_buyers_but_never_a_basket(spark):
         (1, "same kind", "name"),
         (2, "switched to", "switching"),
         (3, "unrelated", "category"),
+        (4, "bought with", "category"),
     ]

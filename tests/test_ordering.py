@@ -48,6 +48,12 @@ def test_folds_equal_window_functions(rows, by):
     assert_same_rows(scanned, rows.withColumns(expected))
 
 
+def test_nearby_rows_are_found_across_block_borders(rows):
+    nearby = ordering.rows_nearby(rows, ["key"], ["id"], 2, "other").selectExpr("id", "other.id AS other")
+    pairs = [(row, row + step * (14 if row % 2 else 2)) for row in range(2000) for step in (-2, -1, 1, 2)]
+    assert rows_of(nearby) == [(row, other) for row, other in pairs if 0 <= other < 2000]
+
+
 def test_middle_values_are_exact(rows):
     groups = defaultdict(list)
     for _, key, value in rows.where("value IS NOT NULL").collect():
