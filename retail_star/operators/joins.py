@@ -4,6 +4,9 @@ Spark broadcasts the other side when its measured size allows it. Beyond that, a
 tasks of a hot key, but only if both sides are shuffled for this join alone and nothing downstream counts on
 that layout. Null-safe equality ensures both, because its shuffle keys differ from those of any aggregate on the
 same columns. It also means that null is a key like any other.
+
+Two of these joins in a row on the same key do share a layout, which stops the split. Join two tables that both
+have one row per key with a plain ``join``.
 """
 
 from __future__ import annotations

@@ -71,7 +71,7 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for name in names for folder in folders.get(name, [])]
         if not paths:
             nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:

@@ -80,8 +80,8 @@ class ProductDimensionStream(StreamJob):
         moves = matching(self.cursors.read().where(nearby), touched, FEED_KEY)
         cursors = moves.groupBy(*FEED_KEY).agg(F.max("stop_page").alias("cursor"))
         earlier = matching(self.waiting.read().where(nearby), touched, FEED_KEY).withColumn("is_new", F.lit(False))
-        pages = landed.withColumn("is_new", F.lit(True)).unionByName(earlier).dropDuplicates(PAGE_KEY)
-        return lookup(pages, cursors, FEED_KEY).fillna(0, ["cursor"]).where("page >= cursor")
+        pages = landed.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        return lookup(pages, cursors, FEED_KEY).fillna(0, ["cursor"]).where("page >= cursor").dropDuplicates(PAGE_KEY)
 
 
 def stream_feed_health(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.clock import day_of, minutes, slot_of, slot_start
 from retail_star.functions.numbers import line_amount
-from retail_star.operators.joins import lookup, matching
+from retail_star.operators.joins import lookup
 from retail_star.operators.receipts import HEADER_FACT_COLUMNS, HEADER_FACT_SCHEMA, LINE_KEY, STORE_DETAILS, sum_lines
 from retail_star.session import side_by_side
 from retail_star.sources.stored import StoredTable
@@ -95,7 +95,7 @@ class HeaderFactStream(StreamJob):
             lambda: self.headers.append_unseen(batch.where("line_no IS NULL"), ["ticket_id"]),
             lambda: self.lines.append_unseen(batch.where("line_no IS NOT NULL"), LINE_KEY),
         )
-        mentioned = matching(self.headers.read(header_dates), batch.select("ticket_id").distinct(), "ticket_id")
+        mentioned = self.headers.read(header_dates).join(batch.select("ticket_id").distinct(), "ticket_id")
         with cached(mentioned) as headers:
             lines = self.lines.read(self._dates_in_reach(headers))
             paired = lookup(lines, headers.selectExpr("ticket_id", "loaded_at AS headed_at"), "ticket_id", "inner")

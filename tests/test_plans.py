@@ -11,6 +11,7 @@ from retail_star.operators.joins import lookup
 from retail_star.operators.periods import Period
 from retail_star.operators.ranking import keep_first
 from retail_star.plans import crawl, reports, star
+from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import read_table
 from tests.support import sample_dir
 
@@ -47,6 +48,11 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_table_that_is_still_empty_drops_out_of_a_plan(spark, plan_of, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    assert "Join" not in plan_of(table.unseen(spark.range(5), ["id"]))
+
+
 def test_first_rows_are_picked_before_the_shuffle(spark, plan_of):
     plan = plan_of(keep_first(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
