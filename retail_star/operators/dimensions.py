@@ -61,6 +61,11 @@ def product_dimension(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return price_products(first_product_records(records, per), per)
 
 
+def latest_per_id(per_crawl: DataFrame, key: str) -> DataFrame:
+    """From a dimension built per crawl, each id's row of the latest crawl that has it."""
+    return keep_first(per_crawl, [key], [F.desc("crawl_id")]).drop("crawl_id")
+
+
 def price_listings(records: DataFrame, crawls: DataFrame) -> DataFrame:
     """The positive price, if any, at which each known crawl listed each product, dated by the crawl's start."""
     listed = product_dimension(records, per=["crawl_id"]).where("price > 0")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_star.functions.sphere import chord_km, curve_position, space_coordinates, surface_km
+from retail_star.functions.sphere import POSITION, chord_km, curve_position, space_coordinates, surface_km
 from retail_star.operators.joins import lookup
 from retail_star.operators.ordering import number_rows
 from retail_star.operators.ranking import top_rows
@@ -76,17 +76,17 @@ class PointIndex:
         """
         frontier = self._at_root(queries).withColumn("reach", F.lit(float("inf")))
         carried = [*queries.columns, *_AXES, "reach"]
-        proof = F.min(F.when(F.col("n_points") >= count, F.col("farthest"))).over(Window.partitionBy("lat", "lon"))
+        proof = F.min(F.when(F.col("n_points") >= count, F.col("farthest"))).over(Window.partitionBy(*POSITION))
         in_reach = F.col("nearest") <= F.col("reach") + 10.0 ** (1 - _TIE_DIGITS)
         for level in reversed(range(1, self.depth)):
             children = self._open(frontier, level).where(in_reach).withColumn("reach", F.least("reach", proof))
             frontier = children.where(in_reach).select(*carried, F.col("box").alias("parent"))
         points = self._open(frontier, 0).where(in_reach)
         measured = points.select(*queries.columns, *self._summaries, surface_km(F.col("nearest")).alias("distance_km"))
-        return top_rows(measured, ["lat", "lon"], [F.rint(F.col("distance_km") * 10**_TIE_DIGITS), *ties], count)
+        return top_rows(measured, POSITION, [F.rint(F.col("distance_km") * 10**_TIE_DIGITS), *ties], count)
 
     def _at_root(self, queries: DataFrame) -> DataFrame:
-        spread = queries.repartition(task_count(queries.sparkSession), "lat", "lon")
+        spread = queries.repartition(task_count(queries.sparkSession), *POSITION)
         # Above the top level there is only box 0, which has at most FAN_OUT children like any other.
         return spread.withColumns({**space_coordinates(), "parent": F.expr("IF(x IS NULL, NULL, 0L)")})
 

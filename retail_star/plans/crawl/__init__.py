@@ -13,12 +13,15 @@ from retail_star.plans.crawl.records import (
     product_records,
     store_records,
 )
+from retail_star.plans.crawl.tuning import crawl_coverage, crawl_pacing
 
 __all__ = [
     "catalog_changes",
     "category_overlap",
     "category_price_index",
     "complete_product_records",
+    "crawl_coverage",
+    "crawl_pacing",
     "crawl_resume_plan",
     "dim_products",
     "dim_stores",

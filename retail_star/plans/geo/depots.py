@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_star.functions.sphere import POSITION
 from retail_star.operators.kmeans import MAX_CENTRES, assign_centres, settle_centres
 from retail_star.operators.receipts import tickets_having
-from retail_star.plans.geo.neighbourhoods import POSITION, located_stores
+from retail_star.plans.geo.neighbourhoods import located_stores
 from retail_star.sources.tables import read_tables
 from retail_star.sources.workspace import materialize, materialize_counted
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.numbers import TOTAL, money_or_zero, money_sum
-from retail_star.functions.sphere import chord_km, is_located, space_coordinates
+from retail_star.functions.sphere import POSITION, chord_km, is_located, space_coordinates
 from retail_star.operators.graphs import connected_components, name_groups
 from retail_star.operators.joins import lookup
 from retail_star.operators.ranking import top_rows
@@ -20,8 +20,6 @@ from retail_star.operators.spatial import PointIndex
 from retail_star.sources.tables import read_table, read_tables
 from retail_star.sources.workspace import materialize
 
-POSITION = ["lat", "lon"]
-
 
 def located_stores(stores: DataFrame) -> DataFrame:
     return stores.where(is_located()).select("store_id", *POSITION)

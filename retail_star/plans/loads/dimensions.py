@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.clock import day_of
-from retail_star.operators.dimensions import merge_dimension, price_listings, product_dimension, store_dimension
+from retail_star.operators.dimensions import (
+    latest_per_id,
+    merge_dimension,
+    price_listings,
+    product_dimension,
+    store_dimension,
+)
 from retail_star.operators.feeds import read_product_records
 from retail_star.operators.joins import lookup, matching, without
 from retail_star.operators.ordering import scan_in_order, total_after, total_before, value_after, value_before
@@ -50,10 +56,11 @@ def upsert_dimension(
     path: str, initial: DataFrame, per_crawl: DataFrame, key: str, remember: Sequence[str] = ()
 ) -> DataFrame:
     """Merge each id's row from its latest crawl into the table at ``path``, which starts out as ``initial``."""
-    incoming = keep_first(per_crawl, [key], [F.desc("crawl_id")]).drop("crawl_id")
-    first_merge = merge_dimension(initial, incoming, key, remember)
-    table = StoredTable(initial.sparkSession, path, first_merge.schema.toNullable().toDDL())
-    table.replace(merge_dimension(table.read(), incoming, key, remember) if table.exists() else first_merge)
+    untouched = merge_dimension(initial, initial.limit(0), key, remember)
+    table = StoredTable(initial.sparkSession, path, untouched.schema.toNullable().toDDL())
+    if not table.exists():
+        table.replace(untouched)
+    table.replace(merge_dimension(table.read(), latest_per_id(per_crawl, key), key, remember))
     return table.read()
 
 

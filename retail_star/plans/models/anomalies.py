@@ -26,8 +26,9 @@ def ticket_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_tickets(tickets: DataFrame, lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Histogram-based outlier scores (Goldstein and Dengel 2012), which can say why a ticket stands out.
 
-    Each aspect is binned, and a bin scores the logarithm of how many times rarer it is than the commonest. Price
-    and quantity are judged per line, and a ticket takes its worst line's. Size, total and hour are judged among
+    Each aspect is binned, and a bin scores the logarithm of how many times rarer it is than the commonest. For
+    amounts, a bin counts together with all bins beyond it, so the more extreme value never scores less. Price and
+    quantity are judged per line, and a ticket takes its worst line's. Size, total and hour are judged among
     stores of the same type. ``score`` adds the five, and ``main_reason`` names the largest.
     """
     baskets = (
@@ -67,7 +68,7 @@ def score_tickets(tickets: DataFrame, lines: DataFrame, products: DataFrame, sto
 
 def _score_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     sold = materialize(distinct_lines(lines, "product_id", "quantity", "price").drop("line_no"), "distinct-lines")
-    charged = sold.groupBy("product_id", "price").count()
+    charged = materialize(sold.groupBy("product_id", "price").count(), "charged-prices")
     commonest = (
         charged.where(f"price > 0 AND product_id IS NOT NULL AND count >= {USUAL_PRICE_LINES}")
         .groupBy("product_id")
@@ -79,7 +80,7 @@ def _score_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     # Steps of about 40% around the usual price; zero and negative prices share a bin, as do missing ones.
     price_bin = F.expr("IF(price <= 0, -999, rint(2 * log2(double(price) / double(coalesce(usual, price)))))")
     price_bins = materialize(lookup(charged, norms, "product_id").withColumn("bin", price_bin), "price-bins")
-    rarity = _rarity(price_bins.groupBy("bin").agg(F.sum("count").alias("count")), [], "price_score")
+    rarity = _rarity(price_bins.groupBy("bin").agg(F.sum("count").alias("count")), [], "price")
     price_scores = lookup(price_bins, rarity, "bin").select("product_id", "price", "price_score")
     return lookup(_with_rarity(sold, [], {"quantity": _magnitude("quantity")}), price_scores, ["product_id", "price"])
 
@@ -93,13 +94,17 @@ def _with_rarity(rows: DataFrame, among: list[str], bins: dict[str, Column]) ->
     """Add a score per aspect for the rarity of the row's bin within its ``among`` group."""
     scored = rows
     for aspect, bin_of_row in bins.items():
-        rarity = _rarity(rows.groupBy(*among, bin_of_row.alias("bin")).count(), among, f"{aspect}_score")
+        rarity = _rarity(rows.groupBy(*among, bin_of_row.alias("bin")).count(), among, aspect)
         scored = lookup(scored.withColumn("bin", bin_of_row), rarity, [*among, "bin"])
     return scored.drop("bin")
 
 
-def _rarity(histogram: DataFrame, among: list[str], name: str) -> DataFrame:
+def _rarity(histogram: DataFrame, among: list[str], aspect: str) -> DataFrame:
     """Each bin's score. A group has at most a few hundred bins, so they can be gathered."""
-    bins = F.collect_list(F.struct("bin", "count"))
-    peaks = histogram.groupBy(*among).agg(F.max("count").alias("peak"), bins.alias("bins"))
-    return peaks.selectExpr(*among, "peak", "inline(bins)").selectExpr(*among, "bin", f"ln(peak / count) AS {name}")
+    groups = histogram.groupBy(*among).agg(F.collect_list(F.struct("bin", "count")).alias("bins"))
+    if aspect != "time":
+        below, above = (f"aggregate(bins, 0L, (n, b) -> n + IF(b.bin {side} own.bin, b.count, 0))" for side in "<>")
+        tails = f"transform(bins, own -> struct(own.bin, own.count + least({below}, {above}) AS count))"
+        groups = groups.withColumn("bins", F.expr(tails))
+    bins = groups.selectExpr(*among, "array_max(bins.count) AS peak", "inline(bins)")
+    return bins.selectExpr(*among, "bin", f"ln(peak / count) AS {aspect}_score")

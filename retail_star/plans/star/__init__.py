@@ -1,5 +1,6 @@
 """The facts, recorded or seeded, and the runs that publish the whole star."""
 
+from retail_star.plans.star.completion import dim_customers, infer_missing_products
 from retail_star.plans.star.facts import (
     control_totals,
     fact_ticket_items,
@@ -21,7 +22,7 @@ from retail_star.plans.star.masking import (
 )
 from retail_star.plans.star.publishing import export_price_list, export_tickets_csv, publish_star_csv
 from retail_star.plans.star.runs import run_counts, run_diagnostic_star, run_recorded_star, run_seeded_star
-from retail_star.plans.star.seeding import seed_facts, ticket_spine
+from retail_star.plans.star.seeding import seed_facts, seed_skewed_facts, ticket_spine
 
 __all__ = [
     "assign_customers",
@@ -29,6 +30,7 @@ __all__ = [
     "assign_stores",
     "backdate_tickets",
     "control_totals",
+    "dim_customers",
     "draw_line_counts",
     "draw_quantities",
     "export_price_list",
@@ -37,6 +39,7 @@ __all__ = [
     "fact_tickets",
     "fan_out_lines",
     "index_dimensions",
+    "infer_missing_products",
     "line_amounts",
     "line_numbers",
     "publish_star_csv",
@@ -46,6 +49,7 @@ __all__ = [
     "run_seeded_star",
     "sale_times",
     "seed_facts",
+    "seed_skewed_facts",
     "ticket_spine",
     "ticket_totals",
 ]

@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), label)

@@ -70,6 +70,24 @@ def assert_rows(result, expected):
 def seed_facts(result, db):
     stores = fetch(db, "SELECT store_id, store_name, lat, lon FROM stores ORDER BY store_id")
     products = fetch(db, "SELECT product_id, price FROM products ORDER BY product_id")
+    _assert_seeded_from(result, db, stores, products)
+
+
+def seed_skewed_facts(result, db):
+    stores = """
+        SELECT store_id, store_name, lat, lon, 1 + count(DISTINCT ticket_id)
+        FROM stores LEFT JOIN tickets USING (store_id) GROUP BY ALL ORDER BY store_id
+    """
+    products = """
+        SELECT product_id, p.price, 1 + count(line_no)
+        FROM products p LEFT JOIN (SELECT DISTINCT * FROM ticket_lines) USING (product_id)
+        GROUP BY ALL ORDER BY product_id
+    """
+    urns = ([row for *row, weight in fetch(db, sql) for _ in range(weight)] for sql in (stores, products))
+    _assert_seeded_from(result, db, *urns)
+
+
+def _assert_seeded_from(result, db, stores, products):
     n_tickets, expected = ticket_count(db), []
     for ticket in range(1, n_tickets + 1):
         numbers = range(1, draw(10, "lines", ticket) + 2)
