@@ -63,7 +63,7 @@ class WeightedGraph:
         once and kept, so an iteration moves only the nodes to them.
         """
         n_shards = F.ceil(F.col("degree") / SHARD_WEIGHT)
-        tasks = min(task_count(self.links.sparkSession), 1 + self.n_links // _LEAST_LINKS_PER_TASK)
+        tasks = task_count(self.links.sparkSession, enough=self.n_links // _LEAST_LINKS_PER_TASK)
         sharded = lookup(self.links, self.nodes.selectExpr("node AS u", "degree"), "u").select(
             "u", F.pmod(F.xxhash64("v"), n_shards).alias("shard"), F.col("v").alias("node"), "weight"
         )

@@ -42,12 +42,14 @@ class Fold:
     from_later_rows: bool
 
     def per_span(self) -> Column:
+        """What a group's rows in one span pass on to its other spans."""
         if self.adds:
             return F.sum(self.value)
         closest = F.min_by if self.from_later_rows else F.max_by
         return closest(self.value, F.when(F.isnotnull(self.value), F.col(_SEQUENCE)))
 
     def along(self, value: Column | str, by: Sequence[str], position: str) -> Column:
+        """The fold as a window function, over the rows of a span or over the spans of a group."""
         direction = F.desc(position) if self.from_later_rows else F.asc(position)
         side = Window.partitionBy(*by).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
         return (F.sum(value) if self.adds else F.last(value, ignorenulls=True)).over(side)
@@ -78,6 +80,9 @@ def value_after(value: Column | str) -> Fold:
 
 def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
     """Add one column per fold, evaluated within each ``by`` group. ``order`` should be unique in a group."""
+    if not by:
+        # Spark would warn about a window without keys, although it only ever sees one summary row per span.
+        return scan_in_order(rows.withColumn("_all", F.lit(True)), ["_all"], order, **folds).drop("_all")
     spans = _sorted_spans(rows, [*by, *order])
     piece = [_SPAN, *by]
     outside = {f"_outside_{name}": fold for name, fold in folds.items()}

@@ -36,7 +36,7 @@ def place_depots(stores: DataFrame, tickets: DataFrame, n_depots: int | None = N
     positions, n_positions = materialize_counted(
         weighed.groupBy(*POSITION).agg(F.sum("weight").alias("weight")), "positions"
     )
-    n_depots = n_depots or min(math.ceil(math.sqrt(n_positions)), MAX_CENTRES)
+    n_depots = min(n_depots or math.ceil(math.sqrt(n_positions)), MAX_CENTRES)
     starts = [_heaviest(candidates, n_depots) for candidates in (positions, _weigh_by_area(positions))]
     depots = settle_centres(positions, POSITION, "weight", starts, tolerance=0.002)
     return assign_centres(weighed, POSITION, depots).selectExpr(

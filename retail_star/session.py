@@ -43,9 +43,13 @@ def is_single_machine(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for rows that are few now but about to multiply, which Spark cannot foresee."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, enough: int | None = None) -> int:
+    """How many tasks to use where Spark cannot judge by bytes, as for rows that are about to multiply.
+
+    That is the configured number of shuffle partitions, or ``enough`` if fewer will do, but at least one per core.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured if enough is None else min(configured, enough))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -40,6 +40,9 @@ class StoredTable:
         self._divided = by_date is not None
         self._partition = F.expr(f"coalesce(cast(cast({by_date or 'null'} as date) as string), 'none')")
         self._versions = Folder(spark, f"{path}/versions")
+        self._known: dict[str, Any] = {"version": 0, "folders": {}, "progress": {}}
+        if names := self._versions.names():
+            self._known = json.loads(self._versions.read_text(names[-1]))
 
     def version(self) -> int:
         """The number of writes so far."""
@@ -84,10 +87,10 @@ class StoredTable:
         retired = set(current["folders"] if partitions is None else partitions)
         folders = {name: held for name, held in current["folders"].items() if name not in retired}
         for name, folder in self._write(rows).items():
-            folders.setdefault(name, []).append(folder)
+            folders[name] = [*folders.get(name, []), folder]
         version = current["version"] + 1
         record = {"version": version, "folders": folders, "progress": current["progress"] | progress}
-        self._versions.create_text(f"{version:012d}.json", json.dumps(record))
+        self._versions.create_text(_version_file(version), json.dumps(record))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **progress: Any) -> None:
         """Insert or replace by ``key``, rewriting only the partitions touched. A key must keep its partition."""
@@ -110,10 +113,9 @@ class StoredTable:
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
     def _current(self) -> dict[str, Any]:
-        names = self._versions.names()
-        if not names:
-            return {"version": 0, "folders": {}, "progress": {}}
-        return json.loads(self._versions.read_text(names[-1]))
+        while self._versions.has(following := _version_file(self._known["version"] + 1)):
+            self._known = json.loads(self._versions.read_text(following))
+        return self._known
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -124,3 +126,7 @@ class StoredTable:
             return {"none": folder}
         typed.withColumn(_PART, self._partition).hint("rebalance", _PART).write.parquet(target, partitionBy=_PART)
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
+
+
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"
