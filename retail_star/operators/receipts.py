@@ -29,6 +29,9 @@ LINE_FACT_SCHEMA = (
 HEADER_FACT_COLUMNS = column_names(HEADER_FACT_SCHEMA)
 LINE_FACT_COLUMNS = column_names(LINE_FACT_SCHEMA)
 
+# Enough for most tickets to fit into one pack; wider packs cost more per line than they save.
+_LINES_PER_PACK = 8
+
 
 def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     """One row per ticket: its id and ``columns``."""
@@ -54,9 +57,27 @@ def sum_lines(unique_lines: DataFrame) -> DataFrame:
     )
 
 
-def totals_per_ticket(lines: DataFrame) -> DataFrame:
-    """:func:`sum_lines` for lines as they were delivered, repeats included."""
-    return sum_lines(distinct_lines(lines, "quantity", "price"))
+def totals_per_ticket(lines: DataFrame, *extremes: Column) -> DataFrame:
+    """:func:`sum_lines` for lines as they were delivered, repeats included.
+
+    ``distinct`` would shuffle every line and scatter its ticket. Instead, neighbouring line numbers are packed
+    into one row with a slot each. A copy lands in its original's slot, only packs are shuffled, and a giant
+    ticket is many packs. ``extremes`` are further minima or maxima, each named like the column it reads.
+    """
+    slot, slots = f"pmod(line_no, {_LINES_PER_PACK})", range(_LINES_PER_PACK)
+    amounts = [f"max(price) FILTER (WHERE {slot} = {n}) * max(quantity) FILTER (WHERE {slot} = {n})" for n in slots]
+    packs = lines.groupBy("ticket_id", F.expr(f"line_no - {slot}")).agg(
+        F.expr(f"bit_or(shiftleft(1, {slot})) AS filled"),
+        F.expr(f"bit_or(shiftleft(int(price IS NULL OR quantity IS NULL), {slot})) AS unpriced"),
+        F.expr(" + ".join(f"coalesce({amount}, 0)" for amount in amounts)).alias("amount"),
+        *extremes,
+    )
+    return packs.groupBy("ticket_id").agg(
+        F.sum(F.bit_count("filled")).alias("num_products"),
+        money_sum("amount").alias("total_paid"),
+        F.sum(F.bit_count("unpriced")).alias("n_unpriced"),
+        *extremes,
+    )
 
 
 def with_totals(unique_tickets: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:

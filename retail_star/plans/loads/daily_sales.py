@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.clock import day_of
-from retail_star.functions.numbers import line_amount, money_sum
+from retail_star.functions.numbers import money_sum
 from retail_star.operators.joins import flag_known
 from retail_star.operators.periods import Period
-from retail_star.operators.receipts import distinct_lines, distinct_tickets
+from retail_star.operators.receipts import distinct_tickets, totals_per_ticket
 from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import read_tables
 from retail_star.sources.workspace import materialize_measured, output_folder
@@ -67,23 +67,18 @@ def merge_arrivals(table: StoredTable, tickets: DataFrame, lines: DataFrame, arr
     )
     # Where ticket ids rise with time, their range lets the scan skip the lines of other days.
     nearby = lines.where(known & F.col("ticket_id").between(ids["lowest"], ids["highest"]))
-    totals = (
-        distinct_lines(nearby, "quantity", "price", "loaded_at")
-        .groupBy("ticket_id")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum(line_amount()).alias("amount"),
-            F.min("loaded_at").alias("first_line"),
-            F.max("loaded_at").alias("last_line"),
-        )
+    totals = totals_per_ticket(
+        nearby.selectExpr("*", "loaded_at AS first_line", "loaded_at AS last_line"),
+        F.min("first_line").alias("first_line"),
+        F.max("last_line").alias("last_line"),
     )
     daily = (
         headers.join(totals, "ticket_id")
         .groupBy("store_id", "sale_date")
         .agg(
             F.count("*").alias("n_tickets"),
-            F.sum("n_lines").alias("n_lines"),
-            money_sum("amount").alias("revenue"),
+            F.sum("num_products").alias("n_lines"),
+            money_sum("total_paid").alias("revenue"),
             F.min(F.greatest("loaded_at", "first_line")).alias("first_arrival"),
             F.max(F.greatest("loaded_at", "last_line")).alias("last_arrival"),
         )

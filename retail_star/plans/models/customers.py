@@ -15,7 +15,7 @@ from retail_star.functions.clock import day_of
 from retail_star.operators.joins import lookup
 from retail_star.operators.kmeans import assign_centres, lloyd_step, settle_centres
 from retail_star.operators.periods import Period
-from retail_star.operators.receipts import distinct_lines, tickets_having
+from retail_star.operators.receipts import distinct_lines, tickets_having, with_totals
 from retail_star.sources.tables import read_tables, request_order
 from retail_star.sources.workspace import materialize, materialize_measured
 
@@ -42,9 +42,9 @@ def return_probabilities(tickets: DataFrame, lines: DataFrame, cutoff: date) ->
     horizon = timedelta(days=RETURN_DAYS)
     relevant = tickets_having(tickets.where(Period(end=cutoff + horizon).holds("sold_at")), "customer_id", "sold_at")
     per_day = (
-        relevant.join(distinct_lines(lines).groupBy("ticket_id").count(), "ticket_id", "left")
+        with_totals(relevant, lines, "left")
         .groupBy("customer_id", day_of("sold_at").alias("day"))
-        .agg(F.count("*").alias("n_tickets"), F.sum(F.zeroifnull("count")).alias("n_lines"))
+        .agg(F.count("*").alias("n_tickets"), F.sum("num_products").alias("n_lines"))
     )
     visits = materialize(per_day, "customer-days")
     log_odds = _fit_log_odds(_customers_on(visits, cutoff - horizon))
