@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.numbers import coerce_price
 from retail_star.operators.joins import lookup
+from retail_star.operators.ordering import scan_in_order, total_after, total_before, value_after, value_before
 from retail_star.operators.ranking import keep_first
 
 STORE_COLUMNS = ["store_id", "store_name", "lat", "lon", "vendor_type"]
@@ -73,6 +74,31 @@ def price_listings(records: DataFrame, crawls: DataFrame) -> DataFrame:
     return dated.select("product_id", "started_at", "crawl_id", "price")
 
 
+def versions_of(sightings: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The first sighting of each run with equal ``attributes``, in the order of ``started_at`` and ``crawl_id``.
+
+    Adds ``version_no`` from 1, the run's ``n_sightings``, ``valid_from``, and ``valid_to``, which is exclusive and
+    null for the last version. Null equals null, and values that return later start a new version.
+    """
+    order, values, one = ["started_at", "crawl_id"], F.struct(*attributes), F.lit(1)
+    scanned = scan_in_order(sightings, [key], order, previous=value_before(values), n_later=total_after(one))
+    runs = scan_in_order(
+        scanned.where(~values.eqNullSafe(F.col("previous"))).drop("previous"),
+        [key],
+        order,
+        n_earlier_runs=total_before(one),
+        valid_to=value_after("started_at"),
+        n_later_than_next=value_after("n_later"),
+    )
+    return runs.selectExpr(
+        *sightings.columns,
+        "n_earlier_runs + 1 AS version_no",
+        "started_at AS valid_from",
+        "valid_to",
+        "n_later - coalesce(n_later_than_next, -1) AS n_sightings",
+    )
+
+
 def merge_dimension(held: DataFrame, incoming: DataFrame, key: str, remember: Sequence[str] = ()) -> DataFrame:
     """Overwrite ``held`` with ``incoming`` by ``key``, deleting nothing.
 

@@ -4,6 +4,7 @@ from retail_star.plans.loads.daily_sales import refresh_daily_sales
 from retail_star.plans.loads.dimensions import (
     backfill_crawl_catalogs,
     product_price_history,
+    store_history,
     upsert_products,
     upsert_stores,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "ingest_landed_pages",
     "product_price_history",
     "refresh_daily_sales",
+    "store_history",
     "upsert_products",
     "upsert_stores",
 ]

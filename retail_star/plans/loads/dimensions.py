@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.clock import day_of
 from retail_star.operators.dimensions import (
+    STORE_COLUMNS,
     latest_per_id,
     merge_dimension,
     price_listings,
     product_dimension,
     store_dimension,
+    versions_of,
 )
 from retail_star.operators.feeds import read_product_records
 from retail_star.operators.joins import lookup, matching, without
-from retail_star.operators.ordering import scan_in_order, total_after, total_before, value_after, value_before
 from retail_star.operators.periods import split_by_day
 from retail_star.operators.ranking import keep_first
 from retail_star.plans.crawl.records import landed_product_records, store_records
 from retail_star.sources.stored import StoredTable
-from retail_star.sources.tables import read_table, read_tables
+from retail_star.sources.tables import read_table, read_tables, write_table
 from retail_star.sources.workspace import materialize, output_folder
 
 SNAPSHOT_SCHEMA = (
@@ -141,34 +142,20 @@ class PriceHistory:
         unsettled = lookup(self.listings.read(), restarts, "product_id", "inner").where(
             "n_settled = 0 OR started_at > valid_from OR started_at = valid_from AND crawl_id >= first_crawl_id"
         )
-        restated = price_versions(unsettled.drop("valid_from", "first_crawl_id"))
-        self.versions.replace(stored.where(settled).drop("since").unionByName(restated), months)
+        restated = versions_of(unsettled.drop("valid_from", "first_crawl_id"), "product_id", ["price"]).withColumns(
+            {"version_no": F.col("n_settled") + F.col("version_no"), "first_crawl_id": F.col("crawl_id")}
+        )
+        self.versions.replace(stored.where(settled).unionByName(restated, allowMissingColumns=True), months)
 
     def read(self) -> DataFrame:
         return self.versions.read().drop("first_crawl_id")
 
 
-def price_versions(listings: DataFrame) -> DataFrame:
-    """One row per run of consecutive listings of a product at one price; the last run stays open.
-
-    Versions are numbered on from the column ``n_settled``.
-    """
-    product, order = ["product_id"], ["started_at", "crawl_id"]
-    scanned = scan_in_order(listings, product, order, last_price=value_before("price"), n_later=total_after(F.lit(1)))
-    runs = scan_in_order(
-        scanned.where("NOT price <=> last_price"),
-        product,
-        order,
-        n_earlier_runs=total_before(F.lit(1)),
-        valid_to=value_after("started_at"),
-        n_later_than_next=value_after("n_later"),
-    )
-    return runs.selectExpr(
-        "product_id",
-        "n_settled + n_earlier_runs + 1 AS version_no",
-        "price",
-        "started_at AS valid_from",
-        "valid_to",
-        "n_later - coalesce(n_later_than_next, -1) AS n_sightings",
-        "crawl_id AS first_crawl_id",
-    )
+def store_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each store's crawled name, place and type as versions with validity periods."""
+    per_crawl = store_dimension(store_records(spark, data_dir).where("store_id IS NOT NULL"), per=["crawl_id"])
+    starts = read_table(spark, data_dir, "crawls").select("crawl_id", "started_at")
+    key, *attributes = STORE_COLUMNS
+    versions = versions_of(lookup(per_crawl, starts, "crawl_id", "inner"), key, attributes)
+    history = versions.select(key, "version_no", *attributes, "valid_from", "valid_to", "n_sightings")
+    return write_table(history, output_folder(spark, output_dir), "store_history")
