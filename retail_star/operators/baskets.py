@@ -38,13 +38,16 @@ class Baskets:
     n_items: int
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, support: int, *header_columns: str) -> Baskets:
+    def from_lines(cls, lines: DataFrame, support: int, headers: DataFrame | None = None) -> Baskets:
         """Number the products that are in at least ``support`` baskets from 0, rarest first.
 
-        ``contents`` lists every basket's products by id, along with ``header_columns``.
+        ``contents`` lists every basket's products by id. Given distinct ``headers``, only those tickets count,
+        and ``contents`` also has their columns.
         """
-        bought = lines.where("product_id IS NOT NULL").selectExpr("ticket_id AS basket", "product_id", *header_columns)
-        contents = materialize(bought.distinct(), "basket-contents")
+        bought = lines.where("product_id IS NOT NULL").select("ticket_id", "product_id").distinct()
+        if headers is not None:
+            bought = lookup(bought, headers, "ticket_id", "inner")
+        contents = materialize(bought.withColumnRenamed("ticket_id", "basket"), "basket-contents")
         counts = contents.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
         frequent = counts.where(F.col("n_baskets") >= support)
         catalog, n_items = number_rows(frequent, ["n_baskets", F.desc("product_id")], "item")

@@ -6,7 +6,8 @@ that layout. Null-safe equality ensures both, because its shuffle keys differ fr
 same columns. It also means that null is a key like any other.
 
 Two of these joins in a row on the same key do share a layout, which stops the split. Join two tables that both
-have one row per key with a plain ``join``.
+have one row per key with a plain ``join``. Remove repeated rows before joining: Spark judges skew by compressed
+bytes, and a heap of copies compresses to almost nothing.
 """
 
 from __future__ import annotations

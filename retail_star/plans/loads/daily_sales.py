@@ -54,7 +54,8 @@ def merge_arrivals(table: StoredTable, tickets: DataFrame, lines: DataFrame, arr
     """
     known, new = Period(end=arrivals.end).holds("loaded_at"), arrivals.holds("loaded_at")
     dated = tickets.where(known & F.isnotnull("sold_at")).withColumn("sale_date", day_of("sold_at"))
-    marked = flag_known(dated, distinct_tickets(lines.where(new)), "ticket_id", "has_new_lines")
+    unique = distinct_tickets(dated, "sale_date", "loaded_at")
+    marked = flag_known(unique, distinct_tickets(lines.where(new)), "ticket_id", "has_new_lines")
     dates = table.partitions_of(marked.where(new | F.col("has_new_lines")))
     if not dates:
         return

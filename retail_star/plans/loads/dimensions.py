@@ -20,7 +20,7 @@ from retail_star.operators.dimensions import (
     versions_of,
 )
 from retail_star.operators.feeds import read_product_records
-from retail_star.operators.joins import lookup, matching, without
+from retail_star.operators.joins import lookup, without
 from retail_star.operators.periods import split_by_day
 from retail_star.operators.ranking import keep_first
 from retail_star.plans.crawl.records import landed_product_records, store_records
@@ -96,8 +96,8 @@ def backfill_snapshots(
         # Crawl ids rise with time, so their range lets the scan skip the pages of most other dates.
         ids = [crawl_id for day in step for crawl_id in id_ranges.get(day, [])]
         nearby = pages.where(F.col("crawl_id").between(min(ids, default=None), max(ids, default=None)))
-        records = read_product_records(matching(nearby, chosen, "crawl_id"), categories)
-        snapshots = lookup(product_dimension(records, per=["crawl_id"]), chosen, "crawl_id")
+        records = read_product_records(nearby, categories)
+        snapshots = lookup(product_dimension(records, per=["crawl_id"]), chosen, "crawl_id", "inner")
         finished.update(step)
         table.replace(snapshots, step, finished_dates=sorted(finished))
     return table.read()

@@ -45,8 +45,7 @@ def recommend(tickets: DataFrame, lines: DataFrame, cutoff: date, count: int) ->
     by popularity alone, so it can only place if it is among the most popular that the customer lacks.
     """
     visits = tickets_having(tickets.where(Period(end=cutoff).holds("sold_at")), "customer_id", "sold_at")
-    bought = lookup(lines.where("product_id IS NOT NULL"), visits, "ticket_id", "inner")
-    baskets = Baskets.from_lines(bought, 1, "customer_id")
+    baskets = Baskets.from_lines(lines, support=1, headers=visits.drop("sold_at"))
     history, rules, n_baskets = side_by_side(
         tickets.sparkSession, lambda: _history(baskets), lambda: _rules(baskets), baskets.count
     )

@@ -45,7 +45,8 @@ def double_submitted_tickets(
 def find_resubmissions(tickets: DataFrame, lines: DataFrame, within_minutes: int = RESUBMISSION_MINUTES) -> DataFrame:
     """Each ticket that closely follows one with the same customer, store, products and quantities."""
     suspects = materialize(_close_to_another(tickets, within_minutes), "suspect-tickets")
-    baskets = _fingerprint_baskets(matching(lines, suspects, "ticket_id"))
+    unique_lines = distinct_lines(lines, "product_id", "quantity", "price")
+    baskets = _fingerprint_baskets(matching(unique_lines, suspects, "ticket_id"))
     ordered = scan_in_order(
         suspects.join(baskets, "ticket_id"),
         ["customer_id", "store_id", "basket"],
@@ -67,15 +68,13 @@ def _close_to_another(tickets: DataFrame, within_minutes: int) -> DataFrame:
     return matching(placed, placed.groupBy(*visit).count().where("count > 1"), visit).drop("slot").distinct()
 
 
-def _fingerprint_baskets(lines: DataFrame) -> DataFrame:
+def _fingerprint_baskets(unique_lines: DataFrame) -> DataFrame:
     """Per ticket, its total and a 128-bit fingerprint of its products and quantities.
 
     Adding up line hashes ignores line order, counts equal lines twice, and never gathers a basket in one place.
     """
     content = F.expr("to_json(struct(product_id, quantity))")
     halves = [F.sum(F.xxhash64(F.lit(salt), content).cast("decimal(20,0)")).alias(salt) for salt in ("high", "low")]
-    return (
-        distinct_lines(lines, "product_id", "quantity", "price")
-        .groupBy("ticket_id")
-        .agg(F.struct(*halves).alias("basket"), money_sum(line_amount()).alias("total_paid"))
+    return unique_lines.groupBy("ticket_id").agg(
+        F.struct(*halves).alias("basket"), money_sum(line_amount()).alias("total_paid")
     )

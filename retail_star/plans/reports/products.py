@@ -78,7 +78,7 @@ def product_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repurchase_gaps(lines: DataFrame, tickets: DataFrame) -> DataFrame:
     """A customer buys a product at most once per date here, so the calendar bounds both the window and the median."""
-    bought = lines.where("product_id IS NOT NULL AND quantity > 0").select("ticket_id", "product_id")
+    bought = lines.where("product_id IS NOT NULL AND quantity > 0").select("ticket_id", "product_id").distinct()
     purchases = (
         lookup(bought, tickets_having(tickets, "customer_id", "sold_at"), "ticket_id", "inner")
         .select("product_id", "customer_id", day_of("sold_at").alias("day"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.clock import week_of
-from retail_star.operators.joins import lookup
 from retail_star.operators.ordering import number_rows
 from retail_star.operators.receipts import tickets_having
 from retail_star.sources.tables import read_table, read_tables, write_table
@@ -47,12 +46,16 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_audiences(tickets: DataFrame, stores: DataFrame) -> DataFrame:
-    """Tickets reduce to one theta sketch per store type; each row of the result is one intersection of two."""
-    visits = tickets.where("customer_id IS NOT NULL AND store_id IS NOT NULL")
+    """Tickets reduce to a theta sketch per store, those to one per type, and each result row intersects two."""
+    per_store = (
+        tickets.where("customer_id IS NOT NULL AND store_id IS NOT NULL")
+        .groupBy("store_id")
+        .agg(F.theta_sketch_agg("customer_id", OVERLAP_PRECISION).alias("customers"))
+    )
     audiences = (
-        lookup(visits, stores.where("vendor_type IS NOT NULL"), "store_id", "inner")
+        per_store.join(stores.where("vendor_type IS NOT NULL"), "store_id")
         .groupBy("vendor_type")
-        .agg(F.theta_sketch_agg("customer_id", OVERLAP_PRECISION).alias("customers"))
+        .agg(F.theta_union_agg("customers", OVERLAP_PRECISION).alias("customers"))
     )
     numbered, _ = number_rows(audiences, ["vendor_type"], "place")
     sized = numbered.select("place", "vendor_type", "customers", F.theta_sketch_estimate("customers"))

@@ -50,10 +50,10 @@ def missing_products(lines: DataFrame, products: DataFrame, records: DataFrame)
     """``source`` is ``crawl`` if the row comes from the latest crawl that listed the product. Otherwise it is
     ``sales``: name and category stay null, and the price is the last one charged, or 0 if there is none.
     """
-    unknown = without(lines.where("product_id IS NOT NULL"), products, "product_id")
+    unique = distinct_lines(lines.where("product_id IS NOT NULL"), "product_id", "quantity", "price", "loaded_at")
     last_price = F.expr("max_by(price, struct(loaded_at, ticket_id, line_no)) FILTER (WHERE price IS NOT NULL)")
     sold = (
-        distinct_lines(unknown, "product_id", "quantity", "price", "loaded_at")
+        without(unique, products, "product_id")
         .groupBy("product_id")
         .agg(last_price.alias("last_price"), F.count("*").alias("n_lines"), money_sum(line_amount()).alias("revenue"))
     )

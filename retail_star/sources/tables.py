@@ -100,7 +100,7 @@ def append_new(rows: DataFrame, folder: str, name: str, key: list[str], partitio
         # A folder name cannot tell an empty string from null.
         return table.fillna("", [partition_by]) if partition_by else table
 
-    fresh = (without(rows, stored(), key) if Folder(spark, path).names() else rows).distinct()
+    fresh = without(rows.distinct(), stored(), key) if Folder(spark, path).names() else rows.distinct()
     _writer(fresh, partition_by).parquet(path, mode="append")
     return stored()
 

@@ -56,7 +56,7 @@ class ProductDimensionStream(StreamJob):
         return feeds.parse_pages(feeds.product_pages(pages, self.categories)).select(*self.waiting.schema.names)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as landed, cached(self._open_pages(landed)) as pages:
+        with cached(batch.dropDuplicates(PAGE_KEY)) as landed, cached(self._open_pages(landed)) as pages:
             stops = feeds.feed_stops(pages, F.col("cursor"))
             with cached(lookup(pages, stops, FEED_KEY)) as placed:
                 released = feeds.flatten_products(placed.where("page <= stop_page"))
@@ -161,7 +161,7 @@ class PriceAlertStream(StreamJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        compared = lookup(batch.where("listed_price > 0"), self.catalog, "product_id", "inner")
+        compared = lookup(batch.where("listed_price > 0").distinct(), self.catalog, "product_id", "inner")
         too_far = f"100 * abs(listed_price - catalog_price) > {self.percent} * catalog_price"
         with cached(compared.where(too_far)) as raised:
             self.alerts.append_unseen(raised, [*PAGE_KEY, "pos"])
