@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -15,9 +15,9 @@ from retail_star.session import build_session
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., Any]] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     spark = build_session(options.pop("master"), options.pop("conf"))
     result = job(spark, **options)
     if result_dir:
@@ -26,10 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="retail_star", description="Run one warehouse job.")
+def build_parser(jobs: Mapping[str, Callable[..., Any]] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="retail_star", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

@@ -16,6 +16,10 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):
@@ -44,3 +48,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
+
+
+class OwnFolder(Folder):
+    """A folder under a new random name. Nothing else can lie in it, so its maker may remove it."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -30,15 +30,17 @@ class StoredTable:
     """A table at ``path``, optionally divided by the SQL date expression ``by_date``.
 
     Partitions are named by their date as text, and ``"none"`` holds the rows without one. Their number is
-    bounded by the calendar, so lists of partition names are safe to collect.
+    bounded by the calendar, so lists of partition names are safe to collect. ``by`` divides the table by any
+    other SQL expression that has as few values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_date: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_date: str | None = None, by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._divided = by_date is not None
-        self._partition = F.expr(f"coalesce(cast(cast({by_date or 'null'} as date) as string), 'none')")
+        by = f"date({by_date})" if by_date else by
+        self._divided = by is not None
+        self._partition = F.expr(f"coalesce(string({by or 'null'}), 'none')")
         self._versions = Folder(spark, f"{path}/versions")
         self._known: dict[str, Any] = {"version": 0, "folders": {}, "progress": {}}
         if names := self._versions.names():

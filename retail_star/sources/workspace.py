@@ -12,11 +12,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.session import is_single_machine
+from retail_star.sources.folders import OwnFolder
+
+_MATERIALIZED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,8 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/retail-star-{application}/{label}-{uuid.uuid4().hex[:12]}"
+    return _scratch_folder(spark, label).path
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -45,9 +48,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scratch_folder(spark, label)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _MATERIALIZED.pop(table, None):
+            folder.remove()
 
 
 def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -70,3 +82,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/retail-star-{spark.sparkContext.applicationId}/{label}")
