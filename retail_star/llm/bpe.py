@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from retail_star.llm.arrays import byte_view
 from retail_star.llm.corpus import map_column, with_valid_text
-from retail_star.llm.tokenizing import ID_BYTES, ChunkEncoder, once_per_worker
+from retail_star.llm.tokenizing import ID_BYTES, ChunkEncoder, once_per_worker, pack_ids
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -112,6 +112,9 @@ class PrefixEncoder:
                     ids += self._encode_word(word)
         return ids
 
+    def encode_each(self, texts: Sequence[str]) -> list[bytes]:
+        return [pack_ids(self.encode(text)) for text in texts]
+
     def _encode_word(self, word: str) -> list[int]:
         last, compatible = [None] * len(word), self._compatible
         for end, match in self._suffixes.iter(word[:-1] + self._at_word_end[word[-1]]):
@@ -165,8 +168,7 @@ class Decoder:
 
 
 def _codec(definition: str) -> tuple[ChunkEncoder, Decoder]:
-    encoder = PrefixEncoder(definition)
-    return ChunkEncoder(lambda chunks: map(encoder.encode, chunks)), Decoder(definition)
+    return ChunkEncoder(PrefixEncoder(definition).encode_each), Decoder(definition)
 
 
 def _require_plain_bpe(settings: dict, suffix: str) -> None:

@@ -27,8 +27,7 @@ texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=12).map
 @cache
 def codec(name):
     definition = Path(bundled_tokenizer(name)).read_text()
-    own = PrefixEncoder(definition)
-    return ChunkEncoder(lambda chunks: map(own.encode, chunks)), library_encoder(definition), Decoder(definition)
+    return ChunkEncoder(PrefixEncoder(definition).encode_each), library_encoder(definition), Decoder(definition)
 
 
 def small_tokenizer(merges, **options):
