@@ -21,8 +21,8 @@ from retail_star.plans.star.masking import (
     index_dimensions,
 )
 from retail_star.plans.star.publishing import export_price_list, export_tickets_csv, publish_star_csv
-from retail_star.plans.star.runs import run_counts, run_diagnostic_star, run_recorded_star, run_seeded_star
-from retail_star.plans.star.seeding import seed_facts, seed_skewed_facts, ticket_spine
+from retail_star.plans.star.runs import run_counts, run_recorded_star, run_seeded_star
+from retail_star.plans.star.seeding import seed_facts, seed_skewed_facts
 
 __all__ = [
     "assign_customers",
@@ -44,12 +44,10 @@ __all__ = [
     "line_numbers",
     "publish_star_csv",
     "run_counts",
-    "run_diagnostic_star",
     "run_recorded_star",
     "run_seeded_star",
     "sale_times",
     "seed_facts",
     "seed_skewed_facts",
-    "ticket_spine",
     "ticket_totals",
 ]

@@ -107,11 +107,6 @@ def _assert_seeded_from(result, db, stores, products):
     assert_rows(result, expected)
 
 
-def ticket_spine(result, db):
-    counts = [draw(10, "lines", ticket) + 1 for ticket in range(1, ticket_count(db) + 1)]
-    assert_rows(result, zip(range(1, len(counts) + 1), counts, np.cumsum([0, *counts]).tolist()))
-
-
 def assign_stores(result, db):
     stores = fetch(db, "SELECT store_id, store_name, lat, lon FROM stores ORDER BY store_id")
     tickets = fetch(db, "SELECT DISTINCT ticket_id, customer_id, sold_at FROM tickets")
@@ -163,12 +158,6 @@ def run_seeded_star(result, db):
     )
 
 
-def run_diagnostic_star(result, db):
-    db.execute("CREATE TABLE first_pages AS FROM landed_pages WHERE page < IF(feed = 'stores', 2, 5)")
-    db.execute("CREATE OR REPLACE VIEW landed_pages AS FROM first_pages")
-    run_seeded_star(result, db)
-
-
 def import_ticket_files(result, db):
     def typed(pattern, convert):
         return lambda text: convert(re.fullmatch(pattern, text, re.ASCII)[0])
