@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.sphere import POSITION
-from retail_star.operators.kmeans import MAX_CENTRES, assign_centres, settle_centres
+from retail_star.operators.kmeans import assign_centres, settle_centres
 from retail_star.operators.receipts import tickets_having
 from retail_star.plans.geo.neighbourhoods import located_stores
 from retail_star.sources.tables import read_tables
@@ -36,7 +36,7 @@ def place_depots(stores: DataFrame, tickets: DataFrame, n_depots: int | None = N
     positions, n_positions = materialize_counted(
         weighed.groupBy(*POSITION).agg(F.sum("weight").alias("weight")), "positions"
     )
-    n_depots = min(n_depots or math.ceil(math.sqrt(n_positions)), MAX_CENTRES)
+    n_depots = n_depots or math.ceil(math.sqrt(n_positions))
     starts = [_heaviest(candidates, n_depots) for candidates in (positions, _weigh_by_area(positions))]
     depots = settle_centres(positions, POSITION, "weight", starts, tolerance=0.002)
     return assign_centres(weighed, POSITION, depots).selectExpr(
