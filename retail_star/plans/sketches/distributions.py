@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 from retail_star.functions.clock import week_of
 from retail_star.functions.draws import DEFAULT_SEED, random_bits
 from retail_star.operators.joins import lookup
+from retail_star.operators.ordering import scan_in_order, total_after, total_before
 from retail_star.operators.ranking import top_rows
 from retail_star.operators.receipts import distinct_lines, distinct_tickets
 from retail_star.plans.reports.sales import dated_totals
 from retail_star.sources.tables import read_table, read_tables
-from retail_star.sources.workspace import materialize_measured
 
-PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# A percentile's rank is off by at most the group's size divided by this.
-RANK_ACCURACY = 5_000
-
-# The sketch holds doubles. From this total on they lose cents, which a second pass then recovers.
-_EXACT_AS_DOUBLE = 10**13
+PERCENTS = [50, 90, 99]
 
 # A frequent-items sketch tracking this many products miscounts by under 0.03% of the lines. Reporting from an
 # estimated 0.15% thus finds every product with 0.2%, none with less than 0.1%, and at most 1,000 per week.
@@ -30,24 +24,23 @@ MOST_REPORTED = 1_000
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of ticket totals per store type and week."""
+    """The median and upper percentiles of ticket totals per store type and week."""
     return total_percentiles(*read_tables(spark, data_dir, "tickets", "ticket_lines", "stores"))
 
 
 def total_percentiles(tickets: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each percentile is a total that occurs in its group."""
+    """Each percentile is the total at that share of its group, with the rank rounded up.
+
+    Spark's quantile sketch holds doubles, which lose the cents of large totals. So equal totals are counted and
+    the counts are ranked instead, in spans that let a large group use many tasks.
+    """
     group = ["vendor_type", "week_start"]
     totals = dated_totals(tickets, lines, stores).withColumn("week_start", week_of("sold_at"))
-    sketch = F.percentile_approx("total_paid", list(PERCENTILES.values()), RANK_ACCURACY)
-    estimated = totals.groupBy(*group).agg(
-        F.count("*").alias("n_tickets"), *(sketch[place].alias(name) for place, name in enumerate(PERCENTILES))
-    )
-    blurred = F.bool_or(F.greatest(*map(F.abs, PERCENTILES)) >= _EXACT_AS_DOUBLE)
-    estimates, found = materialize_measured(estimated, "percentiles", blurred=blurred)
-    if not found["blurred"]:
-        return estimates
-    closest = [F.min_by("total_paid", F.abs(F.col("total_paid") - F.col(name))).alias(name) for name in PERCENTILES]
-    return lookup(totals, estimates, group).groupBy(*group, "n_tickets").agg(*closest)
+    counts = totals.groupBy(*group, "total_paid").count()
+    ranked = scan_in_order(counts, group, ["total_paid"], below=total_before("count"), above=total_after("count"))
+    sized = ranked.withColumn("n_tickets", F.expr("below + count + above"))
+    percentiles = [f"max(total_paid) FILTER (WHERE 100 * below < {p} * n_tickets) AS p{p}" for p in PERCENTS]
+    return sized.groupBy(*group, "n_tickets").agg(*map(F.expr, percentiles))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:

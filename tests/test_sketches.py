@@ -53,3 +53,11 @@ def test_percentiles_keep_their_cents_beyond_the_precision_of_a_double(spark):
     lines = frame(spark, "ticket_lines", [(ticket, 1, "p", ticket, price, NOON) for ticket in (1, 2, 3)])
     percentiles = total_percentiles(tickets, lines, frame(spark, "stores", []))
     assert rows_of(percentiles.select("n_tickets", "p50", "p90", "p99")) == [(3, 2 * price, 3 * price, 3 * price)]
+
+
+def test_percentiles_keep_their_rank_among_totals_that_are_equal_as_doubles(spark):
+    prices = [Decimal(9 * 10**17 + cents) / 100 for cents in range(1, 1001)]
+    tickets = frame(spark, "tickets", [(ticket, 1, None, NOON, NOON) for ticket in range(1000)])
+    lines = frame(spark, "ticket_lines", [(ticket, 1, "p", 1, price, NOON) for ticket, price in enumerate(prices)])
+    percentiles = total_percentiles(tickets, lines, frame(spark, "stores", []))
+    assert rows_of(percentiles.select("p50", "p90", "p99")) == [(prices[499], prices[899], prices[989])]
