@@ -2,11 +2,12 @@
 
 A weighted graph is a table of ``u``, ``v`` and ``weight`` that lists every link in both directions. No step
 gathers a node's neighbours, so a hub costs no more than its links. Every iteration is written to the shared
-folder: plans stay short, and a lost executor repeats at most one iteration's work.
+folder, in place of the one before: plans stay short, and a lost executor repeats at most one iteration's work.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from retail_star.functions.draws import random_bits, uniform_int
 from retail_star.operators.joins import lookup
 from retail_star.session import task_count
-from retail_star.sources.workspace import cached, materialize, materialize_counted, materialize_measured
+from retail_star.sources.workspace import cached, materialize, materialize_counted, materialize_measured, release
 
 # A hub's links are divided into shards of about this weight, each of which can go to another task.
 SHARD_WEIGHT = 1_000_000
@@ -27,7 +28,6 @@ _LEAST_LINKS_PER_TASK = 50_000
 
 # If all nodes changed community at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
-_SWEEPS_PER_LEVEL = 4
 
 
 class WeightedGraph:
@@ -91,7 +91,9 @@ def connected_components(rows: DataFrame, node: str, links: DataFrame) -> DataFr
         hops = neighbours.groupBy("node").agg(F.min_by("neighbour", lot("neighbour")).alias("near"))
         label = F.when(lot("far") < lot("near"), F.col("far")).otherwise(F.col("near")).alias("label")
         merges.append(materialize(lookup(hops, hops.toDF("near", "far"), "near").select("node", label), "merges"))
-        remaining, n_links = materialize_counted(_simple(_relabel(remaining, merges[-1])), "links")
+        contracted, n_links = materialize_counted(_simple(_relabel(remaining, merges[-1])), "links")
+        release(remaining)
+        remaining = contracted
     return _follow_merges(rows, node, merges, "component")
 
 
@@ -133,25 +135,25 @@ def page_rank(graph: WeightedGraph, damping: float = 0.85, tolerance: float = 0.
                 "score AS earlier",
                 "plain_step - score AS residual",
             )
-            state, checked = materialize_measured(advanced, "page-rank", **proof)
+            following, checked = materialize_measured(advanced, "page-rank", **proof)
+            release(state)
+            state = following
             if checked["excess"] <= checked["margin"]:
                 return state.selectExpr(*graph.nodes.columns, "earlier + residual AS score")
             stride = 1 / (1 - damping**2 * (stride if step else 2) / 4)
 
 
-def communities(graph: WeightedGraph, least_gain: float = 0.05) -> DataFrame:
+def communities(graph: WeightedGraph, tolerance: float = 0.002) -> DataFrame:
     """Each ``node`` with ``component``, its connected community, found by the Louvain method.
 
     Nodes move to the neighbouring community that raises modularity most; then communities become the nodes of
-    the next level. A level that lowers modularity is discarded, and one that gains under ``least_gain`` is the
-    last. Simultaneous moves can leave a community in pieces, so it is finally split into its connected parts.
+    the next level. Sweeps and levels go on until one raises modularity by less than ``tolerance``, and one that
+    lowers it is discarded. Simultaneous moves can leave a community in pieces, so it is finally split into its
+    connected parts.
     """
-    merges, level, gain = [], graph, least_gain
-    while level.n_nodes and gain >= least_gain:
-        state = level.nodes.selectExpr("node", "degree", "node AS label")
-        with level.messenger() as send:
-            for sweep in range(_SWEEPS_PER_LEVEL):
-                state = materialize(_move_nodes(state, send, level.total_degree, sweep), "communities")
+    merges, level, gain = [], graph, tolerance
+    while level.n_nodes and gain >= tolerance:
+        state = _settle_level(level, tolerance)
         coarser = WeightedGraph(_relabel(level.links, state).groupBy("u", "v").agg(F.sum("weight").alias("weight")))
         gain, level = coarser.modularity() - level.modularity(), coarser
         if gain > 0:
@@ -162,8 +164,29 @@ def communities(graph: WeightedGraph, least_gain: float = 0.05) -> DataFrame:
     return connected_components(nodes, "node", ends.where("of_u = of_v"))
 
 
+def _settle_level(level: WeightedGraph, tolerance: float) -> DataFrame:
+    """Sweep until modularity stops rising. A sweep also measures the division that it starts from."""
+    measures = {"inside": F.sum("inside"), "expected": F.expr("sum(cast(degree AS decimal(18,0)) * volume)")}
+    state = best = level.nodes.selectExpr("node", "degree", "node AS label")
+    reached = -math.inf
+    with level.messenger() as send:
+        for sweep in count():
+            moves = _move_nodes(state.select("node", "degree", "label"), send, level.total_degree, sweep)
+            moved, sums = materialize_measured(moves, "communities", **measures)
+            # Links from a node to itself lie inside in every division and are left out here.
+            modularity = sums["inside"] / level.total_degree - int(sums["expected"]) / level.total_degree**2
+            if modularity < reached + tolerance:
+                release(moved)
+                return state if modularity > reached else best
+            release(best)
+            best, reached, state = state, modularity, moved
+
+
 def _move_nodes(state: DataFrame, send: Callable[[DataFrame], DataFrame], total_degree: int, sweep: int) -> DataFrame:
-    """One sweep. A lone node may join a heavier community; of the others, a random share may move anywhere."""
+    """One sweep. A lone node may join a heavier community; of the others, a random share may move anywhere.
+
+    ``volume`` and ``inside`` describe the community that the node came from: its degrees, and the node's links to it.
+    """
     placed = lookup(state, state.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
     offers = send(placed.withColumn("sender", F.col("node"))).where("sender != node")
     options = (
@@ -176,7 +199,8 @@ def _move_nodes(state: DataFrame, send: Callable[[DataFrame], DataFrame], total_
     allowed = F.expr("choice = label") | F.when(F.expr("volume = degree"), heavier).otherwise(lucky)
     gain = f"weight - double(degree) * (offered - IF(choice = label, degree, 0)) / {total_degree}"
     best = F.expr(f"max(struct({gain} AS gain, choice = label AS stays, choice)).choice")
-    return lookup(options, placed, "node").where(allowed).groupBy("node", "degree").agg(best.alias("label"))
+    per_node = lookup(options, placed, "node").where(allowed).groupBy("node", "degree", "volume")
+    return per_node.agg(best.alias("label"), F.expr("sum(IF(choice = label, weight, 0)) AS inside"))
 
 
 def _simple(links: DataFrame) -> DataFrame:
