@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.operators.joins import lookup, matching, without
-from retail_star.operators.ordering import number_rows
-from retail_star.operators.ranking import top_rows
+from retail_star.operators.ordering import number_rows, scan_in_order, total_before
 from retail_star.session import task_count
 from retail_star.sources.workspace import materialize, materialize_counted
 
@@ -109,10 +108,9 @@ class Pairing:
             self.listed = _pairs_within(_gather(members, basket), basket)
             return
         self._crowded = materialize(lookup(members, large, basket, "inner"), "large-basket-members")
-        largest_first = [F.desc("size"), F.desc("basket")]
-        self._sat_out = materialize(
-            top_rows(self._crowded, [*self._context, "item"], largest_first, support - 1), "sat-out"
-        )
+        item, largest_first = [*self._context, "item"], [F.desc("size"), F.desc("basket")]
+        ranked = scan_in_order(self._crowded, item, largest_first, n_larger=total_before(F.lit(1)))
+        self._sat_out = materialize(ranked.where(F.col("n_larger") < support - 1), "sat-out")
         in_small = _pairs_within(_gather(without(members, large, basket), basket), basket)
         in_large = _tiled_pairs(without(self._crowded, self._sat_out, [*basket, "item"]), basket, tile_size)
         self.listed = in_small.unionByName(in_large)
