@@ -13,6 +13,8 @@ PRICE = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+_WHOLE_CENTS = r"\A[^.]*+(?:\..{0,2}0*+)?\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -22,8 +24,19 @@ def parse_integer(text: Column | str) -> Column:
 
 
 def parse_double(text: Column | str) -> Column:
-    """A decimal number with optional sign and exponent as a double, or null."""
-    return F.regexp_substr(text, F.lit(_NUMBER)).try_cast("double")
+    """A decimal number with optional sign and exponent as a finite double, or null."""
+    number = F.regexp_substr(text, F.lit(_NUMBER)).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def parse_plain_double(text: Column | str) -> Column:
+    """Like :func:`parse_double`, but null if there is an exponent."""
+    return parse_double(F.regexp_substr(text, F.lit(_DECIMAL)))
+
+
+def parse_exact_money(text: Column | str) -> Column:
+    """A total in plain digits; null if it has an exponent or would have to be rounded."""
+    return F.regexp_substr(F.regexp_substr(text, F.lit(_DECIMAL)), F.lit(_WHOLE_CENTS)).try_cast(TOTAL)
 
 
 def parse_money(text: Column | str, kind: str = TOTAL) -> Column:

@@ -1,7 +1,8 @@
 """Ticket exports that landed as whole CSV files in a table, one file per row.
 
 Spark's CSV reader takes files or single lines, and it accepts digits and times that the export never writes.
-The bodies are therefore cut into records by pattern, and each field is checked before it is cast.
+The bodies are therefore cut into records by pattern, and each field is checked before it is cast. A number with
+an exponent, a coordinate too large for a double, and a total with fractions of a cent make a record bad.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.functions.clock import parse_time
-from retail_star.functions.numbers import parse_double, parse_integer, parse_money
+from retail_star.functions.numbers import parse_exact_money, parse_integer, parse_plain_double
 from retail_star.sources.csv_files import BYTE_ORDER_MARK
 
 # The fields of a record in file order, each with the function that types it; text has none.
@@ -19,11 +20,11 @@ FIELDS = {
     "customer_id": parse_integer,
     "store_id": None,
     "store_name": None,
-    "lat": parse_double,
-    "lon": parse_double,
+    "lat": parse_plain_double,
+    "lon": parse_plain_double,
     "sold_at": parse_time,
     "num_products": parse_integer,
-    "total_paid": parse_money,
+    "total_paid": parse_exact_money,
 }
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
