@@ -7,11 +7,12 @@ judged in parallel, each on its own; the end of a feed is then found by aggregat
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_star.functions.json_text import parse_bodies
 from retail_star.functions.numbers import parse_double
 from retail_star.operators.joins import lookup
 from retail_star.sources.tables import request_order
@@ -31,8 +32,6 @@ _ALL_KEYS = list(dict.fromkeys(STORE_KEYS + PRODUCT_KEYS))
 _RAW_RECORD = f"struct<{', '.join(f'{key}: variant' for key in _ALL_KEYS)}>"
 RECORDS_TYPE = f"array<struct<{', '.join(f'{key}: string' for key in _ALL_KEYS)}>>"
 
-_END_MARK = "end-of-response-body"
-
 
 def is_store_feed() -> Column:
     return F.col("feed") == STORE_FEED
@@ -67,16 +66,9 @@ def requested_pages(
     return in_feeds(pages.where(wanted), {STORE_FEED: 0, **category_feeds(categories)})
 
 
-def with_document(pages: DataFrame) -> DataFrame:
+def with_document(pages: DataFrame, read_keys: Sequence[str] = ()) -> DataFrame:
     """Replace ``body`` by ``document``: its JSON as a variant, null unless the request succeeded and it is JSON."""
-    # The parser ignores whatever follows the first value. Framing the body in an array exposes such leftovers.
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
-    return (
-        pages.withColumn("framed", F.when(F.col("status") == 200, framed))
-        .withColumn("document", F.when(whole, F.try_variant_get("framed", "$[0]", "variant")))
-        .drop("body", "framed")
-    )
+    return parse_bodies(pages, F.expr("IF(status = 200, body, NULL)"), "document", read_keys).drop("body")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -106,9 +98,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
              WHEN n_usable < n_elements THEN 'bad_record'
              ELSE 'ok' END
     """)
-    fields = ", ".join(f"{_as_text(f'e.{key}')} AS {key}" for key in _ALL_KEYS)
+    fields = ", ".join(f"string(e.{key}) AS {key}" for key in _ALL_KEYS)
     records = F.expr(f"transform(slice(elements, 1, n_usable), e -> struct({fields}))")
-    judged = with_document(pages).withColumn("elements", elements).withColumns(sizes)
+    judged = with_document(pages, _ALL_KEYS).withColumn("elements", elements).withColumns(sizes)
     return judged.withColumns({"label": label, "records": records}).drop("document", "elements")
 
 
@@ -198,9 +190,3 @@ def _among_first(max_pages: int | None) -> Column:
 def _elements(parsed: DataFrame) -> DataFrame:
     # For an inner explode Spark infers a filter on the array, which would parse an unmaterialized body again.
     return parsed.select("*", F.posexplode_outer("records").alias("pos", "record")).where("pos IS NOT NULL")
-
-
-def _as_text(value: str) -> str:
-    """SQL for a JSON value as text. A number sent with an exponent is spelled out in plain digits."""
-    digits = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM string(try_cast({value} AS decimal(38,18)))))"
-    return f"coalesce(IF(schema_of_variant({value}) = 'DOUBLE', {digits}, NULL), string({value}))"

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
+from retail_star.functions.json_text import BEYOND_LIMITS
 from retail_star.operators import feeds
 from retail_star.operators.dimensions import product_dimension, store_dimension
-from tests.support import frame, rows_of
+from retail_star.plans.crawl import dim_products
+from tests.support import frame, rows_of, write_tables
 
 
 def pages_of(spark, *responses):
@@ -82,6 +86,9 @@ def test_only_a_whole_json_value_counts_as_json(spark):
         '{"items": [{}]}, {}': "bad_json",
         '{"items": [{}]}]': "bad_json",
         "{'items': [{}]}": "bad_json",
+        '{"items":[{"id":1}]},"end-of-response-body"': "bad_json",
+        '{"items": [{"id": 1e5, 2e5 : 3}]}': "bad_json",
+        '{"items": [{"id": 01e5}]}': "bad_json",
         " ": "bad_json",
         "null": "no_records",
         '"items"': "no_records",
@@ -99,7 +106,15 @@ def test_numbers_become_plain_digits_and_strings_stay_as_sent(spark):
         "19.5": "19.5",
         "1e7": "10000000",
         "2.5E-5": "0.000025",
+        "1e20": "1" + "0" * 20,
+        "1e-20": "0." + "0" * 19 + "1",
+        "-12.50e+1": "-125",
+        "0e3": "0",
+        "1" * 39: "1" * 39,
+        "1" * 38 + "2": "1" * 38 + "2",
+        "1e99999999999": "1e99999999999",
         '"1e7"': "1e7",
+        '"a\\": 1e7"': 'a": 1e7',
         '"\\u0031 "': "1 ",
     }
     body = '{"items": [' + ", ".join(f'{{"price": {sent}}}' for sent in texts) + "]}"
@@ -107,3 +122,21 @@ def test_numbers_become_plain_digits_and_strings_stay_as_sent(spark):
         feeds.product_pages(pages_of(spark, ("dairy", 0, 200, body)), frame(spark, "categories", [("dairy", 1)]))
     )
     assert rows_of(feeds.flatten_products(parsed).select("pos", "raw_price")) == list(enumerate(texts.values()))
+
+
+def test_pages_beyond_the_parsers_limits_do_not_end_their_feed(spark, tmp_path):
+    bodies = [
+        '{"banner": "' + "x" * 21_000_000 + '", "items": [{"id": 1, "price": 5}]}',
+        '{"items": [{"id": 2, "price": ' + "9" * 1200 + "}]}",
+        '{"items": [{"id": 3, "price": 7, "title": "' + "y" * 60_000 + '"}]}',
+    ]
+    landed = [(1, "dairy", page, 200, body, "2024-03-01") for page, body in enumerate(bodies)]
+    found = dim_products(spark, write_tables(tmp_path, landed_pages=landed, categories=[("dairy", 1)]))
+    assert rows_of(found.drop("category")) == [("1", None, 5), ("2", None, 0), ("3", "y" * 60_000, 7)]
+
+
+def test_a_page_that_cannot_be_parsed_at_all_is_not_mistaken_for_a_broken_one(spark):
+    deep = '{"items": [{}], "tree": ' + "[" * 2000 + "]" * 2000 + "}"
+    assert rows_of(feeds.label_pages(pages_of(spark, ("dairy", 0, 200, deep[:-5]))).select("label")) == [("bad_json",)]
+    with pytest.raises(Exception, match=BEYOND_LIMITS):
+        feeds.label_pages(pages_of(spark, ("dairy", 0, 200, deep))).collect()
