@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_star.operators.joins import lookup
+from retail_star.operators.ranking import keep_first
+from retail_star.session import task_count
 from retail_star.sources.workspace import materialize
 
 _SPAN = "_span"
 _SEQUENCE = "_sequence"
 
+_SAMPLES_PER_SPAN = 20
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> tuple[DataFrame, int]:
     """Number the rows from ``start`` without gaps, and count them. ``order`` should be unique."""
@@ -115,34 +119,66 @@ def rows_nearby(rows: DataFrame, by: Sequence[str], order: Sequence[str], reach:
     )
 
 
-def middle_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group, the exact ``lower_middle`` and ``upper_middle`` of ``value``; they agree for an odd count."""
-    histogram = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_equal"))
+def middle_values(rows: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Per group, the exact ``lower_middle`` and ``upper_middle`` of ``value``; they agree for an odd count.
+
+    A row counts once, or as often as its column ``weight`` says.
+    """
+    histogram = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.sum(weight or F.lit(1)).alias("_equal"))
     ranked = scan_in_order(histogram, by, [value], _below=total_before("_equal"), _above=total_after("_equal"))
     central = ranked.where("abs(_below - _above) <= _equal")
     return central.groupBy(*by).agg(F.min(value).alias("lower_middle"), F.max(value).alias("upper_middle"))
 
 
 def as_of_join(
-    events: DataFrame, versions: DataFrame, on: Sequence[str], event_order: Sequence[str], version_order: Sequence[str]
+    events: DataFrame,
+    versions: DataFrame,
+    on: Sequence[str],
+    event_order: Sequence[str],
+    version_order: Sequence[str],
+    n_events: int | None = None,
 ) -> DataFrame:
     """Add to each event the columns of its key's last version dated at or before it, or nulls.
 
     Each order names that side's time, then the columns that break ties. Both sides are merged into one timeline
-    and versions are carried forward along it, so the work is a sort, however many versions a key has.
+    and versions are carried forward along it, so the work is one sort, however many versions a key has. The spans
+    of the timeline are fixed beforehand from a sample of the events, and each starts with a copy of the last
+    version before it. ``n_events``, if roughly known, saves counting them.
     """
     (event_time, *event_ties), (version_time, *version_ties) = event_order, version_order
     details = [column for column in versions.columns if column not in on]
-    dated = versions.dropna(subset=[*on, version_time]).select(
-        *on,
-        F.col(version_time).alias(event_time),
-        F.struct(*version_ties).alias("_tie"),
-        F.struct(*details).alias("_version"),
+
+    def place(time: str, is_event: bool, lot: Column) -> Column:
+        return F.struct(*on, F.col(time).alias("_time"), F.lit(is_event).alias("_is_event"), lot.alias("_lot"))
+
+    lot, n_spans = F.xxhash64(*event_ties), task_count(events.sparkSession)
+    every = 1 + (events.count() if n_events is None else n_events) // (n_spans * _SAMPLES_PER_SPAN)
+    placed = events.withColumn("_place", place(event_time, True, lot))
+    sample = placed.where(lot % every == 0).agg(F.sort_array(F.collect_set("_place")).alias("places"))
+    bounds = materialize(sample.selectExpr(f"filter(places, (_, i) -> i % {_SAMPLES_PER_SPAN} = 0) places"), "bounds")
+
+    newest = keep_first(versions.dropna(subset=[*on, version_time]), [*on, version_time], [*map(F.desc, version_ties)])
+    marks = [place(version_time, False, F.expr("0L")).alias("_place"), F.struct(*details).alias("_version")]
+    dated = materialize(_with_span(newest.select(*on, *marks), bounds, n_spans), "versions")
+    last = dated.groupBy(_SPAN).agg(F.max_by(F.struct(*on, "_place", "_version"), "_place").alias("last"))
+    spans = bounds.selectExpr(f"explode(sequence(0, size(places))) {_SPAN}", "true AS _all").join(last, _SPAN, "left")
+    carried_in = spans.select(_SPAN, value_before("last").along("last", ["_all"], _SPAN).alias("last")).dropna()
+
+    timeline = _with_span(placed, bounds, n_spans).unionByName(
+        dated.unionByName(carried_in.select(_SPAN, "last.*")), allowMissingColumns=True
     )
-    timeline = events.unionByName(dated, allowMissingColumns=True)
-    order = [event_time, F.asc_nulls_last("_tie"), *event_ties]
-    carried = scan_in_order(timeline, on, order, _current=value_before("_version"))
-    return carried.where("_version IS NULL").select(*events.columns, "_current.*")
+    current = value_before("_version").along("_version", [_SPAN, *on], "_place")
+    return timeline.withColumn("_current", current).where("_version IS NULL").select(*events.columns, "_current.*")
+
+
+def _with_span(rows: DataFrame, bounds: DataFrame, n_spans: int) -> DataFrame:
+    """Number each row's ``_place`` by binary search in the one array that ``bounds`` holds, a bound per span."""
+    rows = rows.withColumn(_SPAN, F.lit(0))
+    for power in reversed(range(n_spans.bit_length() + 1)):
+        further = F.col(_SPAN) + (1 << power)
+        reached = F.get(bounds.scalar(), further - 1) <= F.col("_place")
+        rows = rows.withColumn(_SPAN, F.when(reached, further).otherwise(F.col(_SPAN)))
+    return rows
 
 
 def _sorted_spans(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

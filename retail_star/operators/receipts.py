@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.functions.numbers import line_amount, money_or_zero, money_sum
-from retail_star.operators.joins import lookup
-from retail_star.operators.ordering import number_rows
+from retail_star.operators.joins import lookup, without
+from retail_star.operators.ordering import scan_in_order, total_before
+from retail_star.operators.ranking import keep_first
 from retail_star.sources.tables import column_names
 
 LINE_KEY = ["ticket_id", "line_no"]
@@ -32,6 +33,8 @@ LINE_FACT_COLUMNS = column_names(LINE_FACT_SCHEMA)
 # Enough for most tickets to fit into one pack; wider packs cost more per line than they save.
 _LINES_PER_PACK = 8
 
+KNOWN_OPS = ["upsert", "delete"]
+
 
 def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     """One row per ticket: its id and ``columns``."""
@@ -99,8 +102,29 @@ def header_fact(tickets: DataFrame, totals: DataFrame, stores: DataFrame) -> Dat
     return lookup(totalled, stores.select(*STORE_DETAILS), "store_id").select(*HEADER_FACT_COLUMNS)
 
 
-def line_fact(headed_lines: DataFrame) -> DataFrame:
-    """Price distinct lines that carry their header's fields, and number them from 1 by ticket and line."""
-    needed = headed_lines.select(*LINE_KEY, "customer_id", "sold_at", "product_id", "quantity", "price")
-    numbered, _ = number_rows(needed, LINE_KEY, "ticket_item_id", start=1)
-    return numbered.withColumn("line_amount", line_amount()).select(*LINE_FACT_COLUMNS)
+def line_fact(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct lines that have a header, with its fields and their amount, numbered from 1 by ticket and line.
+
+    The lines are never sorted. Their numbers alone are gathered into bit masks of 64, and only the masks are put in
+    order and counted. A line's id is the count before its mask plus the bits up to its own.
+    """
+    pack, bit = F.expr("shiftright(line_no, 6) AS pack"), "pmod(line_no, 64)"
+    masks = lines.groupBy("ticket_id", pack).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS filled"))
+    headed = with_header(masks, tickets, "customer_id", "sold_at")
+    counted = scan_in_order(headed, [], ["ticket_id", "pack"], n_before=total_before(F.bit_count("filled")))
+    unique = distinct_lines(lines, "product_id", "quantity", "price").select("*", pack)
+    number = F.expr(f"n_before + bit_count(shiftleft(filled, 63 - {bit}))")
+    made = {"ticket_item_id": number, "line_amount": line_amount()}
+    return lookup(unique, counted, ["ticket_id", "pack"], "inner").withColumns(made).select(*LINE_FACT_COLUMNS)
+
+
+def deciding_edits(edits: DataFrame) -> DataFrame:
+    """Each line's latest edit with a known op; of simultaneous ones, that with the highest id."""
+    return keep_first(edits.where(F.col("op").isin(KNOWN_OPS)), LINE_KEY, [F.desc("edited_at"), F.desc("edit_id")])
+
+
+def edited_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
+    """The lines as the edits leave them, without ``loaded_at``."""
+    values, deciding = ["product_id", "quantity", "price"], deciding_edits(edits)
+    untouched = without(distinct_lines(lines, *values), deciding, LINE_KEY)
+    return untouched.union(deciding.where("op = 'upsert'").select(*LINE_KEY, *values))

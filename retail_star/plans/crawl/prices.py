@@ -44,6 +44,7 @@ def compare_with_listings(lines: DataFrame, tickets: DataFrame, listings: DataFr
     """``overcharge`` is what the line cost beyond the listing. Of simultaneous listings the later crawl's counts."""
     sales = with_header(distinct_lines(lines, "product_id", "quantity", "price"), tickets, "sold_at")
     offers = listings.withColumnRenamed("price", "listed_price")
-    matched = as_of_join(sales, offers, ["product_id"], ["sold_at", *LINE_KEY], ["started_at", "crawl_id"])
+    orders = ["sold_at", *LINE_KEY], ["started_at", "crawl_id"]
+    matched = as_of_join(sales, offers, ["product_id"], *orders, n_events=lines.count())
     overcharge = F.expr("(price - listed_price) * quantity").cast(TOTAL)
     return matched.select(*LINE_KEY, "product_id", "price", "crawl_id", "listed_price", overcharge.alias("overcharge"))

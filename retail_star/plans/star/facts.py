@@ -17,11 +17,6 @@ def recorded_header_fact(tickets: DataFrame, lines: DataFrame, stores: DataFrame
     return receipts.header_fact(tickets, receipts.totals_per_ticket(lines), stores)
 
 
-def recorded_line_fact(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    unique_lines = receipts.distinct_lines(lines, "product_id", "quantity", "price")
-    return receipts.line_fact(receipts.with_header(unique_lines, tickets, "customer_id", "sold_at"))
-
-
 def fact_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the header fact: what each ticket cost, who paid, and at which store."""
     fact = recorded_header_fact(*read_tables(spark, data_dir, "tickets", "ticket_lines", "stores"))
@@ -30,7 +25,7 @@ def fact_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def fact_ticket_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the line fact: header fields on every line, line amounts and gap-free line ids."""
-    fact = recorded_line_fact(*read_tables(spark, data_dir, "tickets", "ticket_lines"))
+    fact = receipts.line_fact(*read_tables(spark, data_dir, "tickets", "ticket_lines"))
     return write_table(fact, output_folder(spark, output_dir), "fact_ticket_items")
 
 

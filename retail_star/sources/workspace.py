@@ -8,7 +8,6 @@ Each application gets its own subfolder, which can be expired once the applicati
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any

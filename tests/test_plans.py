@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_star.operators import feeds
 from retail_star.operators.joins import lookup
+from retail_star.operators.ordering import as_of_join
 from retail_star.operators.periods import Period
 from retail_star.operators.ranking import keep_first
+from retail_star.operators.receipts import line_fact
 from retail_star.plans import crawl, reports, star
 from retail_star.sources.stored import StoredTable
-from retail_star.sources.tables import read_table
+from retail_star.sources.tables import read_table, read_tables
+from retail_star.sources.workspace import materialize, release
 from tests.support import sample_dir
 
 
@@ -86,3 +91,42 @@ def test_feed_and_period_filters_reach_the_scan(spark, plan_of):
 )
 def test_rows_stay_distributed_and_in_the_jvm(spark, plan_of, job):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(job(spark, sample_dir("sf0.001"))))
+
+
+def shuffled_rows(rows):
+    """Run the plan, and return how many rows each of its shuffles wrote."""
+    rows.collect()
+    written, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return written
+
+
+def test_the_lines_are_shuffled_few_times_and_never_multiplied(spark, as_on_a_cluster):
+    data_dir = sample_dir("sf0.001")
+    tickets, lines = read_tables(spark, data_dir, "tickets", "ticket_lines")
+    listed, cube = crawl.lines_at_listed_price(spark, data_dir), reports.sales_cube(spark, data_dir)
+    for rows, most in [(line_fact(tickets, lines), 2), (listed, 3), (cube, 2)]:
+        shares = [n_rows / lines.count() for n_rows in shuffled_rows(rows)]
+        assert sum(share > 0.9 for share in shares) == most
+        assert set(lines.inputFiles()) < set(rows.inputFiles())
+    assert max(shares) <= 1
+
+
+def test_an_as_of_join_spreads_events_that_share_key_and_time(spark, as_on_a_cluster):
+    events = spark.range(20_000).selectExpr("id", "'hot' AS key", "5 AS at")
+    versions = spark.range(10).selectExpr("'hot' AS key", "int(id) AS since", "id AS version")
+    joined = as_of_join(events, versions, ["key"], ["at", "id"], ["since", "version"])
+    tasks = joined.groupBy("version", F.spark_partition_id()).count().collect()
+    assert {version for version, *_ in tasks} == {5} and max(n_rows for *_, n_rows in tasks) < 10_000
+
+
+def test_releasing_removes_scratch_tables_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(3), "numbers")
+    release(own, scratch)
+    assert [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in (own, scratch)] == [True, False]
