@@ -24,6 +24,11 @@ SCHEMAS = {
         "price decimal(18,2), edited_at timestamp_ntz"
     ),
     "ticket_files": "file_name string, landed_at timestamp_ntz, body string",
+    "stockouts": (
+        "stockout_id bigint, ticket_id bigint, line_no int, product_id string, accepted_id string, "
+        "reported_at timestamp_ntz"
+    ),
+    "ticket_audits": "ticket_id bigint, audited_at timestamp_ntz, finding string",
 }
 
 # The category list is a crawl's configuration, written by hand, and the only table that jobs hold in memory.

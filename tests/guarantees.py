@@ -11,14 +11,12 @@ import io
 import math
 import re
 import struct
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pytest
 import xxhash
 
 from retail_star.definitions import sql_definition
@@ -401,47 +399,23 @@ def ticket_anomaly_scores(result, db):
 
 
 def product_substitutes(result, db):
-    catalog = fetch(
-        db, "SELECT product_id, coalesce(product_name, ''), price::DOUBLE, category FROM products WHERE price > 0"
-    )
-    words = {product: _distinct_words(name) for product, name, _, _ in catalog}
-    uses = Counter(word for name in words.values() for word in name)
-    phrases, chosen, switches = {}, Counter(), Counter()
-    for product, name in words.items():
-        runs = {name[start : start + length] for start in range(len(name)) for length in (1, 2, 3)} | {name} - {()}
-        weights = {run: sum(math.log1p(len(catalog) / uses[word]) for word in run) for run in runs}
-        phrases[product] = {run: weight / weights[name] for run, weight in weights.items()}
-    choices = """
-        SELECT list(product_id ORDER BY sold_at, ticket_id)
-        FROM (SELECT ticket_id, category, min(product_id) AS product_id
-              FROM ticket_lines JOIN products p USING (product_id)
-              WHERE p.price > 0 GROUP BY ALL HAVING count(DISTINCT product_id) = 1)
-        JOIN (SELECT DISTINCT * FROM tickets WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL) USING (ticket_id)
-        GROUP BY customer_id, category
+    """Judged by what customers took when a product ran out, which the job never sees."""
+    assert_none(db, "FROM result WHERE product_id = substitute_id OR rank_no > 5")
+    assert_none(db, "FROM result ANTI JOIN products ON substitute_id = products.product_id")
+    assert_none(db, "FROM result QUALIFY count(*) OVER (PARTITION BY product_id, substitute_id) > 1")
+    in_order = "row_number() OVER (PARTITION BY product_id ORDER BY score DESC, substitute_id)"
+    assert_none(db, f"FROM result QUALIFY rank_no != {in_order}")
+    with_company = "FROM products WHERE category IS NOT NULL QUALIFY count(*) OVER (PARTITION BY category) > 1"
+    assert_none(db, f"FROM ({with_company}) ANTI JOIN result USING (product_id)")
+
+    nearest_price = """
+        SELECT a.product_id, b.product_id AS substitute_id
+        FROM products a JOIN products b ON a.category = b.category AND a.product_id != b.product_id
+        QUALIFY row_number() OVER (PARTITION BY a.product_id ORDER BY abs(a.price::DOUBLE - b.price), b.product_id) <= 5
     """
-    for (sequence,) in fetch(db, choices):
-        chosen.update(sequence)
-        switches.update(pairwise(sequence))
-
-    def likeness(a, b):
-        n_switches = switches[a, b] + switches[b, a]
-        switching = n_switches / (chosen[a] + chosen[b] + 5) if n_switches >= 2 else 0
-        shared = [phrases[a][run] for run in phrases[a].keys() & phrases[b].keys()]
-        return max(0.1, switching, *shared)
-
-    offers = defaultdict(list)
-    for product, _, substitute, *_, score in rows_of(result):
-        offers[product].append((substitute, score))
-    for a, _, price, category in catalog:
-        scores = {
-            b: likeness(a, b) * min(price, other) / max(price, other)
-            for b, _, other, its_category in catalog
-            if its_category == category and b != a
-        }
-        assert [score for _, score in offers[a]] == pytest.approx(sorted(scores.values(), reverse=True)[:5])
-        assert [score for _, score in offers[a]] == pytest.approx([scores[b] for b in dict(offers[a])])
-
-
-def _distinct_words(name):
-    evened = name.encode().lower().decode().translate({0x64A: 0x6CC, 0x643: 0x6A9})
-    return tuple(dict.fromkeys(re.findall(r"[^\W_]+(?:\.\d[^\W_]*)?", evened)))
+    accepted = "SELECT DISTINCT stockout_id, product_id, accepted_id AS substitute_id FROM stockouts"
+    hits, plain_hits = (
+        value(db, f"SELECT count(*) FROM ({accepted}) JOIN ({offers}) USING (product_id, substitute_id)")
+        for offers in ("FROM result", nearest_price)
+    )
+    assert hits >= 2 * plain_hits

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from retail_star.operators import kmeans
 from retail_star.operators.periods import Period
 from retail_star.plans.baskets.network import group_by_copurchase
 from retail_star.plans.geo.depots import place_depots
@@ -102,7 +103,7 @@ def test_a_shared_name_or_switching_makes_a_substitute_but_a_shared_basket_does_
     trips = [["wanted", "bought with"], ["wanted"], ["switched to"]] * 4
     tickets = [(ticket, ticket // 3, "s", noon, noon) for ticket in range(len(trips))]
     lines = [(ticket, n, product, 1, 1, noon) for ticket, trip in enumerate(trips) for n, product in enumerate(trip)]
-    tables = {"products": products, "ticket_lines": lines, "tickets": tickets}
+    tables = {"products": products, "ticket_lines": lines, "tickets": tickets, "categories": [("dairy", 1)]}
     found = find_substitutes(*(frame(spark, name, rows) for name, rows in tables.items()), 5)
     assert rows_of(found.where("product_id = 'wanted'").select("rank_no", "substitute_id", "basis")) == [
         (1, "same kind", "name"),
@@ -110,3 +111,23 @@ def test_a_shared_name_or_switching_makes_a_substitute_but_a_shared_basket_does_
         (3, "unrelated", "category"),
         (4, "bought with", "category"),
     ]
+
+
+def test_products_without_a_category_or_a_price_get_substitutes_too(spark):
+    products = [
+        ("unfiled", "RYE  bread", 30, None),
+        ("twin", "Rye bread", 31, "odd shelf"),
+        ("guessed", "Mint tea", 10, None),
+        ("free", "Green tea", 0, "drinks"),
+        ("priced", "Black tea", 12, "drinks"),
+    ]
+    tables = {"products": products, "ticket_lines": [], "tickets": [], "categories": [("drinks", 1)]}
+    found = find_substitutes(*(frame(spark, name, rows) for name, rows in tables.items()), 1)
+    best = dict(rows_of(found.select("product_id", "substitute_id")))
+    assert best == {"unfiled": "twin", "twin": "unfiled", "guessed": "priced", "priced": "guessed", "free": "guessed"}
+
+
+def test_more_depots_than_are_supported_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_CENTRES", 2)
+    with pytest.raises(ValueError, match="centres"):
+        place_depots(*read_tables(spark, sample_dir("sf0.001"), "stores", "tickets"), n_depots=3)
