@@ -17,14 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_star.operators.joins import without
+from retail_star.operators.joins import matching, without
+from retail_star.operators.ranking import keep_first
 from retail_star.sources.folders import Folder
+from retail_star.sources.workspace import materialize_counted, release
 
 _PART = "part"
 
 # A partition that appends have scattered over this many folders is rewritten into one by the next append.
 MAX_FOLDERS = 64
 
+_MAX_RANGES = 4096
+
+
+def id_ranges(column: str, width: int) -> str:
+    """A division into runs of ``width`` ids. Runs that lie far apart share a partition, which bounds their number."""
+    return f"pmod({column} DIV {width}, {_MAX_RANGES})"
+
 
 class StoredTable:
     """A table at ``path``, optionally divided by the SQL date expression ``by_date``.
@@ -130,5 +139,36 @@ class StoredTable:
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
 
+class RevisedTable:
+    """A table with one row per ``key`` whose changes are scattered, so that no division would confine them.
+
+    A write stores only the changed rows, and a read takes the latest revision of each key. Once the revisions
+    outnumber the rows they were added to, the next write folds them in, so a change is rewritten only a few times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        self.key = key
+        self.stored = StoredTable(spark, path, f"{schema}, revision bigint")
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those with one of the distinct ``keys``."""
+        rows = self.stored.read() if keys is None else matching(self.stored.read(), keys, self.key)
+        has_revisions = self.stored.progress().get("n_revised")
+        return (keep_first(rows, [self.key], [F.desc("revision")]) if has_revisions else rows).drop("revision")
+
+    def revise(self, rows: DataFrame, **progress: Any) -> None:
+        changes, n_changes = materialize_counted(rows, "revisions")
+        n_folded, n_revised = (self.stored.progress().get(name, 0) for name in ("n_folded", "n_revised"))
+        revision = F.lit(self.stored.version())
+        if n_revised + n_changes > n_folded:
+            whole = without(self.read(), changes, self.key).unionByName(changes)
+            counts = {"n_folded": whole.count() if n_folded else n_changes, "n_revised": 0}
+            self.stored.replace(whole.withColumn("revision", revision), **counts, **progress)
+        else:
+            n_revised += n_changes
+            self.stored.replace(changes.withColumn("revision", revision), [], n_revised=n_revised, **progress)
+        release(changes)
+
+
 def _version_file(version: int) -> str:
     return f"{version:012d}.json"

@@ -9,16 +9,20 @@ from retail_star.functions.numbers import parse_price
 from retail_star.operators import feeds
 from retail_star.operators.dimensions import first_product_records, price_products
 from retail_star.operators.feeds import FEED_KEY, PAGE_KEY, RECORDS_TYPE
-from retail_star.operators.joins import lookup, matching
-from retail_star.session import side_by_side
-from retail_star.sources.stored import StoredTable
-from retail_star.sources.tables import SCHEMAS, read_table, read_tables
-from retail_star.sources.workspace import cached, output_folder
+from retail_star.operators.joins import lookup, matching, without
+from retail_star.sources.stored import RevisedTable, StoredTable, id_ranges
+from retail_star.sources.tables import read_table, read_tables
+from retail_star.sources.workspace import cached, materialize, output_folder, release
 from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob
 from retail_star.streaming.totals import WindowTotals
 
 _PAGE_SCHEMA = "crawl_id bigint, feed string, page int"
 
+CRAWLS_PER_RANGE = 256
+
+# The cursor of a feed that has ended lies beyond every page.
+_ENDED = 1 << 32
+
 
 def stream_dim_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
@@ -31,8 +35,9 @@ def stream_dim_products(
 class ProductDimensionStream(StreamJob):
     """After every batch the dimension equals the one that the batch job would build from all pages so far.
 
-    Each feed has a cursor at its first page that is missing or not sound. Pages beyond it wait until a late page
-    closes the gap. The first record of every id is kept even if it has no price, since it keeps later ones out.
+    Each feed has a cursor at its first missing page. Pages beyond it wait until a late page closes the gap, and are
+    dropped once they are released or the feed has ended. The first record of every id is kept even if it has no
+    price, since it keeps later ones out. A batch writes the ids that it changes and the state of nearby crawls.
     """
 
     inputs = ("landed_pages",)
@@ -40,48 +45,49 @@ class ProductDimensionStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, categories: DataFrame):
         super().__init__(spark, folder)
         self.categories = categories
-        self.cursors = StoredTable(spark, f"{folder}/feed_cursors", "crawl_id bigint, feed string, stop_page bigint")
-        self.waiting = StoredTable(
-            spark, f"{folder}/waiting_pages", f"{_PAGE_SCHEMA}, feed_pos int, label string, records {RECORDS_TYPE}"
+        # A row is a waiting page or, without a page number, a feed's cursor.
+        self.state = StoredTable(
+            spark,
+            f"{folder}/feed_state",
+            f"{_PAGE_SCHEMA}, feed_pos int, label string, records {RECORDS_TYPE}, cursor bigint",
+            by=id_ranges("crawl_id", CRAWLS_PER_RANGE),
         )
-        self.firsts = StoredTable(
+        self.firsts = RevisedTable(
             spark,
-            f"{folder}/first_product_records",
+            f"{folder}/live_products",
             "crawl_id bigint, category string, feed_pos int, page int, pos int, product_id string, "
             "product_name string, raw_price string",
+            key="product_id",
         )
-        self.dimension = StoredTable(spark, f"{folder}/live_products", SCHEMAS["products"])
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        return feeds.parse_pages(feeds.product_pages(pages, self.categories)).select(*self.waiting.schema.names)
+        parsed = feeds.parse_pages(feeds.product_pages(pages, self.categories))
+        return parsed.select(*PAGE_KEY, "feed_pos", "label", "records")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.dropDuplicates(PAGE_KEY)) as landed, cached(self._open_pages(landed)) as pages:
-            stops = feeds.feed_stops(pages, F.col("cursor"))
-            with cached(lookup(pages, stops, FEED_KEY)) as placed:
-                released = feeds.flatten_products(placed.where("page <= stop_page"))
-                self.firsts.replace(first_product_records(self.firsts.read().unionByName(released)))
-                side_by_side(
-                    self.spark,
-                    lambda: self.dimension.replace(price_products(self.firsts.read())),
-                    lambda: self.waiting.append(placed.where("is_new AND page > stop_page AND size(records) > 0")),
-                )
-                # The cursors move last. Until then a repeated batch releases the same pages again.
-                self.cursors.append(placed.where("page = cursor AND stop_page > cursor"))
+        landed = materialize(batch.dropDuplicates(PAGE_KEY), "landed-pages")
+        ranges, touched = self.state.partitions_of(landed), landed.select(*FEED_KEY).distinct()
+        held = self.state.read(ranges)
+        cursors = held.where("page IS NULL").select(*FEED_KEY, "cursor")
+        known = landed.unionByName(matching(held.where("page IS NOT NULL"), touched, FEED_KEY).drop("cursor"))
+        pages = lookup(known, cursors, FEED_KEY).fillna(0, ["cursor"]).where("page >= cursor").dropDuplicates(PAGE_KEY)
+        placed = materialize(lookup(pages, feeds.feed_stops(pages, F.col("cursor")), FEED_KEY), "placed-pages")
+
+        released = feeds.flatten_products(placed.where("page <= stop_page")).withColumn("is_new", F.lit(True))
+        rivals = self.firsts.read(released.select("product_id").distinct())
+        self.firsts.revise(first_product_records(released.unionByName(rivals, True)).where("is_new").drop("is_new"))
+
+        # The state moves last. Until then a repeated batch releases the same pages again.
+        moved = placed.groupBy(*FEED_KEY).agg(F.expr(f"max(IF(page = stop_page, {_ENDED}, stop_page)) AS cursor"))
+        waiting = lookup(placed.drop("cursor", "stop_page"), moved, FEED_KEY).where("page > cursor").drop("cursor")
+        self.state.replace(without(held, moved, FEED_KEY).unionByName(moved, True).unionByName(waiting, True), ranges)
+        release(landed, placed)
+
+    def waiting(self) -> DataFrame:
+        return self.state.read().where("page IS NOT NULL").select(*PAGE_KEY)
 
     def result(self) -> DataFrame:
-        return self.dimension.read()
-
-    def _open_pages(self, landed: DataFrame) -> DataFrame:
-        """The new and waiting pages from the ``cursor`` on, for the feeds that ``landed`` adds to."""
-        touched = landed.select(*FEED_KEY).distinct()
-        # Crawl ids rise with time, so their range lets the scans skip the files of older crawls.
-        nearby = F.col("crawl_id").between(*landed.agg(F.min("crawl_id"), F.max("crawl_id")).first())
-        moves = matching(self.cursors.read().where(nearby), touched, FEED_KEY)
-        cursors = moves.groupBy(*FEED_KEY).agg(F.max("stop_page").alias("cursor"))
-        earlier = matching(self.waiting.read().where(nearby), touched, FEED_KEY).withColumn("is_new", F.lit(False))
-        pages = landed.withColumn("is_new", F.lit(True)).unionByName(earlier)
-        return lookup(pages, cursors, FEED_KEY).fillna(0, ["cursor"]).where("page >= cursor").dropDuplicates(PAGE_KEY)
+        return price_products(self.firsts.read())
 
 
 def stream_feed_health(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_star.functions.clock import minutes, slot_of
-from retail_star.operators.joins import lookup
+from retail_star.functions.clock import minutes, slot_of, slot_start
+from retail_star.operators.joins import lookup, matching, without
 from retail_star.sources.stored import StoredTable
-from retail_star.sources.workspace import cached, output_folder
+from retail_star.sources.workspace import materialize, materialize_measured, output_folder, release
 from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob
 
 GAP_MINUTES = 30
@@ -28,7 +28,7 @@ def sessions_of(tickets: DataFrame) -> DataFrame:
     the window sees at most 48 rows a day.
     """
     slot = ["customer_id", "slot"]
-    slotted = tickets.withColumn("slot", slot_of("sold_at", GAP_MINUTES))
+    slotted = _slotted(tickets)
     spans = slotted.groupBy(*slot).agg(F.min("sold_at").alias("opens"), F.max("sold_at").alias("closes"))
     in_order = Window.partitionBy("customer_id").orderBy("slot")
     after_pause = F.col("opens") - F.lag("closes").over(in_order) > minutes(GAP_MINUTES)
@@ -45,7 +45,7 @@ def sessions_of(tickets: DataFrame) -> DataFrame:
 
 
 class SessionStream(StreamJob):
-    """Each batch rebuilds its customers' sessions, from the earliest one that a new ticket could extend.
+    """Each batch rebuilds the sessions within half an hour of its tickets, and rewrites only their dates.
 
     A late ticket can thus lengthen a session or join two, and the sessions it replaces disappear in the same step.
     """
@@ -73,16 +73,46 @@ class SessionStream(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.tickets.append_unseen(batch, ["ticket_id"])
-        earliest = batch.groupBy("customer_id").agg((F.min("sold_at") - minutes(GAP_MINUTES)).alias("since"))
-        with cached(earliest) as reach:
-            dates = self.sessions.partitions_from(reach, "since")
-            stored = lookup(self.sessions.read(dates), reach, "customer_id")
-            outdated = F.expr("coalesce(session_end >= since, false)")
-            starts = reach.union(stored.where(outdated).select("customer_id", "session_start"))
-            with cached(starts.groupBy("customer_id").agg(F.min("since").alias("since"))) as rebuild:
-                recent = self.tickets.read(self.tickets.partitions_from(rebuild, "since"))
-                rebuilt = sessions_of(lookup(recent, rebuild, "customer_id", "inner").where("sold_at >= since"))
-                self.sessions.replace(stored.where(~outdated).drop("since").unionByName(rebuilt), dates)
+        slot = ["customer_id", "slot"]
+        arrived = materialize(
+            _slotted(batch).groupBy(*slot).agg(F.min("sold_at").alias("first"), F.max("sold_at").alias("last")), "slots"
+        )
+        outdated = materialize(self._sessions_near(arrived), "outdated-sessions")
+        # A slot's tickets all share a session, so slots select exactly the tickets of the sessions to be rebuilt.
+        slots = materialize(_over_slots(outdated, 0).select(*slot).union(arrived.select(*slot)).distinct(), "slots")
+        days = self.tickets.partitions_of(slots.select(slot_start(F.col("slot"), GAP_MINUTES).alias("sold_at")))
+        rebuilt, found = materialize_measured(
+            sessions_of(matching(_slotted(self.tickets.read(days)), slots, slot)),
+            "sessions",
+            nights=F.max(F.expr("date_diff(date(session_end), date(session_start))")),
+        )
+        dates = self.sessions.partitions_of(outdated)
+        others = without(self.sessions.read(dates), outdated, ["customer_id", "session_start"])
+        most_nights = max(found["nights"] or 0, self._most_nights())
+        self.sessions.replace(others.unionByName(rebuilt), dates, most_nights=most_nights)
+        release(arrived, outdated, slots, rebuilt)
+
+    def _most_nights(self) -> int:
+        """The most midnights that any session has spanned, which bounds how long after a ticket its session ends."""
+        return self.sessions.progress().get("most_nights", 0)
+
+    def _sessions_near(self, arrived: DataFrame) -> DataFrame:
+        earliest, latest = F.col("first") - minutes(GAP_MINUTES), F.col("last") + minutes(GAP_MINUTES)
+        ends = F.explode(F.sequence(earliest.cast("date"), latest.cast("date") + self._most_nights()))
+        stored = self.sessions.read(self.sessions.partitions_of(arrived.select(ends.alias("session_end"))))
+        met = lookup(_over_slots(stored, 1), arrived, ["customer_id", "slot"], "inner")
+        near = met.where((F.col("session_start") <= latest) & (F.col("session_end") >= earliest))
+        return near.select("customer_id", "session_start", "session_end").distinct()
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+
+def _slotted(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumn("slot", slot_of("sold_at", GAP_MINUTES))
+
+
+def _over_slots(sessions: DataFrame, margin: int) -> DataFrame:
+    """Each session once per slot that it covers, and for ``margin`` more on either side."""
+    first, last = slot_of("session_start", GAP_MINUTES) - margin, slot_of("session_end", GAP_MINUTES) + margin
+    return sessions.withColumn("slot", F.explode(F.sequence(first, last)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tests.support import assert_meets_definition, frame, rows_of
 
 # Per job: its class, its static tables, and the tables before whose commit it is stopped.
 STREAMS = {
-    "stream_dim_products": (ProductDimensionStream, ["categories"], ["live_products", "feed_cursors"]),
+    "stream_dim_products": (ProductDimensionStream, ["categories"], ["live_products", "feed_state"]),
     "stream_feed_health": (FeedHealthStream, [], ["feed_health", "counted_pages"]),
     "stream_price_alerts": (PriceAlertStream, ["categories", "products"], ["price_alerts"]),
     "stream_ticket_ingest": (TicketIngestStream, [], ["undated_tickets"]),
@@ -60,7 +60,14 @@ def test_a_late_page_releases_replaces_and_removes_products(spark, tmp_path):
 
     later_crawl = (2, 0, '{"id": "a", "price": 20}, {"id": "b", "price": 20}')
     assert prices_after(later_crawl, (1, 1, '{"id": "a", "price": 10}, {"id": "c", "price": 10}')) == {"a": 20, "b": 20}
+    assert rows_of(job.waiting()) == [(1, "dairy", 1)]
     assert prices_after((1, 0, '{"id": "b"}')) == {"a": 10, "c": 10}
+    assert job.waiting().isEmpty()
+
+    held = set(job.firsts.read().inputFiles() + job.state.read().inputFiles())
+    assert prices_after((9000, 0, '{"id": "a", "price": 5}, {"id": "d", "price": 5}')) == {"a": 10, "c": 10, "d": 5}
+    assert held < set(job.firsts.read().inputFiles() + job.state.read().inputFiles())
+    assert job.firsts.stored.read().count() == 4
 
 
 def test_a_late_ticket_joins_two_sessions_across_midnight(spark, tmp_path):
@@ -77,3 +84,17 @@ def test_a_late_ticket_joins_two_sessions_across_midnight(spark, tmp_path):
     assert sessions_after((4, None, "2024-03-02 00:10")) == [
         (7, datetime(2024, 3, 1, 23, 10), datetime(2024, 3, 2, 0, 40), 4, 2)
     ]
+
+
+def test_a_late_ticket_rewrites_only_the_dates_of_the_sessions_it_touches(spark, tmp_path):
+    job = SessionStream(spark, str(tmp_path))
+
+    def files_after(*tickets):
+        job.merge(job.prepare(frame(spark, "tickets", [(*ticket, "a", at, at) for *ticket, at in tickets])), 0)
+        return {day: job.sessions.read([day]).inputFiles() for day in job.sessions.partitions()}
+
+    around_the_clock = [(100 + n, 9, datetime(2024, 3, 1) + timedelta(minutes=30 * n)) for n in range(110)]
+    before = files_after(*((day, 7, f"2024-03-0{day} 12:00") for day in range(1, 8)), *around_the_clock)
+    after = files_after((8, 7, "2024-03-05 12:30"), (9, 9, "2024-02-29 23:30"))
+    assert [day for day in after if after[day] != before[day]] == ["2024-03-03", "2024-03-05"]
+    assert sorted(job.result().toPandas().n_tickets) == [1] * 6 + [2, 111]
