@@ -42,6 +42,11 @@ def store_dimension(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return first_store_records(records, per).select(*per, *STORE_COLUMNS)
 
 
+def store_sightings(records: DataFrame) -> DataFrame:
+    """The store dimension of each crawl alone, without the null id."""
+    return store_dimension(records.where("store_id IS NOT NULL"), per=["crawl_id"])
+
+
 def first_product_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each product id's first record in request order, overall or ``per`` crawl, priced or not."""
     return keep_first(records, [*per, "product_id"], PRODUCT_ORDER)
@@ -103,11 +108,12 @@ def merge_dimension(held: DataFrame, incoming: DataFrame, key: str, remember: Se
     """Overwrite ``held`` with ``incoming`` by ``key``, deleting nothing.
 
     ``change_type`` says whether a row was ``inserted``, ``updated``, ``unchanged`` or ``unseen``. Each column in
-    ``remember`` also gives ``previous_<column>``, its value before the merge.
+    ``remember`` also gives ``previous_<column>``, its value before the merge. Columns that only ``incoming`` has
+    come last and are not compared.
     """
-    attributes = [column for column in incoming.columns if column != key]
+    attributes, notes = held.drop(key).columns, incoming.drop(*held.columns).columns
     old = held.select(key, F.struct(*attributes).alias("old"))
-    new = incoming.select(key, F.struct(*attributes).alias("new"))
+    new = incoming.select(key, F.struct(*attributes).alias("new"), *notes)
     change_type = F.expr("""
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new IS NULL THEN 'unseen'
@@ -116,4 +122,4 @@ def merge_dimension(held: DataFrame, incoming: DataFrame, key: str, remember: Se
     """)
     previous = [F.col(f"old.{column}").alias(f"previous_{column}") for column in remember]
     both = old.join(new, key, "full").withColumn("merged", F.coalesce("new", "old"))
-    return both.select(key, "merged.*", *previous, change_type.alias("change_type"))
+    return both.select(key, "merged.*", *previous, change_type.alias("change_type"), *notes)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.clock import day_of
 from retail_star.functions.numbers import money_sum
-from retail_star.operators.joins import flag_known
+from retail_star.operators.arrivals import changed_dates, count_by_date, near_keys
+from retail_star.operators.joins import matching
 from retail_star.operators.periods import Period
 from retail_star.operators.receipts import distinct_tickets, totals_per_ticket
 from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import read_tables
-from retail_star.sources.workspace import materialize_measured, output_folder
+from retail_star.sources.workspace import materialize, output_folder
 
 DAILY_SALES_SCHEMA = (
     "store_id string, sale_date date, n_tickets bigint, n_lines bigint, revenue decimal(38,2), "
@@ -28,14 +30,18 @@ def refresh_daily_sales(
 ) -> DataFrame:
     """Merge the rows that arrived since ``cutoff`` into the daily sales table, and say which rows that changed.
 
-    If the table does not exist yet, it is first built from the rows that arrived before ``cutoff``.
+    If the table does not exist yet, it is first built from the rows that arrived before ``cutoff``. It notes how
+    many rows had arrived on each later date, and a further run starts from the first date on which that differs.
     """
     tickets, lines = read_tables(spark, data_dir, "tickets", "ticket_lines")
     table = daily_sales_table(spark, output_folder(spark, output_dir))
     earlier, later = Period(end=cutoff), Period(start=cutoff)
     if not table.exists():
         merge_arrivals(table, tickets, lines, earlier)
-    merge_arrivals(table, tickets, lines, later)
+    arrivals = tickets.select("loaded_at").union(lines.select("loaded_at"))
+    counts = count_by_date(arrivals.where(later.holds("loaded_at")), "loaded_at")
+    if changed := changed_dates(counts, table.progress().get("arrivals", {})):
+        merge_arrivals(table, tickets, lines, Period(start=changed[0]), arrivals=counts)
     change_type = (
         F.when(earlier.holds("last_arrival"), "kept").when(later.holds("first_arrival"), "new").otherwise("restated")
     )
@@ -46,28 +52,24 @@ def daily_sales_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/daily_sales", DAILY_SALES_SCHEMA, by_date="sale_date")
 
 
-def merge_arrivals(table: StoredTable, tickets: DataFrame, lines: DataFrame, arrivals: Period) -> None:
-    """Restate the sale dates of which a header or line arrived during ``arrivals``.
+def merge_arrivals(table: StoredTable, tickets: DataFrame, lines: DataFrame, period: Period, **progress: Any) -> None:
+    """Restate the sale dates of which a header or line arrived during ``period``.
 
     Whole days are recomputed from all that had arrived by the period's end. A ticket whose lines came in several
     loads is thus counted once, and repeating a merge changes nothing.
     """
-    known, new = Period(end=arrivals.end).holds("loaded_at"), arrivals.holds("loaded_at")
+    known, new = Period(end=period.end).holds("loaded_at"), period.holds("loaded_at")
     dated = tickets.where(known & F.isnotnull("sold_at")).withColumn("sale_date", day_of("sold_at"))
-    unique = distinct_tickets(dated, "sale_date", "loaded_at")
-    marked = flag_known(unique, distinct_tickets(lines.where(new)), "ticket_id", "has_new_lines")
-    dates = table.partitions_of(marked.where(new | F.col("has_new_lines")))
-    if not dates:
-        return
-    of_those_days = dated.where(F.col("sale_date").isin([date.fromisoformat(day) for day in dates]))
-    headers, ids = materialize_measured(
-        distinct_tickets(of_those_days, "store_id", "sale_date", "loaded_at"),
-        "touched-tickets",
-        lowest=F.min("ticket_id"),
-        highest=F.max("ticket_id"),
-    )
-    # Where ticket ids rise with time, their range lets the scan skip the lines of other days.
-    nearby = lines.where(known & F.col("ticket_id").between(ids["lowest"], ids["highest"]))
+    touched = dated.where(new).select("sale_date")
+    if period.start is not None:
+        grown = distinct_tickets(lines.where(new))
+        older = distinct_tickets(near_keys(dated.where(~new), grown, "ticket_id"), "sale_date")
+        touched = touched.union(matching(older, grown, "ticket_id").select("sale_date"))
+    dates = table.partitions_of(touched)
+    days = [date.fromisoformat(day) for day in dates]
+    of_those_days = dated.where(Period(start=min(days, default=None)).holds("sold_at") & F.col("sale_date").isin(days))
+    headers = materialize(distinct_tickets(of_those_days, "store_id", "sale_date", "loaded_at"), "touched-tickets")
+    nearby = near_keys(lines.where(known), headers, "ticket_id")
     totals = totals_per_ticket(
         nearby.selectExpr("*", "loaded_at AS first_line", "loaded_at AS last_line"),
         F.min("first_line").alias("first_line"),
@@ -84,4 +86,4 @@ def merge_arrivals(table: StoredTable, tickets: DataFrame, lines: DataFrame, arr
             F.max(F.greatest("loaded_at", "last_line")).alias("last_arrival"),
         )
     )
-    table.replace(daily, dates)
+    table.replace(daily, dates, **progress)

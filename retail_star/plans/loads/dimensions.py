@@ -9,23 +9,23 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_star.functions.clock import day_of
+from retail_star.functions.clock import day_of, week_of
+from retail_star.operators import feeds
+from retail_star.operators.arrivals import near_keys
 from retail_star.operators.dimensions import (
     STORE_COLUMNS,
-    latest_per_id,
     merge_dimension,
-    price_listings,
     product_dimension,
-    store_dimension,
+    store_sightings,
     versions_of,
 )
-from retail_star.operators.feeds import read_product_records
-from retail_star.operators.joins import lookup, without
+from retail_star.operators.joins import lookup, matching, without
 from retail_star.operators.periods import split_by_day
 from retail_star.operators.ranking import keep_first
-from retail_star.plans.crawl.records import landed_product_records, store_records
-from retail_star.sources.stored import StoredTable
-from retail_star.sources.tables import read_table, read_tables, write_table
+from retail_star.plans.crawl.records import store_records
+from retail_star.plans.loads.sightings import Sightings, pages_per_crawl
+from retail_star.sources.stored import RevisedTable, StoredTable
+from retail_star.sources.tables import SCHEMAS, read_table, read_tables, write_table
 from retail_star.sources.workspace import materialize, output_folder
 
 SNAPSHOT_SCHEMA = (
@@ -33,6 +33,7 @@ SNAPSHOT_SCHEMA = (
     "price decimal(18,2), category string"
 )
 LISTING_SCHEMA = "product_id string, started_at timestamp_ntz, crawl_id bigint, price decimal(18,2)"
+_LISTING_WEEK = "trunc(date(started_at), 'week')"
 HISTORY_SCHEMA = (
     "product_id string, version_no bigint, price decimal(18,2), valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "n_sightings bigint, first_crawl_id bigint"
@@ -41,28 +42,58 @@ HISTORY_SCHEMA = (
 
 def upsert_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the latest crawled sighting of each store into the stored dimension, saying what changed."""
-    per_crawl = store_dimension(store_records(spark, data_dir).where("store_id IS NOT NULL"), per=["crawl_id"])
-    path = f"{output_folder(spark, output_dir)}/current_stores"
-    return upsert_dimension(path, read_table(spark, data_dir, "stores"), per_crawl, "store_id")
+    pages, stores = read_tables(spark, data_dir, "landed_pages", "stores")
+    folder = output_folder(spark, output_dir)
+    sightings = Sightings(spark, f"{folder}/store_sightings", SCHEMAS["stores"])
+    sightings.refresh(feeds.store_pages(pages), lambda some: store_sightings(feeds.read_store_records(some)))
+    return upsert_dimension(f"{folder}/current_stores", stores, sightings)
 
 
 def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the latest crawled name, price and category of each product into the stored dimension."""
-    per_crawl = product_dimension(landed_product_records(spark, data_dir), per=["crawl_id"])
-    path = f"{output_folder(spark, output_dir)}/current_products"
-    return upsert_dimension(path, read_table(spark, data_dir, "products"), per_crawl, "product_id", remember=["price"])
+    pages, categories, products = read_tables(spark, data_dir, "landed_pages", "categories", "products")
+    folder = output_folder(spark, output_dir)
+    sightings = _product_sightings(f"{folder}/product_sightings", pages, categories, crawls=None)
+    return upsert_dimension(f"{folder}/current_products", products, sightings, remember=["price"])
 
 
-def upsert_dimension(
-    path: str, initial: DataFrame, per_crawl: DataFrame, key: str, remember: Sequence[str] = ()
-) -> DataFrame:
-    """Merge each id's row from its latest crawl into the table at ``path``, which starts out as ``initial``."""
-    untouched = merge_dimension(initial, initial.limit(0), key, remember)
-    table = StoredTable(initial.sparkSession, path, untouched.schema.toNullable().toDDL())
-    if not table.exists():
-        table.replace(untouched)
-    table.replace(merge_dimension(table.read(), latest_per_id(per_crawl, key), key, remember))
-    return table.read()
+def upsert_dimension(path: str, initial: DataFrame, sightings: Sightings, remember: Sequence[str] = ()) -> DataFrame:
+    """Keep at ``path`` the table ``initial``, overwritten by each id's row from the latest crawl that lists it.
+
+    Only the ids in sightings that are new since the last run are merged and written; each row keeps the crawl that
+    decided it. ``change_type`` and the remembered values always compare with ``initial``, so the table is the same
+    however the crawls were divided among runs.
+    """
+    key, load_no = initial.columns[0], sightings.table.version()
+    schema = merge_dimension(initial, initial, key, remember).schema.toNullable().toDDL()
+    table = RevisedTable(initial.sparkSession, path, f"{schema}, crawl_id bigint", key)
+
+    def decide(held: DataFrame, seen: DataFrame) -> DataFrame:
+        return merge_dimension(held, keep_first(seen, [key], [F.desc("crawl_id")]), key, remember)
+
+    if not table.stored.exists():
+        table.revise(decide(initial, sightings.listed()), merged_load=load_no)
+    elif (merged_load := table.stored.progress()["merged_load"]) < load_no:
+        changes = sightings.changes_after(merged_load)
+        touched = materialize(changes.groupBy(key).agg(F.bool_and("listed").alias("only_added")), "touched-ids")
+        # An id that a late page took out of a crawl falls back on the earlier crawls, or on its initial row.
+        added, withdrawn = touched.where("only_added"), touched.where("NOT only_added")
+        standing = without(table.read(added).where("crawl_id IS NOT NULL"), changes, ["crawl_id", key])
+        seen = changes.where("listed").drop("listed").unionByName(standing.select(*sightings.columns))
+        if not withdrawn.isEmpty():
+            seen = seen.unionByName(matching(sightings.listed(), withdrawn, key))
+        decided = decide(matching(initial, touched, key), seen)
+        table.revise(touched.select(key).join(decided, key, "left"), merged_load=load_no)
+    return table.read().where("change_type IS NOT NULL").drop("crawl_id")
+
+
+def _product_sightings(path: str, pages: DataFrame, categories: DataFrame, crawls: DataFrame | None) -> Sightings:
+    def read(some: DataFrame) -> DataFrame:
+        return product_dimension(feeds.flatten_products(feeds.read_feeds(some)), per=["crawl_id"])
+
+    sightings = Sightings(pages.sparkSession, path, SCHEMAS["products"])
+    sightings.refresh(feeds.product_pages(pages, categories), read, crawls)
+    return sightings
 
 
 def backfill_crawl_catalogs(
@@ -81,25 +112,23 @@ def backfill_snapshots(
     dates: Sequence[date] | None = None,
     dates_per_step: int = 31,
 ) -> DataFrame:
-    """Build ``dates`` again, or by default all dates not finished yet, and return the table.
+    """Build ``dates`` again, or by default all dates whose crawls or pages have changed, and return the table.
 
-    Each step stores its dates together with the note that they are finished, so a stop costs at most one step.
+    Each step stores its dates together with a fingerprint of their crawls, so a stop costs at most one step.
     """
     table = StoredTable(pages.sparkSession, f"{folder}/crawl_catalogs", SNAPSHOT_SCHEMA, by_date="crawl_date")
+    requested = feeds.product_pages(pages, categories)
     dated = crawls.select("crawl_id", "site_id", day_of("started_at").alias("crawl_date"))
-    per_date = dated.groupBy("crawl_date").agg(F.min("crawl_id"), F.max("crawl_id"))
-    id_ranges = {str(day): ids for day, *ids in per_date.collect()}
-    finished = set(table.progress().get("finished_dates", []))
-    wanted = id_ranges.keys() - finished if dates is None else {str(day) for day in dates}
-    for step in batched(sorted(wanted), dates_per_step):
+    per_date = dated.join(pages_per_crawl(requested), "crawl_id").groupBy(F.col("crawl_date").cast("string"))
+    current = dict(per_date.agg(F.expr("bit_xor(xxhash64(crawl_id, site_id, n_pages))")).collect())
+    built = table.progress().get("built_dates", {})
+    outdated = {day for day in current | built if current.get(day) != built.get(day)}
+    for step in batched(sorted(outdated if dates is None else {str(day) for day in dates}), dates_per_step):
         chosen = dated.where(F.col("crawl_date").cast("string").isin(*step))
-        # Crawl ids rise with time, so their range lets the scan skip the pages of most other dates.
-        ids = [crawl_id for day in step for crawl_id in id_ranges.get(day, [])]
-        nearby = pages.where(F.col("crawl_id").between(min(ids, default=None), max(ids, default=None)))
-        records = read_product_records(nearby, categories)
+        records = feeds.flatten_products(feeds.read_feeds(near_keys(requested, chosen, "crawl_id")))
         snapshots = lookup(product_dimension(records, per=["crawl_id"]), chosen, "crawl_id", "inner")
-        finished.update(step)
-        table.replace(snapshots, step, finished_dates=sorted(finished))
+        built = built | {day: current.get(day) for day in step}
+        table.replace(snapshots, step, built_dates=built)
     return table.read()
 
 
@@ -107,11 +136,19 @@ def product_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Each product's crawled price as versions with validity periods, merged in over successive loads."""
-    crawls = read_table(spark, data_dir, "crawls")
-    listings = materialize(price_listings(landed_product_records(spark, data_dir), crawls), "listings")
-    history = PriceHistory(spark, output_folder(spark, output_dir))
-    for period in split_by_day(crawls, "started_at", loads):
-        history.merge(listings.where(period.holds("started_at")))
+    pages, categories, crawls = read_tables(spark, data_dir, "landed_pages", "categories", "crawls")
+    folder = output_folder(spark, output_dir)
+    history = PriceHistory(spark, folder)
+    sightings = _product_sightings(f"{folder}/dated_sightings", pages, categories, crawls)
+    merged_load, load_no = history.versions.progress().get("merged_load", 0), sightings.table.version()
+    if merged_load < load_no:
+        dated = lookup(sightings.changes_after(merged_load), crawls.select("crawl_id", "started_at"), "crawl_id")
+        listings = dated.selectExpr("product_id", "started_at", "crawl_id", "IF(price > 0, price, NULL) AS price")
+        listings = materialize(listings, "listings")
+        *earlier, last = split_by_day(listings, "started_at", loads)
+        for period in earlier:
+            history.merge(listings.where(period.holds("started_at")))
+        history.merge(listings.where(last.holds("started_at")), merged_load=load_no)
     return history.read()
 
 
@@ -119,33 +156,40 @@ class PriceHistory:
     """The stored price versions, and the listings behind them, which a late crawl needs to split a version."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.listings = StoredTable(spark, f"{folder}/price_listings", LISTING_SCHEMA)
+        self.listings = StoredTable(spark, f"{folder}/price_listings", LISTING_SCHEMA, by_date=_LISTING_WEEK)
         self.versions = StoredTable(
             spark, f"{folder}/price_history", HISTORY_SCHEMA, by_date="last_day(date(valid_to))"
         )
 
-    def merge(self, listings: DataFrame) -> None:
-        """Merge crawls, which may come in any order and more than once.
+    def merge(self, listings: DataFrame, **progress: int) -> None:
+        """Merge crawls, which may come in any order and more than once. A null price withdraws a listing.
 
         A version that ended before a product's earliest new listing is settled. Only the others are built again,
         and only the months in which those ended are rewritten.
         """
-        self.listings.append(without(listings, self.listings.read(), ["product_id", "crawl_id"]))
+        self.listings.upsert(listings, ["product_id", "crawl_id"])
         earliest = listings.groupBy("product_id").agg(F.min("started_at").alias("since"))
         months = self.versions.partitions_from(listings, "started_at")
         stored = lookup(self.versions.read(months), earliest, "product_id")
         settled = F.expr("since IS NULL OR coalesce(valid_to < since, false)")
-        first_unsettled = keep_first(stored.where(~settled), ["product_id"], ["version_no"])
+        first_unsettled = keep_first(stored.where(~settled).drop("since"), ["product_id"], ["version_no"])
         restarts = earliest.join(first_unsettled, "product_id", "left").selectExpr(
-            "product_id", "coalesce(version_no - 1, 0) AS n_settled", "valid_from", "first_crawl_id"
+            "product_id",
+            "coalesce(version_no - 1, 0) AS n_settled",
+            "least(valid_from, since) AS valid_from",
+            "first_crawl_id",
         )
-        unsettled = lookup(self.listings.read(), restarts, "product_id", "inner").where(
+        restarts = materialize(restarts, "restarts")
+        weeks = self.listings.partitions_from(restarts.select(week_of("valid_from").alias("week")), "week")
+        recent = self.listings.read(weeks)
+        unsettled = lookup(recent.where("price IS NOT NULL"), restarts, "product_id", "inner").where(
             "n_settled = 0 OR started_at > valid_from OR started_at = valid_from AND crawl_id >= first_crawl_id"
         )
         restated = versions_of(unsettled.drop("valid_from", "first_crawl_id"), "product_id", ["price"]).withColumns(
             {"version_no": F.col("n_settled") + F.col("version_no"), "first_crawl_id": F.col("crawl_id")}
         )
-        self.versions.replace(stored.where(settled).unionByName(restated, allowMissingColumns=True), months)
+        rows = stored.where(settled).unionByName(restated, allowMissingColumns=True)
+        self.versions.replace(rows, months, **progress)
 
     def read(self) -> DataFrame:
         return self.versions.read().drop("first_crawl_id")
@@ -153,7 +197,7 @@ class PriceHistory:
 
 def store_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each store's crawled name, place and type as versions with validity periods."""
-    per_crawl = store_dimension(store_records(spark, data_dir).where("store_id IS NOT NULL"), per=["crawl_id"])
+    per_crawl = store_sightings(store_records(spark, data_dir))
     starts = read_table(spark, data_dir, "crawls").select("crawl_id", "started_at")
     key, *attributes = STORE_COLUMNS
     versions = versions_of(lookup(per_crawl, starts, "crawl_id", "inner"), key, attributes)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_star.functions.clock import day_of
 from retail_star.functions.numbers import line_amount
+from retail_star.operators.arrivals import changed_dates, count_by_date, near_keys
 from retail_star.operators.joins import lookup, matching, without
 from retail_star.operators.ordering import number_rows
-from retail_star.operators.periods import Period, day_range, split_days
-from retail_star.operators.ranking import keep_first
-from retail_star.operators.receipts import LINE_KEY, distinct_tickets, sum_lines
-from retail_star.sources.stored import StoredTable
+from retail_star.operators.periods import Period, split_days
+from retail_star.operators.receipts import KNOWN_OPS, LINE_KEY, deciding_edits, distinct_tickets, sum_lines
+from retail_star.sources.stored import StoredTable, id_ranges
 from retail_star.sources.tables import SCHEMAS, append_new, read_tables
-from retail_star.sources.workspace import materialize, output_folder
+from retail_star.sources.workspace import materialize, output_folder, release
 
 LOADED_LINE_SCHEMA = (
     "ticket_item_id bigint, load_date date, ticket_id bigint, line_no int, customer_id bigint, "
@@ -23,23 +25,42 @@ LOADED_LINE_SCHEMA = (
 )
 EDITED_LINE_SCHEMA = f"{SCHEMAS['ticket_lines']}, op string, edited_at timestamp_ntz, edit_id bigint"
 
-KNOWN_OPS = ["upsert", "delete"]
+TICKETS_PER_RANGE = 1 << 16
+
+
+class ClosedDateError(RuntimeError):
+    """Rows have arrived for a date that was declared complete. Loading them would renumber lines."""
 
 
 def incremental_line_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: int = 2,
+    complete_before: date | None = None,
 ) -> DataFrame:
-    """Append the lines to the line fact over several runs, continuing its gap-free ids, and return the fact."""
+    """Append the lines to the line fact over several runs, continuing its gap-free ids, and return the fact.
+
+    Dates before ``complete_before`` are closed for good; by default those are all but the newest date on which
+    something arrived. The later dates are loaded too, but stay open: they are loaded again if they grow.
+    """
     tickets, lines = read_tables(spark, data_dir, "tickets", "ticket_lines")
     loader = LineLoader(spark, output_folder(spark, output_dir))
-    if days := day_range(tickets.select("loaded_at").union(lines.select("loaded_at")), "loaded_at"):
-        for period in split_days(*days, runs):
-            loader.load(tickets, lines, before=period.end or days[1] + timedelta(days=1))
+    if days := [*map(date.fromisoformat, loader.open_arrivals(tickets, lines))]:
+        end = complete_before or max(days)
+        for period in split_days(min(days), end - timedelta(days=1), runs - 1) if min(days) < end else []:
+            loader.load(tickets, lines, before=period.end or end)
+    loader.load_open_dates(tickets, lines)
     return loader.fact.read()
 
 
 class LineLoader:
-    """An append-only line fact. A line is loaded on the date by which both it and its header have arrived."""
+    """A line fact whose closed dates never change. A line's date is that by which it and its header have arrived.
+
+    A run reads only newly arrived and waiting lines, and the headers near them. The fact and how far it has come are
+    stored in one step, which comes last. Until then the previous waiting list is kept, so a stopped run can simply
+    be repeated. Every run first checks that the last closed date has not grown.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.fact = StoredTable(spark, f"{folder}/loaded_lines", LOADED_LINE_SCHEMA, by_date="load_date")
@@ -47,28 +68,57 @@ class LineLoader:
             spark, f"{folder}/waiting_lines", f"{SCHEMAS['ticket_lines']}, waiting_on date", by_date="waiting_on"
         )
 
-    def load(self, tickets: DataFrame, lines: DataFrame, before: date) -> None:
-        """Load the whole dates from where the last run ended up to ``before``; do nothing if there are none.
+    def closed_before(self) -> date | None:
+        day = self.fact.progress().get("loaded_before")
+        return day and date.fromisoformat(day)
 
-        Only newly arrived and waiting lines are read. The fact, the next id and the date reached are stored
-        in one step, which comes last. Until then the previous run's waiting list is kept, so a stopped run
-        can simply be repeated.
-        """
-        progress = self.fact.progress()
-        since = date.fromisoformat(progress["loaded_before"]) if progress else None
+    def open_arrivals(self, tickets: DataFrame, lines: DataFrame) -> dict[str, int]:
+        """How many rows have arrived on each date that is not closed."""
+        arrivals = tickets.select("loaded_at").union(lines.select("loaded_at"))
+        return count_by_date(arrivals.where(Period(self.closed_before()).holds("loaded_at")), "loaded_at")
+
+    def load(self, tickets: DataFrame, lines: DataFrame, before: date) -> None:
+        """Load and close the dates up to ``before``, for which the caller vouches that nothing more will arrive."""
+        self._check_last_closed(tickets, lines)
+        since = self.closed_before()
         if since is not None and before <= since:
             return
-        arrivals = lines.where(Period(since, before).holds("loaded_at")).distinct()
-        candidates = arrivals.unionByName(self.waiting.read([str(since)]).drop("waiting_on"))
-        arrived_tickets = tickets.where(Period(end=before).holds("loaded_at")).withColumnRenamed(
-            "loaded_at", "headed_at"
-        )
-        headers = distinct_tickets(arrived_tickets, "customer_id", "sold_at", "headed_at")
-        sorted_out = materialize(lookup(candidates, headers, "ticket_id"), "arrived-lines")
-
+        sorted_out = self._with_headers(tickets, lines, Period(since, before))
         held_back = sorted_out.where("headed_at IS NULL").withColumn("waiting_on", F.lit(before))
         self.waiting.replace(held_back, set(self.waiting.partitions()) - {str(since)})
-
+        numbered, next_id = self._number(sorted_out)
+        reached = {"loaded_before": str(before), "next_id": next_id, "n_last": _n_arrived(tickets, lines, before)}
+        self.fact.replace(numbered, self._open_dates(), open_arrivals={}, **reached)
+
+    def load_open_dates(self, tickets: DataFrame, lines: DataFrame) -> None:
+        """Load all later dates for the time being, unless nothing has arrived since that was last done."""
+        self._check_last_closed(tickets, lines)
+        counts = self.open_arrivals(tickets, lines)
+        if counts != self.fact.progress().get("open_arrivals", {}):
+            numbered, _ = self._number(self._with_headers(tickets, lines, Period(self.closed_before())))
+            self.fact.replace(numbered, self._open_dates(), open_arrivals=counts)
+
+    def _open_dates(self) -> list[str]:
+        return [day for day in self.fact.partitions() if day >= str(self.closed_before() or "")]
+
+    def _check_last_closed(self, tickets: DataFrame, lines: DataFrame) -> None:
+        before = self.closed_before()
+        if before and _n_arrived(tickets, lines, before) != self.fact.progress()["n_last"]:
+            raise ClosedDateError(f"The arrivals of {before - timedelta(days=1)} have changed since it was closed.")
+
+    def _with_headers(self, tickets: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
+        """The new and the waiting lines. Only a new line can belong to a header that arrived earlier."""
+        arrivals, headers = lines.where(period.holds("loaded_at")), tickets.where(period.holds("loaded_at"))
+        if period.start is not None:
+            earlier = tickets.where(Period(end=period.start).holds("loaded_at"))
+            headers = headers.unionByName(near_keys(earlier, arrivals, "ticket_id"))
+        candidates = arrivals.distinct().unionByName(self.waiting.read([str(period.start)]).drop("waiting_on"))
+        unique = distinct_tickets(headers, "customer_id", "sold_at", "loaded_at")
+        headed = lookup(candidates, unique.withColumnRenamed("loaded_at", "headed_at"), "ticket_id")
+        return materialize(headed, "arrived-lines")
+
+    def _number(self, sorted_out: DataFrame) -> tuple[DataFrame, int]:
+        """The ready lines with their ids, and the id that follows them. This uses ``sorted_out`` up."""
         ready = sorted_out.where("headed_at IS NOT NULL").select(
             F.greatest("loaded_at", "headed_at").cast("date").alias("load_date"),
             *LINE_KEY,
@@ -77,17 +127,27 @@ class LineLoader:
             "product_id",
             line_amount().alias("line_amount"),
         )
-        next_id = progress.get("next_id", 1)
-        numbered, n_lines = number_rows(ready, ["load_date", *LINE_KEY], "ticket_item_id", start=next_id)
-        self.fact.append(numbered, loaded_before=str(before), next_id=next_id + n_lines)
+        first_id = self.fact.progress().get("next_id", 1)
+        numbered, n_lines = number_rows(ready, ["load_date", *LINE_KEY], "ticket_item_id", start=first_id)
+        release(sorted_out)
+        return numbered, first_id + n_lines
+
+
+def _n_arrived(tickets: DataFrame, lines: DataFrame, before: date) -> int:
+    """The distinct headers and lines that arrived on the day that ends at ``before``."""
+    both = tickets.unionByName(lines, allowMissingColumns=True)
+    on_that_day = Period(before - timedelta(days=1), before).holds("loaded_at")
+    return both.where(on_that_day).select(*LINE_KEY).distinct().count()
 
 
 def apply_line_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge corrections and cancellations into the stored lines, and return them with restated ticket totals."""
     lines, edits = read_tables(spark, data_dir, "ticket_lines", "line_edits")
     editable = EditableLines(spark, output_folder(spark, output_dir))
-    editable.start_from(lines)
-    editable.apply(edits)
+    editable.absorb(lines)
+    counts = count_by_date(edits, "edited_at")
+    if changed := changed_dates(counts, editable.table.progress().get("merged_edits", {})):
+        editable.apply(edits.where(day_of("edited_at").isin(changed)), merged_edits=counts)
     current = editable.current()
     return lookup(current, sum_lines(current).select("ticket_id", "total_paid"), "ticket_id")
 
@@ -101,26 +161,39 @@ class EditableLines:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        arrival_week = "trunc(cast(coalesce(loaded_at, edited_at) AS date), 'week')"
-        self.table = StoredTable(spark, f"{folder}/edited_lines", EDITED_LINE_SCHEMA, by_date=arrival_week)
+        by_ticket = id_ranges("ticket_id", TICKETS_PER_RANGE)
+        self.table = StoredTable(spark, f"{folder}/edited_lines", EDITED_LINE_SCHEMA, by=by_ticket)
 
-    def start_from(self, lines: DataFrame) -> None:
-        """Fill the table with the recorded lines, unless it exists already."""
+    def absorb(self, lines: DataFrame) -> None:
+        """Take in the recorded lines of the arrival dates that have grown since the last call."""
+        counts = count_by_date(lines, "loaded_at")
         if not self.table.exists():
-            self.table.replace(lines.distinct().unionByName(self.table.read(), allowMissingColumns=True))
-
-    def apply(self, edits: DataFrame) -> None:
-        """Merge ``edits``, rewriting only the weeks that hold their lines. Unknown ops go to ``rejected_edits``."""
-        known = F.col("op").isin(KNOWN_OPS)
-        append_new(edits.where(~known), self.folder, "rejected_edits", ["edit_id"])
-
-        newest_first = [F.desc_nulls_last("edited_at"), F.desc("edit_id")]
-        latest = materialize(keep_first(edits.where(known), LINE_KEY, newest_first), "latest-edits")
-        targets = materialize(matching(self.table.read(), latest, LINE_KEY), "edited-lines")
-        winners = keep_first(targets.drop("loaded_at").unionByName(latest), LINE_KEY, newest_first)
-        decided = winners.join(targets.select(*LINE_KEY, "loaded_at"), LINE_KEY, "left")
-        weeks = self.table.partitions_of(targets)
-        self.table.replace(without(self.table.read(weeks), latest, LINE_KEY).unionByName(decided), weeks)
+            self.table.replace(lines.distinct().unionByName(self.table.read(), True), absorbed_lines=counts)
+        elif changed := changed_dates(counts, self.table.progress().get("absorbed_lines", {})):
+            arrived = materialize(lines.where(Period(changed[0]).holds("loaded_at")).distinct(), "arrived-lines")
+            ranges = self.table.partitions_of(arrived)
+            held = self.table.read(ranges)
+            # An edit that came before its line still decides it.
+            edited = held.where("op IS NOT NULL").drop("loaded_at")
+            merged = edited.join(arrived.select(*LINE_KEY, "loaded_at"), LINE_KEY)
+            merged = merged.unionByName(without(arrived, edited, LINE_KEY), True)
+            self.table.replace(without(held, arrived, LINE_KEY).unionByName(merged), ranges, absorbed_lines=counts)
+            release(arrived)
+
+    def apply(self, edits: DataFrame, **progress: Any) -> None:
+        """Merge ``edits``; those with an unknown op go to ``rejected_edits``.
+
+        Only the ranges of tickets that the edits name are read, and only those in which a line changes are written.
+        """
+        append_new(edits.where(~F.col("op").isin(KNOWN_OPS)), self.folder, "rejected_edits", ["edit_id"])
+        latest = materialize(deciding_edits(edits), "latest-edits")
+        targets = matching(self.table.read(self.table.partitions_of(latest)), latest, LINE_KEY)
+        held = targets.selectExpr(*LINE_KEY, "loaded_at", "struct(edited_at, edit_id) AS decided")
+        newer = latest.join(held, LINE_KEY, "left").where("decided IS NULL OR struct(edited_at, edit_id) > decided")
+        winners = materialize(newer.drop("decided"), "winning-edits")
+        ranges = self.table.partitions_of(winners)
+        self.table.replace(without(self.table.read(ranges), winners, LINE_KEY).unionByName(winners), ranges, **progress)
+        release(latest, winners)
 
     def current(self) -> DataFrame:
         """The lines that exist now, with their amount and ``origin``: ``original``, ``updated`` or ``inserted``."""

@@ -14,7 +14,7 @@ from retail_star.plans.loads.dimensions import PriceHistory, backfill_snapshots
 from retail_star.plans.loads.files import load_page_files, load_ticket_files
 from retail_star.plans.loads.lines import EditableLines, LineLoader
 from retail_star.sources.stored import StoredTable
-from retail_star.sources.tables import SCHEMAS, read_tables
+from retail_star.sources.tables import read_tables
 from tests.support import assert_meets_definition, assert_same_rows, frame, rows_of
 
 
@@ -54,13 +54,10 @@ def test_loading_a_ticket_file_again_replaces_its_rows_in_both_tables(spark, tmp
 
 
 def test_an_upsert_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, stop_before_commit):
-    merged = loads.upsert_stores(spark, awkward_dir, str(tmp_path)).drop("change_type")
     with stop_before_commit("current_stores"):
         loads.upsert_stores(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(StoredTable(spark, str(tmp_path / "current_stores"), SCHEMAS["stores"]).read(), merged)
-    repeated = loads.upsert_stores(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(repeated.drop("change_type"), merged)
-    assert repeated.where("change_type IN ('inserted', 'updated')").isEmpty()
+    for _ in range(2):
+        assert_meets_definition(loads.upsert_stores(spark, awkward_dir, str(tmp_path)), "upsert_stores", awkward_dir)
 
 
 def test_a_backfill_resumes_and_reruns_single_dates(spark, awkward_dir, tmp_path, stop_before_commit):
@@ -106,7 +103,7 @@ def test_line_ids_continue_across_stopped_and_repeated_runs(spark, awkward_dir,
 def test_edits_may_arrive_newest_first_and_be_replayed(spark, awkward_dir, tmp_path):
     lines, edits = read_tables(spark, awkward_dir, "ticket_lines", "line_edits")
     editable = EditableLines(spark, str(tmp_path))
-    editable.start_from(lines)
+    editable.absorb(lines)
     editable.apply(edits.where(Period(start=date(2024, 3, 12)).holds("edited_at")))
     editable.apply(edits.where(Period(end=date(2024, 3, 12)).holds("edited_at")))
     out_of_order = editable.current()
@@ -132,3 +129,12 @@ def test_a_late_line_restates_its_day_and_no_other(spark, tmp_path):
         merge_arrivals(table, tickets, lines, Period(start=date(2024, 3, 15)))
     assert rows_of(table.read().select("n_tickets", "n_lines", "revenue")) == [(1, 1, 10), (1, 2, 20)]
     assert table.read(["2024-03-01"]).inputFiles() == untouched
+
+
+def test_numbers_that_do_not_fit_their_column_make_a_record_bad(spark, tmp_path):
+    # The records are made up for the test.
+    fields = [("1e999", "1"), ("9" * 400, "1"), ("1", "1e3"), ("1", "10.555"), ("-35.5", "10.500"), (".5", "7")]
+    records = [f"{ticket},,,,{lat},,,,{total}" for ticket, (lat, total) in enumerate(fields)]
+    files = frame(spark, "ticket_files", [("a", "2024-03-01", "\n".join(["header", *records]))])
+    imported = load_ticket_files(files, str(tmp_path))
+    assert rows_of(imported.select("ticket_id", "lat", "total_paid")) == [(4, -35.5, 10.5), (5, 0.5, 7)]
