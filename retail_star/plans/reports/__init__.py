@@ -1,14 +1,17 @@
 """Reports on sales, products and customers."""
 
 from retail_star.plans.reports.customers import cohort_retention, customer_rfm
+from retail_star.plans.reports.pricing import discount_periods, revenue_bridge
 from retail_star.plans.reports.products import product_abc_classes, product_repurchase, top_products_per_store
 from retail_star.plans.reports.sales import sales_cube, sales_mart, store_sales_trend, weekday_hour_demand
 
 __all__ = [
     "cohort_retention",
     "customer_rfm",
+    "discount_periods",
     "product_abc_classes",
     "product_repurchase",
+    "revenue_bridge",
     "sales_cube",
     "sales_mart",
     "store_sales_trend",
