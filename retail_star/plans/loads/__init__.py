@@ -10,6 +10,7 @@ from retail_star.plans.loads.dimensions import (
 )
 from retail_star.plans.loads.files import import_ticket_files, ingest_landed_pages
 from retail_star.plans.loads.lines import apply_line_edits, incremental_line_load
+from retail_star.plans.loads.warehouse import load_warehouse
 
 __all__ = [
     "apply_line_edits",
@@ -17,6 +18,7 @@ __all__ = [
     "import_ticket_files",
     "incremental_line_load",
     "ingest_landed_pages",
+    "load_warehouse",
     "product_price_history",
     "refresh_daily_sales",
     "store_history",

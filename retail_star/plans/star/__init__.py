@@ -1,6 +1,7 @@
 """The facts, recorded or seeded, and the runs that publish the whole star."""
 
 from retail_star.plans.star.completion import dim_customers, infer_missing_products
+from retail_star.plans.star.deltas import publish_star_delta
 from retail_star.plans.star.facts import (
     control_totals,
     fact_ticket_items,
@@ -43,6 +44,7 @@ __all__ = [
     "line_amounts",
     "line_numbers",
     "publish_star_csv",
+    "publish_star_delta",
     "run_counts",
     "run_recorded_star",
     "run_seeded_star",

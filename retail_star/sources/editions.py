@@ -32,6 +32,12 @@ def current_edition(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"{path} holds no complete edition.")
 
 
+def complete_editions(spark: SparkSession, path: str) -> list[str]:
+    """Oldest first."""
+    editions = (f"{path}/{name}" for name in _numbered(spark, path))
+    return [edition for edition in editions if Folder(spark, edition).has(COMPLETE_MARK)]
+
+
 def superseded_editions(spark: SparkSession, path: str) -> list[str]:
     """The editions before the current one, complete or not, for a retention job to remove."""
     editions = [f"{path}/{name}" for name in _numbered(spark, path)]
