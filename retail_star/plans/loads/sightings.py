@@ -38,11 +38,14 @@ class Sightings:
     def refresh(self, pages: DataFrame, read: Callable[[DataFrame], DataFrame], known: DataFrame | None = None) -> None:
         """Store what ``read`` makes of the pages of new and grown crawls. Crawls that are not ``known`` yet wait."""
         sizes = pages_per_crawl(pages) if known is None else matching(pages_per_crawl(pages), known, "crawl_id")
+        if not self.table.exists():
+            self._restate(sizes, read(pages) if known is None else matching(read(pages), known, "crawl_id"), ranges=[])
+            return
         parsed = self.table.read().where("n_pages IS NOT NULL")
         grown, n_grown = materialize_counted(without(sizes, parsed, ["crawl_id", "n_pages"]), "grown-crawls")
         if n_grown:
-            found = read(near_keys(pages, grown, "crawl_id") if self.table.exists() else pages)
-            self._restate(grown, matching(found, grown, "crawl_id"))
+            found = read(near_keys(pages, grown, "crawl_id"))
+            self._restate(grown, matching(found, grown, "crawl_id"), self.table.partitions_of(grown))
         release(grown)
 
     def listed(self) -> DataFrame:
@@ -52,9 +55,8 @@ class Sightings:
         """The rows that later loads wrote. Those that are no longer ``listed`` have only their ids."""
         return self.table.read().where(F.col("load_no") > load_no).select(*self.columns, "listed")
 
-    def _restate(self, grown: DataFrame, found: DataFrame) -> None:
-        ranges, ids = self.table.partitions_of(grown) if self.table.exists() else [], self.columns[:2]
-        held = self.table.read(ranges)
+    def _restate(self, grown: DataFrame, found: DataFrame, ranges: list[str]) -> None:
+        held, ids = self.table.read(ranges), self.columns[:2]
         withdrawn = without(matching(held.where("n_pages IS NULL").select(*ids), grown, "crawl_id"), found, ids)
         written = found.withColumn("listed", F.lit(True)).unionByName(withdrawn, allowMissingColumns=True)
         numbered = written.fillna(False, ["listed"]).withColumn("load_no", F.lit(self.table.version() + 1))

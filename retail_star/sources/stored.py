@@ -157,15 +157,16 @@ class RevisedTable:
         return (keep_first(rows, [self.key], [F.desc("revision")]) if has_revisions else rows).drop("revision")
 
     def revise(self, rows: DataFrame, **progress: Any) -> None:
-        changes, n_changes = materialize_counted(rows, "revisions")
-        n_folded, n_revised = (self.stored.progress().get(name, 0) for name in ("n_folded", "n_revised"))
         revision = F.lit(self.stored.version())
-        if n_revised + n_changes > n_folded:
+        if not self.stored.exists():
+            self.stored.replace(rows.withColumn("revision", revision), n_revised=0, **progress)
+            return
+        changes, n_changes = materialize_counted(rows, "revisions")
+        n_revised = self.stored.progress()["n_revised"] + n_changes
+        if 2 * n_revised > self.stored.read().count() + n_changes:
             whole = without(self.read(), changes, self.key).unionByName(changes)
-            counts = {"n_folded": whole.count() if n_folded else n_changes, "n_revised": 0}
-            self.stored.replace(whole.withColumn("revision", revision), **counts, **progress)
+            self.stored.replace(whole.withColumn("revision", revision), n_revised=0, **progress)
         else:
-            n_revised += n_changes
             self.stored.replace(changes.withColumn("revision", revision), [], n_revised=n_revised, **progress)
         release(changes)
 
