@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.clock import week_of
+from retail_star.operators.joins import lookup
 from retail_star.operators.ordering import number_rows
 from retail_star.operators.receipts import tickets_having
 from retail_star.sources.tables import read_table, read_tables, write_table
@@ -60,8 +61,8 @@ def shared_audiences(tickets: DataFrame, stores: DataFrame) -> DataFrame:
     numbered, _ = number_rows(audiences, ["vendor_type"], "place")
     sized = numbered.select("place", "vendor_type", "customers", F.theta_sketch_estimate("customers"))
     earlier_places = F.explode(F.sequence(F.lit(0), F.col("place") - 1))
-    later = sized.toDF("place", "type_b", "customers_b", "n_b").where("place > 0").withColumn("place", earlier_places)
+    pairs = numbered.where("place > 0").select(earlier_places.alias("a"), F.col("place").alias("b"))
+    for side in "ab":
+        pairs = lookup(pairs, sized.toDF(side, f"type_{side}", f"customers_{side}", f"n_{side}"), side, "inner")
     shared = F.theta_sketch_estimate(F.theta_intersection("customers_a", "customers_b"))
-    return later.join(sized.toDF("place", "type_a", "customers_a", "n_a"), "place").select(
-        "type_a", "type_b", "n_a", "n_b", F.least(shared, "n_a", "n_b").alias("n_shared")
-    )
+    return pairs.select("type_a", "type_b", "n_a", "n_b", F.least(shared, "n_a", "n_b").alias("n_shared"))
