@@ -396,6 +396,12 @@ def ticket_anomaly_scores(result, db):
             assert value(
                 db, f"SELECT median(rank_no) FROM result WHERE ticket_id IN ({faulty})"
             ) < 0.1 * result.num_rows
+        audited = "SELECT DISTINCT ticket_id, finding, score FROM ticket_audits JOIN result USING (ticket_id)"
+        objected_above_clean = f"""
+            SELECT avg((a.score > b.score)::INT) FROM ({audited}) a, ({audited}) b
+            WHERE a.finding IN ('price', 'quantity', 'size', 'time') AND b.finding = 'clean'
+        """
+        assert value(db, objected_above_clean) > 0.75
 
 
 def product_substitutes(result, db):
