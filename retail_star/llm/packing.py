@@ -101,11 +101,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
     (:func:`one_per_id`). Other columns are ignored.
     """
     encoded = tokenize(one_per_id(docs.select("doc_id", "text")), tokenizer_path, end_id)
-    pieces = f"""
-        inline(transform(sequence(0L, doc_tokens - 1, {window}),
-                         start -> struct(start, substring(ids, start * {ID_BYTES} + 1, {window * ID_BYTES}) AS ids)))
-    """
-    cut = encoded.withColumn("doc_tokens", count_ids("ids")).selectExpr("doc_id", "doc_tokens", pieces)
+    piece = f"struct(start, substring(whole, start * {ID_BYTES} + 1, {window * ID_BYTES}) AS ids)"
+    # Reading a binary column copies it, so it is bound to a name once and not read again for every piece.
+    pieces = f"inline(transform(array(ids), whole -> transform(sequence(0L, last, {window}), start -> {piece}))[0])"
+    cut = encoded.withColumn("last", count_ids("ids") - 1).selectExpr("doc_id", "last + 1 AS doc_tokens", pieces)
     return cut.select("doc_id", "start", count_ids("ids").alias("length"), "doc_tokens", "ids")
 
 
