@@ -74,8 +74,8 @@ class PrefixEncoder:
         model = settings["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         _require_plain_bpe(settings, suffix)
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
+        self.added_tokens = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(self.added_tokens, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         library = Tokenizer.from_str(definition)
         self._normalize = library.normalizer.normalize_str if library.normalizer is not None else str
@@ -105,8 +105,8 @@ class PrefixEncoder:
     def encode(self, text: str) -> list[int]:
         ids = []
         for part in self._around_added.split(text):
-            if part in self._added:
-                ids.append(self._added[part])
+            if part in self.added_tokens:
+                ids.append(self.added_tokens[part])
             else:
                 for word, _ in self._split(self._normalize(part)):
                     ids += self._encode_word(word)
@@ -168,7 +168,8 @@ class Decoder:
 
 
 def _codec(definition: str) -> tuple[ChunkEncoder, Decoder]:
-    return ChunkEncoder(PrefixEncoder(definition).encode_each), Decoder(definition)
+    encoder = PrefixEncoder(definition)
+    return ChunkEncoder(encoder.encode_each, encoder.added_tokens), Decoder(definition)
 
 
 def _require_plain_bpe(settings: dict, suffix: str) -> None:

@@ -51,7 +51,7 @@ _KINDS = [
     (False, _CREDENTIAL + _PASSWORD + _SETTING, "array_join(words, elt(1 + n % 4, '_', '-', '.', ''))"),
     (False, _CREDENTIAL + _PASSWORD + _SETTING, "array_join(transform(words, word -> initcap(word)), '')"),
     (False, _CREDENTIAL + _PASSWORD, f"format_string({_PLACEHOLDER}, upper(array_join(words, '_')))"),
-    (False, _CREDENTIAL + _PASSWORD, "IF(n % 3 = 0, 'ghp_', '') || repeat(substring('x0*X', 1 + n % 4, 1), 6 + n % 35)"),
+    (False, _CREDENTIAL + _PASSWORD, "IF(n % 3 = 0, 'ghp_', '') || repeat(substr('x0*X', 1 + n % 4, 1), 6 + n % 35)"),
     (False, _CREDENTIAL + _PROSE, "'AKIA' || upper(left(mixed, 9)) || 'EXAMPLE'"),
 ]
 

@@ -99,19 +99,23 @@ def library_encoder(definition: str) -> ChunkEncoder:
         cuts = [ID_BYTES * bisect_left(starts, start) for start in accumulate(map(len, chunks), initial=0)]
         return [ids[start:end] for start, end in pairwise(cuts)]
 
-    return ChunkEncoder(encode_each, encode_joined)
+    added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return ChunkEncoder(encode_each, added_tokens, encode_joined)
 
 
 class ChunkEncoder:
     """Applies ``encode_each`` to the distinct chunks of texts, or to whole texts if it looks across word ends.
 
+    That is tried out on a probe text and on the ``added_tokens``, which may hold or swallow white space.
     ``encode_joined`` is a quicker way to the same result for chunks that may be encoded as one text.
     """
 
-    def __init__(self, encode_each: EncodeEach, encode_joined: EncodeEach | None = None):
+    def __init__(
+        self, encode_each: EncodeEach, added_tokens: Iterable[str] = (), encode_joined: EncodeEach | None = None
+    ):
         self._encode_each = self._encode_joined = encode_each
         self._known: dict[str, bytes] = {}
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, *(f"a {token} b" for token in added_tokens)])
         self._by_word = self._encode(probe, by_word=True) == self._encode(probe, by_word=False)
         if self._by_word and encode_joined:
             self._encode_joined = encode_joined

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from retail_star.llm.bpe import Decoder, PrefixEncoder, UnsupportedTokenizerError, decode_ids, encode_texts
 from retail_star.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
@@ -68,10 +68,26 @@ def test_random_merges_with_overlaps_and_unreachable_tokens(seed):
         assert own.encode(text) == library.encode(text).ids
 
 
-def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
-    library = small_tokenizer([("e", "Ġ")])
-    (ids,) = library_encoder(library.to_str()).encode(pa.array(["the end"])).to_pylist()
-    assert unpack(ids) == library.encode("the end").ids
+@pytest.mark.parametrize("merges, added", [([("e", "Ġ")], []), ([], ["he en"]), ([], [AddedToken("!", rstrip=True)])])
+def test_a_tokenizer_that_looks_across_words_gets_whole_texts(merges, added):
+    library = small_tokenizer(merges)
+    library.add_tokens(added)
+    (ids,) = library_encoder(library.to_str()).encode(pa.array(["the end! is near"])).to_pylist()
+    assert unpack(ids) == library.encode("the end! is near").ids
+
+
+@both_tokenizers
+def test_a_repeated_word_is_encoded_once(name):
+    asked = []
+
+    def encode_each(chunks):
+        asked.extend(chunks)
+        return [pack_ids(library_ids(name, chunk)) for chunk in chunks]
+
+    encoder = ChunkEncoder(encode_each, ["<|startoftext|>", "<|endoftext|>"])
+    for _ in range(2):
+        encoder.encode(pa.array(["so very very very good"]))
+    assert asked.count(" very") == 1
 
 
 def test_options_that_would_change_the_ids_are_refused():
