@@ -10,10 +10,16 @@ tasks of bounded size, which return only the links needed to connect them:
    and each block meets together with its hubs. This settles a group of near copies in linear time.
 2. Where a bucket still holds documents that are not known to be connected, they meet the bucket's other blocks, one
    block at a time. So every candidate pair is either examined or connected already, and no bucket is capped.
+
+Pages made from one template crowd into the same buckets without being linked, and would all meet each other in step 2.
+In such buckets the shingles that a document alone has are counted first. They bound its similarity with any other, and
+only meetings that the bound leaves open are held.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,21 +27,25 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_star.llm.arrays import small_batches
 from retail_star.llm.corpus import map_column, one_per_id
 from retail_star.llm.minhash import Resemblance, ShingleSets
 from retail_star.llm.words import Words
 from retail_star.operators.graphs import connected_components, name_groups
-from retail_star.operators.joins import lookup
+from retail_star.operators.joins import lookup, matching
 from retail_star.operators.ordering import scan_in_order, total_before
 from retail_star.operators.ranking import keep_first
 from retail_star.session import task_count
-from retail_star.sources.workspace import materialize, release
+from retail_star.sources.workspace import materialize, materialize_measured, release
 
 BLOCK_BYTES = 2 << 20
 
 # A document weighs this much more than its text, for its signature, which also bounds the documents in a block.
 _DOCUMENT_BYTES = 1024
 
+# Counting a document's shingles costs about as much as sending it to this many meetings.
+_CROWDED_BLOCKS = 4
+
 
 def near_duplicate_groups(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), block_bytes: int = BLOCK_BYTES
@@ -55,7 +65,7 @@ def near_duplicate_groups(
     members = materialize(_shared_buckets(keep_first(worded, ["digest"], ["doc_id"])), "bucket-members")
     release(sketches)
 
-    links = _find_links(texts, members, resemblance, block_bytes)
+    links = _find_links(texts, copies.select("doc_id", "n_shingles"), members, resemblance, block_bytes)
     linked = links.selectExpr("stack(2, u, v) AS original").distinct()
     groups = name_groups(connected_components(linked, "original", links), "component", "original", "smallest", "size")
     release(members)
@@ -81,7 +91,9 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return members.select("doc_id", "bucket", F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality"))
 
 
-def _find_links(texts: DataFrame, members: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
+def _find_links(
+    texts: DataFrame, sizes: DataFrame, members: DataFrame, resemblance: Resemblance, block_bytes: int
+) -> DataFrame:
     weight = F.octet_length("text").cast("bigint") + _DOCUMENT_BYTES
     candidates = materialize(texts.join(_hubs(members), "doc_id").withColumn("weight", weight), "candidates")
     lined_up = scan_in_order(candidates.drop("text"), [], ["hub", "doc_id"], before=total_before("weight"))
@@ -98,8 +110,16 @@ def _find_links(texts: DataFrame, members: DataFrame, resemblance: Resemblance,
     near = meet(_seats_within_blocks(blocks))
     labels = near.groupBy(F.col("u").alias("doc_id")).agg(F.min("v").alias("label"))
     known = blocks.join(labels, "doc_id", "left").selectExpr("doc_id", "block", "coalesce(label, doc_id) AS label")
-    far = meet(_seats_across_blocks(members.join(known, "doc_id")))
-    release(candidates, blocks)
+    unsettled, found = materialize_measured(
+        _unsettled_buckets(members.join(known, "doc_id")), "unsettled", crowds=F.bool_or("crowded")
+    )
+    hopeful = unsettled.withColumn("typical", F.lit(True))
+    if found["crowds"]:
+        hopeful = hopeful.where("NOT crowded").unionByName(
+            _bound_similarities(unsettled.where("crowded"), candidates, sizes, resemblance)
+        )
+    far = meet(_seats_across_blocks(hopeful))
+    release(candidates, blocks, unsettled)
     return near.union(far)
 
 
@@ -117,15 +137,51 @@ def _seats_within_blocks(blocks: DataFrame) -> DataFrame:
     return seats.selectExpr("block AS low", "block AS high", "doc_id", "leads", "doc_id AS side", "doc_id AS label")
 
 
-def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """Of two documents with different labels, at least one is a stray: it lacks the label of its bucket's leader."""
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with a ``stray``, a document that lacks the label of the bucket's leader."""
     usual = members.groupBy("bucket").agg(F.max(F.struct("centrality", "label"))["label"].alias("usual"))
-    strays = lookup(members, usual, "bucket").where("label != usual").drop("usual")
+    marked = lookup(members, usual, "bucket").selectExpr("doc_id", "bucket", "block", "label", "label != usual stray")
+    crowded = (F.count_distinct("block") > _CROWDED_BLOCKS).alias("crowded")
+    return lookup(marked, marked.where("stray").groupBy("bucket").agg(crowded), "bucket", "inner")
+
 
-    def visits(guests: DataFrame, hosts: DataFrame) -> DataFrame:
-        return lookup(guests, hosts.selectExpr("bucket", "block AS host").distinct(), "bucket", "inner")
+def _bound_similarities(members: DataFrame, texts: DataFrame, sizes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that share enough shingles with the others to have a link, and whether each is ``typical``.
+
+    A document's own shingles lie in the union of a pair and never in its intersection. A typical document could reach
+    the threshold with a partner that has as many own shingles as itself. Of a linked pair, the one with fewer is so.
+    """
+    own = _own_shingles(matching(texts, members.select("doc_id").distinct(), "doc_id"), resemblance)
 
-    seats = visits(strays, members).union(visits(members, strays)).where("block != host")
+    def reachable(partners_own: str) -> str:
+        return f"coalesce(100 * (n_shingles - n_own) >= {resemblance.percent} * (n_shingles + {partners_own}), true)"
+
+    counted = members.join(own.join(sizes, "doc_id"), "doc_id", "left")
+    return counted.where(reachable("0")).selectExpr(*members.columns, f"{reachable('n_own')} AS typical")
+
+
+def _own_shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Per ``doc_id`` that has any, ``n_own``: its shingles that are in none of the other ``texts``."""
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            sets = resemblance.hashed_sets(Words(pc.ascii_lower(batch["text"])))
+            shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))[firsts]
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": doc_ids, "n_docs": counts})
+
+    held = texts.select("doc_id", "text").mapInArrow(holders, "shingle bigint, doc_id bigint, n_docs bigint")
+    totals = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("n_docs").alias("n_docs"))
+    return materialize(totals.where("n_docs = 1").groupBy("doc_id").agg(F.count("*").alias("n_own")), "own-shingles")
+
+
+def _seats_across_blocks(members: DataFrame) -> DataFrame:
+    """A document visits the blocks of its possible partners: a new link has a stray and a typical document."""
+    traits = ["stray", "typical"]
+    hosts = members.selectExpr("bucket", "block AS host", *traits)
+    for trait in traits:
+        hosts = hosts.withColumn(trait, F.expr(f"explode(IF({trait}, array(true, false), array(true)))"))
+    seats = lookup(members, hosts.distinct(), ["bucket", *traits], "inner").where("block != host")
     meeting = ["least(block, host) AS low", "greatest(block, host) AS high"]
     return seats.selectExpr(*meeting, "doc_id", "false AS leads", "block AS side", "label").distinct()
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from retail_star.llm import near_duplicates as grouping
 from retail_star.llm.jobs import near_duplicates
 from retail_star.llm.minhash import Resemblance
 from retail_star.llm.near_duplicates import near_duplicate_groups
@@ -43,6 +44,27 @@ def test_groups_that_span_many_blocks_equal_those_of_all_pairs(spark, as_on_a_cl
     assert rows_of(near_duplicate_groups(with_odd_ids(spark, texts), block_bytes=20_000)) == all_pairs(texts)
 
 
+def test_pages_of_one_template_do_not_all_meet_each_other(spark, monkeypatch):
+    texts = [f"{prose(1, 200)} {numbered(f'page{page}x', 40 + page % 60)}" for page in range(400)]
+    seats_across_blocks, n_seats = grouping._seats_across_blocks, []
+
+    def counted(members):
+        n_seats.append(seats_across_blocks(members).count())
+        return seats_across_blocks(members)
+
+    monkeypatch.setattr(grouping, "_seats_across_blocks", counted)
+    assert rows_of(near_duplicate_groups(documents(spark, texts), block_bytes=20_000)) == all_pairs(texts)
+    assert n_seats == [0]
+
+
+def test_links_hidden_among_the_pages_of_a_template_are_found(spark):
+    # With 150 shingles in common, two pages are linked up to exactly 50 words of their own between them.
+    own_words = [10, 25, 25, *range(30, 70)]
+    texts = [f"{numbered('frame', 154)} {numbered(f'page{page}x', n)}" for page, n in enumerate(own_words)]
+    texts += [edited(text, 2, 0) for text in texts[-3:]]
+    assert rows_of(near_duplicate_groups(documents(spark, texts), block_bytes=1)) == all_pairs(texts)
+
+
 def test_the_sample_against_the_definition(spark):
     data_dir = sample_dir("sf0.01")
     assert_same_rows(near_duplicates(spark, data_dir), defined_result("near_duplicates", data_dir))
