@@ -140,9 +140,10 @@ def _seats_within_blocks(blocks: DataFrame) -> DataFrame:
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with a ``stray``, a document that lacks the label of the bucket's leader."""
     usual = members.groupBy("bucket").agg(F.max(F.struct("centrality", "label"))["label"].alias("usual"))
-    marked = lookup(members, usual, "bucket").selectExpr("doc_id", "bucket", "block", "label", "label != usual stray")
-    crowded = (F.count_distinct("block") > _CROWDED_BLOCKS).alias("crowded")
-    return lookup(marked, marked.where("stray").groupBy("bucket").agg(crowded), "bucket", "inner")
+    strays = lookup(members, usual, "bucket").where("label != usual")
+    buckets = strays.groupBy("bucket", "usual").agg((F.count_distinct("block") > _CROWDED_BLOCKS).alias("crowded"))
+    unsettled = lookup(members, buckets, "bucket", "inner")
+    return unsettled.selectExpr("doc_id", "bucket", "block", "label", "label != usual AS stray", "crowded")
 
 
 def _bound_similarities(members: DataFrame, texts: DataFrame, sizes: DataFrame, resemblance: Resemblance) -> DataFrame:
