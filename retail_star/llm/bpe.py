@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 
 from retail_star.llm.arrays import byte_view
 from retail_star.llm.corpus import map_column, with_valid_text
+from retail_star.llm.plain_words import WordSplitter
 from retail_star.llm.tokenizing import ID_BYTES, ChunkEncoder, once_per_worker, pack_ids
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
@@ -77,9 +78,7 @@ class PrefixEncoder:
         self.added_tokens = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        library = Tokenizer.from_str(definition)
-        self._normalize = library.normalizer.normalize_str if library.normalizer is not None else str
-        self._split = library.pre_tokenizer.pre_tokenize_str
+        self._splitter = WordSplitter(Tokenizer.from_str(definition), settings)
 
         self._at_word_end = {symbol: chr(ord(symbol) + _WORD_END_SHIFT * bool(suffix)) for symbol in _BYTE_OF}
         spellings = {ids[symbol]: symbol for symbol in _BYTE_OF}
@@ -103,12 +102,14 @@ class PrefixEncoder:
         self._suffixes.make_automaton()
 
     def encode(self, text: str) -> list[int]:
+        if words := self._splitter.split_plain(text):
+            return [token for word in words for token in self._encode_word(word)]
         ids = []
         for part in self._around_added.split(text):
             if part in self.added_tokens:
                 ids.append(self.added_tokens[part])
             else:
-                for word, _ in self._split(self._normalize(part)):
+                for word in self._splitter.split(part):
                     ids += self._encode_word(word)
         return ids
 

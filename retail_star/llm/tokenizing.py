@@ -9,13 +9,10 @@ worker encodes a chunk once and remembers it.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import struct
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from itertools import accumulate, batched, pairwise
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,17 +23,13 @@ from tokenizers import Tokenizer
 
 from retail_star.llm.arrays import byte_view, from_bytes
 from retail_star.llm.corpus import map_column, with_valid_text
+from retail_star.llm.plain_words import WordSplitter
 
 ID_BYTES = 4
 
 # A worker remembers this many chunks of up to this many characters, which takes about 80 MB.
 _KNOWN_CHUNKS, _KNOWN_LENGTH = 500_000, 40
 
-_CHUNKS_PER_CALL = 256
-
-# Chunks that stay apart when they are written one after the other, and that hold no combining marks.
-_JOINABLE = re.compile(r"[\t-\r ]+[!-~\u00a1-\u02ff]+")
-
 # Tokenizers whose tokens can span the end of a word encode this differently when it is cut into chunks.
 _PROBE = "Of the  people, it's said:\n\n\t(1 000) naïve  café.\r\n in the end\nA \n"
 
@@ -89,36 +82,28 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    split_plain, merge = WordSplitter(tokenizer, json.loads(definition)).split_plain, tokenizer.model.tokenize
 
-    def encode_each(texts: Sequence[str]) -> list[bytes]:
-        return [pack_ids(encoding.ids) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_joined(chunks: Sequence[str]) -> list[bytes]:
-        encoding = tokenizer.encode("".join(chunks), add_special_tokens=False)
-        ids, starts = pack_ids(encoding.ids), list(map(itemgetter(0), encoding.offsets))
-        cuts = [ID_BYTES * bisect_left(starts, start) for start in accumulate(map(len, chunks), initial=0)]
-        return [ids[start:end] for start, end in pairwise(cuts)]
+    def encode(text: str) -> bytes:
+        if words := split_plain(text):
+            return pack_ids([token.id for word in words for token in merge(word)])
+        return pack_ids(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkEncoder(encode_each, added_tokens, encode_joined)
+    return ChunkEncoder(lambda texts: map(encode, texts), added_tokens)
 
 
 class ChunkEncoder:
     """Applies ``encode_each`` to the distinct chunks of texts, or to whole texts if it looks across word ends.
 
     That is tried out on a probe text and on the ``added_tokens``, which may hold or swallow white space.
-    ``encode_joined`` is a quicker way to the same result for chunks that may be encoded as one text.
     """
 
-    def __init__(
-        self, encode_each: EncodeEach, added_tokens: Iterable[str] = (), encode_joined: EncodeEach | None = None
-    ):
-        self._encode_each = self._encode_joined = encode_each
+    def __init__(self, encode_each: EncodeEach, added_tokens: Iterable[str] = ()):
+        self._encode_each = encode_each
         self._known: dict[str, bytes] = {}
         probe = pa.array([_PROBE, *(f"a {token} b" for token in added_tokens)])
         self._by_word = self._encode(probe, by_word=True) == self._encode(probe, by_word=False)
-        if self._by_word and encode_joined:
-            self._encode_joined = encode_joined
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         ids = self._encode(texts, self._by_word)
@@ -142,15 +127,11 @@ class ChunkEncoder:
 
     def _look_up(self, chunks: list[str]) -> list[bytes]:
         found = list(map(self._known.get, chunks))
-        joinable, others = [], []
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            (joinable if _JOINABLE.fullmatch(chunks[place]) else others).append(place)
-        for encode, unknown in ((self._encode_joined, joinable), (self._encode_each, others)):
-            for places in batched(unknown, _CHUNKS_PER_CALL):
-                for place, ids in zip(places, encode([chunks[place] for place in places])):
-                    found[place] = ids
-                    if len(self._known) < _KNOWN_CHUNKS and len(chunks[place]) <= _KNOWN_LENGTH:
-                        self._known[chunks[place]] = ids
+        unknown = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(unknown, self._encode_each([chunks[place] for place in unknown])):
+            found[place] = ids
+            if len(self._known) < _KNOWN_CHUNKS and len(chunks[place]) <= _KNOWN_LENGTH:
+                self._known[chunks[place]] = ids
         return found
 
 
