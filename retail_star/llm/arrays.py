@@ -69,6 +69,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def reassemble(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """One array from parts, each given as the places that it fills and the items for them."""
+    places, items = zip(*parts)
+    return pa.concat_arrays(items).take(np.argsort(np.concatenate(places)))
+
+
 def renumber(values: np.ndarray | pa.Array) -> np.ndarray:
     """Numbers from 0, in order of first appearance, that are equal exactly where the values are."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

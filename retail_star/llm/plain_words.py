@@ -8,8 +8,12 @@ white space and punctuation around a word.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # The letters of Latin-1 that have two cases, and the marks that never join a word, unlike the apostrophe.
@@ -47,6 +51,25 @@ class WordSplitter:
         before, start, end, after = self._frame(spaces, marks)
         return [*before, f"{start}{letters.translate(self._spellings)}{end}", *after]
 
+    def are_plain(self, texts: pa.Array) -> np.ndarray:
+        """Which of ``texts`` :meth:`split_plain` can split."""
+        return np.asarray(pc.match_substring_regex(texts, rf"\A{_PLAIN.pattern}\z"), bool) & self._predictable
+
+    def encode_plain(self, texts: pa.Array, encode_words: Callable[[Sequence[str]], pa.Array]) -> pa.Array:
+        """The ids of a batch of plain texts, from a function that gives those of each word. A frame is encoded once."""
+        if not len(texts):
+            return encode_words([])
+        frames = pc.replace_substring_regex(texts, f"[{_CAPITALS}{_SMALL}]+", "a").dictionary_encode()
+        before, start, end, after = zip(*(self._frame(*frame.split("a")) for frame in frames.dictionary.to_pylist()))
+        letters = " ".join(pc.ascii_trim(texts, _SPACES + _MARKS).to_numpy(zero_copy_only=False))
+        spelled, frame = np.array(letters.translate(self._spellings).split(" "), object), frames.indices.to_numpy()
+        words = np.array(start, object)[frame] + spelled + np.array(end, object)[frame]
+        opening, closing = (
+            pa.array([b"".join(encode_words(around).to_pylist()) for around in side]).take(frame)
+            for side in (before, after)
+        )
+        return pc.binary_join_element_wise(opening, encode_words(words), closing, b"")
+
     def _split_frame(self, spaces: str, marks: str) -> tuple[list[str], str, str, list[str]]:
         # Byte-level words never hold a blank, so it can stand between them.
         left, _, right = " ".join(self.split(f"{spaces}a{marks}")).partition("a")

@@ -13,27 +13,30 @@ import json
 import os
 import struct
 from collections.abc import Callable, Iterable, Sequence
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from retail_star.llm.arrays import byte_view, from_bytes
+from retail_star.llm.arrays import byte_view, from_bytes, reassemble
 from retail_star.llm.corpus import map_column, with_valid_text
 from retail_star.llm.plain_words import WordSplitter
 
 ID_BYTES = 4
 
-# A worker remembers this many chunks of up to this many characters, which takes about 80 MB.
-_KNOWN_CHUNKS, _KNOWN_LENGTH = 500_000, 40
+# A worker remembers this many chunks of up to this many bytes, which takes about 20 MB.
+_KNOWN_CHUNKS, _KNOWN_BYTES = 500_000, 64
+_KNOWN = pa.schema({"chunk": pa.string(), "ids": pa.large_binary()})
 
 # Tokenizers whose tokens can span the end of a word encode this differently when it is cut into chunks.
 _PROBE = "Of the  people, it's said:\n\n\t(1 000) naïve  café.\r\n in the end\nA \n"
 
-EncodeEach = Callable[[Sequence[str]], Iterable[bytes]]
+EncodeEach = Callable[[Sequence[str]], Iterable[bytes] | pa.Array]
 
 
 def bundled_tokenizer(name: str) -> str:
@@ -82,15 +85,28 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    split_plain, merge = WordSplitter(tokenizer, json.loads(definition)).split_plain, tokenizer.model.tokenize
+    splitter, merge, id_of = WordSplitter(tokenizer, json.loads(definition)), tokenizer.model.tokenize, attrgetter("id")
 
-    def encode(text: str) -> bytes:
-        if words := split_plain(text):
-            return pack_ids([token.id for word in words for token in merge(word)])
+    def encode_words(words: Sequence[str]) -> pa.Array:
+        ids, bounds = [], [0]
+        for tokens in map(merge, words):
+            ids += map(id_of, tokens)
+            bounds.append(len(ids))
+        return from_bytes(np.array(ids, "<u4"), ID_BYTES * np.array(bounds))
+
+    def encode_text(text: str) -> bytes:
         return pack_ids(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
-    added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkEncoder(lambda texts: map(encode, texts), added_tokens)
+    def encode_each(texts: Sequence[str]) -> pa.Array:
+        batch = pa.array(texts, pa.string())
+        is_plain = splitter.are_plain(batch)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        return reassemble(
+            (plain, splitter.encode_plain(batch.take(plain), encode_words)),
+            (others, pa.array([encode_text(texts[place]) for place in others], pa.binary())),
+        )
+
+    return ChunkEncoder(encode_each, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
 
 
 class ChunkEncoder:
@@ -101,7 +117,7 @@ class ChunkEncoder:
 
     def __init__(self, encode_each: EncodeEach, added_tokens: Iterable[str] = ()):
         self._encode_each = encode_each
-        self._known: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
         probe = pa.array([_PROBE, *(f"a {token} b" for token in added_tokens)])
         self._by_word = self._encode(probe, by_word=True) == self._encode(probe, by_word=False)
 
@@ -121,18 +137,21 @@ class ChunkEncoder:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(data, cuts).view(pa.string()).dictionary_encode()
-        encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = byte_view(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, id_bounds = byte_view(self._look_up(chunks.dictionary).take(chunks.indices))
         return from_bytes(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([chunks[place] for place in unknown])):
-            found[place] = ids
-            if len(self._known) < _KNOWN_CHUNKS and len(chunks[place]) <= _KNOWN_LENGTH:
-                self._known[chunks[place]] = ids
-        return found
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        # A batch has fewer distinct chunks than are remembered, so the hash table is built from the batch.
+        asked_at = pc.index_in(self._known["chunk"], chunks)
+        known = asked_at.drop_null().to_numpy()
+        recalled = self._known["ids"].filter(asked_at.is_valid())
+        unknown = np.delete(np.arange(len(chunks)), known)
+        new = chunks.take(unknown)
+        encoded = pa.array(self._encode_each(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        if room := _KNOWN_CHUNKS - len(self._known):
+            short = pa.record_batch([new, encoded], _KNOWN).filter(pc.less_equal(pc.binary_length(new), _KNOWN_BYTES))
+            self._known = pa.concat_batches([self._known, short[:room]])
+        return reassemble((known, recalled), (unknown, encoded))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -23,18 +23,33 @@ def split_first_at(pattern):
     return pre_tokenizers.Sequence(steps)
 
 
-@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-def test_plain_words_are_split_as_the_library_splits_them(name):
-    splitter, chance = splitter_of(library_tokenizer(name)), random.Random(0)
+def framed_words():
+    chance = random.Random(0)
     letters = [*filter(str.isalpha, map(chr, range(0x180))), *string.ascii_lowercase * 20]
     parts = [(" \t\n\r", 1, 3), (letters, 1, 5), (string.punctuation, 0, 2)]
-    texts = [
+    return [
         "".join(one for options, least, most in parts for one in chance.choices(options, k=chance.randint(least, most)))
         for _ in range(20_000)
     ]
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_plain_words_are_split_as_the_library_splits_them(name):
+    splitter, texts = splitter_of(library_tokenizer(name)), framed_words()
     plain = {text: words for text in texts if (words := splitter.split_plain(text))}
     assert len(plain) > 5000
     assert plain == {text: splitter.split(text) for text in plain}
+    assert splitter.are_plain(pa.array(texts)).tolist() == [text in plain for text in texts]
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_batches_get_the_ids_of_the_library_before_and_after_the_memory_is_full(name, monkeypatch):
+    monkeypatch.setattr("retail_star.llm.tokenizing._KNOWN_CHUNKS", 8000)
+    library, texts = library_tokenizer(name), framed_words()
+    encoder = library_encoder(library.to_str())
+    for batch in (texts[:5000], [], texts[:5000], texts[3000:], texts[::-1]):
+        expected = [encoding.ids for encoding in library.encode_batch(batch, add_special_tokens=False)]
+        assert list(map(unpack, encoder.encode(pa.array(batch, pa.string())).to_pylist())) == expected
 
 
 @pytest.mark.parametrize(
