@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -127,6 +130,38 @@ def test_products_without_a_category_or_a_price_get_substitutes_too(spark):
     assert best == {"unfiled": "twin", "twin": "unfiled", "guessed": "priced", "priced": "guessed", "free": "guessed"}
 
 
+def test_substitutes_are_the_best_five_of_the_whole_category(spark):
+    draw, noon = random.Random(7), "2024-03-01 12:00"
+    vocabulary = [f"word{n}" for n in range(25)]
+    names = {f"p{n:03}": sorted(draw.sample(vocabulary, draw.randrange(5))) for n in range(400)}
+    prices = {product: draw.choice([0, -5, None, 100, *draw.sample(range(20, 900), 20)]) for product in names}
+    choices = {product: draw.choice([0] * 30 + [1, 2, 5, 20, 90]) for product in names}
+    for twin in list(names)[::20]:
+        names[twin], prices[twin], choices[twin] = ["plain", "twin"], 100, 0
+    # Every ticket has a customer of its own, so nobody switches.
+    sold = list(enumerate(Counter(choices).elements()))
+    tables = {
+        "products": [(product, " ".join(words), prices[product], "dairy") for product, words in names.items()],
+        "ticket_lines": [(ticket, 1, product, 1, 1, noon) for ticket, product in sold],
+        "tickets": [(ticket, ticket, "s", noon, noon) for ticket, _ in sold],
+        "categories": [("dairy", 1)],
+    }
+    uses = Counter(word for words in names.values() for word in words)
+
+    def score(product, other):
+        weights = {word: math.log1p(len(names) / uses[word]) for word in names[product]}
+        name = sum(weights.get(word, 0) for word in names[other]) / (sum(weights.values()) or 1)
+        low, high = sorted([prices[product] or 0, prices[other] or 0])
+        return (1 - (1 - name) * 0.9) * (low / high if low > 0 else 0.5) * math.sqrt(1 + choices[other] / 5)
+
+    expected = []
+    for product in names:
+        ranked = sorted((-score(product, other), other) for other in names if other != product)
+        expected += [(product, rank, other, pytest.approx(-cost)) for rank, (cost, other) in enumerate(ranked[:5], 1)]
+    found = find_substitutes(*(frame(spark, name, rows) for name, rows in tables.items()), 5)
+    assert rows_of(found.select("product_id", "rank_no", "substitute_id", "score")) == expected
+
+
 def test_more_depots_than_are_supported_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_CENTRES", 2)
     with pytest.raises(ValueError, match="centres"):
