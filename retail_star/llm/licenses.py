@@ -1,13 +1,14 @@
 """Finding the licence of every file, from its own notice or from the nearest licence file above it.
 
 A licence file is a notice as a whole; in other files the notice is made of the comment blocks and sentences with legal
-words, wherever they stand. Each distinct notice, and each of its paragraphs, is a sparse TF-IDF vector of words and
-word pairs, and its cosine with the templates comes from a join on those terms. Everything runs in Spark SQL.
+words or with telling terms of a template, wherever they stand. Each distinct notice, and each of its paragraphs,
+is a sparse TF-IDF vector of words and word pairs, and its cosine with the templates comes from a join on
+those terms. Everything runs in Spark SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ UNKNOWN = "NOASSERTION"
 
 THRESHOLD = 0.6
 
-# Stems of the words that mark a sentence as part of a notice.
+# Stems of the words that mark a sentence as part of a notice, even if it resembles no template by itself.
 _LEGAL_STEMS = [
     *("licens", "licenc", "copyright", "rights reserved", "public domain", "creative commons", "proprietary"),
     *("permission", "redistribut", "warrant", "liabilit", "merchantab"),
@@ -36,7 +37,9 @@ _LEAD_INS = [
 
 _LICENSE_FILE = r"^([a-z0-9]+[-_])?(licen[cs]e|copying|unlicense)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\r?\n?)++"
-_SENTENCE_BREAK = r'(?<=[a-z0-9)"]{2}[.!?]|[0-9]\.)\s+(?![0-9])'
+_SENTENCE_BREAK = r'(?<=[\pL0-9)"]{2}[.!?]|[0-9]\.)\s+(?![0-9])'
+_PAIRS = "array_compact(zip_with(words, slice(words, 2, size(words)), (one, next) -> one || ' ' || next))"
+_NOTICE_KEY = ["notice_id", "is_license_file"]
 
 
 def scan_licenses(
@@ -53,10 +56,13 @@ def scan_licenses(
     A null or empty text has no notice; a null path inherits nothing. Every row gives one row, repeated or not.
     Other columns are ignored.
     """
-    noticed = materialize(_with_notices(files.select(F.struct(*keep, "path").alias("file"), "path", "text")), "notices")
-    notices = noticed.where("notice IS NOT NULL").select("notice_id", "notice").distinct()
-    matches = materialize(_best_matches(notices, templates, threshold), "license-matches")
-    judged = lookup(noticed.drop("notice"), matches, "notice_id").withColumn(
+    wordings = materialize(_template_vectors(files.sparkSession, templates), "license-templates")
+    named = files.select(F.struct(*keep, "path").alias("file"), "path", "text")
+    noticed = materialize(_with_notices(named, _Gate(wordings, threshold)), "notices")
+    notices = noticed.where("notice IS NOT NULL").select(*_NOTICE_KEY, "notice").distinct()
+    passages = _best_matches(notices, wordings, len(templates), threshold)
+    matches = materialize(passages, "license-matches")
+    judged = lookup(noticed.drop("notice"), matches, _NOTICE_KEY).withColumn(
         "license", F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
     )
     declared = judged.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(
@@ -82,14 +88,55 @@ def scan_licenses(
     return resolved.select("file.*", *resolved.columns[1:])
 
 
-def _with_notices(files: DataFrame) -> DataFrame:
+class _Gate:
+    """SQL conditions that pass over text which has no legal stem and cannot reach ``threshold`` with any wording.
+
+    A cosine is at most the length of the shared part of either unit vector. So each wording can spare its shortest
+    terms, which are common in other text, while their part stays below the threshold; its other terms are telling.
+    """
+
+    def __init__(self, wordings: DataFrame, threshold: float):
+        # Cosines are rounded to six places.
+        self.least = max(threshold - 1e-6, 0)
+        shortest_first = Window.partitionBy("license", "wording").orderBy(F.length("term"), "expected", "term")
+        terms = wordings.withColumn("bound", F.sqrt(F.sum(F.col("expected") ** 2).over(shortest_first))).collect()
+        self.known = _quoted(row.term for row in terms)
+        self.telling = _quoted(row.term for row in terms if row.bound >= self.least)
+        self.whole = _quoted(row.term for row in terms if round(row.expected, 6) == 1)
+
+    def may_hold_notice(self, text: str) -> str:
+        return self._passes(text, "true")
+
+    def may_be_notice(self, text: str) -> str:
+        """Also bounds the text's own vector: unknown terms are the rarest, and (1 + ln n)^2 is below 1.5 n.
+
+        A lone word, such as the German ``Mit.``, states a licence only if it is a whole wording.
+        """
+        known = f"1.5 * size(filter(terms, term -> term IN ({self.known})))"
+        unknown = f"size(array_distinct(filter(terms, term -> term NOT IN ({self.known}))))"
+        is_phrase = rf"size(array_distinct(regexp_extract_all({text}, r'\pL+|[0-9]+', 0))) > 1"
+        states = f"({is_phrase} OR get(terms, 0) IN ({self.whole}))"
+        return self._passes(text, f"{known} * {1 - self.least**2}D >= {unknown} * {self.least**2}D AND {states}")
+
+    def _passes(self, text: str, condition: str) -> str:
+        stems = " OR ".join(f"contains({text}, '{stem}')" for stem in _LEGAL_STEMS)
+        terms = f"transform(array({_words(text)}), words -> concat(words, {_PAIRS}))"
+        return f"({stems} OR exists({terms}, terms -> exists(terms, term -> term IN ({self.telling})) AND {condition}))"
+
+
+def _quoted(terms: Iterable[str]) -> str:
+    return ", ".join(f"'{term}'" for term in sorted(set(terms))) or "''"
+
+
+def _with_notices(files: DataFrame, gate: _Gate) -> DataFrame:
     """A ``directory`` is written with a slash before each name, so the root is the empty string."""
-    headers = f"filter(regexp_extract_all(text, r'{_COMMENT_BLOCK}', 0), block -> {_is_legal('block')})"
+    headers = f"filter(regexp_extract_all(text, r'{_COMMENT_BLOCK}', 0), block -> {gate.may_be_notice('block')})"
     sentences = rf"""
-        flatten(transform(filter(split(text, '\n'), line -> {_is_legal("line")}),
-                          line -> filter(split(line, r'{_SENTENCE_BREAK}'), sentence -> {_is_legal("sentence")})))
+        flatten(transform(filter(split(text, '\n'), line -> {gate.may_hold_notice("line")}),
+                          line -> filter(split(line, r'{_SENTENCE_BREAK}'), part -> {gate.may_be_notice("part")})))
     """
-    excerpts = rf"IF({_is_legal('text')}, array_join(concat({headers}, {sentences}), '\n\n'), NULL)"
+    joined = rf"array_join(concat({headers}, {sentences}), '\n\n')"
+    excerpts = f"get(array_remove(array({joined}), ''), 0)"
     return (
         files.selectExpr("file", r"regexp_replace('/' || path, r'[/\\](\.?[/\\])*+', '/') path", "lower(text) text")
         .withColumn("directory", F.regexp_replace("path", r"/[^/]*\z", ""))
@@ -99,33 +146,35 @@ def _with_notices(files: DataFrame) -> DataFrame:
     )
 
 
-def _is_legal(text: str) -> str:
-    return "(" + " OR ".join(f"contains({text}, '{stem}')" for stem in _LEGAL_STEMS) + ")"
+def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A term's rarity is taken among the licences, so that a verdict never depends on the rest of the corpus."""
+    counts = _term_counts(_template_rows(spark, templates), ["license", "wording"])
+    rarities = counts.groupBy("term").agg(F.log1p(len(templates) / F.count_distinct("license")).alias("rarity"))
+    return _unit_vectors(counts.join(F.broadcast(rarities), "term"), ["license", "wording"], "expected")
 
 
-def _best_matches(notices: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
-    """A term's rarity is taken among the licences, so that a verdict never depends on the rest of the corpus."""
-    wordings = _term_counts(_template_rows(notices.sparkSession, templates), ["license", "wording"])
-    rarities = wordings.groupBy("term").agg(F.log1p(len(templates) / F.count_distinct("license")).alias("rarity"))
+def _unit_vectors(counts: DataFrame, key: list[str], name: str) -> DataFrame:
+    weight = (1 + F.log("count")) * F.col("rarity")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))
+    return counts.select(*key, "term", "rarity", (weight / length).alias(name))
 
-    def unit_vectors(counts: DataFrame, key: list[str], name: str) -> DataFrame:
-        weight = (1 + F.log("count")) * F.coalesce("rarity", F.log1p(F.lit(len(templates))))
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))
-        return counts.join(F.broadcast(rarities), "term", "left").select(*key, "term", (weight / length).alias(name))
 
-    passage = ["notice_id", "passage"]
-    parts = r"posexplode(array_distinct(array_prepend(split(notice, r'\n\s*\n'), notice))) AS (passage, text)"
-    found = unit_vectors(_term_counts(notices.selectExpr("notice_id", parts), passage), passage, "found")
+def _best_matches(notices: DataFrame, wordings: DataFrame, n_licenses: int, threshold: float) -> DataFrame:
+    passage = [*_NOTICE_KEY, "passage"]
+    paragraphs = r"split(notice, r'\n\s*\n')"
+    parts = f"posexplode(array_distinct(concat(array(notice), {paragraphs}))) AS (passage, text)"
     # Templates are configuration and do not grow with the corpus.
-    expected = F.broadcast(unit_vectors(wordings, ["license", "wording"], "expected"))
+    rarities, expected = F.broadcast(wordings.select("term", "rarity").distinct()), F.broadcast(wordings.drop("rarity"))
+    counts = _term_counts(notices.selectExpr(*_NOTICE_KEY, parts), passage).join(rarities, "term", "left")
     cosines = (
-        found.join(expected, "term")
+        _unit_vectors(counts.withColumn("rarity", F.coalesce("rarity", F.log1p(F.lit(n_licenses)))), passage, "found")
+        .join(expected, "term")
         .groupBy(*passage, "license", "wording")
-        .agg(F.round(F.sum(F.col("found") * F.col("expected")), 6).alias("similarity"))
+        .agg(F.expr("round(sum(found * expected), 6) AS similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    best = keep_first(cosines, ["notice_id"], [F.col("license") == RESERVED, F.desc("similarity"), "license"])
-    return best.select("notice_id", "license", "similarity")
+    best = keep_first(cosines, _NOTICE_KEY, [F.col("license") == RESERVED, F.desc("similarity"), "license"])
+    return best.select(*_NOTICE_KEY, "license", "similarity")
 
 
 def _template_rows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -135,11 +184,15 @@ def _template_rows(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return spark.sql("SELECT 1").select(by_license).selectExpr("license", "posexplode(texts) AS (wording, text)")
 
 
+def _words(text: str) -> str:
+    """The words and version numbers of a lower-case text, with one spelling for ``licence`` and for ``2.0``."""
+    plain = rf"regexp_replace(replace({text}, 'licenc', 'licens'), r'\.0(?<=[0-9]\.0)(?![0-9])', '')"
+    lead_ins = _quoted(_LEAD_INS)
+    return rf"filter(regexp_extract_all({plain}, r'\pL+|[0-9]+(?:\.[0-9]+)?', 0), word -> word NOT IN ({lead_ins}))"
+
+
 def _term_counts(texts: DataFrame, key: list[str]) -> DataFrame:
-    """Terms are words and version numbers, alone and in pairs, with one spelling for ``licence`` and for ``2.0``."""
-    plain = r"regexp_replace(replace(lower(text), 'licenc', 'licens'), r'(?<=[0-9])\.0(?![0-9])', '')"
-    lead_ins = ", ".join(f"'{word}'" for word in _LEAD_INS)
-    words = rf"filter(regexp_extract_all({plain}, r'\pL+|[0-9]+(?:\.[0-9]+)?', 0), word -> word NOT IN ({lead_ins}))"
-    pairs = "array_compact(zip_with(words, slice(words, 2, size(words)), (one, next) -> one || ' ' || next))"
-    terms = texts.selectExpr(*key, f"{words} AS words").selectExpr(*key, f"explode(concat(words, {pairs})) AS term")
+    """Terms are words, alone and in pairs."""
+    worded = texts.selectExpr(*key, f"{_words('lower(text)')} AS words")
+    terms = worded.selectExpr(*key, f"explode(concat(words, {_PAIRS})) AS term")
     return terms.groupBy(*key, "term").count()

@@ -74,6 +74,25 @@ def test_own_templates_and_a_licence_at_the_root(spark):
     assert rows_of(scanned.where("doc_id = 1")) == [(1, "a/b", "Friendly", 1.0, "inherited", "/")]
 
 
+def test_a_notice_needs_no_legal_word(spark):
+    cases = [
+        ("a.txt", "Content is available under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("a.txt", f"{prose(4, 200)} Released under CC BY-NC 4.0. {prose(5, 50)}", "CC-BY-NC-4.0"),
+        ("a.py", "# CC0 1.0 Universal", "CC0-1.0"),
+        ("a.txt", "Released under MIT.", "MIT"),
+        ("a.txt", "Mit oder ohne Zucker? Mit.", None),
+        *(("a.txt", text, name) for name, texts in TEMPLATES.items() for text in texts),
+    ]
+    found = rows_of(scan_licenses(files(spark, cases)).select("doc_id", "license"))
+    assert found == [(doc_id, name) for doc_id, (*_, name) in enumerate(cases)]
+
+
+def test_own_templates_are_found_outside_licence_files(spark):
+    listed = files(spark, [("a.txt", "Some notes. Share freely with friends.")])
+    scanned = scan_licenses(listed, {"Friendly": ["share freely with friends"], "Other": ["keep it"]})
+    assert rows_of(scanned.select("license", "origin")) == [("Friendly", "notice")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan_licenses(files(spark, [])).count() == 0
 
