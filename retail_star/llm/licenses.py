@@ -1,8 +1,8 @@
 """Finding the licence of every file, from its own notice or from the nearest licence file above it.
 
 A licence file is a notice as a whole; in other files the notice is made of the comment blocks and sentences with legal
-words or with telling terms of a template, wherever they stand. Each distinct notice, and each of its paragraphs,
-is a sparse TF-IDF vector of words and word pairs, and its cosine with the templates comes from a join on
+words or with telling terms of a template, wherever they stand. Each distinct notice, and each of its paragraphs and
+sentences, is a sparse TF-IDF vector of words and word pairs, and its cosine with the templates comes from a join on
 those terms. Everything runs in Spark SQL.
 """
 
@@ -52,7 +52,8 @@ def scan_licenses(
 
     ``origin`` is ``notice``, ``license_file``, ``inherited`` (then ``inherited_from`` is the directory) or ``none``,
     and ``similarity`` is the cosine, at least ``threshold``. Any named licence beats a bare reservation of rights,
-    and equal cosines go to the first identifier. Several licence files in a directory all apply, joined by ``AND``.
+    and equal cosines go to the first identifier. Several notices in a file, like several licence files in a directory,
+    all apply: their licences are joined by ``AND``, with the lowest of their cosines.
     A null or empty text has no notice; a null path inherits nothing. Every row gives one row, repeated or not.
     Other columns are ignored.
     """
@@ -61,12 +62,13 @@ def scan_licenses(
     noticed = materialize(_with_notices(named, _Gate(wordings, threshold)), "notices")
     notices = noticed.where("notice IS NOT NULL").select(*_NOTICE_KEY, "notice").distinct()
     passages = _best_matches(notices, wordings, len(templates), threshold)
-    matches = materialize(passages, "license-matches")
+    matches = materialize(_joint_licenses(passages), "license-matches")
     judged = lookup(noticed.drop("notice"), matches, _NOTICE_KEY).withColumn(
         "license", F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
     )
+    each_license = F.array_distinct(F.flatten(F.collect_set(F.split("license", " AND "))))
     declared = judged.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(
-        F.array_join(F.sort_array(F.collect_set("license")), " AND ").alias("inherited"),
+        F.array_join(F.sort_array(each_license), " AND ").alias("inherited"),
         F.min("similarity").alias("inherited_similarity"),
     )
     ancestors = noticed.select("directory").distinct().selectExpr(
@@ -160,9 +162,11 @@ def _unit_vectors(counts: DataFrame, key: list[str], name: str) -> DataFrame:
 
 
 def _best_matches(notices: DataFrame, wordings: DataFrame, n_licenses: int, threshold: float) -> DataFrame:
+    """The best licence of each passage, with the terms that it shares with the wording as ``evidence``."""
     passage = [*_NOTICE_KEY, "passage"]
     paragraphs = r"split(notice, r'\n\s*\n')"
-    parts = f"posexplode(array_distinct(concat(array(notice), {paragraphs}))) AS (passage, text)"
+    sentences = f"flatten(transform({paragraphs}, paragraph -> split(paragraph, r'{_SENTENCE_BREAK}')))"
+    parts = f"posexplode(array_distinct(concat(array(notice), {paragraphs}, {sentences}))) AS (passage, text)"
     # Templates are configuration and do not grow with the corpus.
     rarities, expected = F.broadcast(wordings.select("term", "rarity").distinct()), F.broadcast(wordings.drop("rarity"))
     counts = _term_counts(notices.selectExpr(*_NOTICE_KEY, parts), passage).join(rarities, "term", "left")
@@ -170,11 +174,34 @@ def _best_matches(notices: DataFrame, wordings: DataFrame, n_licenses: int, thre
         _unit_vectors(counts.withColumn("rarity", F.coalesce("rarity", F.log1p(F.lit(n_licenses)))), passage, "found")
         .join(expected, "term")
         .groupBy(*passage, "license", "wording")
-        .agg(F.expr("round(sum(found * expected), 6) AS similarity"))
+        .agg(F.expr("round(sum(found * expected), 6) AS similarity"), F.expr("sort_array(collect_list(term)) evidence"))
         .where(F.col("similarity") >= threshold)
     )
-    best = keep_first(cosines, _NOTICE_KEY, [F.col("license") == RESERVED, F.desc("similarity"), "license"])
-    return best.select(*_NOTICE_KEY, "license", "similarity")
+    return keep_first(cosines, passage, [F.col("license") == RESERVED, F.desc("similarity"), "license"])
+
+
+def _joint_licenses(passages: DataFrame) -> DataFrame:
+    """Per notice, all the licences that have evidence of their own.
+
+    Passages overlap, so a piece of one licence, or a blend of two, can resemble a related one. Such a match is known
+    by its evidence, which is part of another's or is covered by closer matches. Licence texts also refer to each other
+    by bare name, so in a licence file a name without its version yields to a licence that is stated in full.
+    """
+    bare_name = "is_license_file AND license RLIKE '-[0-9.]+$' AND NOT exists(evidence, term -> term RLIKE '^[0-9]')"
+    vagueness = f"CASE WHEN license = '{RESERVED}' THEN 2 WHEN {bare_name} THEN 1 ELSE 0 END AS vagueness"
+    is_piece = "size(one.evidence) < size(other.evidence) AND size(array_except(one.evidence, other.evidence)) = 0"
+    is_new = "size(array_except(one.evidence, flatten(slice(found.evidence, 1, i)))) > 0"
+    closest = "transform(licenses, name -> array_min(filter(every, one -> one.license = name).negated))"
+    return (
+        passages.groupBy(*_NOTICE_KEY, "license", "evidence")
+        .agg((-F.max("similarity")).alias("negated"))
+        .groupBy(*_NOTICE_KEY)
+        .agg(F.expr(f"sort_array(collect_list(struct({vagueness}, negated, license, evidence))) AS every"))
+        .withColumn("found", F.expr("filter(every, one -> one.vagueness = every[0].vagueness)"))
+        .withColumn("found", F.expr(f"filter(found, one -> NOT exists(found, other -> {is_piece}))"))
+        .withColumn("licenses", F.expr(f"sort_array(array_distinct(filter(found, (one, i) -> {is_new}).license))"))
+        .selectExpr(*_NOTICE_KEY, "array_join(licenses, ' AND ') AS license", f"-array_max({closest}) AS similarity")
+    )
 
 
 def _template_rows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -93,6 +93,22 @@ def test_own_templates_are_found_outside_licence_files(spark):
     assert rows_of(scanned.select("license", "origin")) == [("Friendly", "notice")]
 
 
+def test_every_notice_of_a_file_applies(spark):
+    apache, mit = "Licensed under the Apache License, Version 2.0.", TEMPLATES["MIT"][-1]
+    gpl = f"{TEMPLATES['GPL-3.0'][1]}\n\n13. Use with the GNU Affero General Public License."
+    cases = [
+        ("a.txt", f"{apache} {prose(6, 200)} Licensed under CC BY-NC 4.0. {apache}", "Apache-2.0 AND CC-BY-NC-4.0"),
+        ("a.py", "# Licensed under CC BY-NC 4.0.\n# Licensed under CC BY-SA 4.0.", "CC-BY-NC-4.0 AND CC-BY-SA-4.0"),
+        ("a.c", f"{as_comment(mit)}\n{as_comment(TEMPLATES['BSD-3-Clause'][-1])}", "BSD-3-Clause AND MIT"),
+        ("gnu/COPYING", gpl, "GPL-3.0"),
+        ("both/LICENSE", f"{mit}\n\n{apache}", "Apache-2.0 AND MIT"),
+        ("both/LICENSE-MIT", mit, "MIT"),
+        ("both/a.py", "code", "Apache-2.0 AND MIT"),
+    ]
+    found = rows_of(scan_licenses(files(spark, cases)).select("doc_id", "license"))
+    assert found == [(doc_id, name) for doc_id, (*_, name) in enumerate(cases)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan_licenses(files(spark, [])).count() == 0
 
