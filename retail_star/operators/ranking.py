@@ -23,3 +23,8 @@ def top_rows(
 def keep_first(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole first row of each group; null is a group of its own."""
     return top_rows(rows, by, order, 1, "_rank").drop("_rank")
+
+
+def latest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row with the highest ``revision``, without that column."""
+    return keep_first(rows, [key], [F.desc("revision")]).drop("revision")

@@ -21,10 +21,10 @@ from retail_star.operators.dimensions import (
 )
 from retail_star.operators.joins import lookup, matching, without
 from retail_star.operators.periods import split_by_day
-from retail_star.operators.ranking import keep_first
+from retail_star.operators.ranking import keep_first, latest_rows
 from retail_star.plans.crawl.records import store_records
 from retail_star.plans.loads.sightings import Sightings, pages_per_crawl
-from retail_star.sources.stored import RevisedTable, StoredTable
+from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import SCHEMAS, read_table, read_tables, write_table
 from retail_star.sources.workspace import materialize, output_folder
 
@@ -66,25 +66,28 @@ def upsert_dimension(path: str, initial: DataFrame, sightings: Sightings, rememb
     """
     key, load_no = initial.columns[0], sightings.table.version()
     schema = merge_dimension(initial, initial, key, remember).schema.toNullable().toDDL()
-    table = RevisedTable(initial.sparkSession, path, f"{schema}, crawl_id bigint", key)
+    table = StoredTable(initial.sparkSession, path, f"{schema}, crawl_id bigint, revision bigint")
+    revision = F.lit(table.version())
 
     def decide(held: DataFrame, seen: DataFrame) -> DataFrame:
         return merge_dimension(held, keep_first(seen, [key], [F.desc("crawl_id")]), key, remember)
 
-    if not table.stored.exists():
-        table.revise(decide(initial, sightings.listed()), merged_load=load_no)
-    elif (merged_load := table.stored.progress()["merged_load"]) < load_no:
+    if not table.exists():
+        table.append(decide(initial, sightings.listed()).withColumn("revision", revision), merged_load=load_no)
+    elif (merged_load := table.progress()["merged_load"]) < load_no:
         changes = sightings.changes_after(merged_load)
         touched = materialize(changes.groupBy(key).agg(F.bool_and("listed").alias("only_added")), "touched-ids")
         # An id that a late page took out of a crawl falls back on the earlier crawls, or on its initial row.
         added, withdrawn = touched.where("only_added"), touched.where("NOT only_added")
-        standing = without(table.read(added).where("crawl_id IS NOT NULL"), changes, ["crawl_id", key])
+        current = latest_rows(matching(table.read(), added, key), key)
+        standing = without(current.where("crawl_id IS NOT NULL"), changes, ["crawl_id", key])
         seen = changes.where("listed").drop("listed").unionByName(standing.select(*sightings.columns))
         if not withdrawn.isEmpty():
             seen = seen.unionByName(matching(sightings.listed(), withdrawn, key))
         decided = decide(matching(initial, touched, key), seen)
-        table.revise(touched.select(key).join(decided, key, "left"), merged_load=load_no)
-    return table.read().where("change_type IS NOT NULL").drop("crawl_id")
+        revised = touched.select(key).join(decided, key, "left")
+        table.append(revised.withColumn("revision", revision), merged_load=load_no)
+    return latest_rows(table.read(), key).where("change_type IS NOT NULL").drop("crawl_id")
 
 
 def _product_sightings(path: str, pages: DataFrame, categories: DataFrame, crawls: DataFrame | None) -> Sightings:

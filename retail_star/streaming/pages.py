@@ -10,7 +10,8 @@ from retail_star.operators import feeds
 from retail_star.operators.dimensions import first_product_records, price_products
 from retail_star.operators.feeds import FEED_KEY, PAGE_KEY, RECORDS_TYPE
 from retail_star.operators.joins import lookup, matching, without
-from retail_star.sources.stored import RevisedTable, StoredTable, id_ranges
+from retail_star.operators.ranking import latest_rows
+from retail_star.sources.stored import StoredTable, id_ranges
 from retail_star.sources.tables import read_table, read_tables
 from retail_star.sources.workspace import cached, materialize, output_folder, release
 from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob
@@ -52,12 +53,11 @@ class ProductDimensionStream(StreamJob):
             f"{_PAGE_SCHEMA}, feed_pos int, label string, records {RECORDS_TYPE}, cursor bigint",
             by=id_ranges("crawl_id", CRAWLS_PER_RANGE),
         )
-        self.firsts = RevisedTable(
+        self.firsts = StoredTable(
             spark,
             f"{folder}/live_products",
             "crawl_id bigint, category string, feed_pos int, page int, pos int, product_id string, "
-            "product_name string, raw_price string",
-            key="product_id",
+            "product_name string, raw_price string, revision bigint",
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -74,8 +74,9 @@ class ProductDimensionStream(StreamJob):
         placed = materialize(lookup(pages, feeds.feed_stops(pages, F.col("cursor")), FEED_KEY), "placed-pages")
 
         released = feeds.flatten_products(placed.where("page <= stop_page")).withColumn("is_new", F.lit(True))
-        rivals = self.firsts.read(released.select("product_id").distinct())
-        self.firsts.revise(first_product_records(released.unionByName(rivals, True)).where("is_new").drop("is_new"))
+        stored = matching(self.firsts.read(), released.select("product_id").distinct(), "product_id")
+        changed = first_product_records(released.unionByName(latest_rows(stored, "product_id"), True)).where("is_new")
+        self.firsts.append(changed.drop("is_new").withColumn("revision", F.lit(self.firsts.version())))
 
         # The state moves last. Until then a repeated batch releases the same pages again.
         moved = placed.groupBy(*FEED_KEY).agg(F.expr(f"max(IF(page = stop_page, {_ENDED}, stop_page)) AS cursor"))
@@ -87,7 +88,7 @@ class ProductDimensionStream(StreamJob):
         return self.state.read().where("page IS NOT NULL").select(*PAGE_KEY)
 
     def result(self) -> DataFrame:
-        return price_products(self.firsts.read())
+        return price_products(latest_rows(self.firsts.read(), "product_id"))
 
 
 def stream_feed_health(

@@ -67,7 +67,17 @@ def test_a_late_page_releases_replaces_and_removes_products(spark, tmp_path):
     held = set(job.firsts.read().inputFiles() + job.state.read().inputFiles())
     assert prices_after((9000, 0, '{"id": "a", "price": 5}, {"id": "d", "price": 5}')) == {"a": 10, "c": 10, "d": 5}
     assert held < set(job.firsts.read().inputFiles() + job.state.read().inputFiles())
-    assert job.firsts.stored.read().count() == 4
+    changes = [(1, "a"), (1, "b"), (1, "c"), (2, "a"), (2, "b"), (9000, "d")]
+    assert rows_of(job.firsts.read().select("crawl_id", "product_id")) == changes
+
+
+def test_changed_products_are_appended_and_the_latest_counts(spark, tmp_path):
+    job = ProductDimensionStream(spark, str(tmp_path), frame(spark, "categories", [("dairy", 1)]))
+    for batch_id, crawl in enumerate([3, 2, 1]):
+        page = (crawl, "dairy", 0, 200, f'{{"items": [{{"id": "a", "price": {crawl}}}]}}', "2024-03-01")
+        job.merge(job.prepare(frame(spark, "landed_pages", [page])), batch_id)
+    assert rows_of(job.firsts.read().select("crawl_id")) == [(1,), (2,), (3,)]
+    assert rows_of(job.result().select("product_id", "price")) == [("a", 1)]
 
 
 def test_a_late_ticket_joins_two_sessions_across_midnight(spark, tmp_path):
