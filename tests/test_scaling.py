@@ -22,3 +22,9 @@ def test_exploded_rows_are_not_broadcast_to_the_dimension_they_pick_from(spark):
     picked = exploded_picks(spark)
     assert "BuildLeft" not in final_plan(picked)
     assert rows_of(picked) == [(n, n % 2000) for n in range(6000)]
+
+
+def test_exploded_rows_are_not_broadcast_to_a_weighted_dimension(spark):
+    picked = exploded_picks(spark, "3 AS pick_weight")
+    assert "BuildLeft" not in final_plan(picked)
+    assert rows_of(picked) == [(n, n // 3) for n in range(6000)]
