@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from retail_star.operators.picking import pick_from
-from tests.support import rows_of
+from retail_star.plans.models import substitutes
+from tests.support import frame, rows_of
 
 
 def final_plan(rows):
@@ -28,3 +29,18 @@ def test_exploded_rows_are_not_broadcast_to_a_weighted_dimension(spark):
     picked = exploded_picks(spark, "3 AS pick_weight")
     assert "BuildLeft" not in final_plan(picked)
     assert rows_of(picked) == [(n, n // 3) for n in range(6000)]
+
+
+def test_names_are_compared_for_few_more_pairs_than_are_returned(spark, monkeypatch):
+    names = [" ".join(f"word{n}" for n in range(40)), *(f"kind{n % 7} brand{n % 11} size{n % 5}" for n in range(199))]
+    products = [(f"p{n:03}", name, 100 + n, "dairy") for n, name in enumerate(names)]
+    tables = {"products": products, "ticket_lines": [], "tickets": [], "categories": [("dairy", 1)]}
+    best_scores, scored = substitutes._best_scores, set()
+
+    def recording(known, others, *rest):
+        scored.update(others.collect())
+        return best_scores(known, others, *rest)
+
+    monkeypatch.setattr(substitutes, "_best_scores", recording)
+    found = substitutes.find_substitutes(*(frame(spark, name, rows) for name, rows in tables.items()), 5)
+    assert found.count() == 1000 and len(scored) < 3000
