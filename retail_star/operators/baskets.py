@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from retail_star.operators.joins import lookup, matching, without
 from retail_star.operators.ordering import number_rows, scan_in_order, total_before
+from retail_star.operators.spreading import distinct_rows
 from retail_star.session import task_count
 from retail_star.sources.workspace import materialize, materialize_counted
 
@@ -43,9 +44,11 @@ class Baskets:
         ``contents`` lists every basket's products by id. Given distinct ``headers``, only those tickets count,
         and ``contents`` also has their columns.
         """
-        bought = lines.where("product_id IS NOT NULL").select("ticket_id", "product_id").distinct()
-        if headers is not None:
-            bought = lookup(bought, headers, "ticket_id", "inner")
+        bought = lines.where("product_id IS NOT NULL").select("ticket_id", "product_id")
+        if headers is None:
+            bought = bought.distinct()
+        else:
+            bought = distinct_rows(bought, "ticket_id").join(headers, "ticket_id")
         contents = materialize(bought.withColumnRenamed("ticket_id", "basket"), "basket-contents")
         counts = contents.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
         frequent = counts.where(F.col("n_baskets") >= support)

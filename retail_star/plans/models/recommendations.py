@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_star.operators.baskets import Baskets, both_directions, frequent_pairs
@@ -13,9 +13,10 @@ from retail_star.operators.periods import Period
 from retail_star.operators.ranges import explode_range
 from retail_star.operators.ranking import top_rows
 from retail_star.operators.receipts import tickets_having
+from retail_star.operators.spreading import spread
 from retail_star.session import side_by_side
 from retail_star.sources.tables import read_tables
-from retail_star.sources.workspace import materialize
+from retail_star.sources.workspace import materialize, materialize_counted, materialize_measured
 
 DEFAULT_CUTOFF = date(2024, 3, 18)
 
@@ -46,26 +47,30 @@ def recommend(tickets: DataFrame, lines: DataFrame, cutoff: date, count: int) ->
     """
     visits = tickets_having(tickets.where(Period(end=cutoff).holds("sold_at")), "customer_id", "sold_at")
     baskets = Baskets.from_lines(lines, support=1, headers=visits.drop("sold_at"))
-    history, rules, n_baskets = side_by_side(
+    (history, n_history), (rules, n_suggested), n_baskets = side_by_side(
         tickets.sparkSession, lambda: _history(baskets), lambda: _rules(baskets), baskets.count
     )
-    customers = history.groupBy("customer_id").agg(F.count("*").alias("n_owned"), F.sum("times").alias("n_purchases"))
+    customers = history.groupBy("customer_id").agg(F.count("*").alias("n_owned"))
 
     # Items are numbered rarest first, so the most popular are the last numbers.
     first_popular = F.greatest(baskets.n_items - count - F.col("n_owned"), F.lit(0))
     popular = explode_range(customers, first_popular, F.lit(baskets.n_items - 1), "item")
-    suggested = lookup(lookup(history, customers, "customer_id"), rules, "item", "inner").selectExpr(
-        "customer_id",
-        "follower AS item",
-        "follower_baskets AS n_baskets",
-        f"bigint(times / n_purchases * confidence * {_SCALE}) AS votes",
+    (most_owned,) = customers.agg(F.zeroifnull(F.max("n_owned"))).first()
+    best_sellers = materialize(baskets.catalog.where(F.col("item") >= baskets.n_items - count - most_owned), "popular")
+    suggested = lookup(history, rules.hint("shuffle_hash"), "item", "inner").selectExpr(
+        "customer_id", "follower AS item", "follower_baskets AS n_baskets", "times", "confidence"
     )
     candidate = ["customer_id", "item", "n_baskets"]
+    fallbacks = lookup(popular, best_sellers, "item").select(*candidate)
+    evidence = suggested.unionByName(fallbacks, allowMissingColumns=True).unionByName(history, allowMissingColumns=True)
+    # The evidence is shuffled once, by customer, and is then weighed, summed and ranked where it lies.
     scored = (
-        suggested.unionByName(lookup(popular, baskets.catalog, "item").select(*candidate), allowMissingColumns=True)
-        .unionByName(history, allowMissingColumns=True)
+        spread(evidence, "customer_id", n_rows=n_suggested + 2 * n_history)
+        .withColumn("own_times", F.when(F.isnull("confidence"), F.col("times")))
+        .withColumn("n_purchases", F.sum("own_times").over(Window.partitionBy("customer_id")))
+        .withColumn("votes", F.expr(f"bigint(times / n_purchases * confidence * {_SCALE})"))
         .groupBy(*candidate)
-        .agg(F.sum(F.zeroifnull("votes")).alias("votes"), F.count("times").alias("owned"))
+        .agg(F.sum(F.zeroifnull("votes")).alias("votes"), F.count("own_times").alias("owned"))
         .where("owned = 0")
         .withColumn("score", F.col("votes") / _SCALE + POPULARITY_WEIGHT * F.col("n_baskets") / n_baskets)
     )
@@ -75,20 +80,23 @@ def recommend(tickets: DataFrame, lines: DataFrame, cutoff: date, count: int) ->
     )
 
 
-def _history(baskets: Baskets) -> DataFrame:
-    """How many ``times`` each customer bought each item."""
-    per_product = baskets.contents.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
-    return materialize(lookup(per_product, baskets.catalog, "product_id").drop("product_id"), "history")
+def _history(baskets: Baskets) -> tuple[DataFrame, int]:
+    """How many ``times`` each customer bought each item, and the number of such rows."""
+    bought = lookup(baskets.contents, baskets.catalog.hint("shuffle_hash"), "product_id")
+    per_item = spread(bought, "customer_id").groupBy("customer_id", "item", "n_baskets")
+    return materialize_counted(per_item.agg(F.count("*").alias("times")), "history")
 
 
-def _rules(baskets: Baskets) -> DataFrame:
+def _rules(baskets: Baskets) -> tuple[DataFrame, int]:
     """The rules from ``item`` to ``follower``. Their confidences add up to less than the item's mean basket size,
-    which bounds their number without any cap.
+    which bounds their number without any cap. The second result is the most suggestions that they can make.
     """
     pairs = both_directions(frequent_pairs(baskets.members, RULE_BASKETS))
     confident = (
         baskets.describe(pairs, "a", n_baskets="n_a")
-        .selectExpr("a AS item", "b AS follower", f"n_both / (n_a + {DAMPING_BASKETS}) AS confidence")
+        .selectExpr("a AS item", "b AS follower", "n_a", f"n_both / (n_a + {DAMPING_BASKETS}) AS confidence")
         .where(F.col("confidence") >= RULE_CONFIDENCE)
     )
-    return materialize(baskets.describe(confident, "follower", n_baskets="follower_baskets"), "rules")
+    described = baskets.describe(confident, "follower", n_baskets="follower_baskets")
+    rules, measured = materialize_measured(described, "rules", uses=F.sum("n_a"))
+    return rules, measured["uses"] or 0

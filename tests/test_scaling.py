@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from retail_star.operators.picking import pick_from
+from retail_star.plans import models
 from retail_star.plans.models import substitutes
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, sample_dir
 
 
 def final_plan(rows):
@@ -44,3 +47,9 @@ def test_names_are_compared_for_few_more_pairs_than_are_returned(spark, monkeypa
     monkeypatch.setattr(substitutes, "_best_scores", recording)
     found = substitutes.find_substitutes(*(frame(spark, name, rows) for name, rows in tables.items()), 5)
     assert found.count() == 1000 and len(scored) < 3000
+
+
+def test_recommendations_are_summed_and_ranked_in_one_shuffle(spark, as_on_a_cluster):
+    plan = final_plan(models.recommend_products(spark, sample_dir("sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning\((customer_id#\w+, item|coalesce\(customer_id)", plan)
+    assert re.search(r"Exchange hashpartitioning\(customer_id#\w+, \d+\), REPARTITION", plan)
