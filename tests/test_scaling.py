@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from retail_star.operators.picking import pick_from
 from retail_star.plans import models
 from retail_star.plans.models import substitutes
+from retail_star.plans.reports.sales import join_star
+from retail_star.sources.tables import read_tables
 from tests.support import frame, rows_of, sample_dir
+from tests.test_plans import shuffled_rows
 
 
 def final_plan(rows):
@@ -53,3 +56,22 @@ def test_recommendations_are_summed_and_ranked_in_one_shuffle(spark, as_on_a_clu
     plan = final_plan(models.recommend_products(spark, sample_dir("sf0.001")))
     assert not re.search(r"Exchange hashpartitioning\((customer_id#\w+, item|coalesce\(customer_id)", plan)
     assert re.search(r"Exchange hashpartitioning\(customer_id#\w+, \d+\), REPARTITION", plan)
+
+
+def sample_tables(spark, *names):
+    return read_tables(spark, sample_dir("sf0.001"), *names)
+
+
+def n_line_shuffles(rows, lines):
+    """How many of the plan's shuffles move about as many rows as there are lines."""
+    n_lines = lines.count()
+    return sum(n_rows > 0.9 * n_lines for n_rows in shuffled_rows(rows))
+
+
+def test_the_mart_is_ready_to_be_written_by_date_after_three_shuffles(spark, as_on_a_cluster):
+    lines, *others = sample_tables(spark, "ticket_lines", "tickets", "stores", "products")
+    wide = join_star(lines, *others).withColumn("task", F.spark_partition_id())
+    assert n_line_shuffles(wide, lines) == 3
+    files = {(row.sale_date, row.task) for row in wide.collect()}
+    dates, tasks = map(set, zip(*files))
+    assert len(files) < len(dates) + len(tasks)
