@@ -6,8 +6,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from retail_star.operators import spreading
 from retail_star.operators.picking import pick_from
-from retail_star.plans import models
+from retail_star.plans import models, reports
 from retail_star.plans.models import substitutes
 from retail_star.plans.reports.sales import join_star
 from retail_star.sources.tables import read_tables
@@ -75,3 +76,10 @@ def test_the_mart_is_ready_to_be_written_by_date_after_three_shuffles(spark, as_
     files = {(row.sale_date, row.task) for row in wide.collect()}
     dates, tasks = map(set, zip(*files))
     assert len(files) < len(dates) + len(tasks)
+
+
+def test_the_cube_sums_tickets_in_more_tasks_as_the_lines_grow(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(spreading, "FILE_BYTES_PER_TASK", 2048)
+    plan = final_plan(reports.sales_cube(spark, sample_dir("sf0.001")))
+    (n_tasks,) = re.findall(r"hashpartitioning\(ticket_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(n_tasks) > 16 and not re.search(r"hashpartitioning\(ticket_id#\w+, (category|line_no)", plan)
