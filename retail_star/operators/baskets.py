@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from retail_star.operators.joins import lookup, matching, without
 from retail_star.operators.ordering import number_rows, scan_in_order, total_before
-from retail_star.operators.spreading import distinct_rows
-from retail_star.session import task_count
-from retail_star.sources.workspace import materialize, materialize_counted
+from retail_star.operators.spreading import distinct_rows, spread
+from retail_star.sources.workspace import materialize, materialize_measured, release
 
 TILE_SIZE = 512
 
@@ -53,7 +52,8 @@ class Baskets:
         counts = contents.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
         frequent = counts.where(F.col("n_baskets") >= support)
         catalog, n_items = number_rows(frequent, ["n_baskets", F.desc("product_id")], "item")
-        members = lookup(contents, catalog, "product_id", "inner").select("basket", "item")
+        # A hash join spares the task of a best seller from sorting all its baskets.
+        members = lookup(contents, catalog.hint("shuffle_hash"), "product_id", "inner").select("basket", "item")
         return cls(contents, catalog, members, n_items)
 
     def count(self) -> int:
@@ -105,22 +105,33 @@ class Pairing:
         self._context = [column for column in members.columns if column not in ("basket", "item")]
         self._pair = [*self._context, "a", "b"]
         basket = [*self._context, "basket"]
-        sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
-        large, self._n_large = materialize_counted(sizes.where(F.col("size") > tile_size), "large-baskets")
+        sizes, measured = materialize_measured(
+            spread(members, *basket).groupBy(*basket).agg(F.count("*").alias("size")),
+            "basket-sizes",
+            n_large=F.count_if(F.col("size") > tile_size),
+            n_rows=F.expr(f"sum(size * (size + 1) DIV 2 * int(size <= {tile_size}))"),
+        )
+        self._n_large, self._n_rows = measured["n_large"], measured["n_rows"] or 0
         if not self._n_large:
-            self.listed = _pairs_within(_gather(members, basket), basket)
+            self.listed = _pairs_within(_gather(members, basket, self._n_rows), basket)
+            release(sizes)
             return
+        large = materialize(sizes.where(F.col("size") > tile_size), "large-baskets")
+        release(sizes)
         self._crowded = materialize(lookup(members, large, basket, "inner"), "large-basket-members")
         item, largest_first = [*self._context, "item"], [F.desc("size"), F.desc("basket")]
         ranked = scan_in_order(self._crowded, item, largest_first, n_larger=total_before(F.lit(1)))
         self._sat_out = materialize(ranked.where(F.col("n_larger") < support - 1), "sat-out")
-        in_small = _pairs_within(_gather(without(members, large, basket), basket), basket)
-        in_large = _tiled_pairs(without(self._crowded, self._sat_out, [*basket, "item"]), basket, tile_size)
-        self.listed = in_small.unionByName(in_large)
+        in_small = _pairs_within(_gather(without(members, large, basket), basket, self._n_rows), basket)
+        taking_part = without(self._crowded, self._sat_out, [*basket, "item"])
+        (n_tiled,) = taking_part.groupBy(*basket).count().selectExpr("zeroifnull(sum(count * count DIV 2))").first()
+        self.listed = in_small.unionByName(_tiled_pairs(taking_part, basket, tile_size, n_tiled))
+        self._n_rows += n_tiled
 
     def frequent(self) -> DataFrame:
         """The pairs that reach the support, with their exact number of baskets as ``n_both``."""
-        counts = self.listed.groupBy(*self._pair).agg(F.count("*").alias("n_both"))
+        meetings = spread(self.listed, *self._pair, n_rows=self._n_rows)
+        counts = meetings.groupBy(*self._pair).agg(F.count("*").alias("n_both"))
         if self._n_large:
             missed = self._missed(counts).groupBy(*self._pair).count()
             counts = counts.join(missed, self._pair, "left").selectExpr(
@@ -154,9 +165,9 @@ class Pairing:
         return matching(probes, self._crowded, [*context, "basket", "item"]).drop("item")
 
 
-def _gather(members: DataFrame, tile: list[str]) -> DataFrame:
-    spread = members.repartition(task_count(members.sparkSession), *tile)
-    return spread.groupBy(*tile).agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _gather(members: DataFrame, tile: list[str], n_pairs: int) -> DataFrame:
+    placed = spread(members, *tile, n_rows=n_pairs)
+    return placed.groupBy(*tile).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def _pairs_within(tiles: DataFrame, basket: list[str]) -> DataFrame:
@@ -164,9 +175,9 @@ def _pairs_within(tiles: DataFrame, basket: list[str]) -> DataFrame:
     return firsts.selectExpr(*basket, "a", "explode(slice(items, place + 2, size(items))) AS b")
 
 
-def _tiled_pairs(members: DataFrame, basket: list[str], tile_size: int) -> DataFrame:
+def _tiled_pairs(members: DataFrame, basket: list[str], tile_size: int, n_pairs: int) -> DataFrame:
     assigned = members.withColumn("tile", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)))
-    tiles = _gather(assigned, [*basket, "tile"])
+    tiles = _gather(assigned, [*basket, "tile"], n_pairs)
     later = tiles.where("tile > 0").selectExpr(*basket, "items AS others", "explode(sequence(0, tile - 1)) AS tile")
     across = (
         later.join(tiles, [*basket, "tile"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.draws import random_bits, uniform_int
 from retail_star.operators.joins import lookup
+from retail_star.operators.spreading import tasks_for
 from retail_star.session import task_count
 from retail_star.sources.workspace import cached, materialize, materialize_counted, materialize_measured, release
 
@@ -64,6 +65,7 @@ class WeightedGraph:
         """
         n_shards = F.ceil(F.col("degree") / SHARD_WEIGHT)
         tasks = task_count(self.links.sparkSession, enough=self.n_links // _LEAST_LINKS_PER_TASK)
+        tasks = max(tasks, tasks_for(self.links, self.n_links))
         sharded = lookup(self.links, self.nodes.selectExpr("node AS u", "degree"), "u").select(
             "u", F.pmod(F.xxhash64("v"), n_shards).alias("shard"), F.col("v").alias("node"), "weight"
         )

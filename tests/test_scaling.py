@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from retail_star.operators import spreading
+from retail_star.operators.baskets import frequent_pairs
 from retail_star.operators.picking import pick_from
 from retail_star.plans import models, reports
 from retail_star.plans.models import substitutes
@@ -83,3 +84,13 @@ def test_the_cube_sums_tickets_in_more_tasks_as_the_lines_grow(spark, as_on_a_cl
     plan = final_plan(reports.sales_cube(spark, sample_dir("sf0.001")))
     (n_tasks,) = re.findall(r"hashpartitioning\(ticket_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(n_tasks) > 16 and not re.search(r"hashpartitioning\(ticket_id#\w+, (category|line_no)", plan)
+
+
+def largest_task(rows):
+    return max(n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_a_task_counts_a_bounded_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    pairs = frequent_pairs(spark.range(3000).selectExpr("id DIV 20 AS basket", "id AS item"), 1)
+    assert pairs.count() == 150 * 190 and largest_task(pairs) < 1200
