@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from retail_star.operators import spreading
+from retail_star.operators import graphs, spreading
 from retail_star.operators.baskets import frequent_pairs
 from retail_star.operators.picking import pick_from
 from retail_star.plans import models, reports
@@ -94,3 +94,15 @@ def test_a_task_counts_a_bounded_number_of_pairs(spark, monkeypatch):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
     pairs = frequent_pairs(spark.range(3000).selectExpr("id DIV 20 AS basket", "id AS item"), 1)
     assert pairs.count() == 150 * 190 and largest_task(pairs) < 1200
+
+
+def test_a_community_sweep_shuffles_the_links_once_even_for_sharded_hubs(spark, as_on_a_cluster, monkeypatch):
+    links = spark.range(3600).selectExpr("id DIV 60 AS u", "id % 60 AS v", "1L AS weight").where("u != v")
+    graph, moves = graphs.WeightedGraph(links), []
+    for shard_weight in (graphs.SHARD_WEIGHT, 20):
+        monkeypatch.setattr(graphs, "SHARD_WEIGHT", shard_weight)
+        with graph.messenger() as send:
+            moved = graphs._move_nodes(graph.nodes.selectExpr("node", "degree", "node AS label"), send, graph, 0)
+            assert n_line_shuffles(moved, links) == 1
+            moves.append(rows_of(moved))
+    assert moves[0] == moves[1]
