@@ -16,6 +16,7 @@ from retail_star.operators.ordering import scan_in_order, total_before
 from retail_star.operators.ranking import keep_first
 from retail_star.operators.spreading import distinct_rows
 from retail_star.sources.tables import column_names
+from retail_star.sources.workspace import materialize
 
 LINE_KEY = ["ticket_id", "line_no"]
 STORE_DETAILS = ["store_id", "store_name", "lat", "lon"]
@@ -57,6 +58,14 @@ def lines_by_ticket(lines: DataFrame, *columns: str) -> DataFrame:
     return distinct_rows(lines.select(*LINE_KEY, *columns), "ticket_id")
 
 
+def unlisted_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The product ids on ``lines`` that the catalog lacks.
+
+    They are stored, so Spark knows their size: they can often be broadcast to the lines when the catalog cannot.
+    """
+    return materialize(without(lines.select("product_id").distinct(), products, "product_id"), "unlisted-products")
+
+
 def sum_lines(unique_lines: DataFrame) -> DataFrame:
     """Per ticket, the number of lines, their exact amount, and how many lack a price or a quantity."""
     return unique_lines.groupBy("ticket_id").agg(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.numbers import line_amount, money_sum
 from retail_star.operators.dimensions import latest_per_id, product_dimension
-from retail_star.operators.joins import without
-from retail_star.operators.receipts import distinct_lines, distinct_tickets, with_totals
+from retail_star.operators.joins import matching
+from retail_star.operators.receipts import distinct_lines, distinct_tickets, unlisted_products, with_totals
 from retail_star.plans.crawl.records import landed_product_records
 from retail_star.sources.tables import read_tables, write_table
 from retail_star.sources.workspace import output_folder
@@ -50,10 +50,11 @@ def missing_products(lines: DataFrame, products: DataFrame, records: DataFrame)
     """``source`` is ``crawl`` if the row comes from the latest crawl that listed the product. Otherwise it is
     ``sales``: name and category stay null, and the price is the last one charged, or 0 if there is none.
     """
-    unique = distinct_lines(lines.where("product_id IS NOT NULL"), "product_id", "quantity", "price", "loaded_at")
+    named = lines.where("product_id IS NOT NULL")
+    unlisted = matching(named, unlisted_products(named, products), "product_id")
     last_price = F.expr("max_by(price, struct(loaded_at, ticket_id, line_no)) FILTER (WHERE price IS NOT NULL)")
     sold = (
-        without(unique, products, "product_id")
+        distinct_lines(unlisted, "product_id", "quantity", "price", "loaded_at")
         .groupBy("product_id")
         .agg(last_price.alias("last_price"), F.count("*").alias("n_lines"), money_sum(line_amount()).alias("revenue"))
     )

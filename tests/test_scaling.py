@@ -10,8 +10,10 @@ from retail_star.operators import graphs, spreading
 from retail_star.operators.baskets import frequent_pairs
 from retail_star.operators.picking import pick_from
 from retail_star.plans import models, reports
+from retail_star.plans.crawl.records import landed_product_records
 from retail_star.plans.models import substitutes
 from retail_star.plans.reports.sales import join_star
+from retail_star.plans.star.completion import missing_products
 from retail_star.sources.tables import read_tables
 from tests.support import frame, rows_of, sample_dir
 from tests.test_plans import shuffled_rows
@@ -106,3 +108,11 @@ def test_a_community_sweep_shuffles_the_links_once_even_for_sharded_hubs(spark,
             assert n_line_shuffles(moved, links) == 1
             moves.append(rows_of(moved))
     assert moves[0] == moves[1]
+
+
+def test_only_lines_of_missing_products_are_shuffled_when_the_catalog_is_large(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    lines, products = sample_tables(spark, "ticket_lines", "products")
+    large = products.unionByName(spark.range(2500).selectExpr("concat('unsold ', id) AS product_id"), True)
+    missing = missing_products(lines, large, landed_product_records(spark, sample_dir("sf0.001")).limit(0))
+    assert n_line_shuffles(missing, lines) == 0 and missing.collect()
