@@ -14,6 +14,7 @@ from retail_star.plans.crawl.records import landed_product_records
 from retail_star.plans.models import substitutes
 from retail_star.plans.reports.sales import join_star
 from retail_star.plans.star.completion import missing_products
+from retail_star.plans.star.runs import resolve_lines
 from retail_star.sources.tables import read_tables
 from tests.support import frame, rows_of, sample_dir
 from tests.test_plans import shuffled_rows
@@ -116,3 +117,8 @@ def test_only_lines_of_missing_products_are_shuffled_when_the_catalog_is_large(s
     large = products.unionByName(spark.range(2500).selectExpr("concat('unsold ', id) AS product_id"), True)
     missing = missing_products(lines, large, landed_product_records(spark, sample_dir("sf0.001")).limit(0))
     assert n_line_shuffles(missing, lines) == 0 and missing.collect()
+
+
+def test_resolving_lines_shuffles_them_once_by_product_and_once_by_ticket(spark, as_on_a_cluster):
+    lines, *others = sample_tables(spark, "ticket_lines", "tickets", "stores", "products")
+    assert n_line_shuffles(resolve_lines(lines, *others), lines) == 2
