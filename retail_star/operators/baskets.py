@@ -45,7 +45,7 @@ class Baskets:
         """
         bought = lines.where("product_id IS NOT NULL").select("ticket_id", "product_id")
         if headers is None:
-            bought = bought.distinct()
+            bought = distinct_rows(bought, "ticket_id", "product_id")
         else:
             bought = distinct_rows(bought, "ticket_id").join(headers, "ticket_id")
         contents = materialize(bought.withColumnRenamed("ticket_id", "basket"), "basket-contents")
@@ -58,7 +58,7 @@ class Baskets:
 
     def count(self) -> int:
         """The number of non-empty baskets."""
-        return self.contents.select("basket").distinct().count()
+        return distinct_rows(self.contents.select("basket"), "basket").count()
 
     def describe(self, rows: DataFrame, item: str, **names: str) -> DataFrame:
         """Add catalog columns for the item in column ``item``, renamed as ``names`` says."""

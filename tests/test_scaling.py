@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from retail_star.operators import graphs, spreading
-from retail_star.operators.baskets import frequent_pairs
+from retail_star.operators.baskets import Baskets, frequent_pairs
 from retail_star.operators.picking import pick_from
 from retail_star.plans import models, reports
 from retail_star.plans.crawl.records import landed_product_records
@@ -122,3 +122,11 @@ def test_only_lines_of_missing_products_are_shuffled_when_the_catalog_is_large(s
 def test_resolving_lines_shuffles_them_once_by_product_and_once_by_ticket(spark, as_on_a_cluster):
     lines, *others = sample_tables(spark, "ticket_lines", "tickets", "stores", "products")
     assert n_line_shuffles(resolve_lines(lines, *others), lines) == 2
+
+
+def test_a_task_gathers_a_bounded_share_of_the_baskets(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "FILE_BYTES_PER_TASK", 2048)
+    (lines,) = sample_tables(spark, "ticket_lines")
+    baskets = Baskets.from_lines(lines, 5)
+    assert len(baskets.contents.inputFiles()) > 16
+    assert baskets.count() == lines.where("product_id IS NOT NULL").select("ticket_id").distinct().count()
