@@ -15,6 +15,7 @@ from retail_star.operators.joins import lookup, matching, without
 from retail_star.operators.ordering import number_rows
 from retail_star.operators.periods import Period, split_days
 from retail_star.operators.receipts import KNOWN_OPS, LINE_KEY, deciding_edits, distinct_tickets, sum_lines
+from retail_star.operators.spreading import distinct_rows
 from retail_star.sources.stored import StoredTable, id_ranges
 from retail_star.sources.tables import SCHEMAS, append_new, read_tables
 from retail_star.sources.workspace import materialize, output_folder, release
@@ -112,9 +113,10 @@ class LineLoader:
         if period.start is not None:
             earlier = tickets.where(Period(end=period.start).holds("loaded_at"))
             headers = headers.unionByName(near_keys(earlier, arrivals, "ticket_id"))
-        candidates = arrivals.distinct().unionByName(self.waiting.read([str(period.start)]).drop("waiting_on"))
+        waiting = self.waiting.read([str(period.start)]).drop("waiting_on")
+        candidates = distinct_rows(arrivals.unionByName(waiting), "ticket_id")
         unique = distinct_tickets(headers, "customer_id", "sold_at", "loaded_at")
-        headed = lookup(candidates, unique.withColumnRenamed("loaded_at", "headed_at"), "ticket_id")
+        headed = candidates.join(unique.withColumnRenamed("loaded_at", "headed_at"), "ticket_id", "left")
         return materialize(headed, "arrived-lines")
 
     def _number(self, sorted_out: DataFrame) -> tuple[DataFrame, int]:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from retail_star.operators import graphs, spreading
 from retail_star.operators.baskets import Baskets, frequent_pairs
+from retail_star.operators.periods import Period
 from retail_star.operators.picking import pick_from
 from retail_star.plans import models, reports
 from retail_star.plans.crawl.records import landed_product_records
+from retail_star.plans.loads.lines import LineLoader
 from retail_star.plans.models import substitutes
 from retail_star.plans.reports.sales import join_star
 from retail_star.plans.star.completion import missing_products
@@ -130,3 +132,11 @@ def test_a_task_gathers_a_bounded_share_of_the_baskets(spark, monkeypatch):
     baskets = Baskets.from_lines(lines, 5)
     assert len(baskets.contents.inputFiles()) > 16
     assert baskets.count() == lines.where("product_id IS NOT NULL").select("ticket_id").distinct().count()
+
+
+def test_arriving_lines_lose_their_repeats_and_meet_their_headers_in_one_shuffle(
+    spark, as_on_a_cluster, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("retail_star.plans.loads.lines.materialize", lambda rows, label: rows)
+    tickets, lines = sample_tables(spark, "tickets", "ticket_lines")
+    assert n_line_shuffles(LineLoader(spark, str(tmp_path))._with_headers(tickets, lines, Period()), lines) == 1
