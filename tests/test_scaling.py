@@ -14,6 +14,7 @@ from retail_star.plans import models, reports
 from retail_star.plans.crawl.records import landed_product_records
 from retail_star.plans.loads.lines import LineLoader
 from retail_star.plans.models import substitutes
+from retail_star.plans.quality.validation import judge_lines
 from retail_star.plans.reports.sales import join_star
 from retail_star.plans.star.completion import missing_products
 from retail_star.plans.star.runs import resolve_lines
@@ -140,3 +141,8 @@ def test_arriving_lines_lose_their_repeats_and_meet_their_headers_in_one_shuffle
     monkeypatch.setattr("retail_star.plans.loads.lines.materialize", lambda rows, label: rows)
     tickets, lines = sample_tables(spark, "tickets", "ticket_lines")
     assert n_line_shuffles(LineLoader(spark, str(tmp_path))._with_headers(tickets, lines, Period()), lines) == 1
+
+
+def test_judging_lines_shuffles_them_twice_even_if_nothing_can_be_broadcast(spark, as_on_a_cluster):
+    lines, *others = sample_tables(spark, "ticket_lines", "tickets", "products", "stores")
+    assert n_line_shuffles(judge_lines(lines, *others), lines) == 2
