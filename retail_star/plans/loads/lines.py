@@ -164,13 +164,14 @@ class EditableLines:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         by_ticket = id_ranges("ticket_id", TICKETS_PER_RANGE)
-        self.table = StoredTable(spark, f"{folder}/edited_lines", EDITED_LINE_SCHEMA, by=by_ticket)
+        self.table = StoredTable(spark, f"{folder}/edited_lines", EDITED_LINE_SCHEMA, by=by_ticket, order=LINE_KEY)
 
     def absorb(self, lines: DataFrame) -> None:
         """Take in the recorded lines of the arrival dates that have grown since the last call."""
         counts = count_by_date(lines, "loaded_at")
         if not self.table.exists():
-            self.table.replace(lines.distinct().unionByName(self.table.read(), True), absorbed_lines=counts)
+            unique = distinct_rows(lines, "ticket_id")
+            self.table.replace(unique.unionByName(self.table.read(), True), absorbed_lines=counts)
         elif changed := changed_dates(counts, self.table.progress().get("absorbed_lines", {})):
             arrived = materialize(lines.where(Period(changed[0]).holds("loaded_at")).distinct(), "arrived-lines")
             ranges = self.table.partitions_of(arrived)

@@ -38,15 +38,25 @@ class StoredTable:
 
     Partitions are named by their date as text, and ``"none"`` holds the rows without one. Their number is
     bounded by the calendar, so lists of partition names are safe to collect. ``by`` divides the table by any
-    other SQL expression that has as few values.
+    other SQL expression that has as few values. Within each file of a divided table the rows are sorted by the columns
+    ``order``, which makes the files, and later shuffles of them, smaller.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_date: str | None = None, by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        by_date: str | None = None,
+        by: str | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         by = f"date({by_date})" if by_date else by
         self._divided = by is not None
+        self._order = order
         self._partition = F.expr(f"coalesce(string({by or 'null'}), 'none')")
         self._versions = Folder(spark, f"{path}/versions")
         self._known: dict[str, Any] = {"version": 0, "folders": {}, "progress": {}}
@@ -133,7 +143,10 @@ class StoredTable:
         if not self._divided:
             typed.write.parquet(target)
             return {"none": folder}
-        typed.withColumn(_PART, self._partition).hint("rebalance", _PART).write.parquet(target, partitionBy=_PART)
+        placed = typed.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        if self._order:
+            placed = placed.sortWithinPartitions(_PART, *self._order)
+        placed.write.parquet(target, partitionBy=_PART)
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
 

@@ -12,7 +12,7 @@ from retail_star.operators.periods import Period
 from retail_star.operators.picking import pick_from
 from retail_star.plans import models, reports
 from retail_star.plans.crawl.records import landed_product_records
-from retail_star.plans.loads.lines import LineLoader
+from retail_star.plans.loads.lines import EditableLines, LineLoader
 from retail_star.plans.models import substitutes
 from retail_star.plans.quality.validation import judge_lines
 from retail_star.plans.reports.sales import join_star
@@ -146,3 +146,11 @@ def test_arriving_lines_lose_their_repeats_and_meet_their_headers_in_one_shuffle
 def test_judging_lines_shuffles_them_twice_even_if_nothing_can_be_broadcast(spark, as_on_a_cluster):
     lines, *others = sample_tables(spark, "ticket_lines", "tickets", "products", "stores")
     assert n_line_shuffles(judge_lines(lines, *others), lines) == 2
+
+
+def test_editable_lines_are_stored_in_key_order(spark, tmp_path):
+    editable = EditableLines(spark, str(tmp_path))
+    editable.absorb(*sample_tables(spark, "ticket_lines"))
+    files = editable.table.read().inputFiles()
+    stored = [spark.read.parquet(file).select("ticket_id", "line_no").collect() for file in files]
+    assert stored and all(keys == sorted(keys) for keys in stored)
