@@ -1,8 +1,8 @@
 """Ticket headers and lines, and the two fact tables made from them.
 
 The order system delivers at least once, and rows that share a key are exact copies. ``distinct`` over the key
-and the columns a job needs is then enough: it reads only those columns, stays a hash aggregate, and collapses
-copies before the shuffle.
+and the columns a job needs is then enough: it reads only those columns and stays a hash aggregate. Lines are too
+many, and repeat too seldom, to be collapsed before the shuffle; they are spread over tasks of bounded size first.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def tickets_having(tickets: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per line: its key and ``columns``."""
-    return lines.select(*LINE_KEY, *columns).distinct()
+    return distinct_rows(lines.select(*LINE_KEY, *columns), *LINE_KEY)
 
 
 def lines_by_ticket(lines: DataFrame, *columns: str) -> DataFrame:

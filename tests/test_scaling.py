@@ -10,7 +10,7 @@ from retail_star.operators import graphs, spreading
 from retail_star.operators.baskets import Baskets, frequent_pairs
 from retail_star.operators.periods import Period
 from retail_star.operators.picking import pick_from
-from retail_star.plans import models, reports
+from retail_star.plans import models, reports, sketches
 from retail_star.plans.crawl.records import landed_product_records
 from retail_star.plans.loads.lines import EditableLines, LineLoader
 from retail_star.plans.models import substitutes
@@ -154,3 +154,8 @@ def test_editable_lines_are_stored_in_key_order(spark, tmp_path):
     files = editable.table.read().inputFiles()
     stored = [spark.read.parquet(file).select("ticket_id", "line_no").collect() for file in files]
     assert stored and all(keys == sorted(keys) for keys in stored)
+
+
+def test_the_tasks_that_scan_for_heavy_products_hold_no_lines(spark):
+    plan = final_plan(sketches.approx_heavy_products(spark, sample_dir("sf0.001")))
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
