@@ -10,7 +10,7 @@ from retail_star.operators import graphs, spreading
 from retail_star.operators.baskets import Baskets, frequent_pairs
 from retail_star.operators.periods import Period
 from retail_star.operators.picking import pick_from
-from retail_star.plans import models, reports, sketches
+from retail_star.plans import models, reports, sketches, star
 from retail_star.plans.crawl.records import landed_product_records
 from retail_star.plans.loads.lines import EditableLines, LineLoader
 from retail_star.plans.models import substitutes
@@ -159,3 +159,9 @@ def test_editable_lines_are_stored_in_key_order(spark, tmp_path):
 def test_the_tasks_that_scan_for_heavy_products_hold_no_lines(spark):
     plan = final_plan(sketches.approx_heavy_products(spark, sample_dir("sf0.001")))
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
+def test_a_task_draws_quantities_for_a_bounded_share_of_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "FILE_BYTES_PER_TASK", 2048)
+    drawn = star.draw_quantities(spark, sample_dir("sf0.001"))
+    assert largest_task(drawn) < drawn.count() / 12
