@@ -110,7 +110,7 @@ def test_the_lines_are_shuffled_few_times_and_never_multiplied(spark, as_on_a_cl
     data_dir = sample_dir("sf0.001")
     tickets, lines = read_tables(spark, data_dir, "tickets", "ticket_lines")
     listed, cube = crawl.lines_at_listed_price(spark, data_dir), reports.sales_cube(spark, data_dir)
-    for rows, most in [(line_fact(tickets, lines), 2), (listed, 3), (cube, 2)]:
+    for rows, most in [(line_fact(tickets, lines), 1), (listed, 3), (cube, 2)]:
         shares = [n_rows / lines.count() for n_rows in shuffled_rows(rows)]
         assert sum(share > 0.9 for share in shares) == most
         assert set(lines.inputFiles()) < set(rows.inputFiles())
