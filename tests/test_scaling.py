@@ -18,6 +18,7 @@ from retail_star.plans.quality.validation import judge_lines
 from retail_star.plans.reports.sales import join_star
 from retail_star.plans.star.completion import missing_products
 from retail_star.plans.star.runs import resolve_lines
+from retail_star.plans.star.seeding import Seeding, seeded_header_fact, seeded_line_fact
 from retail_star.sources.tables import read_tables
 from tests.support import frame, rows_of, sample_dir
 from tests.test_plans import shuffled_rows
@@ -161,6 +162,16 @@ def test_the_tasks_that_scan_for_heavy_products_hold_no_lines(spark):
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
 
 
+def test_seeded_values_are_drawn_after_the_last_shuffle(spark, as_on_a_cluster):
+    stores, products = frame(spark, "stores", [("s", "One", 1, 2, None)]), frame(spark, "products", [("p", "", 3, "")])
+    seeding = Seeding(100, 10)
+    lines = seeded_line_fact(products, seeding)
+    headers = seeded_header_fact(lines, stores, seeding)
+    for fact, purposes in [(lines, ["customer", "minutes", "quantity"]), (headers, ["customer", "minutes"])]:
+        after_shuffles = final_plan(fact).partition("Exchange")[0]
+        assert all(f"{seeding.seed}/{purpose}" in after_shuffles for purpose in purposes)
+
+
 def test_a_task_draws_quantities_for_a_bounded_share_of_the_lines(spark, monkeypatch):
     monkeypatch.setattr(spreading, "FILE_BYTES_PER_TASK", 2048)
     drawn = star.draw_quantities(spark, sample_dir("sf0.001"))
