@@ -117,13 +117,16 @@ class StoredTable:
         others = without(self.read(touched), rows, key)
         self.replace(others.unionByName(rows.select(*self.schema.names)), touched, **progress)
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The distinct rows whose key is not stored yet. Only the partitions touched are searched."""
-        return without(rows.distinct(), self.read(self.partitions_of(rows)), key)
+    def unseen(self, rows: DataFrame, key: Sequence[str], touched: Iterable[str] | None = None) -> DataFrame:
+        """The distinct rows whose key is not stored yet. Only the partitions touched are searched.
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        A caller that already knows those partitions saves a pass over ``rows`` by giving them as ``touched``.
+        """
+        return without(rows.distinct(), self.read(self.partitions_of(rows) if touched is None else touched), key)
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], touched: Iterable[str] | None = None) -> None:
         """Append each row once, however often it comes. Rows with equal keys must be copies."""
-        self.append(self.unseen(rows.select(*self.schema.names), key))
+        self.append(self.unseen(rows.select(*self.schema.names), key, touched))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use. Those older than any running job can be removed."""

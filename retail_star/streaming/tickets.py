@@ -12,11 +12,12 @@ from retail_star.operators.receipts import HEADER_FACT_COLUMNS, HEADER_FACT_SCHE
 from retail_star.session import side_by_side
 from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import SCHEMAS, read_table
-from retail_star.sources.workspace import cached, output_folder
+from retail_star.sources.workspace import cached, materialize_measured, output_folder, release
 from retail_star.streaming.runner import DEFAULT_BATCHES, StreamJob
 from retail_star.streaming.totals import WindowTotals
 
 LATE_AFTER_MINUTES = 60
+# Arrivals are grouped into slots of this length, which must divide a day so that no slot spans midnight.
 JOIN_WITHIN_MINUTES = 60
 WINDOW_MINUTES = 60
 STEP_MINUTES = 15
@@ -89,19 +90,21 @@ class HeaderFactStream(StreamJob):
         return tickets.unionByName(lines.drop("product_id"), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        header_dates, *_ = side_by_side(
+        mentions, dates = _mentions_and_dates(batch)
+        side_by_side(
             self.spark,
-            lambda: self._dates_in_reach(batch),
-            lambda: self.headers.append_unseen(batch.where("line_no IS NULL"), ["ticket_id"]),
-            lambda: self.lines.append_unseen(batch.where("line_no IS NOT NULL"), LINE_KEY),
+            lambda: self.headers.append_unseen(batch.where("line_no IS NULL"), ["ticket_id"], dates["of_headers"]),
+            lambda: self.lines.append_unseen(batch.where("line_no IS NOT NULL"), LINE_KEY, dates["of_lines"]),
         )
-        mentioned = self.headers.read(header_dates).join(batch.select("ticket_id").distinct(), "ticket_id")
+        # Stored ids take so little space that Spark would broadcast far more of them than fit into memory.
+        mentioned = self.headers.read(dates["in_reach"]).join(mentions.hint("merge"), "ticket_id", "left_semi")
         with cached(mentioned) as headers:
             lines = self.lines.read(self._dates_in_reach(headers))
             paired = lookup(lines, headers.selectExpr("ticket_id", "loaded_at AS headed_at"), "ticket_id", "inner")
             joined = paired.where(F.abs(F.col("loaded_at") - F.col("headed_at")) <= minutes(JOIN_WITHIN_MINUTES))
             with cached(lookup(headers.join(sum_lines(joined), "ticket_id"), self.stores, "store_id")) as restated:
                 self.fact.upsert(restated, ["ticket_id"])
+        release(mentions)
 
     def result(self) -> DataFrame:
         return self.fact.read().select(*HEADER_FACT_COLUMNS)
@@ -113,6 +116,27 @@ class HeaderFactStream(StreamJob):
         return self.headers.partitions_of(rows.select(F.explode(limits).alias("loaded_at")))
 
 
+def _mentions_and_dates(batch: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The tickets in a batch, and the dates ``of_headers``, ``of_lines`` and ``in_reach`` of either.
+
+    Every use of a batch reads both sources with all their columns, so these are found in a single pass.
+    """
+    mentions = batch.groupBy("ticket_id", slot_of("loaded_at", JOIN_WITHIN_MINUTES).alias("slot")).agg(
+        F.bool_or(F.isnull("line_no")).alias("has_header"), F.bool_or(F.isnotnull("line_no")).alias("has_lines")
+    )
+    before, own, after = (
+        F.coalesce(slot_start(F.col("slot") + shift, JOIN_WITHIN_MINUTES).cast("date").cast("string"), F.lit("none"))
+        for shift in (-1, 0, 1)
+    )
+    return materialize_measured(
+        mentions,
+        "mentions",
+        of_headers=F.collect_set(F.when(F.col("has_header"), own)),
+        of_lines=F.collect_set(F.when(F.col("has_lines"), own)),
+        in_reach=F.array_union(F.collect_set(before), F.collect_set(after)),
+    )
+
+
 def stream_category_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

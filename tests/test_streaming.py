@@ -49,6 +49,39 @@ def test_shuffled_and_repeated_batches_with_stops_give_the_batch_result(
     assert_meets_definition(restarted().result(), name, awkward_dir)
 
 
+def test_a_batch_is_read_once_each_for_its_summary_headers_and_lines(spark, awkward_dir, tmp_path):
+    tickets, lines, stores = read_tables(spark, awkward_dir, "tickets", "ticket_lines", "stores")
+    job, n_read = HeaderFactStream(spark, str(tmp_path), stores), spark.sparkContext.accumulator(0)
+
+    def counting(chunks):
+        for chunk in chunks:
+            n_read.add(chunk.num_rows)
+            yield chunk
+
+    batch = job.prepare(tickets, lines)
+    job.merge(batch.mapInArrow(counting, batch.schema), 0)
+    assert n_read.value == 3 * batch.count()
+    assert_meets_definition(job.result(), "stream_fact_tickets", awkward_dir)
+
+
+def test_headers_and_lines_meet_across_midnight_and_batches_despite_repeats_and_nulls(spark, tmp_path):
+    job = HeaderFactStream(spark, str(tmp_path), frame(spark, "stores", []))
+
+    def totals_after(headers, lines):
+        tickets = frame(spark, "tickets", [(ticket, None, None, None, at) for ticket, at in headers])
+        job.merge(job.prepare(tickets, frame(spark, "ticket_lines", [(*key, "p", 2, 5, at) for *key, at in lines])), 0)
+        return rows_of(job.result().select("ticket_id", "num_products", "total_paid"))
+
+    eleven, midnight, almost_one = "2024-03-01 23:00", "2024-03-02 00:00", "2024-03-02 00:59:59.999999"
+    headers = [(1, midnight), (2, "2024-03-01 23:59:59.999999"), (3, None), (None, midnight)]
+    lines = [(1, 2, midnight), (1, 3, "2024-03-01 22:59:59.999999"), (3, 1, None), (None, 1, midnight)]
+    assert totals_after([], []) == totals_after(headers[1:], []) == []
+    assert totals_after(2 * headers, 2 * lines) == [(1, 1, 10)]
+    assert totals_after([], [(1, 1, eleven)]) == [(1, 2, 20)]
+    assert totals_after([], [(2, 1, almost_one)]) == totals_after(headers, lines) == [(1, 2, 20), (2, 1, 10)]
+    assert (job.headers.read().count(), job.lines.read().count()) == (4, 6)
+
+
 def test_a_late_page_releases_replaces_and_removes_products(spark, tmp_path):
     job = ProductDimensionStream(spark, str(tmp_path), frame(spark, "categories", [("dairy", 1)]))
 
