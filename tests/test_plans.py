@@ -17,8 +17,8 @@ from retail_star.operators.receipts import line_fact
 from retail_star.plans import crawl, reports, star
 from retail_star.sources.stored import StoredTable
 from retail_star.sources.tables import read_table, read_tables
-from retail_star.sources.workspace import materialize, release
-from tests.support import sample_dir
+from retail_star.sources.workspace import materialize, materialize_split, release
+from tests.support import rows_of, sample_dir
 
 
 @pytest.fixture
@@ -125,6 +125,16 @@ def test_an_as_of_join_spreads_events_that_share_key_and_time(spark, as_on_a_clu
     assert {version for version, *_ in tasks} == {5} and max(n_rows for *_, n_rows in tasks) < 10_000
 
 
+def test_each_side_of_a_split_table_scans_only_its_own_files(spark, plan_of):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    sides = materialize_split(spark.range(4).selectExpr("nullif(id, 0) AS id"), "numbers", F.col("id") > 1)
+    assert [rows_of(side) for side in sides] == [[(2,), (3,)], [(None,), (1,)]]
+    assert all(re.search(r"PartitionFilters: \[[^]]*meets", plan_of(side)) for side in sides)
+    assert spark.conf.get(setting) == before
+    assert all(side.isEmpty() for side in materialize_split(spark.range(0), "nothing", F.col("id") > 1))
+
+
 def test_releasing_removes_scratch_tables_and_nothing_else(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "own"))
     own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(3), "numbers")

@@ -14,7 +14,7 @@ from retail_star.plans.star.publishing import STAR_SCHEMAS, publish, read_publis
 from retail_star.plans.star.runs import audit_destination
 from retail_star.plans.star.seeding import Seeding, fan_out, write_seeded_facts
 from retail_star.sources.editions import current_edition
-from retail_star.sources.tables import read_written
+from retail_star.sources.tables import read_written, write_table
 from tests.support import assert_same_rows, frame, rows_of, write_tables
 
 NOON = "2024-03-01 12:00:30.999999"
@@ -75,6 +75,35 @@ def test_a_recorded_run_publishes_resolved_lines_and_replaces_partial_output(spa
     assert ("table", "fact_tickets", None, 2, 9) in rows_of(read_written(spark, str(tmp_path), "run_counts"))
 
 
+def test_a_recorded_run_does_not_scan_its_facts_to_count_them(spark, data_dir, tmp_path, monkeypatch):
+    scanned = {}
+
+    def recording(rows, folder, name):
+        scanned[name] = rows.inputFiles()
+        return write_table(rows, folder, name)
+
+    monkeypatch.setattr("retail_star.plans.star.runs.write_table", recording)
+    star.run_recorded_star(spark, data_dir, str(tmp_path))
+    assert not [file for file in scanned["run_counts"] if "-fact-" in file]
+    counts = read_written(spark, str(tmp_path), "run_counts").where("kind = 'table'").select("subject", "n_rows")
+    assert dict(rows_of(counts)) == {"dim_stores": 2, "dim_products": 1, "fact_tickets": 2, "fact_ticket_items": 2}
+
+
+def test_a_recorded_run_that_keeps_no_line_publishes_empty_facts(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        categories=[("dairy", 1)],
+        landed_pages=[STORE_PAGE, PRODUCT_PAGE],
+        tickets=2 * [(10, 7, "101", NOON, NOON), (None, 7, "101", NOON, NOON)],
+        ticket_lines=2 * [(10, 1, None, 2, 1, NOON), (None, 1, "1", 2, 1, NOON)],
+    )
+    assert star.run_recorded_star(spark, data_dir, str(tmp_path)).isEmpty()
+    set_aside = read_written(spark, str(tmp_path), "lines_set_aside").select("ticket_id", "reason")
+    assert rows_of(set_aside) == [(None, "no_ticket"), (10, "unknown_product")]
+    counts = read_written(spark, str(tmp_path), "run_counts").where("subject LIKE 'fact%'")
+    assert rows_of(counts) == [("table", "fact_ticket_items", None, 0, 8), ("table", "fact_tickets", None, 0, 9)]
+
+
 def test_a_seeded_run_follows_its_parameters(spark, data_dir, tmp_path):
     destinations = {"only": str(tmp_path / "a" / "b")}
     audit = star.run_seeded_star(
