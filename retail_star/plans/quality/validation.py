star_integrity_report: shuffle the lines once

Symptom: The report shuffled about seven times as much as its tables hold.
Evidence: At ten times sf0.1 it wrote and read 582 MB of shuffle for 0.08 GB of input; the lines were moved to remove repeats and again for each of three joins.
Fix: One shuffle and sort by blocks of line numbers finds repeats and gaps. Only blocks are joined to the headers and only counts to the dimensions, with no forced broadcast. Heaps of copies are collapsed first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 588 s, shuffle 6.01 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.63 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 740 -> 203 MB; at 6 GB of input CPU 3850 -> 2555 s, shuffle 37.19 -> 15.24 GB, spill 0.17 -> 0.00 GB, read 3.66 -> 3.80 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 908 -> 571 MB; with hot keys, at 1 GB of input CPU 774 -> 575 s, shuffle 5.71 -> 2.28 GB, spill 0.05 -> 0.00 GB, read 0.58 -> 0.61 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 942 -> 203 MB.

@@ -4,30 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_star.operators.joins import flag_known
 from retail_star.operators.receipts import LINE_KEY, distinct_tickets, unlisted_products
-from retail_star.operators.spreading import spread
+from retail_star.operators.spreading import spread, tasks_for
 from retail_star.session import side_by_side
 from retail_star.sources.tables import read_checked, read_tables, write_table
-from retail_star.sources.workspace import materialize, output_folder
+from retail_star.sources.workspace import materialize, materialize_measured, output_folder
 
 # Each check's name, and the condition under which a distinct row fails it.
 TICKET_CHECKS = {
     "ticket_without_lines": "NOT has_lines",
     "ticket_null_store": "store_id IS NULL",
     "ticket_unknown_store": "store_id IS NOT NULL AND NOT known_store",
-    "ticket_null_time": "sold_at IS NULL",
+    "ticket_null_time": "NOT dated",
 }
 LINE_CHECKS = {
     "line_without_ticket": "NOT has_ticket",
     "line_null_product": "product_id IS NULL",
     "line_unknown_product": "product_id IS NOT NULL AND NOT known_product",
-    "line_after_gap": "line_no > 1 AND NOT follows_a_line",
+    "line_after_gap": "after_gap",
 }
 
+# A block is this many neighbouring line numbers of one ticket, so a giant ticket is shared by many tasks.
+LINES_PER_BLOCK = 1024
+
+# A larger block is a heap of copies. They are collapsed first, in a shuffle of their own, so that no task sorts them.
+MAX_ROWS_PER_BLOCK = 64 * LINES_PER_BLOCK
+
 
 def validate_ticket_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept or quarantine every line, and return each line's verdict as the two written tables hold it.
@@ -75,28 +81,71 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_integrity(tickets: DataFrame, lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per check, with the rows it looked at and those that failed it."""
+    """One row per check, with the rows it looked at and those that failed it.
+
+    The lines are shuffled once, in blocks of neighbouring numbers. Only blocks are joined to the headers, and only
+    counts per store or product to the dimensions.
+    """
     copies = F.count("*").alias("n_copies")
+    sizes = lines.groupBy("ticket_id", _block_no("line_no").alias("block_no")).count()
+    blocks, measured = materialize_measured(sizes, "line-blocks", largest=F.zeroifnull(F.max("count")))
+    # Stored ids take so little space that Spark would broadcast far more of them than fit into memory.
+    with_lines = distinct_tickets(blocks).hint("merge")
     headers = (
         tickets.groupBy("ticket_id", "store_id", "sold_at")
         .agg(copies)
-        .transform(flag_known, distinct_tickets(lines), "ticket_id", "has_lines")
+        .withColumns({"is_first": F.lit(True), "dated": F.isnotnull("sold_at")})
+        .transform(flag_known, with_lines, "ticket_id", "has_lines")
+        .transform(_count_alike, "store_id", "dated", "has_lines")
         .transform(flag_known, stores, "store_id", "known_store")
     )
-    next_numbers = lines.selectExpr("ticket_id", "line_no + 1L AS line_no").distinct()
+    if measured["largest"] > MAX_ROWS_PER_BLOCK:
+        delivered = lines.groupBy(*LINE_KEY, "product_id").agg(copies)
+    else:
+        delivered = lines.withColumn("n_copies", F.lit(1))
+    orphans = flag_known(blocks, distinct_tickets(tickets), "ticket_id", "has_ticket").where("NOT has_ticket")
     items = (
-        lines.groupBy(*LINE_KEY, "product_id")
-        .agg(copies)
-        .transform(flag_known, next_numbers, LINE_KEY, "follows_a_line")
-        .transform(flag_known, distinct_tickets(tickets), "ticket_id", "has_ticket")
+        _flag_lines(delivered, orphans)
+        .transform(_count_alike, "product_id", "has_ticket", "after_gap")
         .transform(flag_known, products, "product_id", "known_product")
     )
     return _tally(headers, "ticket_repeats", TICKET_CHECKS).unionByName(_tally(items, "line_repeats", LINE_CHECKS))
 
 
-def _tally(rows: DataFrame, repeat_check: str, checks: Mapping[str, str]) -> DataFrame:
-    delivered = "coalesce(sum(n_copies), 0)"
-    results = [f"'{repeat_check}', {delivered}, {delivered} - count(*)"]
-    results += [f"'{name}', count(*), count_if({failure})" for name, failure in checks.items()]
+def _block_no(line_no: str) -> Column:
+    return F.expr(f"({line_no}) DIV {LINES_PER_BLOCK}")
+
+
+def _flag_lines(lines: DataFrame, orphan_blocks: DataFrame) -> DataFrame:
+    """Each row with ``is_first`` of its copies, ``after_gap`` and ``has_ticket``, from one shuffle and one sort."""
+    # A struct, so that a plain join on it treats null like any other key.
+    block = F.struct("ticket_id", "block_no").alias("block")
+    # A block's last line also visits the next block, whose first line follows it.
+    visited = F.sequence(_block_no("line_no"), _block_no("line_no + 1L"))
+    in_order = Window.partitionBy("block").orderBy("line_no", "product_id")
+    one_less = Window.partitionBy("block").orderBy("line_no").rangeBetween(-1, -1)
+    # A task both sorts its lines and counts them by product, so it gets half the usual share.
+    n_tasks = 2 * tasks_for(lines)
+    return (
+        lines.withColumn("block_no", F.explode_outer(visited))
+        .select(block, F.col("line_no").cast("bigint"), "product_id", "n_copies")
+        .repartition(n_tasks, "block")
+        .withColumn("is_first", F.row_number().over(in_order) == F.rank().over(in_order))
+        .withColumn("after_gap", (F.col("line_no") > 1) & (F.count("*").over(one_less) == 0))
+        .where(_block_no("line_no").eqNullSafe(F.col("block.block_no")))
+        .join(orphan_blocks.select(block, "has_ticket"), "block", "left")
+        .fillna(True, "has_ticket")
+    )
+
+
+def _count_alike(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count_if("is_first").alias("n_unique"), F.sum("n_copies").alias("n_copies"))
+
+
+def _tally(counts: DataFrame, repeat_check: str, checks: Mapping[str, str]) -> DataFrame:
+    delivered, unique = "coalesce(sum(n_copies), 0)", "coalesce(sum(n_unique), 0)"
+    results = [f"'{repeat_check}', {delivered}, {delivered} - {unique}"]
+    for name, failure in checks.items():
+        results.append(f"'{name}', {unique}, coalesce(sum(n_unique) FILTER (WHERE {failure}), 0)")
     structs = ", ".join(f"struct({result})" for result in results)
-    return rows.selectExpr(f"inline(array({structs})) AS (check_name, n_checked, n_failed)")
+    return counts.selectExpr(f"inline(array({structs})) AS (check_name, n_checked, n_failed)")
